@@ -22,11 +22,12 @@ def json_string(member: Column) -> Column:
 
 def json_number(member: Column, kind: str = "double") -> Column:
     """A bare JSON number as ``kind``, null if it does not fit."""
-    return F.when(F.schema_of_variant(member).rlike("^(BIGINT|DECIMAL|DOUBLE)"), member.try_cast(kind))
+    found = F.schema_of_variant(member)
+    return F.when(found.startswith("DECIMAL") | found.isin("BIGINT", "DOUBLE"), member.try_cast(kind))
 
 
 def json_integer(member: Column) -> Column:
     """A number without fraction or exponent within 64 bits, bare or quoted as 64-bit senders do."""
-    text = member.cast("string")
-    spelled_whole = F.schema_of_variant(member).isin("BIGINT", "STRING") & text.rlike(JSON_INTEGER)
-    return F.when(spelled_whole, text.try_cast("long"))
+    found, text = F.schema_of_variant(member), member.cast("string")
+    is_quoted = (found == "STRING") & text.rlike(JSON_INTEGER)
+    return F.when(found == "BIGINT", member.try_cast("long")).when(is_quoted, text.try_cast("long"))

@@ -16,6 +16,8 @@ _HOURS_MINUTES = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]"
 _SECONDS = r":[0-5][0-9](?:\.[0-9]{1,6})?"
 _ZONE = rf"(?:Z|[+-]{_HOURS_MINUTES})"
 ISO_TIME = rf"\A{_DATE}(?:[T ]{_HOURS_MINUTES}(?:{_SECONDS})?{_ZONE}?)?\z"
+_DATE_LENGTH = len("2025-02-24")
+_OFFSET_LENGTH = len("+05:30")
 
 # Senders write "no time" as epoch zero or as a date in the last century.
 FIRST_REAL_YEAR = 2000
@@ -33,12 +35,13 @@ def epoch_time(seconds: Column) -> Column:
 
 def iso_time(text: Column) -> Column:
     """ISO text in UTC, which is also what no zone means; null for impossible and placeholder times."""
-    written = F.regexp_replace(text, rf"{_ZONE}\z", "").try_cast("timestamp_ntz")
-    direction = F.when(F.substring(text, -6, 1) == "-", -1).otherwise(1)
+    sign = F.when(F.length(text) > _DATE_LENGTH, F.substring(text, -_OFFSET_LENGTH, 1))
+    zone_length = F.when(sign.isin("+", "-"), _OFFSET_LENGTH).when(text.endswith("Z"), 1).otherwise(0)
+    written = F.left(text, F.length(text) - zone_length).try_cast("timestamp_ntz")
     minutes = F.substring(text, -5, 2).try_cast("int") * 60 + F.substring(text, -2, 2).try_cast("int")
-    offset = F.when(text.rlike(rf"[+-]{_HOURS_MINUTES}\z"), direction * minutes).otherwise(0)
-    utc = written - offset * F.lit(MINUTE)
-    return F.when(text.rlike(ISO_TIME) & (F.year(written) >= FIRST_REAL_YEAR) & (utc <= moment(datetime.max)), utc)
+    utc = written - F.when(sign == "+", minutes).when(sign == "-", -minutes).otherwise(0) * F.lit(MINUTE)
+    fits_calendar = (text < str(datetime.max.year)) | (utc <= moment(datetime.max))
+    return F.when(text.rlike(ISO_TIME) & (text >= str(FIRST_REAL_YEAR)) & fits_calendar, utc)
 
 
 def digit_seconds(text: Column) -> Column:

@@ -38,7 +38,9 @@ def profile_clusters(features: DataFrame, clusters: int = 6) -> DataFrame:
     if profiles.isEmpty():
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
-    k_means = KMeans(predictionCol="cluster", k=clusters, initSteps=3, maxIter=60, seed=0)
+
+    # The block solver fails when there are fewer distinct profiles than clusters.
+    k_means = KMeans(predictionCol="cluster", k=clusters, initSteps=3, maxIter=60, seed=0, solver="row")
     return k_means.fit(points).transform(points).drop("features")
 
 

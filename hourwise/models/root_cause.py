@@ -5,6 +5,8 @@ degraded hard, if other services followed it this time, and if they have tended
 Services are never paired: each onset is compared with the application's count of onsets per slot.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,8 +17,12 @@ from hourwise.operators.slots import by_service_slot
 from hourwise.operators.versions import first_per_key
 from hourwise.schemas import MAINTENANCE, SERVICE
 
+# A slot is degraded if it spends its error budget this many times over. Narrow misses happen every
+# day, and one just ahead of an incident must not pass for its beginning.
+DEGRADED_BURN = 2.0
+
 # Slots within which trouble passes from one service to the next. A service must have been healthy
-# for as long for a bad slot to count as a new onset.
+# for as long for a degraded slot to count as a new onset.
 SPREAD_SLOTS = 6
 
 # Tickets are opened late, so onsets are looked for further before an opening than after it.
@@ -40,6 +46,7 @@ def onsets(windows: DataFrame) -> DataFrame:
     began = (
         by_service_slot(windows.where(misses_any_objective()))
         .agg(F.max(burn).alias("burn"))
+        .where(F.col("burn") >= math.log1p(DEGRADED_BURN))
         .withColumns(
             {
                 "severity": F.sum("burn").over(service.rangeBetween(0, SPREAD_SLOTS - 1)) / SPREAD_SLOTS,

@@ -80,7 +80,7 @@ def _with_members(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     is parsed inside a list, ahead of a seal made from its own checksum: only a line that is exactly
     one object leaves the seal in second place.
     """
-    seal = F.md5("payload")
+    seal = F.xxhash64("payload").cast("string")
     sealed = F.concat(F.lit('{"parts":['), "payload", F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]}'))
     fields = ", ".join(f"{name}: variant" for name in (*names, _SEAL))
     document = F.from_json(sealed, f"parts array<struct<{fields}>>, unparsed string", _STRICT_JSON)

@@ -72,11 +72,14 @@ def local_hourly_rollup(windows: DataFrame, zone: str) -> DataFrame:
 
     ``ts_hour`` stays in UTC, which keeps apart the two hours that share a name when clocks go back.
     """
-    keys = [*IDENTITY, "ts_hour", "local_hour"]
-    bucketed = windows.withColumns(
-        {"ts_hour": local_hour_start(F.col("ts"), zone), "local_hour": floor_to(local_time("ts", zone), HOUR)}
+    keys = [*IDENTITY, "period", "utc_offset"]
+    bucketed = windows.withColumn("local", local_time("ts", zone)).withColumns(
+        {"period": period_number("local", HOUR), "utc_offset": F.col("local") - F.col("ts")}
+    )
+    local_hour = period_start("period", HOUR)
+    rows = metric_rows(_aggregate(bucketed, keys, METRICS), keys).withColumns(
+        {"local_hour": local_hour, "ts_hour": local_hour - F.col("utc_offset")}
     )
-    rows = metric_rows(_aggregate(bucketed, keys, METRICS), keys)
     return with_calendar(rows, "local_hour").select(*_LEADING, "ts_hour", "local_hour", *_MEASURES)
 
 

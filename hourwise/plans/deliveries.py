@@ -25,7 +25,8 @@ PRECEDENCE = (
 
 def upsert_windows(arrivals: DataFrame, latest: Table) -> None:
     """Merges one load into the days it touches; applying a load twice changes nothing."""
-    latest.ensure().merge(arrivals.withColumn("first_ingested_at", F.col("ingested_at")), _latest_deliveries)
+    load = arrivals.withColumn("first_ingested_at", F.col("ingested_at"))
+    latest.ensure().merge(load, WINDOW_KEY, _latest_deliveries)
 
 
 def _latest_deliveries(windows: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def feed_to_features(
     """
     parsed = cut_lineage(reject_implausible_times(parse_feed(lines)))
     quarantine_rejected(parsed, quarantine)
-    tables.source.ensure().merge(parsed.where(is_accepted()), _latest_lines)
+    tables.source.ensure().merge(parsed.where(is_accepted()), WINDOW_KEY, _latest_lines)
     return refresh(tables, clock, chunk_hours)
 
 

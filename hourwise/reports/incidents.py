@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 
 from hourwise.functions.aggregates import sums
 from hourwise.functions.objectives import Metric, misses_any_objective
-from hourwise.functions.time import HOUR, MICROSECOND, ORIGIN, SLOT, floor_to, moment, month_key, period_number
+from hourwise.functions.time import HOUR, MICROSECOND, ORIGIN, SLOT, moment, month_key, period_number
 from hourwise.operators.per_metric import aggregate_per_metric
 from hourwise.operators.ranges import SINGLE_ROWS, block_start, with_covering_blocks, with_enclosing_blocks
 from hourwise.operators.timeline import join_as_of, timeline
 from hourwise.schemas import MAINTENANCE, SERVICE
+from hourwise.sources.folders import cut_lineage
 
-_COUNTS = ("windows", "bad_windows", "requests", "slow_requests")
+_COUNTS = ("windows", "services", "bad_windows", "requests", "slow_requests")
 _BLOCK = ("block_hours", "block")
+_CELL = (*_BLOCK, "at", "previous_ts")
 
 
 def covered_times(incidents: DataFrame) -> DataFrame:
@@ -65,75 +67,75 @@ def impact(incidents: DataFrame, windows: DataFrame) -> DataFrame:
     """The services, windows and requests that each ticket covers.
 
     A ticket adds up totals prepared per block of time, so its cost depends neither on how long it
-    was open nor on the size of its application. Distinct services add up too: each is counted at
-    its first covered time, the only one whose previous time lies before the ticket.
+    was open nor on the size of its application. Distinct services add up too: each is counted in
+    its first covered cell, the only one whose ``previous_ts`` lies before the ticket.
     """
-    moments = _service_moments(windows)
-    service_cells = _single_times(moments).unionByName(_blocks(moments))
-    application_cells = service_cells.groupBy("application_id", *_BLOCK, "at", "previous_ts").agg(*_merged())
-    pieces = with_covering_blocks(
-        covered_times(incidents).select("incident_id", *SERVICE, "covers_from", "covers_until"),
-        "covers_from",
-        "covers_until",
-    )
+    tickets = covered_times(incidents).select("incident_id", *SERVICE, "covers_from", "covers_until")
+    pieces = with_covering_blocks(tickets, "covers_from", "covers_until")
+    hours = cut_lineage(_service_hours(windows))
+    service_cells = cut_lineage(_blocks(hours).unionByName(_single_times(windows, hours, pieces)))
+    application_cells = service_cells.groupBy("application_id", *_CELL).agg(*_merged())
     whole_application = pieces.where(F.col("service_id").isNull())
     covered = (
         pieces.join(service_cells, [*SERVICE, *_BLOCK])
         .unionByName(whole_application.join(application_cells, ["application_id", *_BLOCK]))
         .where((F.col("at") >= F.col("covers_from")) & (F.col("at") < F.col("covers_until")))
-        .withColumn("moments", F.when(F.col("previous_ts") < F.col("covers_from"), F.col("moments")))
+        .withColumn("services", F.when(F.col("previous_ts") < F.col("covers_from"), F.col("services")))
         .groupBy("incident_id")
         .agg(*_merged())
-        .withColumnRenamed("moments", "services")
-    )
-    return (
-        incidents.select("incident_id")
-        .join(covered, "incident_id", "left")
-        .fillna(0, [*_COUNTS, "services"])
-        .select("incident_id", "windows", "services", *_COUNTS[1:], "lowest_success_rate", "first_bad_ts")
     )
+    return incidents.select("incident_id").join(covered, "incident_id", "left").fillna(0, list(_COUNTS))
 
 
-def _service_moments(windows: DataFrame) -> DataFrame:
-    """Totals per service and distinct time, with the service's time before it."""
-    is_bad = misses_any_objective()
-    previous = F.lag("ts").over(Window.partitionBy(*SERVICE).orderBy("ts"))
+def _service_hours(windows: DataFrame) -> DataFrame:
+    """Totals per service and hour, with the service's last time before that hour."""
+    previous = F.lag("last_ts").over(Window.partitionBy(*SERVICE).orderBy("hour_number"))
     return (
-        windows.groupBy(*SERVICE, "ts")
-        .agg(
-            F.count("*").alias("windows"),
-            F.count_if(is_bad).alias("bad_windows"),
-            F.sum("total_count").alias("requests"),
-            F.sum("response_breach_count").alias("slow_requests"),
-            F.min("success_rate").alias("lowest_success_rate"),
-            F.min(F.when(is_bad, F.col("ts"))).alias("first_bad_ts"),
-        )
-        .withColumns(
-            {
-                "moments": F.lit(1),
-                "previous_ts": F.coalesce(previous, moment(ORIGIN)),
-                "hour_number": period_number("ts", HOUR),
-            }
-        )
+        windows.groupBy(*SERVICE, period_number("ts", HOUR).alias("hour_number"))
+        .agg(*_totals(), F.max("ts").alias("last_ts"))
+        .withColumn("previous_ts", F.coalesce(previous, moment(ORIGIN)))
     )
 
 
-def _single_times(moments: DataFrame) -> DataFrame:
-    return moments.withColumn("block_hours", F.lit(SINGLE_ROWS)).withColumnsRenamed({"hour_number": "block", "ts": "at"})
+def _blocks(hours: DataFrame) -> DataFrame:
+    """One cell per service and block."""
+    return (
+        with_enclosing_blocks(hours, "hour_number")
+        .groupBy(*SERVICE, *_BLOCK)
+        .agg(*_merged(), F.min("previous_ts").alias("previous_ts"))
+        .withColumns({"services": F.lit(1), "at": block_start()})
+    )
 
 
-def _blocks(moments: DataFrame) -> DataFrame:
-    """Totals per service and block. Previous times inside a block are before no ticket that covers it, so they merge."""
-    hours = moments.groupBy(
-        *SERVICE, "hour_number", F.least("previous_ts", floor_to("ts", HOUR)).alias("previous_ts")
-    ).agg(*_merged())
+def _single_times(windows: DataFrame, hours: DataFrame, pieces: DataFrame) -> DataFrame:
+    """One cell per service and distinct time, for the hours in which a ticket of its application begins or ends."""
+    service_hour = [*SERVICE, "hour_number"]
+    edges = pieces.where(F.col("block_hours") == SINGLE_ROWS).withColumnRenamed("block", "hour_number")
+    previous = F.lag("ts").over(Window.partitionBy(*service_hour).orderBy("ts"))
     return (
-        with_enclosing_blocks(hours, "hour_number")
-        .withColumn("at", block_start())
-        .groupBy(*SERVICE, *_BLOCK, "at", F.least("previous_ts", "at").alias("previous_ts"))
-        .agg(*_merged())
+        windows.withColumn("hour_number", period_number("ts", HOUR))
+        .join(edges.select("application_id", "hour_number").distinct(), ["application_id", "hour_number"], "left_semi")
+        .groupBy(*service_hour, "ts")
+        .agg(*_totals())
+        .join(hours.select(*service_hour, "previous_ts"), service_hour)
+        .withColumns({"previous_ts": F.coalesce(previous, "previous_ts"), "block_hours": F.lit(SINGLE_ROWS)})
+        .withColumnsRenamed({"hour_number": "block", "ts": "at"})
     )
 
 
+def _totals() -> list[Column]:
+    """The totals of some windows of one service."""
+    is_bad = misses_any_objective()
+    return [
+        F.count("*").alias("windows"),
+        F.lit(1).alias("services"),
+        F.count_if(is_bad).alias("bad_windows"),
+        F.sum("total_count").alias("requests"),
+        F.sum("response_breach_count").alias("slow_requests"),
+        F.min("success_rate").alias("lowest_success_rate"),
+        F.min(F.when(is_bad, F.col("ts"))).alias("first_bad_ts"),
+    ]
+
+
 def _merged() -> list[Column]:
-    return [*sums(*_COUNTS, "moments"), *(F.min(name).alias(name) for name in ("lowest_success_rate", "first_bad_ts"))]
+    return [*sums(*_COUNTS), *(F.min(name).alias(name) for name in ("lowest_success_rate", "first_bad_ts"))]

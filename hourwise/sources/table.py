@@ -17,6 +17,9 @@ from hourwise.functions.literals import no_rows
 from hourwise.functions.time import MICROSECOND, day_of, moment, month_key
 from hourwise.sources.folders import cut_lineage, make_folder, subfolders
 
+# Keys are broadcast as 64-bit hashes, so this many take some tens of megabytes in a hash table.
+MOST_BROADCAST_KEYS = 1_000_000
+
 
 @dataclass(frozen=True)
 class ByMonth:
@@ -111,9 +114,9 @@ class Table:
         time = F.col(partitioning.time)
         return rows.where((time >= moment(start)) & (time < moment(end)))
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The labels of the partitions that ``rows`` belong to: at most one per calendar day."""
-        return [label for (label,) in rows.select(self.layout.partitioning.column()).distinct().collect()]
+    def partitions_of(self, rows: DataFrame) -> dict[str, int]:
+        """How many of ``rows`` belong to each partition, by label: at most one entry per calendar day."""
+        return dict(rows.groupBy(self.layout.partitioning.column()).count().collect())
 
     def append(self, rows: DataFrame) -> None:
         """Adds ``rows`` in one commit."""
@@ -121,15 +124,28 @@ class Table:
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Adds the rows whose ``key`` is not stored in their partition yet, so a repeated load adds nothing."""
-        stored = self.read_partitions(self.partitions_of(rows))
-        self.append(rows.join(stored, list(key), "left_anti"))
+        if self.partitions():
+            rows = rows.join(self.read_partitions(self.partitions_of(rows)), list(key), "left_anti")
+        self.append(rows)
+
+    def merge(self, rows: DataFrame, key: Sequence[str], resolve: Callable[[DataFrame], DataFrame]) -> None:
+        """Upserts ``rows`` into the partitions they touch; ``resolve`` reduces rows to one per ``key``.
 
-    def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
-        """Upserts ``rows``: ``resolve`` reduces the stored and new rows of the partitions they touch."""
+        A few late rows can touch a large partition. When they are few enough, their keys are
+        broadcast, and the stored rows that they do not contest are copied without a shuffle.
+        """
         touched = self.partitions_of(rows)
-        if touched:
-            combined = self.read_partitions(touched).unionByName(rows.select(*self.layout.schema.names))
-            self.replace_partitions(resolve(combined))
+        if not touched:
+            return
+        contested, kept = self.read_partitions(touched), no_rows(self.spark, self.layout.schema)
+        revisited = sorted(set(touched).intersection(self.partitions()))
+        if 0 < sum(touched[label] for label in revisited) <= MOST_BROADCAST_KEYS:
+            late = rows.where(self.layout.partitioning.column().isin(revisited))
+            hashes = F.broadcast(late.select(F.xxhash64(*key).alias("late_key")))
+            is_late = F.xxhash64(*key) == F.col("late_key")
+            contested, kept = (contested.join(hashes, is_late, how) for how in ("left_semi", "left_anti"))
+        resolved = resolve(contested.unionByName(self._typed(rows)))
+        self.replace_partitions(self._typed(resolved).unionByName(kept))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replaces the partitions that ``rows`` fall in, once all of them are written.

@@ -2,31 +2,35 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hourwise.functions.frames import so_far
 from hourwise.functions.objectives import SUCCESS_RATE
-from hourwise.functions.time import SLOT, from_instant
+from hourwise.functions.time import SLOT, floor_to, moment
+from hourwise.plans.bounds import newest
 from hourwise.schemas import BOOLEAN, INT, LONG, SERVICE, TEXT, TIME, schema
 from hourwise.sources.table import ByMonth, Layout, Table
-from hourwise.streaming.batches import CarriedState, cached, for_each_batch, state_layout
-from hourwise.streaming.event_time import EVENT_TIME, NO_GRACE, duration, with_event_time
+from hourwise.streaming.batches import CarriedState, cached, state_layout
+from hourwise.streaming.event_time import NO_GRACE
 
 SLOTS_TO_SWITCH = 3
 
-_TRANSITION_KEY = (*SERVICE, "slot")
+_SERVICE_SLOT = (*SERVICE, "slot")
 
 ALERT_LOG = Layout(
     schema(application_id=LONG, service_id=LONG, slot=TIME, state=TEXT, alert_number=INT),
     ByMonth("slot"),
-    order=_TRANSITION_KEY,
+    order=_SERVICE_SLOT,
 )
 
-# A service's latest run of like slots, whether it is firing, and how often it has fired.
+# A row with a slot is a slot that is still open. The one without sums up a service's closed slots:
+# its latest run of like slots, whether it is firing, and how often it has fired.
 ALERT_STATE = state_layout(
-    schema(application_id=LONG, service_id=LONG, is_bad=BOOLEAN, run=LONG, is_firing=BOOLEAN, alert_number=INT)
+    schema(
+        application_id=LONG, service_id=LONG, slot=TIME, is_bad=BOOLEAN, run=LONG, is_firing=BOOLEAN, alert_number=INT
+    )
 )
 
 
@@ -35,36 +39,54 @@ def alert_transitions(
 ) -> DataStreamWriter:
     """Appends a row when a service fires, at its third bad slot in a row, or is resolved, at its third good one.
 
-    A streaming aggregation closes the slots. Those without a rated window neither count nor break a run.
+    A slot closes for all services once a slot more than ``grace`` after it has been seen, and
+    later rows for it are ignored. Slots without a rated window neither count nor break a run.
     """
-    rated = windows.where(F.col(SUCCESS_RATE.rate).isNotNull() & F.col(SUCCESS_RATE.target).isNotNull())
-    closed_slots = (
-        with_event_time(rated, "ts", grace)
-        .groupBy(*SERVICE, F.window(EVENT_TIME, duration(SLOT)))
-        .agg(F.bool_or(SUCCESS_RATE.is_bad()).alias("is_bad"))
-        .select(*SERVICE, from_instant("window.start").alias("slot"), "is_bad")
+    verdicts = windows.where(F.col(SUCCESS_RATE.rate).isNotNull() & F.col(SUCCESS_RATE.target).isNotNull()).select(
+        *SERVICE, floor_to("ts", SLOT).alias("slot"), SUCCESS_RATE.is_bad().alias("is_bad")
+    )
+    return verdicts.writeStream.foreachBatch(
+        lambda batch, batch_id: advance_alerts(batch, batch_id, state, alert_log, grace)
     )
-    return for_each_batch(closed_slots, lambda slots, batch_id: advance_alerts(slots, batch_id, state, alert_log))
 
 
-def advance_alerts(slots: DataFrame, batch_id: int, state: CarriedState, alert_log: Table) -> None:
-    """Takes every service through a batch of closed slots, logs its changes and hands on where it ends."""
-    with cached(_walk(state.before(batch_id), slots)) as steps:
-        state.hand_on(batch_id, steps.where("is_last"))
-        changes = steps.where("is_change").withColumn("state", F.when(F.col("is_firing"), "firing").otherwise("resolved"))
-        alert_log.ensure().append_new(changes, _TRANSITION_KEY)
+def advance_alerts(
+    verdicts: DataFrame, batch_id: int, state: CarriedState, alert_log: Table, grace: timedelta = NO_GRACE
+) -> None:
+    """Takes every service through the slots that a batch closes, logs its changes and hands on where it ends."""
+    carried, slot = state.before(batch_id), F.col("slot")
+    slots = (
+        carried.where(slot.isNotNull())
+        .select(*verdicts.columns)
+        .unionByName(verdicts.where(F.coalesce(slot >= _first_open_slot(carried, grace), F.lit(True))))
+    )
+    is_open = slot >= _first_open_slot(slots, grace)
+    steps = _walk(carried.where(slot.isNull()), _one_per_slot(slots.where(~is_open)))
+    with cached(steps.where(F.col("is_last") | F.col("is_change"))) as outcomes:
+        summaries = outcomes.where("is_last").withColumn("slot", moment(None))
+        state.hand_on(batch_id, summaries.unionByName(_one_per_slot(slots.where(is_open)), allowMissingColumns=True))
+        new_state = F.when(F.col("is_firing"), "firing").otherwise("resolved")
+        alert_log.ensure().append_new(outcomes.where("is_change").withColumn("state", new_state), _SERVICE_SLOT)
+
+
+def _first_open_slot(seen: DataFrame, grace: timedelta) -> Column:
+    return moment(newest(seen, "slot")) - grace
+
+
+def _one_per_slot(verdicts: DataFrame) -> DataFrame:
+    return verdicts.groupBy(*_SERVICE_SLOT).agg(F.bool_or("is_bad").alias("is_bad"))
 
 
-def _walk(carried: DataFrame, slots: DataFrame) -> DataFrame:
-    """The state after each slot. The carried row has no slot, so it sorts first and stands for its whole run."""
+def _walk(summaries: DataFrame, slots: DataFrame) -> DataFrame:
+    """The state after each slot. A summary has no slot, so it sorts first and stands for its whole run."""
     in_order = Window.partitionBy(*SERVICE).orderBy("slot")
-    is_carried = F.col("slot").isNull()
+    is_summary = F.col("slot").isNull()
     is_bad, is_firing, length = F.col("is_bad"), F.col("is_firing"), F.coalesce("run", F.lit(1))
     run_start = F.max(F.when(F.col("starts_run"), F.col("position") - length)).over(so_far(in_order))
-    verdict = F.when(is_carried, is_firing).when(F.col("run") >= SLOTS_TO_SWITCH, is_bad)
+    verdict = F.when(is_summary, is_firing).when(F.col("run") >= SLOTS_TO_SWITCH, is_bad)
     firings = F.coalesce("alert_number", (F.col("is_change") & is_firing).cast("int"))
     return (
-        carried.unionByName(slots, allowMissingColumns=True)
+        summaries.unionByName(slots, allowMissingColumns=True)
         .withColumns(
             {
                 "position": F.sum(length).over(so_far(in_order)),
@@ -74,6 +96,6 @@ def _walk(carried: DataFrame, slots: DataFrame) -> DataFrame:
         )
         .withColumn("run", F.col("position") - run_start)
         .withColumn("is_firing", F.coalesce(F.last(verdict, ignorenulls=True).over(so_far(in_order)), F.lit(False)))
-        .withColumn("is_change", ~is_carried & (is_firing != F.lag(is_firing, default=False).over(in_order)))
+        .withColumn("is_change", ~is_summary & (is_firing != F.lag(is_firing, default=False).over(in_order)))
         .withColumn("alert_number", F.sum(firings).over(so_far(in_order)))
     )

@@ -57,7 +57,7 @@ def update_live_features(batch: DataFrame, batch_id: int, log: Table, live: Tabl
     days = log.read_partitions(log.partitions_of(batch))
     affected = days.select("*", hour).join(touched, touched.columns, "left_semi")
     with cached(rollup.hourly_rollup(affected, sized_like=days, last_ingested_at=F.max("ingested_at"))) as rows:
-        live.ensure().merge(rows, _fullest_rows)
+        live.ensure().merge(rows, FEATURE_KEY, _fullest_rows)
 
 
 def _fullest_rows(features: DataFrame) -> DataFrame:

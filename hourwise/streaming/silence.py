@@ -56,7 +56,8 @@ def track_silences(
         is_silence = F.coalesce("resumed_at", clock) - F.col("last_seen_at") > patience
         is_latest = F.col("resumed_at").isNull()
         news = sightings.where(is_silence & ~(is_latest & F.col("is_recorded")))
-        silences.ensure().merge(news.withColumn("silent_seconds", seconds_between("last_seen_at", "resumed_at")), _completed)
+        records = news.withColumn("silent_seconds", seconds_between("last_seen_at", "resumed_at"))
+        silences.ensure().merge(records, _SILENCE_KEY, _completed)
         state.hand_on(batch_id, sightings.where(is_latest).withColumn("is_recorded", is_silence))
 
 
