@@ -54,22 +54,20 @@ def aggregate_with_quantiles(
     ``sized_like`` may name rows that are cheaper to scan and have groups at least as large.
     """
     is_large = find_large_groups(rows if sized_like is None else sized_like, keys)
-
-    def held_in_task(value: str) -> Column:
-        number = F.col(value).cast("double")
-        return number if is_large is None else F.when(~is_large, number)
-
-    grouped = (
-        rows.groupBy(*keys)
-        .agg(*aggregates, *(sorted_values(held_in_task(value)).alias(name) for name, value in quantiles.items()))
+    ordinary = (
+        (rows if is_large is None else rows.where(~is_large))
+        .groupBy(*keys)
+        .agg(*aggregates, *(sorted_values(F.col(of).cast("double")).alias(name) for name, of in quantiles.items()))
         .withColumns({name: F.array(*(quantile_of_sorted(name, level) for level in levels)) for name in quantiles})
     )
     if is_large is None:
-        return grouped
-    spread = _spread_quantiles(rows.where(is_large), keys, quantiles, levels)
-    return (
-        grouped.join(spread, list(keys), "left")
-        .withColumns({name: F.coalesce(F.col("spread")[name], name) for name in quantiles})
+        return ordinary
+    large = rows.where(is_large)
+    return ordinary.unionByName(
+        large.groupBy(*keys)
+        .agg(*aggregates)
+        .join(_spread_quantiles(large, keys, quantiles, levels), list(keys), "left")
+        .withColumns({name: F.col("spread")[name] for name in quantiles})
         .drop("spread")
     )
 

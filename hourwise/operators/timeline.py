@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourwise.functions.frames import before, so_far
-from hourwise.functions.time import HOUR, period_number, period_start
+from hourwise.functions.time import HOUR, floor_to, period_number, period_start
 
 _PERIODS_PER_PAGE = 1024
 
@@ -16,45 +16,49 @@ def timeline(changes: DataFrame, probes: DataFrame, keys: Sequence[str], time: s
     """The greatest ``value`` so far per key, as segments that cover every hour in which ``probes`` ask.
 
     ``changes`` has the keys, ``since`` and an orderable ``value``. To get the latest change, lead
-    the value with its time. A segment is ``(keys, hour_number, since, until, value)`` and never
-    crosses an hour, so ``join_as_of`` is an equi-join in which a row meets only the changes of its
-    own hour. Only one summary per hour travels along a key's whole history.
+    the value with its time. A segment is ``(keys, since, until, value)`` and never crosses an
+    hour, so ``join_as_of`` is an equi-join in which a row meets only the changes of its own hour.
+    Only one summary per hour travels along a key's whole history.
     """
-    hourly = [*keys, "hour_number"]
-    steps = (
-        changes.groupBy(*keys, "since")
-        .agg(F.max("value").alias("value"))
-        .withColumn("hour_number", period_number("since", HOUR))
+    hourly = [*keys, "hour"]
+    steps = changes.groupBy(*keys, "since").agg(F.max("value").alias("value")).withColumn("hour", floor_to("since", HOUR))
+    asked = (
+        probes.select(*keys, period_number(time, HOUR).alias("hour_number"))
+        .distinct()
+        .select(*keys, period_start("hour_number", HOUR).alias("hour"), F.lit(True).alias("is_asked"))
     )
-    asked = probes.select(*keys, period_number(time, HOUR).alias("hour_number")).distinct()
-    history = Window.partitionBy(*keys).orderBy("hour_number", F.desc("is_asked"))
+    history = Window.partitionBy(*keys).orderBy("hour", F.desc("is_asked"))
     openings = (
         steps.groupBy(*hourly)
         .agg(F.max("value").alias("value"), F.lit(False).alias("is_asked"))
-        .unionByName(asked.withColumn("is_asked", F.lit(True)), allowMissingColumns=True)
+        .unionByName(asked, allowMissingColumns=True)
         .withColumn("value", F.max("value").over(before(history)))
         .where("is_asked")
-        .select(*hourly, period_start("hour_number", HOUR).alias("since"), "value")
+        .select(*hourly, F.col("hour").alias("since"), "value")
     )
     in_hour = Window.partitionBy(*hourly).orderBy("since")
     return (
         openings.unionByName(steps)
         .where(F.col("value").isNotNull())
         .select(
-            *hourly,
+            *keys,
             "since",
-            F.coalesce(F.lead("since").over(in_hour), period_start(F.col("hour_number") + 1, HOUR)).alias("until"),
+            F.coalesce(F.lead("since").over(in_hour), F.col("hour") + HOUR).alias("until"),
             F.max("value").over(so_far(in_hour)).alias("value"),
         )
     )
 
 
 def join_as_of(rows: DataFrame, segments: DataFrame, keys: Sequence[str], time: str, name: str) -> DataFrame:
-    """Adds the column ``name``: the value that a ``timeline`` has at each row's ``time``, or null."""
+    """Adds the column ``name``: the value that a ``timeline`` has at each row's ``time``, or null.
+
+    Both sides are shuffled for this join alone, which is what lets adaptive execution split a
+    busy hour over several tasks.
+    """
     at = F.col(time)
     matches = [
         *(F.col(key) == F.col(f"segment.{key}") for key in keys),
-        period_number(at, HOUR) == F.col("segment.hour_number"),
+        period_number(at, HOUR) == period_number("segment.since", HOUR),
         at >= F.col("segment.since"),
         at < F.col("segment.until"),
     ]

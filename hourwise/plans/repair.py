@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hourwise.functions.literals import no_rows
 from hourwise.functions.objectives import METRICS
 from hourwise.functions.time import HOUR, ORIGIN, floor_to, moment, utc_now
+from hourwise.operators.joins import broadcast_if_small
 from hourwise.operators.rollup import hourly_rollup
 from hourwise.plans import bounds
 from hourwise.schemas import FEATURES, NAMED_SERVICE, TEXT, schema
@@ -55,6 +56,7 @@ def repair(source: Table, features: Table, clock: bounds.Clock = utc_now, lookba
     arrivals = source.read() if lookback_hours is None else windows
     version = bounds.next_version(features, clock, after=bounds.newest(arrivals, "ingested_at"))
 
-    affected = windows.withColumn("ts_hour", floor_to("ts", HOUR)).join(stale, SERVICE_HOUR, "left_semi")
+    wanted = broadcast_if_small(stale.select(*SERVICE_HOUR))
+    affected = windows.withColumn("ts_hour", floor_to("ts", HOUR)).join(wanted, SERVICE_HOUR, "left_semi")
     features.append(hourly_rollup(affected, sized_like=windows).withColumn("updated_at", moment(version)))
     return stale

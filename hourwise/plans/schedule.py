@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hourwise.functions.frames import before, so_far
 from hourwise.functions.time import HOUR, MICROSECOND, MINUTE, floor_to, moment
+from hourwise.operators.joins import broadcast_if_small
 from hourwise.operators.progress import with_backlog
 from hourwise.operators.rollup import hourly_rollup
 from hourwise.operators.timeline import calendar
@@ -42,7 +43,7 @@ def catch_up(tables: Warehouse, until: datetime, minute: int = DUE_MINUTE) -> No
     due = hours.where(F.col("published_at") <= moment(until)).select("ts_hour", "published_at")
     seen = (
         unpublished.withColumn("ts_hour", floor_to("ts", HOUR))
-        .join(due, "ts_hour")
+        .join(broadcast_if_small(due), "ts_hour")
         .where(F.col("ingested_at") <= F.col("published_at"))
     )
     tables.features.append(hourly_rollup(seen, sized_like=unpublished, updated_at=F.max("published_at")))

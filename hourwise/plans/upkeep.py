@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourwise.functions.aggregates import ratio_of_sums, sums, weighted_mean
-from hourwise.functions.literals import no_rows
 from hourwise.functions.time import DAY, ORIGIN, day_of, moment
 from hourwise.operators.versions import current_features, first_per_key
 from hourwise.plans.bounds import newest
@@ -106,7 +105,7 @@ def drop_hours_before(features: Table, cutoff: datetime) -> None:
             continue
         kept = rows.where(~is_old)
         if kept.isEmpty():
-            features.write_partition(month, no_rows(features.spark, features.layout.schema))
+            features.clear_partition(month)
         else:
             features.replace_partitions(kept)
         log.info("dropped the hours before %s from month %s", cutoff, month)

@@ -114,7 +114,7 @@ def _single_times(windows: DataFrame, hours: DataFrame, pieces: DataFrame) -> Da
     previous = F.lag("ts").over(Window.partitionBy(*service_hour).orderBy("ts"))
     return (
         windows.withColumn("hour_number", period_number("ts", HOUR))
-        .join(edges.select("application_id", "hour_number").distinct(), ["application_id", "hour_number"], "left_semi")
+        .join(edges, ["application_id", "hour_number"], "left_semi")
         .groupBy(*service_hour, "ts")
         .agg(*_totals())
         .join(hours.select(*service_hour, "previous_ts"), service_hour)

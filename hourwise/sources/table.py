@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from hourwise.functions.literals import no_rows
 from hourwise.functions.time import MICROSECOND, day_of, moment, month_key
-from hourwise.sources.folders import cut_lineage, make_folder, subfolders
+from hourwise.sources.folders import make_folder, subfolders
 
 # Keys are broadcast as 64-bit hashes, so this many take some tens of megabytes in a hash table.
 MOST_BROADCAST_KEYS = 1_000_000
@@ -94,6 +94,10 @@ class Table:
         prefix = f"{self.layout.partitioning.name}="
         return [name.removeprefix(prefix) for name in subfolders(self.spark, self.path) if name.startswith(prefix)]
 
+    def files(self) -> set[str]:
+        """The data files that exist now."""
+        return set(self.read().inputFiles())
+
     def read(self) -> DataFrame:
         """All rows, from the files that exist now."""
         return self._scan(self.path)
@@ -161,11 +165,14 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Replaces the content of a ``Whole`` table, which stays readable until the new rows are computed."""
-        computed = cut_lineage(rows)
-        if computed.isEmpty():
-            self.write_partition(self.layout.partitioning.value, computed)
-        else:
-            self.replace_partitions(computed)
+        previous = self.ensure().files()
+        self.replace_partitions(rows)
+        if previous and self.files() == previous:
+            self.clear_partition(self.layout.partitioning.value)
+
+    def clear_partition(self, label: str) -> None:
+        """Leaves a partition without rows, which ``replace_partitions`` cannot do."""
+        self.write_partition(label, no_rows(self.spark, self.layout.schema))
 
     def sink(self, stream: DataFrame) -> DataStreamWriter:
         """An exactly-once streaming append. Its commit log hides other writers' files, so allow none."""
@@ -173,9 +180,24 @@ class Table:
         writer = rows.writeStream.format("parquet").outputMode("append").option("path", self.path)
         return writer.partitionBy(*partition_columns) if partition_columns else writer
 
+    def register(self, name: str) -> None:
+        """Makes the folder known to SQL users as an external table; call it again to add new partitions."""
+        catalog, partitioning = self.spark.catalog, self.layout.partitioning
+        labelled, partition_columns = self.ensure()._labelled(self.read())
+        split = f"PARTITIONED BY ({', '.join(partition_columns)})" if partitioning else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER({{name}}) ({labelled.schema.toDDL()})"
+            f" USING parquet {split} LOCATION {{path}}",
+            name=name,
+            path=self.path,
+        )
+        if partitioning:
+            catalog.recoverPartitions(name)
+        catalog.refreshTable(name)
+
     def _scan(self, *paths: str, **options: str) -> DataFrame:
         reader = self.spark.read.schema(self.layout.schema).options(**options)
-        return reader.parquet(*paths).select(*self.layout.schema.names)
+        return reader.parquet(*paths).selectExpr(*self.layout.schema.names)
 
     def _folder(self, label: str) -> str:
         return f"{self.path}/{self.layout.partitioning.name}={label}"

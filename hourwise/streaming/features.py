@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from hourwise.functions.time import HOUR, floor_to, from_instant
+from hourwise.functions.time import HOUR, floor_to, from_instant, period_number, period_start
 from hourwise.operators import rollup
+from hourwise.operators.joins import broadcast_if_small
 from hourwise.operators.versions import first_per_key
 from hourwise.schemas import FEATURE_KEY, IDENTITY, INGESTED_WINDOWS, LONG, TIME, UNVERSIONED_FEATURES, schema
 from hourwise.sources.table import ByDay, Layout, Table
-from hourwise.streaming.batches import cached, for_each_batch
+from hourwise.streaming.batches import cached
 from hourwise.streaming.event_time import EVENT_TIME, NO_GRACE, duration, with_event_time
 
 LIVE_FEATURES = Layout(schema(*UNVERSIONED_FEATURES, last_ingested_at=TIME), ByDay("ts_hour"), order=FEATURE_KEY)
@@ -41,7 +42,7 @@ def closed_hours(windows: DataFrame, features: Table, grace: timedelta = NO_GRAC
 
 def live_features(windows: DataFrame, log: Table, live: Table) -> DataStreamWriter:
     """Keeps ``live`` equal to the rollup of every window seen so far, the hour in flight included."""
-    return for_each_batch(windows, lambda batch, batch_id: update_live_features(batch, batch_id, log, live))
+    return windows.writeStream.foreachBatch(lambda batch, batch_id: update_live_features(batch, batch_id, log, live))
 
 
 def update_live_features(batch: DataFrame, batch_id: int, log: Table, live: Table) -> None:
@@ -52,12 +53,15 @@ def update_live_features(batch: DataFrame, batch_id: int, log: Table, live: Tabl
     own folders and so counts once.
     """
     log.ensure().replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)))
-    hour = floor_to("ts", HOUR).alias("ts_hour")
-    touched = batch.select(*IDENTITY, hour).distinct()
     days = log.read_partitions(log.partitions_of(batch))
-    affected = days.select("*", hour).join(touched, touched.columns, "left_semi")
-    with cached(rollup.hourly_rollup(affected, sized_like=days, last_ingested_at=F.max("ingested_at"))) as rows:
-        live.ensure().merge(rows, FEATURE_KEY, _fullest_rows)
+    logged = days.where(F.col("batch_id") == batch_id)
+    hours = logged.select(*IDENTITY, period_number("ts", HOUR).alias("hour_number")).distinct()
+    with cached(hours.select(*IDENTITY, period_start("hour_number", HOUR).alias("ts_hour"))) as touched:
+        affected = days.withColumn("ts_hour", floor_to("ts", HOUR)).join(
+            broadcast_if_small(touched), touched.columns, "left_semi"
+        )
+        with cached(rollup.hourly_rollup(affected, sized_like=days, last_ingested_at=F.max("ingested_at"))) as rows:
+            live.ensure().merge(rows, FEATURE_KEY, _fullest_rows)
 
 
 def _fullest_rows(features: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from hourwise.operators.versions import first_per_key
 from hourwise.plans.ingest import quarantine_rejected
 from hourwise.schemas import WINDOW_KEY
 from hourwise.sources.table import Table
-from hourwise.streaming.batches import for_each_batch
+from hourwise.streaming.batches import cached
 
 
 def first_deliveries(lines: DataFrame, windows: Table, quarantine: Table) -> DataStreamWriter:
@@ -19,9 +19,10 @@ def first_deliveries(lines: DataFrame, windows: Table, quarantine: Table) -> Dat
     window, so a batch is checked against the days it touches and the stream keeps no state.
     """
 
-    def store(parsed: DataFrame, batch_id: int) -> None:
-        firsts = first_per_key(parsed.where(is_accepted()), WINDOW_KEY, F.asc("line_id"))
-        windows.ensure().append_new(firsts, WINDOW_KEY)
-        quarantine_rejected(parsed, quarantine)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with cached(parse_feed(batch)) as parsed:
+            firsts = first_per_key(parsed.where(is_accepted()), WINDOW_KEY, F.asc("line_id"))
+            windows.ensure().append_new(firsts, WINDOW_KEY)
+            quarantine_rejected(parsed, quarantine)
 
-    return for_each_batch(parse_feed(lines), store)
+    return lines.writeStream.foreachBatch(store)

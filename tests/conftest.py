@@ -1,5 +1,5 @@
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from itertools import count
 from pathlib import Path
 
@@ -27,6 +27,21 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
+    """Changes session settings for one test."""
+    previous = {}
+
+    def apply(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            previous.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield apply
+    for name, value in previous.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture
 def table(spark: SparkSession, tmp_path: Path) -> Callable[..., Table]:
     """Makes a new table of a layout; without rows its folder does not exist yet."""

@@ -1,5 +1,6 @@
 from datetime import datetime
 
+from hourwise.functions.timestamps import text_time
 from hourwise.operators.feed import feed_times, parse_feed
 from hourwise.plans import ingest
 from hourwise.schemas import FEED
@@ -85,6 +86,11 @@ def test_times_in_every_spelling(spark):
     assert {text: row[1:] for text, row in zip(expected, found, strict=True)} == expected
 
 
+def test_a_plain_text_column_follows_the_same_rules(spark):
+    texts = lines_of(spark, ["1706738400", "2024-01-31T23:00+01:00", "0", None])
+    assert [time for (time,) in texts.select(text_time(texts.payload)).collect()] == [at(), at(), None, None]
+
+
 def test_each_line_gets_the_first_verdict_that_fits(spark):
     expected = {payload: verdict for verdict, payloads in VERDICTS.items() for payload in payloads}
     parsed = parse_feed(lines_of(spark, expected)).collect()

@@ -4,9 +4,11 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from hourwise.definitions import definition
-from hourwise.operators import similarity
+from hourwise.functions.time import moment
+from hourwise.operators import joins, similarity
 from hourwise.operators.components import connected_components
 from hourwise.operators.targets import with_setting
 from hourwise.reports import queries
@@ -69,6 +71,30 @@ def test_each_window_gets_the_setting_in_force(spark):
     )
 
 
+def test_a_busy_hour_of_the_as_of_join_is_split_over_tasks(spark, configure, capsys):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    windows = spark.range(100_000, numPartitions=8).withColumns({"service_id": F.lit(10).cast("long"), "ts": moment(at())})
+    windows = windows.unionByName(frame(spark, WINDOWS, [window(at(1))]), allowMissingColumns=True)
+    joined = with_setting(windows, frame(spark, TARGETS, [{"change_id": 1, "service_id": 10, "valid_from": at(-9)}]))
+    totals = joined.agg(F.count("setting"), F.max("id"))
+    assert totals.collect()[0][0] == 100_001
+    totals.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
+def test_only_rows_measured_as_small_are_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MOST_BROADCAST_BYTES", 1000)
+    short, long = (frame(spark, WINDOWS, [window(at(), service="x" * length)]) for length in (10, 1000))
+    assert joins.broadcast_if_small(short) is not short
+    assert joins.broadcast_if_small(long) is long
+
+
 @pytest.mark.parametrize("query", [queries.incident_impact, queries.compliance_outside_maintenance])
 def test_tickets_from_seconds_to_centuries_long(spark, tmp_path, query):
     chance = random.Random(5)

@@ -60,7 +60,7 @@ def test_quantiles_interpolate_linearly(spark, hours):
 
 @pytest.mark.parametrize("job", [hourly_rollup, attainable_targets])
 @pytest.mark.parametrize("most_named_groups", [0, 1000])
-def test_spreading_large_groups_changes_nothing(spark, monkeypatch, job, most_named_groups):
+def test_spreading_large_groups_changes_nothing(spark, configure, monkeypatch, job, most_named_groups):
     hot = [window(at(), number / 7 % 100, response_success_rate=None) for number in range(1500)]
     windows = frame(spark, WINDOWS, awkward_tables(seed=2)["metrics_5m"] + hot).repartition(3)
     assert quantiles.find_large_groups(windows, ["service"]) is None
@@ -69,11 +69,8 @@ def test_spreading_large_groups_changes_nothing(spark, monkeypatch, job, most_na
     monkeypatch.setattr(quantiles, "LARGE_GROUP_ROWS", 30)
     monkeypatch.setattr(quantiles, "MOST_NAMED_GROUPS", most_named_groups)
     assert quantiles.find_large_groups(windows, ["service"]) is not None
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        assert_same_rows(job(windows).collect(), expected)
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    assert_same_rows(job(windows).collect(), expected)
 
 
 def test_both_metrics_take_one_scan_one_shuffle_and_no_python(spark, sample_dir, capsys):

@@ -49,3 +49,14 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     with pytest.raises(RuntimeError, match="all executors share"):
         folders.scratch_folder(spark, "trial")
+
+
+def test_a_registered_table_shows_partitions_written_before_and_after(spark, table):
+    source = table(layouts.SOURCE, [window(at(0))])
+    try:
+        source.register("registered_windows")
+        source.append(frame(spark, WINDOWS, [window(at(5))]))
+        source.register("registered_windows")
+        assert values(spark.table("registered_windows"), "ts_day") == [("2024-01-31",), ("2024-02-01",)]
+    finally:
+        spark.sql("DROP TABLE IF EXISTS registered_windows")
