@@ -34,6 +34,7 @@ _LOCATIONS = {
     "ledger": "where this backfill notes its finished chunks",
     "archive": "the daily archive table",
     "checkpoint": "the stream's checkpoint folder",
+    "database": "an existing database in the session's catalog",
     "data": "the folder of the input tables",
 }
 
@@ -96,6 +97,12 @@ def _archive(spark: SparkSession, given: Arguments) -> None:
     upkeep.archive_old_days(_features(spark, given), Table(spark, given.archive, upkeep.ARCHIVE), given.retention_days)
 
 
+def _register(spark: SparkSession, given: Arguments) -> None:
+    """Show the feature and audit tables to SQL users, or add their new partitions to the catalog."""
+    _features(spark, given).register(f"{given.database}.hourly_features")
+    Table(spark, given.audit, layouts.AUDIT).register(f"{given.database}.rollup_runs")
+
+
 def _stream(spark: SparkSession, given: Arguments) -> None:
     """Append the hours closed by the files that have arrived since the last run."""
     windows = read_inbox(spark, given.source, schemas.WINDOWS)
@@ -124,7 +131,7 @@ def _summary(function: Callable) -> str:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="hourwise", description="Times are ISO text, in UTC unless they say otherwise.")
+    parser = argparse.ArgumentParser(prog="hourwise", description="Times are ISO text, in UTC unless they name a zone.")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, run: Callable, *locations: str, has_range: bool = False) -> argparse.ArgumentParser:
@@ -161,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     command("stream", _stream, "source", "features", "checkpoint").add_argument(
         "--grace-minutes", type=int, default=0, help="event time to wait for stragglers"
     )
+    command("register", _register, "features", "audit", "database")
     query = command("query", _query, "data")
     query.add_argument("name", choices=list(named_queries()), metavar="NAME")
     query.add_argument("--output", help="a new folder for the result")

@@ -1,8 +1,8 @@
 """Arithmetic on UTC times held as ``timestamp_ntz``.
 
 ``date_trunc``, ``timestampdiff`` and datetime literals all pass through the session's or the
-machine's time zone. These functions do not, so results are the same in every zone and the library
-never has to change a session setting.
+machine's time zone. These functions do not, so results are the same in every zone and the session's
+zone can stay as it is.
 """
 
 from datetime import datetime, timedelta, timezone

@@ -21,7 +21,7 @@ def train(examples: DataFrame, label: str, model_path: str) -> bool:
     """Fits a logistic regression and saves it at a new path; returns False without examples of both kinds."""
     if examples.select(label).distinct().count() < 2:
         return False
-    labelled = examples.select(array_to_vector("predictors").alias("features"), F.col(label).cast("double").alias("label"))
+    labelled = examples.select(array_to_vector("predictors"), F.col(label).cast("double")).toDF("features", "label")
     LogisticRegression(regParam=1e-4, maxIter=40, tol=1e-4).fit(labelled).save(model_path)
     return True
 

@@ -88,7 +88,9 @@ def _with_ticketed(hours: DataFrame, probes: DataFrame, incidents: DataFrame) ->
     """An hour is ticketed if the latest closing among the tickets opened by its end lies after its start."""
     last_instant = F.col("ts_hour") + (HOUR - MICROSECOND)
     tickets = incidents.where(
-        F.col("kind").isin(*UNPLANNED_KINDS) & F.col("service_id").isNotNull() & (F.col("closed_at") > F.col("opened_at"))
+        F.col("kind").isin(*UNPLANNED_KINDS)
+        & F.col("service_id").isNotNull()
+        & (F.col("closed_at") > F.col("opened_at"))
     ).withColumnsRenamed({"opened_at": "since", "closed_at": "value"})
     segments = timeline(tickets, probes.withColumn("last_instant", last_instant), SERVICE, "last_instant")
     still_open = segments.where(F.col("value") > F.col("since") - HOUR)

@@ -85,11 +85,14 @@ def rank_suspects(windows: DataFrame, incidents: DataFrame, places: int = 5) ->
 
     # Severity saturates: it tells trouble from noise, but the hardest hit is often a victim.
     score = F.tanh("severity") * F.exp(F.col("lead") + F.col("lead_record"))
-    best = first_per_key(suspects.withColumn("score", score), [*opening, "service_id"], F.desc("score"), F.asc("slot_number"))
+    scored = suspects.withColumn("score", score)
+    ranking = Window.partitionBy(*opening).orderBy(F.desc("score"), "service_id")
+    grounds = ("degraded_at", "severity", "lead", "lead_record", "score")
     return (
-        best.withColumn("place", F.row_number().over(Window.partitionBy(*opening).orderBy(F.desc("score"), "service_id")))
+        first_per_key(scored, [*opening, "service_id"], F.desc("score"), F.asc("slot_number"))
+        .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
         .join(tickets, opening)
         .withColumn("degraded_at", period_start("slot_number", SLOT))
-        .select("incident_id", "application_id", "place", "service_id", "degraded_at", "severity", "lead", "lead_record", "score")
+        .select("incident_id", "application_id", "place", "service_id", *grounds)
     )

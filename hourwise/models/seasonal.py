@@ -29,7 +29,8 @@ def seasonal_effects(features: DataFrame, sweeps: int = 5) -> DataFrame:
     cells = (
         current_metric(features, SUCCESS_RATE)
         .select(*NAMED_SERVICE, *dimensions, value.alias("value"), F.median(value).over(_per()).alias("centre"))
-        .withColumns({"residual": F.col("value") - F.col("centre"), **{f"{name}_effect": F.lit(0.0) for name in dimensions}})
+        .withColumn("residual", F.col("value") - F.col("centre"))
+        .withColumns({f"{name}_effect": F.lit(0.0) for name in dimensions})
     )
     for name in dimensions * sweeps:
         cells = cells.withColumn("step", F.median("residual").over(_per(name))).withColumns(

@@ -7,9 +7,8 @@ The hourly measures cover every hour, the one in flight too.
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hourwise.functions.objectives import row_per_metric
+from hourwise.functions.objectives import LATENCY, row_per_metric
 from hourwise.functions.time import HOUR, floor_to, month_key
 from hourwise.operators import feed, progress, rollup, versions
 from hourwise.schemas import FEATURE_KEY, FEATURES, WINDOW_KEY, WINDOWS
@@ -110,13 +109,13 @@ def hourly_request_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_avg_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean time per request, in latency rows."""
-    return project_metric_rows(spark, data_dir).select(*FEATURE_KEY, "avg_latency")
+    """The mean time per request."""
+    return project_metric_rows(spark, data_dir).where(LATENCY.is_row()).select(*FEATURE_KEY, "avg_latency")
 
 
 def hourly_weighted_p90(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The request-weighted mean of the windows' own p90s, in latency rows."""
-    return project_metric_rows(spark, data_dir).select(*FEATURE_KEY, "p90_latency")
+    """The request-weighted mean of the windows' own p90s."""
+    return project_metric_rows(spark, data_dir).where(LATENCY.is_row()).select(*FEATURE_KEY, "p90_latency")
 
 
 def local_time_features(spark: SparkSession, data_dir: str, zone: str = BUSINESS_ZONE) -> DataFrame:

@@ -32,10 +32,10 @@ RATE_QUANTILES = {
     "success_rate_p75": 0.75,
     "success_rate_p95": 0.95,
 }
+LATENCY_ONLY = ("response_breach_count", "avg_latency", "p90_latency")
 
 _LEADING = [*IDENTITY, "metric"]
 _MEASURES = [name for name in UNVERSIONED_FEATURES.names if name not in (*_LEADING, "ts_hour")]
-_LATENCY_ONLY = ("response_breach_count", "avg_latency", "p90_latency")
 
 DAILY_FEATURES = schema(
     *(UNVERSIONED_FEATURES[name] for name in _LEADING),
@@ -132,7 +132,7 @@ def metric_rows(groups: DataFrame, kept: Sequence[str], metrics: Sequence[Metric
             bad.cast("int").alias("bad_windows"),
             (bad / F.col("windows_seen")).alias("breach_ratio"),
             F.col(f"{metric.name}_target").alias("slo_target"),
-            *((F.col(name) if metric == LATENCY else F.lit(None)).alias(name) for name in _LATENCY_ONLY),
+            *((F.col(name) if metric == LATENCY else F.lit(None)).alias(name) for name in LATENCY_ONLY),
         ]
 
     total_windows = F.col("windows_seen").cast("int").alias("total_windows")

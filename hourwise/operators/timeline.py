@@ -21,7 +21,7 @@ def timeline(changes: DataFrame, probes: DataFrame, keys: Sequence[str], time: s
     Only one summary per hour travels along a key's whole history.
     """
     hourly = [*keys, "hour"]
-    steps = changes.groupBy(*keys, "since").agg(F.max("value").alias("value")).withColumn("hour", floor_to("since", HOUR))
+    steps = changes.groupBy(*keys, "since", floor_to("since", HOUR).alias("hour")).agg(F.max("value").alias("value"))
     asked = (
         probes.select(*keys, period_number(time, HOUR).alias("hour_number"))
         .distinct()

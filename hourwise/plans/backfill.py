@@ -13,7 +13,8 @@ from hourwise.operators.timeline import numbers_between
 from hourwise.plans import bounds
 from hourwise.plans.publish import CHUNK_HOURS, Chunk, publish_chunks, split_range, whole_hour
 from hourwise.schemas import INT, TIME, schema
-from hourwise.sources.table import Layout, Table
+from hourwise.sources.layouts import Layout
+from hourwise.sources.table import Table
 
 # One row per committed chunk, under the range that was asked for.
 LEDGER = Layout(schema(range_start=TIME, range_end=TIME, number=INT, start=TIME, end=TIME, version=TIME))

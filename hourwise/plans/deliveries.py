@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourwise.schemas import INGESTED_WINDOWS, TIME, WINDOW_KEY, schema
-from hourwise.sources.table import ByDay, Layout, Table
+from hourwise.sources.layouts import ByDay, Layout
+from hourwise.sources.table import Table
 
 LATEST_WINDOWS = Layout(schema(*INGESTED_WINDOWS, first_ingested_at=TIME), ByDay("ts"), order=WINDOW_KEY)
 

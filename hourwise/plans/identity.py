@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from hourwise.functions.frames import so_far
 from hourwise.functions.time import day_of
 from hourwise.schemas import INT, LONG, SERVICE, TEXT, TIME, schema
-from hourwise.sources.table import Layout, Table, Whole
+from hourwise.sources.layouts import Layout, Whole
+from hourwise.sources.table import Table
 
 IDENTITY_HISTORY = Layout(
     schema(

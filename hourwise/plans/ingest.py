@@ -11,7 +11,8 @@ from hourwise.plans.publish import CHUNK_HOURS
 from hourwise.plans.refresh import refresh
 from hourwise.schemas import FEED, LONG, TEXT, TIME, WINDOW_KEY, WINDOWS, schema
 from hourwise.sources.folders import cut_lineage
-from hourwise.sources.table import ByDay, ByMonth, Layout, Table
+from hourwise.sources.layouts import ByDay, ByMonth, Layout
+from hourwise.sources.table import Table
 from hourwise.sources.warehouse import Warehouse
 
 # A source table whose windows also name the line that they came from.

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -66,24 +66,14 @@ def publish_chunks(
     metrics: Sequence[Metric] = METRICS,
     on_commit: Callable[[Chunk], None] = lambda chunk: None,
 ) -> None:
-    """Appends the features of consecutive chunks from ``split_range``, oldest first, one commit each.
-
-    A day-partitioned source is read chunk by chunk. A flat one would be scanned whole for each, so
-    it is rolled up once into scratch space and the chunks are committed from there.
-    """
-    with ExitStack() as scratch:
-        staged = None
-        if len(chunks) > 1 and not source.partitions():
-            staged = scratch.enter_context(_staged_chunks(source, chunks, metrics))
+    """Appends the features of consecutive chunks from ``split_range``, oldest first, one commit each."""
+    with _chunk_rollups(source, chunks, metrics) as rollup_of:
         for chunk in chunks:
             with _naming_range(chunk.start, chunk.end):
-                if staged is None:
-                    rows = hourly_rollup(source.between(chunk.start, chunk.end), metrics)
-                else:
-                    rows = staged.get(chunk.number)
+                rows = rollup_of(chunk)
                 if rows is not None:
                     features.append(rows.withColumn("updated_at", moment(version)))
-            log.info("published the hours from %s up to %s", chunk.start, chunk.end)
+                    log.info("published the hours from %s up to %s", chunk.start, chunk.end)
             on_commit(chunk)
 
 
@@ -101,14 +91,31 @@ def publish_range(
 
 
 @contextmanager
-def _staged_chunks(source: Table, chunks: Sequence[Chunk], metrics: Sequence[Metric]) -> Iterator[dict[int, DataFrame]]:
+def _chunk_rollups(
+    source: Table, chunks: Sequence[Chunk], metrics: Sequence[Metric]
+) -> Iterator[Callable[[Chunk], DataFrame | None]]:
+    """A function from a chunk to its features, or to None if it is known to have none.
+
+    A day-partitioned source is read chunk by chunk. A flat one would be scanned whole for each, so
+    it is rolled up once into scratch space and the chunks are served from there.
+    """
+    days = source.partitions()
+
+    def rollup_of(chunk: Chunk) -> DataFrame | None:
+        if days and not source.layout.partitioning.overlapping(days, chunk.start, chunk.end):
+            return None
+        return hourly_rollup(source.between(chunk.start, chunk.end), metrics)
+
+    if days or len(chunks) < 2:
+        yield rollup_of
+        return
+
     first, last = chunks[0], chunks[-1]
     number = periods_between(moment(first.start), "ts_hour", first.end - first.start) + first.number
     with ExitStack() as scratch:
         with _naming_range(first.start, last.end):
-            rows = hourly_rollup(source.between(first.start, last.end), metrics)
-            staged = scratch.enter_context(staged_loads(rows, number))
-        yield staged
+            staged = scratch.enter_context(staged_loads(rollup_of(replace(first, end=last.end)), number))
+        yield lambda chunk: staged.get(chunk.number)
 
 
 @contextmanager

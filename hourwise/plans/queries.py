@@ -24,11 +24,11 @@ from hourwise.plans.publish import CHUNK_HOURS, publish_range
 from hourwise.plans.refresh import refresh
 from hourwise.plans.repair import SERVICE_HOUR, repair
 from hourwise.plans.schedule import catch_up
-from hourwise.reports.recovery import half_written_hours, recovery_summary
+from hourwise.reports.recovery import in_half_written_hours, recovery_summary
 from hourwise.sources import layouts
 from hourwise.sources.dataset import Dataset, scratch_table
+from hourwise.sources.layouts import ByMonth, Layout
 from hourwise.sources.loads import staged_loads
-from hourwise.sources.table import ByMonth, Layout
 from hourwise.sources.warehouse import Warehouse
 
 BACKFILL_END = datetime(2025, 3, 1, 11)
@@ -80,7 +80,7 @@ def resume_partial_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     tables = Warehouse.copied_from(data)
     refresh(tables, chunk_hours=None)
-    mended = tables.features.read().join(half_written_hours(data.features()), "ts_hour", "left_semi")
+    mended = in_half_written_hours(tables.features.read(), data.features())
     return current_features(mended).select(*schemas.UNVERSIONED_FEATURES.names)
 
 
@@ -214,7 +214,11 @@ def append_hourly_features(
     return (
         features.read()
         .groupBy(month_key("ts_hour").alias("ts_month"), "metric")
-        .agg(F.count("*").alias("feature_rows"), F.min("ts_hour").alias("first_hour"), F.max("ts_hour").alias("last_hour"))
+        .agg(
+            F.count("*").alias("feature_rows"),
+            F.min("ts_hour").alias("first_hour"),
+            F.max("ts_hour").alias("last_hour"),
+        )
     )
 
 

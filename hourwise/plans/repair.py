@@ -38,7 +38,9 @@ def stale_hours(windows: DataFrame, features: DataFrame) -> DataFrame:
     )
 
 
-def repair(source: Table, features: Table, clock: bounds.Clock = utc_now, lookback_hours: int | None = None) -> DataFrame:
+def repair(
+    source: Table, features: Table, clock: bounds.Clock = utc_now, lookback_hours: int | None = None
+) -> DataFrame:
     """Supersedes both metrics of every stale service-hour up to the cursor, and returns those hours.
 
     ``lookback_hours`` limits the search to that many hours through the cursor, for frequent runs.

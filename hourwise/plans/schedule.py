@@ -1,37 +1,30 @@
 """Bringing the tables to the state that hourly refreshes would have left, from arrival times alone.
 
-A model trained on features recomputed today sees late rows that it will not see when it is served.
-This job publishes each hour as the refresh that was due for it saw it. All due refreshes are
-derived together, from two passes over the source rather than one per refresh.
-
-The unpartitioned windows below run over one row per calendar hour, never over source rows.
+Features recomputed today include late rows that no reader saw at the time. This job publishes each
+hour as the refresh that was due for it saw it. All due refreshes are derived together, so the
+source is rolled up once rather than once per refresh.
 """
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourwise.functions.frames import before, so_far
-from hourwise.functions.time import HOUR, MICROSECOND, MINUTE, floor_to, moment
+from hourwise.functions.time import HOUR, floor_to, moment
 from hourwise.operators.joins import broadcast_if_small
-from hourwise.operators.progress import with_backlog
 from hourwise.operators.rollup import hourly_rollup
-from hourwise.operators.timeline import calendar
+from hourwise.operators.schedule import DUE_MINUTE, publication_times, scheduled_backlogs
 from hourwise.plans import bounds
 from hourwise.plans.audit import audit_rows
 from hourwise.sources.folders import cut_lineage
 from hourwise.sources.warehouse import Warehouse
 
-# A refresh is due at this minute of every UTC hour, which gives stragglers of the last hour some time.
-DUE_MINUTE = 25
-
 
 def catch_up(tables: Warehouse, until: datetime, minute: int = DUE_MINUTE) -> None:
     """Publishes and audits every refresh due from the first arrival through ``until``.
 
     The schedule ends with the refresh that sees the last arrival. A later call goes on from the
-    cursor and the last audit row, and leaves the same tables as a single call would.
+    cursor and the last audit row, and leaves the same tables as a single call would. The audit rows
+    assume that no other job has published to these tables.
     """
     tables.ensure()
     cursor = bounds.cursor_hour(tables.features)
@@ -53,51 +46,3 @@ def catch_up(tables: Warehouse, until: datetime, minute: int = DUE_MINUTE) -> No
         (due_at <= moment(until)) & F.coalesce(due_at > moment(last_audited), F.lit(True))
     )
     tables.audit.append(audit_rows(refreshes, F.expr("uuid()"), due_at, due_at, F.lit(0.0)))
-
-
-def publication_times(windows: DataFrame, minute: int = DUE_MINUTE) -> DataFrame:
-    """Per source hour: the refreshes that see its first and last row, and the one that publishes it.
-
-    A refresh moves the cursor to the second newest hour it sees. So an hour is settled as soon as
-    two of it and the later hours have been seen. ``published_at`` is null for an hour still in
-    flight, and for one whose first row came only after it was settled.
-    """
-    hours = windows.groupBy(floor_to("ts", HOUR).alias("ts_hour")).agg(
-        _next_due(F.min("ingested_at"), minute).alias("first_seen"),
-        _next_due(F.max("ingested_at"), minute).alias("last_seen"),
-    )
-    newest_first = Window.orderBy(F.desc("ts_hour"))
-    later_seen = F.col("later_seen")
-    two_seen = F.when(later_seen.isNotNull(), F.greatest("first_seen", later_seen))
-    settled = F.min(two_seen).over(so_far(newest_first))
-    return (
-        hours.withColumn("later_seen", F.min("first_seen").over(before(newest_first)))
-        .withColumn("published_at", F.when(F.col("first_seen") <= settled, settled))
-        .drop("later_seen")
-    )
-
-
-def scheduled_backlogs(hours: DataFrame, minute: int = DUE_MINUTE) -> DataFrame:
-    """The backlog that the refresh at each ``due_at`` finds, given ``publication_times``."""
-    sightings = hours.select(F.explode(F.array("first_seen", "last_seen")).alias("seen"))
-    due_times = calendar(sightings, "seen", HOUR, "hour").select((F.col("hour") + minute * MINUTE).alias("due_at"))
-    arriving = hours.groupBy(F.col("first_seen").alias("due_at")).agg(
-        F.min("ts_hour").alias("oldest"), F.max("ts_hour").alias("newest")
-    )
-    publishing = hours.groupBy(F.col("published_at").alias("due_at")).agg(F.max("ts_hour").alias("published"))
-    in_order = Window.orderBy("due_at")
-    return with_backlog(
-        due_times.join(arriving, "due_at", "left")
-        .join(publishing, "due_at", "left")
-        .select(
-            "due_at",
-            F.min("oldest").over(so_far(in_order)).alias("earliest_source_hour"),
-            (F.max("newest").over(so_far(in_order)) - HOUR).alias("latest_safe_hour"),
-            F.max("published").over(before(in_order)).alias("cursor_hour"),
-        )
-    )
-
-
-def _next_due(time: Column, minute: int) -> Column:
-    offset = minute * MINUTE
-    return floor_to(time - (offset + MICROSECOND), HOUR) + (HOUR + offset)

@@ -3,7 +3,8 @@ WITH arrivals AS (
     FROM ${rated_windows} WHERE ts_hour <= ${last_complete_hour} GROUP BY ALL
 ), stale AS (
     SELECT application_id, service_id, service, ts_hour,
-           CASE WHEN count(updated_at) < 2 THEN 'missing' WHEN bool_or(last_arrival > updated_at) THEN 'late' END AS reason
+           CASE WHEN count(updated_at) < 2 THEN 'missing'
+                WHEN bool_or(last_arrival > updated_at) THEN 'late' END AS reason
     FROM arrivals LEFT JOIN ${latest_version_rows} USING (application_id, service_id, service, metric, ts_hour)
     GROUP BY application_id, service_id, service, ts_hour
 )

@@ -11,7 +11,8 @@ WITH due AS (
 ), published AS (
     SELECT due_at, ts_hour FROM closed
     QUALIFY coalesce(
-        ts_hour > max(ts_hour) OVER (ORDER BY due_at RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 HOUR PRECEDING), true
+        ts_hour > max(ts_hour) OVER (ORDER BY due_at RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 HOUR PRECEDING),
+        true
     )
 ), periods AS (
     SELECT *, ts_hour AS period FROM ${rated_windows} JOIN published USING (ts_hour) WHERE ingested_at <= due_at

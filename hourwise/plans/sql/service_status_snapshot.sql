@@ -3,5 +3,6 @@ SELECT application_id, service_id, metric, project_id, service, ts_hour, success
        date_diff('hour', ts_hour, max(ts_hour) OVER (PARTITION BY metric)) AS hours_behind
 FROM stored_features
 QUALIFY row_number() OVER (
-    PARTITION BY application_id, service_id, metric ORDER BY ts_hour DESC, updated_at DESC, project_id DESC, service DESC
+    PARTITION BY application_id, service_id, metric
+    ORDER BY ts_hour DESC, updated_at DESC, project_id DESC, service DESC
 ) = 1

@@ -6,7 +6,8 @@ SELECT application_id, once.service_id, project_id, service, slot AS ts,
            AS response_success_rate,
        response_target_percent,
        count(*) AS total_count,
-       if(response_threshold IS NULL, NULL, count(*) FILTER (response_time > response_threshold)) AS response_breach_count,
+       if(response_threshold IS NULL, NULL, count(*) FILTER (response_time > response_threshold))
+           AS response_breach_count,
        sum(response_time) AS sum_response_time,
        quantile_cont(response_time, 0.9) AS p90_latency
 FROM once ASOF LEFT JOIN ${settings} s ON once.service_id = s.service_id AND slot >= valid_from

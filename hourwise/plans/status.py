@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from hourwise.functions.time import HOUR, periods_between
 from hourwise.operators.versions import first_per_key
 from hourwise.schemas import FEATURES, LONG, SERVICE, schema
-from hourwise.sources.table import Layout, Table, Whole
+from hourwise.sources.layouts import Layout, Whole
+from hourwise.sources.table import Table
 
 STATUS_KEY = (*SERVICE, "metric")
 

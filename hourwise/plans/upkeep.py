@@ -17,7 +17,8 @@ from hourwise.operators.versions import current_features, first_per_key
 from hourwise.plans.bounds import newest
 from hourwise.schemas import DATE, DOUBLE, FEATURES, INT, LONG, REPLACEMENT_KEY, SERIES_KEY, schema
 from hourwise.sources.folders import cut_lineage
-from hourwise.sources.table import ByMonth, Layout, Table
+from hourwise.sources.layouts import ByMonth, Layout
+from hourwise.sources.table import Table
 
 log = logging.getLogger(__name__)
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from hourwise.functions.objectives import METRICS
 from hourwise.functions.time import SLOT, day_of, floor_to
 from hourwise.schemas import BOOLEAN, INGESTED_WINDOWS, MEASURES, require_schema, schema
-from hourwise.sources.table import ByDay, Layout, Table
+from hourwise.sources.layouts import ByDay, Layout
+from hourwise.sources.table import Table
 
 FAULTS = (
     "missing_measure",

@@ -3,10 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hourwise.functions.aggregates import sum_or_zero
+from hourwise.functions.objectives import misses_any_objective
 from hourwise.functions.time import DAY, HOUR, MINUTE, SLOT, day_of, floor_to, period_start, seconds_between
+from hourwise.operators.joins import broadcast_if_small
 from hourwise.operators.quantiles import aggregate_with_quantiles
+from hourwise.operators.schedule import DUE_MINUTE, next_due, publication_times
 from hourwise.operators.slots import SLOTS_PER_HOUR, slot_number
 from hourwise.schemas import SERVICE
+from hourwise.sources.folders import cut_lineage
 
 LAG_QUANTILES = {"lag_p50": 0.5, "lag_p95": 0.95, "lag_p99": 0.99}
 
@@ -51,3 +56,44 @@ def lag_profile(windows: DataFrame) -> DataFrame:
     days = aggregate_with_quantiles(arrivals, keys, counts, {"lags": "lag"}, list(LAG_QUANTILES.values()))
     quantiles = (F.col("lags")[position].alias(name) for position, name in enumerate(LAG_QUANTILES))
     return days.select(*keys, "source_rows", *quantiles, "lag_max", "early_rows", *WAITS)
+
+
+def schedule_losses(windows: DataFrame, minute: int = DUE_MINUTE) -> DataFrame:
+    """Per application and day: the rows of closed hours that hourly refreshes never publish.
+
+    Unlike the fixed waits of ``lag_profile``, this follows the cursor, so it also counts what is
+    lost when another service's fast clock closes an hour early. It is the work waiting for a repair.
+    """
+    hours = cut_lineage(publication_times(windows, minute).select("ts_hour", "published_at"))
+    closed = hours.where(F.col("ts_hour") < hours.agg(F.max("ts_hour")).scalar())
+    is_lost = F.coalesce(F.col("ingested_at") > F.col("published_at"), F.lit(True))
+    return (
+        windows.withColumn("ts_hour", floor_to("ts", HOUR))
+        .join(broadcast_if_small(closed), "ts_hour")
+        .groupBy("application_id", day_of("ts").alias("day"))
+        .agg(
+            F.count("*").alias("source_rows"),
+            F.count_if(is_lost).alias("lost_rows"),
+            F.count_if(is_lost & misses_any_objective()).alias("lost_bad_rows"),
+            sum_or_zero(F.when(is_lost, F.col("total_count"))).alias("lost_requests"),
+        )
+    )
+
+
+def fast_clocks(windows: DataFrame, minute: int = DUE_MINUTE) -> DataFrame:
+    """The services that send windows dated after their arrival.
+
+    ``refreshes_misled`` counts the refreshes that saw such a window before its hour had begun, and
+    so closed the hour that was really in flight, for every service.
+    """
+    seen_at = next_due(F.col("ingested_at"), minute)
+    return (
+        windows.where(F.col("ts") > F.col("ingested_at"))
+        .groupBy(*SERVICE)
+        .agg(
+            F.count("*").alias("future_rows"),
+            F.max(seconds_between("ingested_at", "ts")).alias("most_seconds_ahead"),
+            F.max("ingested_at").alias("last_sent_at"),
+            F.count_distinct(F.when(floor_to("ts", HOUR) > seen_at, seen_at)).alias("refreshes_misled"),
+        )
+    )

@@ -13,7 +13,7 @@ from hourwise.functions.objectives import LATENCY
 from hourwise.functions.time import DAY, HOUR, HOURS_PER_DAY, WEEK, period_number
 from hourwise.operators.versions import current_features, current_metric
 from hourwise.schemas import DOUBLE, FEATURES, LONG, NAMED_SERVICE, SERIES_KEY, schema
-from hourwise.sources.table import Layout, Whole
+from hourwise.sources.layouts import Layout, Whole
 
 # Scales the median absolute deviation of normally distributed values to their standard deviation.
 MAD_TO_SIGMA = 1.4826

@@ -58,7 +58,11 @@ def attainable_targets(windows: DataFrame, tolerated_percent: int = 5) -> DataFr
     attainable = (
         rank_values(rated, _SERIES, "rate", ["windows", "requests"], spread)
         .groupBy(*_SERIES)
-        .agg(*sums("windows"), strictest("windows").alias("window_target"), strictest("requests").alias("request_target"))
+        .agg(
+            *sums("windows"),
+            strictest("windows").alias("window_target"),
+            strictest("requests").alias("request_target"),
+        )
     )
     current = (
         rated.where(F.col("target").isNotNull())

@@ -13,7 +13,9 @@ MIN_SHARED_SLOTS = 6
 MIN_OVERLAP = 0.25
 
 
-def co_breach_pairs(windows: DataFrame, min_shared: int = MIN_SHARED_SLOTS, min_overlap: float = MIN_OVERLAP) -> DataFrame:
+def co_breach_pairs(
+    windows: DataFrame, min_shared: int = MIN_SHARED_SLOTS, min_overlap: float = MIN_OVERLAP
+) -> DataFrame:
     """Every two services of an application whose bad slots overlap enough; exact for any size of application."""
     pairs = overlapping_pairs(failing_slots(windows).toDF("scope", "member", "item"), min_shared, min_overlap)
     return pairs.withColumnsRenamed(
@@ -28,7 +30,9 @@ def co_breach_pairs(windows: DataFrame, min_shared: int = MIN_SHARED_SLOTS, min_
     )
 
 
-def failure_domains(windows: DataFrame, min_shared: int = MIN_SHARED_SLOTS, min_overlap: float = MIN_OVERLAP) -> DataFrame:
+def failure_domains(
+    windows: DataFrame, min_shared: int = MIN_SHARED_SLOTS, min_overlap: float = MIN_OVERLAP
+) -> DataFrame:
     """Groups every service with those it is tied to by any chain of ``co_breach_pairs``.
 
     A domain is named after its smallest ``service_id``; ``links`` counts a service's own pairs.
@@ -36,7 +40,9 @@ def failure_domains(windows: DataFrame, min_shared: int = MIN_SHARED_SLOTS, min_
     pairs = co_breach_pairs(windows, min_shared, min_overlap)
     edges = cut_lineage(pairs.select("application_id", "service_a", "service_b").toDF("scope", "a", "b"))
     members = connected_components(edges)
-    domains = members.groupBy("scope", "component").agg(F.min("node").alias("domain_id"), F.count("*").alias("domain_size"))
+    domains = members.groupBy("scope", "component").agg(
+        F.min("node").alias("domain_id"), F.count("*").alias("domain_size")
+    )
     links = both_ways(edges).groupBy("scope", "node").agg(F.count("*").alias("links"))
     linked = (
         members.join(domains, ["scope", "component"])

@@ -24,7 +24,8 @@ def pending_range(windows: DataFrame, features: DataFrame) -> DataFrame:
         *progress.span_columns(),
         F.coalesce(F.sum(unpublished) - F.max_by(unpublished, "ts"), F.lit(0)).alias("pending_rows"),
     )
-    return progress.with_backlog(bounds.withColumn("cursor_hour", cursor)).select(*progress.BACKLOG.names, "pending_rows")
+    backlog = progress.with_backlog(bounds.withColumn("cursor_hour", cursor))
+    return backlog.select(*progress.BACKLOG.names, "pending_rows")
 
 
 def hour_completeness(features: DataFrame) -> DataFrame:

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourwise.functions.aggregates import sum_or_zero, sums
-from hourwise.functions.objectives import is_objective_row, row_per_metric
-from hourwise.functions.time import DAY, HOUR, floor_to, period_number, seconds_between
+from hourwise.functions.objectives import LATENCY, is_objective_row, row_per_metric
+from hourwise.functions.time import DAY, HOUR, day_of, day_of_week, floor_to, period_number, seconds_between
 from hourwise.operators.progress import SUCCESS
+from hourwise.operators.rollup import LATENCY_ONLY, RATE_QUANTILES
+from hourwise.operators.slots import SLOTS_PER_HOUR
 from hourwise.operators.timeline import numbers_between
 from hourwise.operators.versions import current_features, first_per_key
 from hourwise.schemas import FEATURE_KEY, IDENTITY, NAMED_SERVICE, SERVICE, UNVERSIONED_FEATURES
@@ -67,7 +69,11 @@ def revisions(features: DataFrame) -> DataFrame:
     values = F.struct(*(name for name in UNVERSIONED_FEATURES.names if name not in FEATURE_KEY))
     versions = features.distinct().select(*FEATURE_KEY, "updated_at", values.alias("now"))
     in_order = Window.partitionBy(*FEATURE_KEY).orderBy("updated_at")
-    changes = {"windows_change": "total_windows", "bad_windows_change": "bad_windows", "requests_change": "total_requests"}
+    changes = {
+        "windows_change": "total_windows",
+        "bad_windows_change": "bad_windows",
+        "requests_change": "total_requests",
+    }
     return (
         versions.withColumns(
             {
@@ -110,3 +116,29 @@ def run_lineage(features: DataFrame, runs: DataFrame) -> DataFrame:
     return traced.select(
         *_WRITE, "run_id", "feature_rows", "services", "first_hour", "last_hour", delay.alias("longest_delay_seconds")
     )
+
+
+def integrity(features: DataFrame, tolerance: float = 1e-4) -> DataFrame:
+    """Per day and metric: the current rows that contradict themselves, or rest on too few or too many windows.
+
+    It needs no source, so it also works on hours whose windows are long gone and on rows from
+    other writers. ``tolerance`` allows for a breach ratio stored with few decimals.
+    """
+    windows, bad = F.col("total_windows"), F.col("bad_windows")
+    quantiles = F.array(*RATE_QUANTILES)
+    rates = ["success_rate_avg", *RATE_QUANTILES]
+    ratio_error = F.abs(F.try_divide(bad, windows) - F.col("breach_ratio"))
+    findings = {
+        "part_filled": windows < SLOTS_PER_HOUR,
+        "overfilled": windows > SLOTS_PER_HOUR,
+        "wrong_ratio": ~bad.between(0, windows) | (ratio_error > tolerance),
+        "rate_out_of_range": (F.least(*rates) < 0) | (F.greatest(*rates) > 100),
+        "unordered_quantiles": quantiles != F.sort_array(quantiles),
+        "wrong_calendar": (F.col("day_of_week") != day_of_week("ts_hour")) | (F.col("hour") != F.hour("ts_hour")),
+        "stray_latency": ~LATENCY.is_row() & F.coalesce(*LATENCY_ONLY).isNotNull(),
+    }
+    return (
+        current_features(features)
+        .groupBy(day_of("ts_hour").alias("day"), "metric")
+        .agg(F.count("*").alias("feature_rows"), *(F.count_if(found).alias(name) for name, found in findings.items()))
+    )

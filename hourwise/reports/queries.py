@@ -65,6 +65,11 @@ def feature_run_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return provenance.run_lineage(data.features(), data.runs())
 
 
+def feature_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored features that contradict themselves or rest on an unusual number of windows, per day."""
+    return provenance.integrity(Dataset(spark, data_dir).features())
+
+
 def missing_window_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a service delivered no windows."""
     return arrivals.window_gaps(Dataset(spark, data_dir).windows())
@@ -75,6 +80,16 @@ def ingest_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.lag_profile(Dataset(spark, data_dir).windows())
 
 
+def rows_lost_to_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source rows that hourly refreshes never publish, per application and day."""
+    return arrivals.schedule_losses(Dataset(spark, data_dir).windows())
+
+
+def fast_clock_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The services whose future-dated windows can close hours early for everyone."""
+    return arrivals.fast_clocks(Dataset(spark, data_dir).windows())
+
+
 def breached_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows behind the bad-window counts."""
     return breaches.breached_windows(Dataset(spark, data_dir).windows())

@@ -4,24 +4,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourwise.functions.aggregates import sum_or_zero
+from hourwise.operators.joins import broadcast_if_small
 from hourwise.operators.progress import cursor
 from hourwise.operators.versions import is_newer_than
 from hourwise.schemas import REPLACEMENT_KEY
+from hourwise.sources.folders import cut_lineage
 
 _TOTALS = ("total_windows", "bad_windows", "total_requests")
 
 
-def half_written_hours(features: DataFrame) -> DataFrame:
-    """The stored hours after the cursor; all of them if there is no cursor."""
-    hours = features.select("ts_hour").distinct()
-    return hours.where(F.coalesce(F.col("ts_hour") > cursor(features).scalar(), F.lit(True)))
+def in_half_written_hours(rows: DataFrame, features: DataFrame) -> DataFrame:
+    """The rows of the hours that ``features`` holds after its cursor, or at all if it has no cursor."""
+    is_after_cursor = F.coalesce(F.col("ts_hour") > cursor(features).scalar(), F.lit(True))
+    hours = cut_lineage(features.where(is_after_cursor).select("ts_hour").distinct())
+    return rows.join(broadcast_if_small(hours), "ts_hour", "left_semi")
 
 
 def recovery_summary(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per half-written hour and metric: the keys replaced, added and left, and the totals now current."""
     is_new = F.col("is_new")
     keys = (
-        after.join(half_written_hours(before), "ts_hour", "left_semi")
+        in_half_written_hours(after, before)
         .withColumn("is_new", is_newer_than(before))
         .groupBy(*REPLACEMENT_KEY)
         .agg(

@@ -22,7 +22,8 @@ def rolling_features(features: DataFrame) -> DataFrame:
     day = trailing(series, HOURS_PER_DAY)
 
     def breach_ratio(hours: int) -> Column:
-        return F.try_divide(trailing_count("bad_windows", series, hours), trailing_count("total_windows", series, hours))
+        bad, seen = (trailing_count(name, series, hours) for name in ("bad_windows", "total_windows"))
+        return F.try_divide(bad, seen)
 
     last_breach = F.max(F.when(F.col("bad_windows") > 0, F.col("hour_number"))).over(so_far(series))
     return numbered_hours(features).select(
@@ -85,7 +86,7 @@ def wide_series(features: DataFrame) -> DataFrame:
         numbered_hours(features.where(is_objective_row()))
         .repartition(*NAMED_SERVICE)
         .groupBy(*NAMED_SERVICE, "hour_number")
-        .agg(*(reading.alias(name) for name, reading in readings.items()), of(SUCCESS_RATE, "slo_target").alias("target"))
+        .agg(*(value.alias(name) for name, value in readings.items()), of(SUCCESS_RATE, "slo_target").alias("target"))
     )
 
     forward = Window.partitionBy(*NAMED_SERVICE).orderBy("hour_number")

@@ -1,6 +1,7 @@
 WITH placed AS (
     SELECT *, rank() OVER (series ORDER BY rate) - 1 AS windows_below, count(*) OVER series AS all_windows,
-           sum(total_count) OVER (series ORDER BY rate DESC) AS requests_from_here, sum(total_count) OVER series AS all_requests
+           sum(total_count) OVER (series ORDER BY rate DESC) AS requests_from_here,
+           sum(total_count) OVER series AS all_requests
     FROM ${rated_windows}
     WHERE rate IS NOT NULL AND total_count > 0
     WINDOW series AS (PARTITION BY application_id, service_id, metric)

@@ -1,5 +1,5 @@
 WITH runs AS (
-    SELECT *, slot - dense_rank() OVER (PARTITION BY application_id, service_id, metric ORDER BY slot) * INTERVAL 5 MINUTE
+    SELECT *, slot - to_minutes(5 * dense_rank() OVER (PARTITION BY application_id, service_id, metric ORDER BY slot))
               AS run
     FROM ${rated_windows} WHERE is_bad
 ), episodes AS (

@@ -1,6 +1,8 @@
 WITH bad AS (
     SELECT *, count(*) OVER (PARTITION BY application_id, service_id) AS slots
-    FROM (SELECT DISTINCT application_id, service_id, slot FROM ${rated_windows} WHERE metric = 'success_rate' AND is_bad)
+    FROM (
+        SELECT DISTINCT application_id, service_id, slot FROM ${rated_windows} WHERE metric = 'success_rate' AND is_bad
+    )
 )
 SELECT application_id, a.service_id AS service_a, b.service_id AS service_b, a.slots AS bad_a, b.slots AS bad_b,
        count(*) AS shared_slots, count(*) / (a.slots + b.slots - count(*)) AS overlap

@@ -6,5 +6,6 @@ WITH hours AS (
     FROM hours
     WINDOW to_date AS (PARTITION BY application_id, service_id, metric, date_trunc('month', ts_hour) ORDER BY ts_hour)
 )
-SELECT *, missed_to_date / nullif(allowed_to_date, 0) AS budget_used, missed_to_date - allowed_to_date > 0.00001 AS exhausted
+SELECT *, missed_to_date / nullif(allowed_to_date, 0) AS budget_used,
+       missed_to_date - allowed_to_date > 0.00001 AS exhausted
 FROM running

@@ -1,4 +1,4 @@
-SELECT CASE grouping(project_id, application_id) WHEN 0 THEN 'application' WHEN 1 THEN 'project' ELSE 'fleet' END AS level,
+SELECT ['application', 'project', 'fleet'][1 + grouping(project_id) + grouping(application_id)] AS level,
        project_id, application_id, ts_hour,
        count(DISTINCT sender) AS services, count(DISTINCT sender) FILTER (is_bad) AS breaching_services,
        count(*) AS total_windows, count(*) FILTER (is_bad) AS bad_windows,

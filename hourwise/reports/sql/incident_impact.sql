@@ -6,7 +6,8 @@ WITH covered AS (
 )
 SELECT incident_id, count(ts) AS windows, count(DISTINCT covered.service_id) AS services,
        count(*) FILTER (is_bad) AS bad_windows,
-       coalesce(sum(total_count), 0)::BIGINT AS requests, coalesce(sum(response_breach_count), 0)::BIGINT AS slow_requests,
+       coalesce(sum(total_count), 0)::BIGINT AS requests,
+       coalesce(sum(response_breach_count), 0)::BIGINT AS slow_requests,
        min(success_rate) AS lowest_success_rate, min(ts) FILTER (is_bad) AS first_bad_ts
 FROM incidents LEFT JOIN covered USING (incident_id)
 GROUP BY incident_id

@@ -5,7 +5,8 @@ SELECT application_id, service_id, service, ts_hour, count(DISTINCT project_id):
        coalesce(sum(total_count) FILTER (project_id < kept_project_id), 0)::BIGINT AS lost_requests
 FROM (
     SELECT *, date_trunc('hour', ts) AS ts_hour,
-           max(project_id) OVER (PARTITION BY application_id, service_id, service, date_trunc('hour', ts)) AS kept_project_id
+           max(project_id) OVER (PARTITION BY application_id, service_id, service, date_trunc('hour', ts))
+               AS kept_project_id
     FROM metrics_5m
 )
 GROUP BY application_id, service_id, service, ts_hour, kept_project_id

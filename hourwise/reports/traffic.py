@@ -6,13 +6,13 @@ from pyspark.sql.types import BinaryType
 
 from hourwise.functions.aggregates import ratio_of_sums, sums
 from hourwise.functions.objectives import request_failed
-from hourwise.functions.time import DAY, HOUR, SLOT, WEEK, day_of, floor_to, period_start
+from hourwise.functions.time import DAY, HOUR, WEEK, day_of, floor_to, period_start
 from hourwise.operators.leaders import leaders
 from hourwise.operators.quantiles import aggregate_with_quantiles
 from hourwise.operators.requests import distinct_requests
 from hourwise.operators.slots import SLOTS_PER_HOUR, slot_number
 from hourwise.schemas import DATE, LONG, SERVICE, TIME, schema
-from hourwise.sources.table import ByMonth, Layout
+from hourwise.sources.layouts import ByMonth, Layout
 
 EXACT_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 SKETCHED_QUANTILES = {"p50": 0.5, "p90": 0.9, "p95": 0.95}
@@ -74,7 +74,10 @@ def latency_summaries(requests: DataFrame) -> DataFrame:
     return (
         distinct_requests(timed, "application_id", "ts_hour", "response_time")
         .groupBy("application_id", "ts_hour")
-        .agg(F.count("*").alias("requests"), F.kll_sketch_agg_double("response_time", LATENCY_SKETCH_SIZE).alias("sketch"))
+        .agg(
+            F.count("*").alias("requests"),
+            F.kll_sketch_agg_double("response_time", LATENCY_SKETCH_SIZE).alias("sketch"),
+        )
     )
 
 

@@ -3,13 +3,17 @@
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8, memory: str = "4g") -> SparkSession:
-    """A quiet local session. The library itself needs none of these settings and works in any session."""
+def local_session(
+    cores: int | str = "*", shuffle_partitions: int = 8, memory: str = "4g", java_options: str = ""
+) -> SparkSession:
+    """A quiet local session. The library itself needs none of these settings."""
     spark = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName("hourwise")
         .config("spark.driver.memory", memory)
+        .config("spark.driver.extraJavaOptions", java_options)
         .config("spark.sql.shuffle.partitions", shuffle_partitions)
+        .config("spark.sql.codegen.cache.maxEntries", 2000)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hourwise import schemas
 from hourwise.sources import layouts
 from hourwise.sources.folders import scratch_folder
-from hourwise.sources.table import Layout, Table
+from hourwise.sources.layouts import Layout
+from hourwise.sources.table import Table
 
 TABLES = {
     "metrics_5m": schemas.INGESTED_WINDOWS,

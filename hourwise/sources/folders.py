@@ -17,12 +17,13 @@ def make_folder(spark: SparkSession, folder: str) -> None:
         raise OSError(f"could not create {folder}")
 
 
-def subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of the folders directly inside ``folder``, which must exist."""
+def partition_labels(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """The sorted values of the ``column=value`` folders directly inside ``folder``, which must exist."""
     files, path = _resolve(spark, folder)
     if not files.exists(path):
         raise FileNotFoundError(folder)
-    return sorted(entry.getPath().getName() for entry in files.listStatus(path) if entry.isDirectory())
+    found = files.globStatus(_resolve(spark, f"{folder}/{column}=*")[1])
+    return sorted(entry.getPath().getName().removeprefix(f"{column}=") for entry in found)
 
 
 def move_folder(spark: SparkSession, folder: str, destination: str) -> None:

@@ -1,11 +1,94 @@
-"""The layouts of the three tables that a refresh works on."""
+"""How tables are laid out on disk, and the layouts of the three that a refresh works on."""
+
+from abc import ABC, abstractmethod
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hourwise import schemas
-from hourwise.sources.table import ByDay, ByMonth, Layout
+from hourwise.functions.time import MICROSECOND, day_of, month_key
+
+
+@dataclass(frozen=True)
+class ByTime(ABC):
+    """Partitions called ``name`` by periods of the column ``time``, whose labels sort in time order."""
+
+    time: str
+    name: str
+
+    @abstractmethod
+    def column(self) -> Column:
+        """The label of each row."""
+
+    @abstractmethod
+    def label(self, time: datetime) -> str:
+        """The label of one time."""
+
+    def overlapping(self, labels: Iterable[str], start: datetime, end: datetime) -> list[str]:
+        """Those of the partitions that can hold times in ``[start, end)``."""
+        first, last = self.label(start), self.label(end - MICROSECOND)
+        return [label for label in labels if first <= label <= last]
+
+
+@dataclass(frozen=True)
+class ByMonth(ByTime):
+    """Labels such as ``202502``."""
+
+    name: str = "ts_month"
+
+    def column(self) -> Column:
+        return F.lpad(month_key(self.time).cast("string"), 6, "0")
+
+    def label(self, time: datetime) -> str:
+        return f"{time.year:04}{time.month:02}"
+
+
+@dataclass(frozen=True)
+class ByDay(ByTime):
+    """Labels such as ``2025-02-24``."""
+
+    name: str = "ts_day"
+
+    def column(self) -> Column:
+        return day_of(self.time).cast("string")
+
+    def label(self, time: datetime) -> str:
+        return time.date().isoformat()
+
+
+@dataclass(frozen=True)
+class Whole:
+    """A single partition, so that replacing the table touches nothing else in its folder."""
+
+    name: str = "edition"
+    value: str = "current"
+
+    def column(self) -> Column:
+        """The label of each row."""
+        return F.lit(self.value)
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How a table is stored.
+
+    ``order`` sorts each file so that readers can skip row groups. ``subfolders`` names columns
+    that split each partition further, into parts that can be replaced one by one.
+    """
+
+    schema: StructType
+    partitioning: ByTime | Whole | None = None
+    order: Sequence[str] = ()
+    subfolders: Sequence[str] = ()
+
 
 # The source may also be a flat folder or a single file; day partitions only make ranges cheaper to read.
 SOURCE = Layout(schemas.WINDOWS, ByDay("ts"), order=schemas.WINDOW_KEY)
-INGESTED_SOURCE = Layout(schemas.INGESTED_WINDOWS, ByDay("ts"), order=schemas.WINDOW_KEY)
+INGESTED_SOURCE = Layout(schemas.INGESTED_WINDOWS, ByDay("ts"))
 
 FEATURES = Layout(schemas.FEATURES, ByMonth("ts_hour"), order=schemas.REPLACEMENT_KEY)
 

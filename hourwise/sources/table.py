@@ -8,72 +8,19 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from hourwise.functions.literals import no_rows
-from hourwise.functions.time import MICROSECOND, day_of, moment, month_key
-from hourwise.sources.folders import make_folder, subfolders
+from hourwise.functions.time import moment
+from hourwise.sources.folders import make_folder, partition_labels
+from hourwise.sources.layouts import Layout
 
 # Keys are broadcast as 64-bit hashes, so this many take some tens of megabytes in a hash table.
 MOST_BROADCAST_KEYS = 1_000_000
 
 
-@dataclass(frozen=True)
-class ByMonth:
-    """One partition per month of the column ``time``."""
-
-    time: str
-    name: str = "ts_month"
-
-    def column(self) -> Column:
-        return F.lpad(month_key(self.time).cast("string"), 6, "0")
-
-    def label(self, time: datetime) -> str:
-        return f"{time.year:04}{time.month:02}"
-
-
-@dataclass(frozen=True)
-class ByDay:
-    """One partition per day of the column ``time``."""
-
-    time: str
-    name: str = "ts_day"
-
-    def column(self) -> Column:
-        return day_of(self.time).cast("string")
-
-    def label(self, time: datetime) -> str:
-        return time.date().isoformat()
-
-
-@dataclass(frozen=True)
-class Whole:
-    """A single partition, so that replacing the table touches nothing else in its folder."""
-
-    name: str = "edition"
-    value: str = "current"
-
-    def column(self) -> Column:
-        return F.lit(self.value)
-
-
-@dataclass(frozen=True)
-class Layout:
-    """How a table is stored.
-
-    ``order`` sorts each file so that readers can skip row groups. ``subfolders`` names columns
-    that split each partition further, into parts that can be replaced one by one.
-    """
-
-    schema: StructType
-    partitioning: ByMonth | ByDay | Whole | None = None
-    order: Sequence[str] = ()
-    subfolders: Sequence[str] = ()
-
-
 @dataclass(frozen=True)
 class Table:
     """The table at ``path``. Rows go in and come out with exactly the layout's columns, bound by name."""
@@ -89,10 +36,8 @@ class Table:
 
     def partitions(self) -> list[str]:
         """The labels of the stored partitions, oldest first; none for an empty or flat folder."""
-        if self.layout.partitioning is None:
-            return []
-        prefix = f"{self.layout.partitioning.name}="
-        return [name.removeprefix(prefix) for name in subfolders(self.spark, self.path) if name.startswith(prefix)]
+        partitioning = self.layout.partitioning
+        return partition_labels(self.spark, self.path, partitioning.name) if partitioning else []
 
     def files(self) -> set[str]:
         """The data files that exist now."""
@@ -111,10 +56,8 @@ class Table:
 
     def between(self, start: datetime, end: datetime) -> DataFrame:
         """The rows whose partitioning time lies in ``[start, end)``."""
-        partitioning = self.layout.partitioning
-        first, last = partitioning.label(start), partitioning.label(end - MICROSECOND)
-        stored = self.partitions()
-        rows = self.read_partitions(label for label in stored if first <= label <= last) if stored else self.read()
+        partitioning, stored = self.layout.partitioning, self.partitions()
+        rows = self.read_partitions(partitioning.overlapping(stored, start, end)) if stored else self.read()
         time = F.col(partitioning.time)
         return rows.where((time >= moment(start)) & (time < moment(end)))
 

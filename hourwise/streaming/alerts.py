@@ -11,7 +11,8 @@ from hourwise.functions.objectives import SUCCESS_RATE
 from hourwise.functions.time import SLOT, floor_to, moment
 from hourwise.plans.bounds import newest
 from hourwise.schemas import BOOLEAN, INT, LONG, SERVICE, TEXT, TIME, schema
-from hourwise.sources.table import ByMonth, Layout, Table
+from hourwise.sources.layouts import ByMonth, Layout
+from hourwise.sources.table import Table
 from hourwise.streaming.batches import CarriedState, cached, state_layout
 from hourwise.streaming.event_time import NO_GRACE
 

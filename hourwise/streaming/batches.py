@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from hourwise.sources.table import Layout, Table, Whole
+from hourwise.sources.layouts import Layout, Whole
+from hourwise.sources.table import Table
 
 
 @contextmanager

@@ -1,11 +1,12 @@
 """Getting rows to a streaming job: from files as they arrive, or from a stored history."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from hourwise.sources.folders import make_folder, move_folder, temporary_folder
@@ -13,6 +14,8 @@ from hourwise.sources.loads import write_loads
 
 DELIVERIES = 3
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class History:
@@ -29,7 +32,7 @@ def read_inbox(spark: SparkSession, folder: str, schema: StructType) -> DataFram
 
 def drain(job: DataStreamWriter, checkpoint: str) -> None:
     """Starts a job from its checkpoint, lets it process all that has arrived, and stops it."""
-    job.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    _start(job, checkpoint).awaitTermination()
 
 
 def replay(job: Callable[..., DataStreamWriter], *histories: History, deliveries: int = DELIVERIES) -> None:
@@ -40,22 +43,50 @@ def replay(job: Callable[..., DataStreamWriter], *histories: History, deliveries
     """
     spark = histories[0].rows.sparkSession
     with temporary_folder(spark, "replay") as folder:
-        inboxes = [f"{folder}/inbox-{position}" for position in range(len(histories))]
-        waiting = [
-            write_loads(history.rows, _delivery_number(history, deliveries), f"{inbox}-waiting")
-            for history, inbox in zip(histories, inboxes)
-        ]
-        for inbox in inboxes:
-            make_folder(spark, inbox)
-        writer = job(*(read_inbox(spark, inbox, history.rows.schema) for history, inbox in zip(histories, inboxes)))
-        for number in sorted(set().union(*waiting)):
-            for parts, inbox in zip(waiting, inboxes):
-                if number in parts:
-                    move_folder(spark, parts[number], f"{inbox}/delivery-{number}")
-            drain(writer, f"{folder}/checkpoint")
+        feeds = [_Feed(history, f"{folder}/{position}", deliveries) for position, history in enumerate(histories)]
+        writer = job(*(feed.stream for feed in feeds))
+        tasks = max(spark.sparkContext.defaultParallelism, *(feed.files // deliveries for feed in feeds))
+        while any([feed.deliver_next() for feed in feeds]):
+            with _at_most_partitions(spark, tasks):
+                running = _start(writer, f"{folder}/checkpoint")
+            running.awaitTermination()
+
+
+class _Feed:
+    """A history written out once as deliveries, which are then moved into an inbox one by one."""
+
+    def __init__(self, history: History, folder: str, deliveries: int):
+        self._spark, self._inbox, schema = history.rows.sparkSession, f"{folder}/inbox", history.rows.schema
+        self._waiting = write_loads(history.rows, _delivery_number(history, deliveries), f"{folder}/waiting")
+        make_folder(self._spark, self._inbox)
+        self.stream = read_inbox(self._spark, self._inbox, schema)
+        self.files = len(self._spark.read.schema(schema).parquet(f"{folder}/waiting").inputFiles())
+
+    def deliver_next(self) -> bool:
+        """Whether there was another delivery."""
+        if not self._waiting:
+            return False
+        number = min(self._waiting)
+        move_folder(self._spark, self._waiting.pop(number), f"{self._inbox}/delivery-{number}")
+        return True
 
 
 def _delivery_number(history: History, deliveries: int) -> Column:
     shares = [part / deliveries for part in range(1, deliveries + 1)]
     cuts = history.rows.agg(F.percentile_approx(history.order, shares, 100)).scalar()
     return sum((F.col(history.order) > cuts[position]).cast("int") for position in range(deliveries))
+
+
+def _start(job: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    return job.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+@contextmanager
+def _at_most_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """A stream keeps the partitions it starts with and commits each in every batch, however little it holds."""
+    configured = spark.conf.get(_PARTITIONS_SETTING)
+    spark.conf.set(_PARTITIONS_SETTING, min(int(configured), partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS_SETTING, configured)

@@ -1,7 +1,9 @@
 """Matching a stream of tickets with the stream of bad windows around their opening."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,8 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from hourwise.functions.objectives import misses_any_objective
 from hourwise.functions.time import HOUR, MINUTE, SLOT, period_number, seconds_between
 from hourwise.schemas import LONG, MAINTENANCE, SERVICE, TIME, schema
-from hourwise.sources.table import ByMonth, Layout, Table
-from hourwise.streaming.event_time import with_event_time
+from hourwise.sources.layouts import ByMonth, Layout
+from hourwise.sources.table import Table
+from hourwise.streaming.event_time import EVENT_TIME, with_event_time
 
 LOOK_BACK = HOUR
 LOOK_AHEAD = 15 * MINUTE
@@ -23,7 +26,9 @@ EVIDENCE = Layout(
 )
 
 
-def ticket_evidence(windows: DataFrame, tickets: DataFrame, evidence: Table, grace: timedelta = SLOT) -> DataStreamWriter:
+def ticket_evidence(
+    windows: DataFrame, tickets: DataFrame, evidence: Table, grace: timedelta = SLOT
+) -> DataStreamWriter:
     """Appends each distinct bad window from an hour before an unplanned ticket to a quarter after.
 
     A match goes out as soon as both sides have come, whichever stream is ahead. ``grace`` only
@@ -33,8 +38,8 @@ def ticket_evidence(windows: DataFrame, tickets: DataFrame, evidence: Table, gra
     own_lane = _lane(F.lit(False), F.col("service_id"))
     shared_lane = _lane(F.lit(True), F.pmod(F.xxhash64("service_id"), F.lit(APPLICATION_LANES)))
     bad = (
-        with_event_time(windows.where(misses_any_objective()).select(*SERVICE, "ts"), "ts", grace, "window_time")
-        .dropDuplicates([*SERVICE, "window_time"])
+        with_event_time(_thinned(windows.where(misses_any_objective()).select(*SERVICE, "ts")), "ts", grace)
+        .dropDuplicates([*SERVICE, EVENT_TIME])
         .withColumns({"lane": F.explode(F.array(own_lane, shared_lane)), "hour_number": period_number("ts", HOUR)})
     )
 
@@ -44,17 +49,28 @@ def ticket_evidence(windows: DataFrame, tickets: DataFrame, evidence: Table, gra
     openings = (
         with_event_time(tickets.where(F.col("kind") != MAINTENANCE), "opened_at", grace, "ticket_time")
         .withColumn("lane", F.explode(F.when(F.col("service_id").isNull(), all_lanes).otherwise(F.array(own_lane))))
-        .select("incident_id", "application_id", "opened_at", "ticket_time", "lane", F.explode(hours).alias("hour_number"))
+        .select("incident_id", "application_id", "opened_at", "ticket_time", "lane")
+        .withColumn("hour_number", F.explode(hours))
     )
 
     nearby = [
         *(bad[key] == openings[key] for key in ("application_id", "lane", "hour_number")),
-        F.col("window_time") >= F.col("ticket_time") - LOOK_BACK,
-        F.col("window_time") <= F.col("ticket_time") + LOOK_AHEAD,
+        F.col(EVENT_TIME) >= F.col("ticket_time") - LOOK_BACK,
+        F.col(EVENT_TIME) <= F.col("ticket_time") + LOOK_AHEAD,
     ]
     matches = bad.join(openings, nearby).drop(openings["application_id"])
     return evidence.sink(matches.withColumn("lead_seconds", seconds_between("ts", "opened_at")))
 
 
+def _thinned(stream: DataFrame) -> DataFrame:
+    """Merges the copies within each Arrow batch, since ``dropDuplicates`` on a stream shuffles every one of them."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema)
+
+
 def _lane(is_shared: Column, number: Column) -> Column:
     return F.struct(is_shared.alias("is_shared"), number.cast("long").alias("number"))

@@ -11,7 +11,8 @@ from hourwise.operators import rollup
 from hourwise.operators.joins import broadcast_if_small
 from hourwise.operators.versions import first_per_key
 from hourwise.schemas import FEATURE_KEY, IDENTITY, INGESTED_WINDOWS, LONG, TIME, UNVERSIONED_FEATURES, schema
-from hourwise.sources.table import ByDay, Layout, Table
+from hourwise.sources.layouts import ByDay, Layout
+from hourwise.sources.table import Table
 from hourwise.streaming.batches import cached
 from hourwise.streaming.event_time import EVENT_TIME, NO_GRACE, duration, with_event_time
 

@@ -12,7 +12,8 @@ from hourwise.functions.time import HOUR, MINUTE, SLOT, from_instant, hour_of_da
 from hourwise.operators.quantiles import aggregate_with_quantiles
 from hourwise.operators.versions import current_features
 from hourwise.schemas import DOUBLE, INT, LONG, SERVICE, SHORT, TIME, schema
-from hourwise.sources.table import ByMonth, Layout, Table
+from hourwise.sources.layouts import ByMonth, Layout
+from hourwise.sources.table import Table
 from hourwise.streaming.event_time import EVENT_TIME, NO_GRACE, duration, with_event_time
 
 BURN_SPAN = HOUR
@@ -75,7 +76,9 @@ def latency_baselines(features: DataFrame, min_values: int = 5) -> DataFrame:
     keys = [*SERVICE, "hour"]
     versions = features.where(LATENCY.is_row()).withColumn("hour", hour_of_day("ts_hour"))
     values = [F.count("p90_latency").alias("values")]
-    medians = aggregate_with_quantiles(current_features(versions), keys, values, {"median": "p90_latency"}, [0.5], versions)
+    medians = aggregate_with_quantiles(
+        current_features(versions), keys, values, {"median": "p90_latency"}, [0.5], sized_like=versions
+    )
     return (
         medians.where(F.col("values") >= min_values)
         .select(*keys, F.col("median")[0].alias("baseline"))
@@ -83,7 +86,9 @@ def latency_baselines(features: DataFrame, min_values: int = 5) -> DataFrame:
     )
 
 
-def baseline_deviations(windows: DataFrame, baselines: DataFrame, deviations: Table, limit: float = 2.0) -> DataStreamWriter:
+def baseline_deviations(
+    windows: DataFrame, baselines: DataFrame, deviations: Table, limit: float = 2.0
+) -> DataStreamWriter:
     """Appends every window whose p90 is over ``limit`` times its baseline, however late it comes.
 
     ``baselines`` is read for each micro-batch, so it should be a stored table.
@@ -107,7 +112,9 @@ def request_hours(requests: DataFrame, hours: Table, grace: timedelta = NO_GRACE
         .groupBy(*SERVICE, "request_id", F.window(EVENT_TIME, duration(SLOT)))
         .agg(F.bool_or(request_failed()).alias("failed"))
     )
-    windows = once.groupBy(*SERVICE, "window").agg(F.count("*").alias("requests"), F.count_if("failed").alias("failures"))
+    windows = once.groupBy(*SERVICE, "window").agg(
+        F.count("*").alias("requests"), F.count_if("failed").alias("failures")
+    )
     rate = (F.col("requests") - F.col("failures")) * 100.0 / F.col("requests")
     closed = windows.groupBy(*SERVICE, F.window("window", duration(HOUR))).agg(
         F.count("*").alias("total_windows"),

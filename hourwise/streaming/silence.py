@@ -9,7 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from hourwise.functions.time import MINUTE, moment, period_number, seconds_between
 from hourwise.plans.bounds import newest
 from hourwise.schemas import BOOLEAN, LONG, SERVICE, TIME, schema
-from hourwise.sources.table import ByDay, Layout, Table
+from hourwise.sources.layouts import ByDay, Layout
+from hourwise.sources.table import Table
 from hourwise.streaming.batches import CarriedState, cached, state_layout
 
 PATIENCE = 30 * MINUTE

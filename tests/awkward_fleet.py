@@ -35,7 +35,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         }
 
     def time():
-        return at(pick([0, 0, 1, 2, 3, 6, 7, 25, 26, 27, 30, 52, 53]), 5 * chance.randrange(12), pick([0] * 8 + [1, 299]))
+        hour = pick([0, 0, 1, 2, 3, 6, 7, 25, 26, 27, 30, 52, 53])
+        return at(hour, 5 * chance.randrange(12), pick([0] * 8 + [1, 299]))
 
     def with_repeats(rows: list[dict]) -> list[dict]:
         repeated = rows + chance.choices(rows, k=len(rows) // 8)
@@ -117,7 +118,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         scope = {**identity(), **pick([{}, {}, {"service_id": None}])}
         opened = pick([time()] * 20 + [at(-300)])
         closed = pick([time(), opened, opened + (at(minutes=10) - at())] * 9 + [None])
-        return ticket(number, opened, closed, **scope, kind=pick(["outage", "slowdown", "Maintenance"] * 3 + ["maintenance"]))
+        kind = pick(["outage", "slowdown", "Maintenance"] * 3 + ["maintenance"])
+        return ticket(number, opened, closed, **scope, kind=kind)
 
     return {
         "metrics_5m": with_repeats([source_row() for _ in range(2000)]),

@@ -53,4 +53,5 @@ def _same_value(found: object, wanted: object) -> bool:
 def _sort_key(row: tuple) -> tuple:
     """Other values come before numbers, so that rounding error seldom has a say in the order."""
     others = [str(value) for value in row if not isinstance(value, (int, float))]
-    return others, [value is None for value in row], [round(value, 5) for value in row if isinstance(value, (int, float))]
+    numbers = [round(value, 5) for value in row if isinstance(value, (int, float))]
+    return others, [value is None for value in row], numbers

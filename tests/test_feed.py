@@ -104,7 +104,8 @@ def test_each_line_gets_the_first_verdict_that_fits(spark):
 def test_loading_lines_again_adds_nothing(spark, table):
     windows, quarantine = table(ingest.FEED_WINDOWS), table(ingest.REJECTED_LINES)
     name = 'café "\U0001f600"\n'
-    lines = [line(1, at(), service=name), line(2, at(), service=name), line(3, at(), ts=-62135596800), line(4, at(), ts=0)]
+    lines = [line(1, at(), service=name), line(2, at(), service=name)]
+    lines += [line(3, at(), ts=-62135596800), line(4, at(), ts=0)]
     for load in (lines[1:], lines):
         ingest.ingest_feed(frame(spark, FEED, load), windows, quarantine)
     assert values(windows.read(), "line_id", "service") == [(1, name), (2, name), (3, "checkout")]

@@ -79,7 +79,8 @@ def test_a_busy_hour_of_the_as_of_join_is_split_over_tasks(spark, configure, cap
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    windows = spark.range(100_000, numPartitions=8).withColumns({"service_id": F.lit(10).cast("long"), "ts": moment(at())})
+    one_instant = {"service_id": F.lit(10).cast("long"), "ts": moment(at())}
+    windows = spark.range(100_000, numPartitions=8).withColumns(one_instant)
     windows = windows.unionByName(frame(spark, WINDOWS, [window(at(1))]), allowMissingColumns=True)
     joined = with_setting(windows, frame(spark, TARGETS, [{"change_id": 1, "service_id": 10, "valid_from": at(-9)}]))
     totals = joined.agg(F.count("setting"), F.max("id"))
@@ -100,7 +101,8 @@ def test_tickets_from_seconds_to_centuries_long(spark, tmp_path, query):
     chance = random.Random(5)
 
     def time():
-        return at(chance.randrange(chance.choice([3, 300, 30_000, 3_000_000])), chance.choice([0, 5, 55]), chance.randrange(2))
+        hour = chance.randrange(chance.choice([3, 300, 30_000, 3_000_000]))
+        return at(hour, chance.choice([0, 5, 55]), chance.randrange(2))
 
     windows = [window(time(), chance.randrange(90, 101), service_id=chance.randrange(40)) for _ in range(800)]
     tickets = [

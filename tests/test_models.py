@@ -16,6 +16,7 @@ from tests.comparison import assert_same_rows, connect
 from tests.rows import at, both_metrics, feature, frame, ticket, values, window
 
 HELD_OUT = "ts_hour > (SELECT max(ts_hour) - INTERVAL 168 HOUR FROM stored_features)"
+TIMED = "metric = 'latency' AND avg_latency > 0"
 
 
 def latency_rows(latencies, **others):
@@ -46,26 +47,34 @@ def test_smoothing_takes_one_step_per_current_row(spark):
     found = series.smoothed_latency(frame(spark, FEATURES, [*rows, *rows, superseded]))
     assert_same_rows(
         found.select("service", "ts_hour", "forecast", "level").collect(),
-        [("", at(0), None, 7), ("checkout", at(0), None, 100), ("checkout", at(6), 100, 130), ("checkout", at(9), 133, 93.1)],
+        [
+            ("", at(0), None, 7),
+            ("checkout", at(0), None, 100),
+            ("checkout", at(6), 100, 130),
+            ("checkout", at(9), 133, 93.1),
+        ],
     )
 
 
 def test_change_points_match_a_search_of_every_cut(spark):
     chance = random.Random(9)
-    logs = [chance.gauss(level, 0.2) for level, rows in [(4, 30), (6, 12), (5, 40), (3, 11), (5, 50)] for _ in range(rows)]
+    levels = [(4, 30), (6, 12), (5, 40), (3, 11), (5, 50)]
+    logs = [chance.gauss(level, 0.2) for level, rows in levels for _ in range(rows)]
 
     def cuts(start, end, depth):
         def shift(cut):
             return fmean(logs[cut:end]) - fmean(logs[start:cut])
 
-        gains = {cut: (cut - start) * (end - cut) / (end - start) * shift(cut) ** 2 for cut in range(start + 12, end - 11)}
+        allowed = range(start + 12, end - 11)
+        gains = {cut: (cut - start) * (end - cut) / (end - start) * shift(cut) ** 2 for cut in allowed}
         best = max(gains, key=lambda cut: round(gains[cut], 6), default=None)
         if best is None or round(gains[best], 6) <= 1:
             return []
         found = (at(3 * best), depth, gains[best], math.exp(shift(best)))
         return [found, *cuts(start, best, depth + 1), *cuts(best, end, depth + 1)]
 
-    steady, short = latency_rows([5.0] * 40 + [0.0] * 20, service="steady"), latency_rows([1.0] * 12 + [99.0] * 11, service="")
+    steady = latency_rows([5.0] * 40 + [0.0] * 20, service="steady")
+    short = latency_rows([1.0] * 12 + [99.0] * 11, service="")
     found = series.latency_change_points(frame(spark, FEATURES, latency_rows(map(math.exp, logs)) + steady + short))
     assert len(cuts(0, len(logs), 1)) >= 4
     assert_same_rows(found.drop(*NAMED_SERVICE).collect(), cuts(0, len(logs), 1))
@@ -82,7 +91,11 @@ def test_seasonal_effects_match_a_direct_median_polish(spark):
         residual -= cells[dimension].map(step)
     assert_same_rows(
         seasonal.seasonal_effects(frame(spark, FEATURES, rows)).drop(*NAMED_SERVICE).collect(),
-        [(name, place, math.exp(centre), math.exp(effect)) for name in effects for place, effect in effects[name].items()],
+        [
+            (name, place, math.exp(centre), math.exp(effect))
+            for name in effects
+            for place, effect in effects[name].items()
+        ],
     )
 
 
@@ -106,7 +119,7 @@ def test_anomaly_scores_match_the_matrix_formula(spark):
     ("query", "usable", "actual", "predicted", "offset", "most"),
     [
         (queries.traffic_forecast, "metric = 'success_rate'", "total_requests", "forecast", 1, 0.8),
-        (queries.expected_latency_model, "metric = 'latency' AND avg_latency > 0", "avg_latency", "expected_latency", 0, 0.9),
+        (queries.expected_latency_model, TIMED, "avg_latency", "expected_latency", 0, 0.9),
     ],
     ids=["traffic", "latency"],
 )
@@ -126,13 +139,16 @@ def test_predictions_beat_the_training_mean(spark, sample_dir, query, usable, ac
 
 @pytest.mark.parametrize(
     ("model", "measure", "predicted"),
-    [(seasonal.traffic_forecast, "total_requests", "forecast"), (seasonal.expected_latency, "avg_latency", "expected_latency")],
+    [
+        (seasonal.traffic_forecast, "total_requests", "forecast"),
+        (seasonal.expected_latency, "avg_latency", "expected_latency"),
+    ],
     ids=["traffic", "latency"],
 )
 def test_held_out_values_do_not_change_predictions(spark, model, measure, predicted):
     rows = noisy_history(12)
     altered = [{**row, measure: 10**6} if row["ts_hour"] > at(499 - 168) else row for row in rows]
-    before, after = (model(frame(spark, FEATURES, each)).select("ts_hour", predicted).collect() for each in (rows, altered))
+    before, after = (values(model(frame(spark, FEATURES, each)), "ts_hour", predicted) for each in (rows, altered))
     assert before
     assert_same_rows(before, after)
 
@@ -142,7 +158,8 @@ def test_next_hour_predictors_see_only_earlier_hours(spark):
     spoiled = {"bad_windows": 0, "breach_ratio": 0.7, "success_rate_avg": 3.0, "total_requests": 1, "slo_target": 50.0}
     altered = rows[:4] + [{**row, **spoiled} for row in rows[4:]]
     before, after = (
-        values(examples.next_hour_examples(frame(spark, FEATURES, each)), "ts_hour", "predictors") for each in (rows, altered)
+        values(examples.next_hour_examples(frame(spark, FEATURES, each)), "ts_hour", "predictors")
+        for each in (rows, altered)
     )
     assert [hour for hour, _ in before] == [at(1), at(2), at(5), at(6)]
     assert before[:3] == after[:3] and before[3] != after[3]
@@ -180,7 +197,8 @@ def test_only_closed_tickets_of_the_service_label_its_hours(spark, tmp_path):
     ]
     labelled = examples.incident_examples(frame(spark, FEATURES, hours), frame(spark, INCIDENTS, tickets))
     untrained = train_and_score(labelled, "ticketed", str(tmp_path / "model"))
-    assert values(untrained, "ts_hour", "ticketed", "probability") == [(at(hour), hour in (0, 1, 4), 0.5) for hour in range(6)]
+    expected = [(at(hour), hour in (0, 1, 4), 0.5) for hour in range(6)]
+    assert values(untrained, "ts_hour", "ticketed", "probability") == expected
 
 
 def test_clusters_are_tight_and_services_lie_nearest_their_own_centre(spark, sample_dir):
@@ -195,7 +213,8 @@ def test_clusters_are_tight_and_services_lie_nearest_their_own_centre(spark, sam
 
 def test_fewer_shapes_than_clusters(spark):
     rows = [feature(at(0), service_id=1), feature(at(24), service_id=2, total_requests=5), feature(at(1), service_id=3)]
-    (_, first), (_, same), (_, other) = values(profiles.profile_clusters(frame(spark, FEATURES, rows)), "service_id", "cluster")
+    clustered = profiles.profile_clusters(frame(spark, FEATURES, rows))
+    (_, first), (_, same), (_, other) = values(clustered, "service_id", "cluster")
     assert first == same != other
 
 

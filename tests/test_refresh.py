@@ -13,7 +13,8 @@ from hourwise.plans.repair import repair
 from hourwise.plans.schedule import catch_up
 from hourwise.schemas import INGESTED_WINDOWS, REPLACEMENT_KEY, RUNS
 from hourwise.sources import layouts
-from hourwise.sources.table import Layout, Table
+from hourwise.sources.layouts import Layout
+from hourwise.sources.table import Table
 from hourwise.sources.warehouse import Warehouse
 from tests.comparison import assert_same_rows
 from tests.rows import WORKED_FEATURES, WORKED_WINDOWS, at, both_metrics, feature, frame, values, window
@@ -24,7 +25,8 @@ OUTCOME = RUNS.names[3:-1]
 @pytest.fixture
 def warehouse(table):
     def make(windows, features=None):
-        return Warehouse(table(layouts.INGESTED_SOURCE, windows), table(layouts.FEATURES, features), table(layouts.AUDIT))
+        source = table(layouts.INGESTED_SOURCE, windows)
+        return Warehouse(source, table(layouts.FEATURES, features), table(layouts.AUDIT))
 
     return make
 

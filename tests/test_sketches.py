@@ -40,7 +40,10 @@ def test_rate_quantiles_keep_their_rank_bound_with_ties_and_single_values(spark)
 def test_stored_latency_summaries_are_small_and_merge_within_the_rank_bound(spark, table):
     chance = random.Random(7)
     hours = [chance.choice([0, 0, 0, 1, 2, 30]) for _ in range(40_000)] + [800]
-    rows = [request(number, at(hour, 9), response_time=chance.lognormvariate(hour % 5, 1)) for number, hour in enumerate(hours)]
+    rows = [
+        request(number, at(hour, 9), response_time=chance.lognormvariate(hour % 5, 1))
+        for number, hour in enumerate(hours)
+    ]
     periods = defaultdict(list)
     for row in rows:
         hour = row["ts"].replace(minute=0)
@@ -53,7 +56,8 @@ def test_stored_latency_summaries_are_small_and_merge_within_the_rank_bound(spar
     assert max(len(row.sketch) for row in summaries.read().collect()) < 32_000
 
     found = traffic.latency_percentiles(summaries.read()).collect()
-    assert {(row.grain, row.period_start): row.requests for row in found} == {key: len(seen) for key, seen in periods.items()}
+    counts = {period: len(seen) for period, seen in periods.items()}
+    assert {(row.grain, row.period_start): row.requests for row in found} == counts
     for row in found:
         assert_ranks_hold(row, traffic.SKETCHED_QUANTILES, periods[row.grain, row.period_start])
 

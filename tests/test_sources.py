@@ -37,10 +37,10 @@ def test_ensuring_creates_an_empty_table_and_keeps_a_filled_one(spark, table):
 def test_scratch_space_lies_in_the_shared_folder_and_is_removed_after_a_failure(spark):
     with pytest.raises(ZeroDivisionError), folders.temporary_folder(spark, "trial") as folder:
         assert folder.startswith(spark.conf.get(folders.CHECKPOINT_SETTING, spark.sparkContext.getCheckpointDir()))
-        assert folders.subfolders(spark, folder) == []
+        assert folders.partition_labels(spark, folder, "day") == []
         raise ZeroDivisionError
     with pytest.raises(FileNotFoundError):
-        folders.subfolders(spark, folder)
+        folders.partition_labels(spark, folder, "day")
 
 
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):

@@ -4,7 +4,7 @@ from hourwise import schemas
 from hourwise.functions.time import MINUTE
 from hourwise.plans.ingest import FEED_WINDOWS, REJECTED_LINES
 from hourwise.sources import layouts
-from hourwise.sources.table import Layout
+from hourwise.sources.layouts import Layout
 from hourwise.streaming import alerts, evidence, features, feed, health, silence
 from hourwise.streaming.batches import CarriedState
 from hourwise.streaming.delivery import drain, read_inbox
@@ -115,7 +115,8 @@ def test_evidence_is_found_whichever_stream_runs_ahead(start, table, tickets_fir
     deliver = start(lambda *streams: evidence.ticket_evidence(*streams, found), schemas.WINDOWS, schemas.INCIDENTS)
     windows = [window(time, 0) for time in (at(0, 0, -1), at(0), at(0), at(1, 15), at(1, 15, 1), at(99))]
     windows += [window(at(1), 0, service_id=11), window(at(1))]
-    tickets = [ticket(1, at(1)), ticket(2, at(1), service_id=None), ticket(3, at(1), kind="maintenance"), ticket(4, at(50))]
+    tickets = [ticket(1, at(1)), ticket(2, at(1), service_id=None)]
+    tickets += [ticket(3, at(1), kind="maintenance"), ticket(4, at(50))]
     deliveries = [([], tickets), (windows, [])]
     for delivery in deliveries if tickets_first else reversed(deliveries):
         deliver(*delivery)

@@ -7,7 +7,8 @@ from hourwise.plans import deliveries, identity, status, upkeep, validation
 from hourwise.schemas import FEATURES, INGESTED_WINDOWS, SchemaMismatch
 from hourwise.sources import layouts
 from hourwise.sources import table as table_module
-from hourwise.sources.table import Layout, Table
+from hourwise.sources.layouts import Layout
+from hourwise.sources.table import Table
 from tests.comparison import assert_same_rows
 from tests.rows import at, feature, frame, values, window
 
