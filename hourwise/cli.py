@@ -20,6 +20,7 @@ from hourwise.plans.repair import repair
 from hourwise.plans.schedule import catch_up
 from hourwise.reports.freshness import pending_range
 from hourwise.sources import layouts
+from hourwise.sources.source import Source, open_source
 from hourwise.sources.table import Table
 from hourwise.sources.warehouse import Warehouse
 from hourwise.streaming.delivery import drain, read_inbox
@@ -28,7 +29,7 @@ from hourwise.streaming.features import closed_hours
 Arguments = argparse.Namespace
 
 _LOCATIONS = {
-    "source": "the five-minute windows",
+    "source": "the five-minute windows: a Parquet path or, for batch jobs, table:NAME",
     "features": "the hourly feature table",
     "audit": "the audit table",
     "ledger": "where this backfill notes its finished chunks",
@@ -118,8 +119,8 @@ def _query(spark: SparkSession, given: Arguments) -> None:
         result.show()
 
 
-def _source(spark: SparkSession, given: Arguments) -> Table:
-    return Table(spark, given.source, layouts.INGESTED_SOURCE)
+def _source(spark: SparkSession, given: Arguments) -> Source:
+    return open_source(spark, given.source)
 
 
 def _features(spark: SparkSession, given: Arguments) -> Table:

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from hourwise.functions.literals import literal_row
 from hourwise.functions.time import HOUR, moment, period_number, period_start, utc_now
+from hourwise.operators.progress import source_span
 from hourwise.operators.timeline import numbers_between
 from hourwise.plans import bounds
 from hourwise.plans.publish import CHUNK_HOURS, Chunk, publish_chunks, split_range, whole_hour
 from hourwise.schemas import INT, TIME, schema
 from hourwise.sources.layouts import Layout
+from hourwise.sources.source import Source
 from hourwise.sources.table import Table
 
 # One row per committed chunk, under the range that was asked for.
@@ -21,7 +23,7 @@ LEDGER = Layout(schema(range_start=TIME, range_end=TIME, number=INT, start=TIME,
 
 
 def backfill(
-    source: Table,
+    source: Source,
     features: Table,
     ledger: Table,
     start: datetime,
@@ -39,7 +41,7 @@ def backfill(
     start, end = whole_hour(start), whole_hour(end)
     features.ensure()
     ledger.ensure()
-    safe_hour = bounds.source_span(source).first().latest_safe_hour
+    safe_hour = source_span(source.ends()).first().latest_safe_hour
     if safe_hour is None:
         return []
 

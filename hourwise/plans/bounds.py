@@ -1,6 +1,6 @@
 """The few values that a job needs to know about its tables, read from as few partitions as possible."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Row
@@ -8,32 +8,22 @@ from pyspark.sql import functions as F
 
 from hourwise.functions.time import SECOND, moment, naive_utc
 from hourwise.operators import progress
+from hourwise.sources.source import Source
 from hourwise.sources.table import Table
 
 Clock = Callable[[], datetime]
 
 
-def source_span(source: Table) -> DataFrame:
-    """``progress.source_span`` of a table; of a partitioned one it reads only the first and last day."""
-    days = source.partitions()
-    if not days:
-        return progress.source_span(source.read())
-
-    def first_with_rows(labels: Iterable[str]) -> list[str]:
-        return next(([day] for day in labels if not source.read_partitions([day]).isEmpty()), [])
-
-    return progress.source_span(source.read_partitions(first_with_rows(days) + first_with_rows(reversed(days))))
-
-
 def cursor_hour(features: Table) -> datetime | None:
     """The latest complete hour. Months are searched from the newest, which nearly always holds it."""
     hours = (progress.cursor(rows).first().cursor_hour for rows in _newest_first(features))
     return next(filter(None, hours), None)
 
 
-def backlog(source: Table, features: Table) -> Row:
+def backlog(source: Source, features: Table) -> Row:
     """The row of ``progress.with_backlog`` for two tables as they are now."""
-    return progress.with_backlog(source_span(source).withColumn("cursor_hour", moment(cursor_hour(features)))).first()
+    span = progress.source_span(source.ends())
+    return progress.with_backlog(span.withColumn("cursor_hour", moment(cursor_hour(features)))).first()
 
 
 def newest(rows: DataFrame, time: str) -> datetime | None:

@@ -13,6 +13,7 @@ from hourwise.functions.time import HOUR, moment, naive_utc, periods_between, ut
 from hourwise.operators.rollup import hourly_rollup
 from hourwise.plans.bounds import Clock, next_version
 from hourwise.sources.loads import staged_loads
+from hourwise.sources.source import Source
 from hourwise.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -59,7 +60,7 @@ def split_range(start: datetime, end: datetime, chunk_hours: int | None) -> list
 
 
 def publish_chunks(
-    source: Table,
+    source: Source,
     features: Table,
     chunks: Sequence[Chunk],
     version: datetime,
@@ -78,7 +79,7 @@ def publish_chunks(
 
 
 def publish_range(
-    source: Table,
+    source: Source,
     features: Table,
     start: datetime,
     end: datetime,
@@ -92,21 +93,20 @@ def publish_range(
 
 @contextmanager
 def _chunk_rollups(
-    source: Table, chunks: Sequence[Chunk], metrics: Sequence[Metric]
+    source: Source, chunks: Sequence[Chunk], metrics: Sequence[Metric]
 ) -> Iterator[Callable[[Chunk], DataFrame | None]]:
     """A function from a chunk to its features, or to None if it is known to have none.
 
     A day-partitioned source is read chunk by chunk. A flat one would be scanned whole for each, so
     it is rolled up once into scratch space and the chunks are served from there.
     """
-    days = source.partitions()
 
     def rollup_of(chunk: Chunk) -> DataFrame | None:
-        if days and not source.layout.partitioning.overlapping(days, chunk.start, chunk.end):
+        if source.has_partitions_for(chunk.start, chunk.end) is False:
             return None
         return hourly_rollup(source.between(chunk.start, chunk.end), metrics)
 
-    if days or len(chunks) < 2:
+    if len(chunks) < 2 or source.has_partitions_for(chunks[0].start, chunks[-1].end) is not None:
         yield rollup_of
         return
 

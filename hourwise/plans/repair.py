@@ -11,6 +11,7 @@ from hourwise.operators.rollup import hourly_rollup
 from hourwise.plans import bounds
 from hourwise.schemas import FEATURES, NAMED_SERVICE, TEXT, schema
 from hourwise.sources.folders import cut_lineage
+from hourwise.sources.source import Source
 from hourwise.sources.table import Table
 
 SERVICE_HOUR = [*NAMED_SERVICE, "ts_hour"]
@@ -39,7 +40,7 @@ def stale_hours(windows: DataFrame, features: DataFrame) -> DataFrame:
 
 
 def repair(
-    source: Table, features: Table, clock: bounds.Clock = utc_now, lookback_hours: int | None = None
+    source: Source, features: Table, clock: bounds.Clock = utc_now, lookback_hours: int | None = None
 ) -> DataFrame:
     """Supersedes both metrics of every stale service-hour up to the cursor, and returns those hours.
 

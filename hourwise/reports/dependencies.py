@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourwise.functions.aggregates import sorted_values
 from hourwise.operators.components import both_ways, connected_components
 from hourwise.operators.similarity import overlapping_pairs
 from hourwise.operators.slots import failing_slots
@@ -36,23 +37,55 @@ def failure_domains(
     """Groups every service with those it is tied to by any chain of ``co_breach_pairs``.
 
     A domain is named after its smallest ``service_id``; ``links`` counts a service's own pairs.
+    Services with the very same bad slots, such as all those hit only by one large outage, are all
+    linked with each other. They enter the graph as one node, so those links are never listed.
     """
-    pairs = co_breach_pairs(windows, min_shared, min_overlap)
-    edges = cut_lineage(pairs.select("application_id", "service_a", "service_b").toDF("scope", "a", "b"))
-    members = connected_components(edges)
-    domains = members.groupBy("scope", "component").agg(
-        F.min("node").alias("domain_id"), F.count("*").alias("domain_size")
-    )
-    links = both_ways(edges).groupBy("scope", "node").agg(F.count("*").alias("links"))
-    linked = (
-        members.join(domains, ["scope", "component"])
-        .join(links, ["scope", "node"])
-        .withColumnsRenamed({"scope": "application_id", "node": "service_id"})
+    services = cut_lineage(_failure_patterns(windows, min_shared))
+    patterns = cut_lineage(
+        services.groupBy(F.col("application_id").alias("scope"), "pattern").agg(
+            F.min("service_id").alias("node"), F.count("*").alias("services"), F.first("slots").alias("slots")
+        )
     )
+    items = patterns.select("scope", F.col("node").alias("member"), F.explode("slots").alias("item"))
+    pairs = overlapping_pairs(items, min_shared, min_overlap)
+    edges = cut_lineage(pairs.select("scope", F.col("member_a").alias("a"), F.col("member_b").alias("b")))
+    placed = _domains(patterns.drop("slots"), edges).withColumnRenamed("scope", "application_id")
     return (
         windows.select(*SERVICE)
         .distinct()
-        .join(linked, list(SERVICE), "left")
+        .join(services.drop("slots").join(placed, ["application_id", "pattern"]), list(SERVICE), "left")
         .select(*SERVICE, F.coalesce("domain_id", "service_id").alias("domain_id"), "domain_size", "links")
         .fillna({"domain_size": 1, "links": 0})
     )
+
+
+def _failure_patterns(windows: DataFrame, min_slots: int) -> DataFrame:
+    """The bad ``slots`` of each service that has enough of them for a link, and their digest as ``pattern``."""
+    return (
+        failing_slots(windows)
+        .groupBy(*SERVICE)
+        .agg(sorted_values("slot_number").alias("slots"))
+        .where(F.size("slots") >= min_slots)
+        .withColumn("pattern", F.sha2(F.col("slots").cast("string"), 256))
+    )
+
+
+def _domains(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Adds ``domain_id``, ``domain_size`` and ``links`` to nodes that each stand for several ``services``."""
+    node = ["scope", "node"]
+    members = nodes.join(connected_components(edges), node, "left")
+    members = members.withColumn("component", F.coalesce("component", "node"))
+    domains = members.groupBy("scope", "component").agg(
+        F.min("node").alias("domain_id"), F.sum("services").alias("domain_size")
+    )
+    neighbours = (
+        both_ways(edges)
+        .join(nodes.withColumnRenamed("node", "neighbour"), ["scope", "neighbour"])
+        .groupBy(*node)
+        .agg(F.sum("services").alias("neighbours"))
+    )
+    return (
+        members.join(domains, ["scope", "component"])
+        .join(neighbours, node, "left")
+        .withColumn("links", F.coalesce("neighbours", F.lit(0)) + F.col("services") - 1)
+    )

@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# The default manager starts several processes for every rename on a local disk.
+_LOCAL_CHECKPOINTS = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+
 
 def local_session(
     cores: int | str = "*", shuffle_partitions: int = 8, memory: str = "4g", java_options: str = ""
@@ -14,6 +17,7 @@ def local_session(
         .config("spark.driver.extraJavaOptions", java_options)
         .config("spark.sql.shuffle.partitions", shuffle_partitions)
         .config("spark.sql.codegen.cache.maxEntries", 2000)
+        .config("spark.sql.streaming.checkpointFileManagerClass", _LOCAL_CHECKPOINTS)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -61,6 +61,20 @@ class Table:
         time = F.col(partitioning.time)
         return rows.where((time >= moment(start)) & (time < moment(end)))
 
+    def ends(self) -> DataFrame:
+        """The rows of the first and the last partition that have any; all rows of a flat folder."""
+        stored = self.partitions()
+
+        def first_filled(labels: Iterable[str]) -> list[str]:
+            return next(([label] for label in labels if not self.read_partitions([label]).isEmpty()), [])
+
+        return self.read_partitions(first_filled(stored) + first_filled(reversed(stored))) if stored else self.read()
+
+    def has_partitions_for(self, start: datetime, end: datetime) -> bool | None:
+        """Whether a partition overlaps ``[start, end)``; None for a flat folder."""
+        stored = self.partitions()
+        return bool(self.layout.partitioning.overlapping(stored, start, end)) if stored else None
+
     def partitions_of(self, rows: DataFrame) -> dict[str, int]:
         """How many of ``rows`` belong to each partition, by label: at most one entry per calendar day."""
         return dict(rows.groupBy(self.layout.partitioning.column()).count().collect())

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from hourwise.sources import layouts
 from hourwise.sources.dataset import Dataset, scratch_table
+from hourwise.sources.source import Source, open_source
 from hourwise.sources.table import Table
 
 
@@ -13,7 +14,7 @@ from hourwise.sources.table import Table
 class Warehouse:
     """The three tables of a refresh. The source is only read."""
 
-    source: Table
+    source: Source
     features: Table
     audit: Table
 
@@ -21,13 +22,13 @@ class Warehouse:
     def at(cls, spark: SparkSession, source: str, features: str, audit: str) -> "Warehouse":
         """The tables at these locations, of which the last two need not exist yet."""
         return cls(
-            Table(spark, source, layouts.INGESTED_SOURCE),
+            open_source(spark, source),
             Table(spark, features, layouts.FEATURES),
             Table(spark, audit, layouts.AUDIT),
         )
 
     @classmethod
-    def in_scratch(cls, source: Table) -> "Warehouse":
+    def in_scratch(cls, source: Source) -> "Warehouse":
         """A source beside new, empty feature and audit tables in the shared scratch space."""
         features = scratch_table(source.spark, "features", layouts.FEATURES)
         return cls(source, features, scratch_table(source.spark, "runs", layouts.AUDIT))

@@ -13,14 +13,11 @@ from tests.rows import frame
 
 pytest.register_assert_rewrite("tests.comparison")
 
-# The tests run thousands of tiny jobs, for which the optimizing compiler costs more than it saves.
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     """A session in a half-hour zone with summer time, which no result may depend on."""
-    session = local_session(shuffle_partitions=4, memory="2g", java_options=QUICK_START)
+    session = local_session(shuffle_partitions=4, memory="2g")
     session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
     return session
 

@@ -52,6 +52,17 @@ def test_components_of_a_long_chain_a_star_and_the_same_ids_in_another_scope(spa
     ]
 
 
+def test_services_that_fail_alike_keep_all_their_links(spark, tmp_path):
+    spans = [(0, 12)] * 4 + [(6, 18)] * 2 + [(12, 24)] + [(50, 56)] * 3 + [(70, 75)] * 2 + [(90, 99)]
+    windows = [
+        window(at(0, 5 * slot), 0, service_id=-number) for number, span in enumerate(spans) for slot in range(*span)
+    ]
+    data_dir = write_tables(tmp_path, {"metrics_5m": [*windows, window(at())]})
+    domains = queries.failure_domains(spark, data_dir)
+    assert_matches_sql(domains, definition("failure_domains"), data_dir)
+    assert {row.domain_size for row in domains.collect()} == {1, 3, 7}
+
+
 def test_each_window_gets_the_setting_in_force(spark):
     tables = awkward_tables(seed=4)
     windows, changes = tables["metrics_5m"], tables["slo_targets"]

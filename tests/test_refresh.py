@@ -3,15 +3,17 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from hourwise.functions.objectives import LATENCY
+from hourwise.functions.time import to_instant
 from hourwise.operators.versions import current_features
 from hourwise.plans.backfill import LEDGER, backfill, with_chunk
 from hourwise.plans.publish import RangeFailed, publish_range, split_range
 from hourwise.plans.refresh import refresh
 from hourwise.plans.repair import repair
 from hourwise.plans.schedule import catch_up
-from hourwise.schemas import INGESTED_WINDOWS, REPLACEMENT_KEY, RUNS
+from hourwise.schemas import INGESTED_WINDOWS, REPLACEMENT_KEY, RUNS, WINDOWS
 from hourwise.sources import layouts
 from hourwise.sources.layouts import Layout
 from hourwise.sources.table import Table
@@ -136,6 +138,14 @@ def test_a_flat_source_in_small_chunks_gives_the_same_features(spark, table, tmp
     assert_same_rows(measures(tables.features), WORKED_FEATURES)
 
 
+def test_a_catalog_source_may_have_zoned_times_narrow_ids_and_no_arrival_times(spark, tmp_path):
+    stored = {"ts": to_instant("ts"), "application_id": F.col("application_id").cast("int")}
+    frame(spark, WINDOWS, WORKED_WINDOWS).withColumns(stored).createOrReplaceTempView("zoned_windows")
+    tables = Warehouse.at(spark, "table:zoned_windows", str(tmp_path / "features"), str(tmp_path / "audit"))
+    refresh(tables)
+    assert_same_rows(measures(tables.features), WORKED_FEATURES)
+
+
 def test_files_are_ordered_by_the_replacement_key(warehouse):
     tables = warehouse([window(at(hour), service_id=-number) for number in range(9) for hour in range(5)])
     refresh(tables)
