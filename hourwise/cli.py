@@ -35,6 +35,7 @@ _LOCATIONS = {
     "ledger": "where this backfill notes its finished chunks",
     "archive": "the daily archive table",
     "checkpoint": "the stream's checkpoint folder",
+    "export": "Parquet files of feature rows from elsewhere",
     "database": "an existing database in the session's catalog",
     "data": "the folder of the input tables",
 }
@@ -98,6 +99,11 @@ def _archive(spark: SparkSession, given: Arguments) -> None:
     upkeep.archive_old_days(_features(spark, given), Table(spark, given.archive, upkeep.ARCHIVE), given.retention_days)
 
 
+def _import(spark: SparkSession, given: Arguments) -> None:
+    """Append exported feature rows, versions and all, so that refreshes go on where they end."""
+    _features(spark, given).append(schemas.require_schema(spark.read.parquet(given.export), schemas.FEATURES))
+
+
 def _register(spark: SparkSession, given: Arguments) -> None:
     """Show the feature and audit tables to SQL users, or add their new partitions to the catalog."""
     _features(spark, given).register(f"{given.database}.hourly_features")
@@ -169,6 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     command("stream", _stream, "source", "features", "checkpoint").add_argument(
         "--grace-minutes", type=int, default=0, help="event time to wait for stragglers"
     )
+    command("import", _import, "export", "features")
     command("register", _register, "features", "audit", "database")
     query = command("query", _query, "data")
     query.add_argument("name", choices=list(named_queries()), metavar="NAME")

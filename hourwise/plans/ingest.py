@@ -11,14 +11,14 @@ from hourwise.plans.publish import CHUNK_HOURS
 from hourwise.plans.refresh import refresh
 from hourwise.schemas import FEED, LONG, TEXT, TIME, WINDOW_KEY, WINDOWS, schema
 from hourwise.sources.folders import cut_lineage
-from hourwise.sources.layouts import ByDay, ByMonth, Layout
+from hourwise.sources.layouts import ByDay, Layout
 from hourwise.sources.table import Table
 from hourwise.sources.warehouse import Warehouse
 
 # A source table whose windows also name the line that they came from.
 FEED_WINDOWS = Layout(schema(*WINDOWS, line_id=LONG, received_at=TIME), ByDay("ts"), order=WINDOW_KEY)
 
-REJECTED_LINES = Layout(schema(*FEED, verdict=TEXT), ByMonth("received_at", "received_month"), order=("line_id",))
+REJECTED_LINES = Layout(schema(*FEED, verdict=TEXT), ByDay("received_at", "received_day"), order=("line_id",))
 
 
 def ingest_feed(lines: DataFrame, windows: Table, quarantine: Table) -> None:

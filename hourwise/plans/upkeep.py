@@ -47,7 +47,7 @@ ARCHIVE = Layout(
 
 def compact(features: Table, months: Iterable[str] | None = None, key: Iterable[str] = REPLACEMENT_KEY) -> None:
     """Rewrites the given months, such as ``"202502"``, or all of them with only the current row per key."""
-    stored = _stored_months(features)
+    stored = features.ensure().partitions()
     for month in stored if months is None else months:
         features.replace_partitions(current_features(features.read_partitions([month]), list(key)))
         log.info("compacted month %s", month)
@@ -76,8 +76,7 @@ def archive_old_days(features: Table, archive: Table, retention_days: int = RETE
     The archive is committed before any hourly row goes.
     """
     archive.ensure()
-    _stored_months(features)
-    last_hour = newest(features.read(), "ts_hour")
+    last_hour = newest(features.ensure().read(), "ts_hour")
     if last_hour is not None:
         cutoff = datetime.combine(last_hour.date(), datetime.min.time()) - retention_days * DAY
         write_archive(features, archive, cutoff)
@@ -110,10 +109,3 @@ def drop_hours_before(features: Table, cutoff: datetime) -> None:
         else:
             features.replace_partitions(kept)
         log.info("dropped the hours before %s from month %s", cutoff, month)
-
-
-def _stored_months(features: Table) -> list[str]:
-    months = features.partitions()
-    if not months and not features.read().isEmpty():
-        raise ValueError(f"{features.path} is not partitioned by month")
-    return months

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Readers of Parquet folders pass over names that begin with an underscore.
+_OWN_MARK = "_hourwise"
+
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Creates ``folder`` and its parents unless they exist."""
@@ -17,6 +20,15 @@ def make_folder(spark: SparkSession, folder: str) -> None:
         raise OSError(f"could not create {folder}")
 
 
+def claim_folder(spark: SparkSession, folder: str) -> bool:
+    """Marks a missing or empty ``folder`` as started by this library; returns whether it bears that mark."""
+    files, path = _resolve(spark, folder)
+    mark = f"{folder}/{_OWN_MARK}"
+    if not files.exists(path) or not files.listStatusIterator(path).hasNext():
+        make_folder(spark, mark)
+    return files.exists(_resolve(spark, mark)[1])
+
+
 def partition_labels(spark: SparkSession, folder: str, column: str) -> list[str]:
     """The sorted values of the ``column=value`` folders directly inside ``folder``, which must exist."""
     files, path = _resolve(spark, folder)

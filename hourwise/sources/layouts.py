@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 from hourwise import schemas
 from hourwise.functions.time import MICROSECOND, day_of, month_key
 
+# Metrics compress so well that a row group of the default size is millions of rows, all read by one task.
+PARQUET_OPTIONS = {"parquet.block.row.count.limit": "250000"}
+
 
 @dataclass(frozen=True)
 class ByTime(ABC):

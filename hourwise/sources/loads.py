@@ -6,13 +6,14 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 
 from hourwise.sources.folders import partition_labels, temporary_folder
+from hourwise.sources.layouts import PARQUET_OPTIONS
 
 _LOAD = "load_number"
 
 
 def write_loads(rows: DataFrame, number: Column, folder: str) -> dict[int, str]:
     """Writes one subfolder per value of the integer ``number``; returns their paths in its order."""
-    rows.withColumn(_LOAD, number).write.mode("append").partitionBy(_LOAD).parquet(folder)
+    rows.withColumn(_LOAD, number).write.options(**PARQUET_OPTIONS).mode("append").partitionBy(_LOAD).parquet(folder)
     numbers = sorted(map(int, partition_labels(rows.sparkSession, folder, _LOAD)))
     return {value: f"{folder}/{_LOAD}={value}" for value in numbers}
 

@@ -3,12 +3,13 @@
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourwise.functions.time import from_instant, moment, to_instant
-from hourwise.schemas import INGESTED_WINDOWS
+from hourwise.schemas import INGESTED_WINDOWS, WINDOWS, SchemaMismatch
 from hourwise.sources.layouts import INGESTED_SOURCE
 from hourwise.sources.table import Table
 
@@ -66,10 +67,18 @@ class CatalogSource:
 
 
 def open_source(spark: SparkSession, location: str) -> Source:
-    """The source at a Parquet path, or in the catalog if ``location`` is ``table:NAME``."""
+    """The source at a Parquet path, or in the catalog if ``location`` is ``table:NAME``.
+
+    Under a declared schema a column that the files lack would read as nulls, so that is an error here.
+    """
     if location.startswith(CATALOG_PREFIX):
         return CatalogSource(spark, location.removeprefix(CATALOG_PREFIX))
-    return Table(spark, location, INGESTED_SOURCE)
+    source = Table(spark, location, INGESTED_SOURCE)
+    sample = source.ends().inputFiles()[:1]
+    missing = sorted(set(WINDOWS.names).difference(spark.read.parquet(unquote(sample[0])).columns)) if sample else []
+    if missing:
+        raise SchemaMismatch(f"{location} lacks the columns {', '.join(missing)}")
+    return source
 
 
 def _is_zoned(stored: DataFrame, name: str) -> bool:

@@ -1,7 +1,8 @@
 """A Parquet folder with a declared schema, partitioning and row order.
 
 The folders are plain Hive-style Parquet that any tool can read. They have no transaction log, so
-each table takes one writer at a time.
+each table takes one writer at a time. No table is ever deleted, and partitions are replaced only in
+a table that this library started, so a mistaken path cannot cost anyone their data.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -14,8 +15,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from hourwise.functions.literals import no_rows
 from hourwise.functions.time import moment
-from hourwise.sources.folders import make_folder, partition_labels
-from hourwise.sources.layouts import Layout
+from hourwise.sources.folders import claim_folder, partition_labels
+from hourwise.sources.layouts import PARQUET_OPTIONS, Layout
 
 # Keys are broadcast as 64-bit hashes, so this many take some tens of megabytes in a hash table.
 MOST_BROADCAST_KEYS = 1_000_000
@@ -30,8 +31,14 @@ class Table:
     layout: Layout
 
     def ensure(self) -> "Table":
-        """Creates the table empty if it is missing, and leaves it alone otherwise."""
-        make_folder(self.spark, self.path)
+        """Creates the table empty if it is missing, and leaves it alone otherwise.
+
+        A flat folder is refused where partitions are expected: once one was written beside its
+        files, Spark would no longer read them.
+        """
+        is_own = claim_folder(self.spark, self.path)
+        if not is_own and self.layout.partitioning and not self.partitions() and self.files():
+            raise ValueError(f"{self.path} is not partitioned by {self.layout.partitioning.name}")
         return self
 
     def partitions(self) -> list[str]:
@@ -81,7 +88,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Adds ``rows`` in one commit."""
-        self._writer(rows).mode("append").parquet(self.path)
+        self.ensure()._writer(rows).mode("append").parquet(self.path)
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Adds the rows whose ``key`` is not stored in their partition yet, so a repeated load adds nothing."""
@@ -114,10 +121,12 @@ class Table:
         Until then the old files stay in place, so ``rows`` may be derived from them and lost tasks
         can run again.
         """
+        self._require_own()
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def write_partition(self, label: str, rows: DataFrame) -> None:
         """Makes ``rows``, which may be none but must not come from it, the content of one partition."""
+        self._require_own()
         self._sorted(self._typed(rows)).write.mode("overwrite").parquet(self._folder(label))
 
     def replace(self, rows: DataFrame) -> None:
@@ -152,6 +161,10 @@ class Table:
             catalog.recoverPartitions(name)
         catalog.refreshTable(name)
 
+    def _require_own(self) -> None:
+        if not claim_folder(self.spark, self.path):
+            raise PermissionError(f"{self.path} was not started by hourwise; append its rows to a new table first")
+
     def _scan(self, *paths: str, **options: str) -> DataFrame:
         reader = self.spark.read.schema(self.layout.schema).options(**options)
         return reader.parquet(*paths).selectExpr(*self.layout.schema.names)
@@ -176,4 +189,5 @@ class Table:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         labelled, partition_columns = self._labelled(rows)
-        return self._sorted(labelled, *partition_columns).write.partitionBy(*partition_columns)
+        ordered = self._sorted(labelled, *partition_columns)
+        return ordered.write.options(**PARQUET_OPTIONS).partitionBy(*partition_columns)

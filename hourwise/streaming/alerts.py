@@ -11,7 +11,7 @@ from hourwise.functions.objectives import SUCCESS_RATE
 from hourwise.functions.time import SLOT, floor_to, moment
 from hourwise.plans.bounds import newest
 from hourwise.schemas import BOOLEAN, INT, LONG, SERVICE, TEXT, TIME, schema
-from hourwise.sources.layouts import ByMonth, Layout
+from hourwise.sources.layouts import ByDay, Layout
 from hourwise.sources.table import Table
 from hourwise.streaming.batches import CarriedState, cached, state_layout
 from hourwise.streaming.event_time import NO_GRACE
@@ -22,7 +22,7 @@ _SERVICE_SLOT = (*SERVICE, "slot")
 
 ALERT_LOG = Layout(
     schema(application_id=LONG, service_id=LONG, slot=TIME, state=TEXT, alert_number=INT),
-    ByMonth("slot"),
+    ByDay("slot"),
     order=_SERVICE_SLOT,
 )
 
@@ -56,11 +56,8 @@ def advance_alerts(
 ) -> None:
     """Takes every service through the slots that a batch closes, logs its changes and hands on where it ends."""
     carried, slot = state.before(batch_id), F.col("slot")
-    slots = (
-        carried.where(slot.isNotNull())
-        .select(*verdicts.columns)
-        .unionByName(verdicts.where(F.coalesce(slot >= _first_open_slot(carried, grace), F.lit(True))))
-    )
+    in_time = verdicts.where(F.coalesce(slot >= _first_open_slot(carried, grace), F.lit(True)))
+    slots = in_time.unionByName(carried.where(slot.isNotNull()).select(*verdicts.columns))
     is_open = slot >= _first_open_slot(slots, grace)
     steps = _walk(carried.where(slot.isNull()), _one_per_slot(slots.where(~is_open)))
     with cached(steps.where(F.col("is_last") | F.col("is_change"))) as outcomes:
@@ -87,7 +84,7 @@ def _walk(summaries: DataFrame, slots: DataFrame) -> DataFrame:
     verdict = F.when(is_summary, is_firing).when(F.col("run") >= SLOTS_TO_SWITCH, is_bad)
     firings = F.coalesce("alert_number", (F.col("is_change") & is_firing).cast("int"))
     return (
-        summaries.unionByName(slots, allowMissingColumns=True)
+        slots.unionByName(summaries, allowMissingColumns=True)
         .withColumns(
             {
                 "position": F.sum(length).over(so_far(in_order)),

@@ -48,8 +48,8 @@ def track_silences(
     )
     in_order = Window.partitionBy(*SERVICE).orderBy("stretch")
     sightings = (
-        state.before(batch_id)
-        .unionByName(stretches.withColumn("is_recorded", F.lit(False)), allowMissingColumns=True)
+        stretches.withColumn("is_recorded", F.lit(False))
+        .unionByName(state.before(batch_id), allowMissingColumns=True)
         .withColumn("resumed_at", F.lead("first_seen_at").over(in_order))
     )
     with cached(sightings):

@@ -13,7 +13,7 @@ from hourwise.plans.publish import RangeFailed, publish_range, split_range
 from hourwise.plans.refresh import refresh
 from hourwise.plans.repair import repair
 from hourwise.plans.schedule import catch_up
-from hourwise.schemas import INGESTED_WINDOWS, REPLACEMENT_KEY, RUNS, WINDOWS
+from hourwise.schemas import INGESTED_WINDOWS, REPLACEMENT_KEY, RUNS, WINDOWS, SchemaMismatch
 from hourwise.sources import layouts
 from hourwise.sources.layouts import Layout
 from hourwise.sources.table import Table
@@ -73,6 +73,13 @@ def test_a_missing_source_is_an_error_rather_than_no_data(warehouse):
         refresh(warehouse(None))
 
 
+def test_a_source_without_a_measure_is_refused(spark, tmp_path):
+    source = str(tmp_path / "with space")
+    frame(spark, WINDOWS, WORKED_WINDOWS).drop("p90_latency").write.parquet(source)
+    with pytest.raises(SchemaMismatch, match="p90_latency"):
+        Warehouse.at(spark, source, str(tmp_path / "features"), str(tmp_path / "audit"))
+
+
 @pytest.mark.parametrize(("hours", "mode", "days"), [(23, 0, 0), (24, 1, 1), (49, 1, 2)])
 def test_counters_include_empty_hours(warehouse, hours, mode, days):
     assert outcome(refresh(warehouse([window(at()), window(at(hours))])))[-3:] == (hours, mode, days)

@@ -45,6 +45,17 @@ def test_upkeep_refuses_a_flat_feature_table(spark, table):
         upkeep.compact(flat)
 
 
+def test_nothing_is_replaced_in_a_table_that_someone_else_started(spark, table):
+    foreign = table(layouts.FEATURES)
+    frame(spark, FEATURES, VERSIONS[:3]).write.parquet(f"{foreign.path}/ts_month=202401")
+    before = foreign.files()
+    with pytest.raises(PermissionError):
+        upkeep.compact(foreign)
+    with pytest.raises(PermissionError):
+        upkeep.drop_hours_before(foreign, at(2))
+    assert foreign.files() == before
+
+
 def test_archiving_survives_a_stop_between_its_two_writes_and_a_partial_backfill(spark, table):
     old, kept = [at(0), at(1), at(25)], [at(26), at(26 + 14 * 24)]
     features, archive = table(layouts.FEATURES, map(feature, old + kept)), table(upkeep.ARCHIVE, [])
