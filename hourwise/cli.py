@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from hourwise import schemas
 from hourwise.catalog import named_queries
+from hourwise.functions.literals import no_rows
 from hourwise.functions.objectives import METRICS
 from hourwise.functions.time import MINUTE, utc_now
 from hourwise.plans import upkeep
@@ -20,6 +21,7 @@ from hourwise.plans.repair import repair
 from hourwise.plans.schedule import catch_up
 from hourwise.reports.freshness import pending_range
 from hourwise.sources import layouts
+from hourwise.sources.folders import exists
 from hourwise.sources.source import Source, open_source
 from hourwise.sources.table import Table
 from hourwise.sources.warehouse import Warehouse
@@ -61,7 +63,8 @@ def _refresh(spark: SparkSession, given: Arguments) -> None:
 
 def _pending(spark: SparkSession, given: Arguments) -> None:
     """Show what a refresh would do, without writing."""
-    pending_range(_source(spark, given).read(), _features(spark, given).read()).show(vertical=True)
+    stored = _features(spark, given).read() if exists(spark, given.features) else no_rows(spark, schemas.FEATURES)
+    pending_range(_source(spark, given).read(), stored).show(vertical=True)
 
 
 def _rollup(spark: SparkSession, given: Arguments) -> None:

@@ -33,12 +33,14 @@ def score(examples: DataFrame, model_path: str) -> DataFrame:
     return scored.select(*examples.columns, vector_to_array("chances")[1].alias("probability"))
 
 
+def train_and_apply(training: DataFrame, unseen: DataFrame, label: str, model_path: str) -> DataFrame:
+    """Trains on materialized examples and scores ``unseen`` with the saved model, or with 0.5 if there can be none."""
+    if train(training, label, model_path):
+        return score(unseen, model_path).drop("predictors")
+    return unseen.drop("predictors").withColumn("probability", F.lit(UNINFORMED))
+
+
 def train_and_score(examples: DataFrame, label: str, model_path: str) -> DataFrame:
-    """Trains on the examples before the held-out week and scores that week with the saved model."""
-    fixed = cut_lineage(examples)
-    held_out = fixed.where("is_test")
-    if train(fixed.where(~F.col("is_test")), label, model_path):
-        scored = score(held_out, model_path)
-    else:
-        scored = held_out.withColumn("probability", F.lit(UNINFORMED))
-    return scored.drop("is_test", "predictors")
+    """Trains on the examples before the held-out week and scores that week."""
+    fixed, is_test = cut_lineage(examples), F.col("is_test")
+    return train_and_apply(fixed.where(~is_test), fixed.where(is_test).drop("is_test"), label, model_path)

@@ -7,44 +7,27 @@ from hourwise.functions.frames import before, periods_ago
 from hourwise.functions.objectives import LATENCY, METRICS, Metric, is_objective_row, log_burn
 from hourwise.functions.time import HOUR, HOURS_PER_DAY, MICROSECOND
 from hourwise.models.classifier import predictors
-from hourwise.models.holdout import with_split
+from hourwise.models.holdout import last_hour, with_split
 from hourwise.operators.timeline import join_as_of, timeline
 from hourwise.operators.versions import numbered_hours
 from hourwise.schemas import NAMED_SERVICE, SERIES_KEY, SERVICE, UNPLANNED_KINDS
 
 
 def next_hour_examples(features: DataFrame) -> DataFrame:
-    """Whether a series ``breached`` in an hour, with predictors from its earlier hours only.
+    """Whether a series ``breached`` in an hour, with predictors from its earlier hours only."""
+    return with_split(_with_breach_history(numbered_hours(features.where(is_objective_row()))), features)
 
-    They say how the hour before went, how the last few did, and how prone the series is to breach
-    in general and at this hour of day.
-    """
-    series = Window.partitionBy(*SERIES_KEY).orderBy("hour_number")
-    same_hour = Window.partitionBy(*SERIES_KEY, F.hour("ts_hour")).orderBy("hour_number")
-    breached, ratio = F.col("breached").cast("int"), F.col("breach_ratio")
-    history = {
-        "follows_directly": F.lag("hour_number").over(series) == F.col("hour_number") - 1,
-        "last_breached": F.lag(breached).over(series),
-        "last_ratio": F.lag(ratio).over(series),
-        "last_burn": F.lag(log_burn("success_rate_avg", "slo_target")).over(series),
-        "last_typical_burn": F.lag(log_burn("success_rate_p50", "slo_target")).over(series),
-        "last_load": F.lag(F.log1p("total_requests")).over(series),
-        "second_last_ratio": F.lag(ratio, 2).over(series),
-        "recent_odds": _log_odds(breached, series.rowsBetween(-6, -1)),
-        "day_odds": _log_odds(breached, series.rowsBetween(-HOURS_PER_DAY, -1)),
-        "overall_odds": _log_odds(breached, before(series)),
-        "same_hour_odds": _log_odds(breached, before(same_hour)),
-        "same_hour_ratio": F.avg(ratio).over(before(same_hour)),
-    }
-    plain = [F.col(name) for name in history if name != "follows_directly"]
-    after_breach = [F.col("last_breached") * F.col(name) for name in ("day_odds", "overall_odds")]
-    hours = numbered_hours(features.where(is_objective_row())).withColumn("breached", F.col("bad_windows") > 0)
-    examples = (
-        hours.withColumns(history)
-        .where("follows_directly")
-        .select(*SERIES_KEY, "ts_hour", "breached", predictors([*plain, *after_breach, LATENCY.is_row()]))
+
+def coming_hour_examples(features: DataFrame) -> DataFrame:
+    """The same predictors for the hour after the table's newest, for each series that has that newest hour."""
+    ahead = F.col("hours_ahead")
+    extended = (
+        numbered_hours(features.where(is_objective_row()))
+        .withColumn("is_newest", F.col("ts_hour") == last_hour(features))
+        .withColumn("hours_ahead", F.explode(F.sequence(F.lit(0), F.col("is_newest").cast("int"))))
+        .withColumns({"hour_number": F.col("hour_number") + ahead, "ts_hour": F.col("ts_hour") + ahead * F.lit(HOUR)})
     )
-    return with_split(examples, features)
+    return _with_breach_history(extended).where(F.col("ts_hour") > last_hour(features)).drop("breached")
 
 
 def incident_examples(features: DataFrame, incidents: DataFrame) -> DataFrame:
@@ -84,6 +67,39 @@ def incident_examples(features: DataFrame, incidents: DataFrame) -> DataFrame:
     return with_split(_with_ticketed(examples, objectives, incidents), features)
 
 
+def _with_breach_history(hours: DataFrame) -> DataFrame:
+    """The hours that directly follow another, with their label and predictors.
+
+    These say how the hour before went, how the last few did, and how prone the series is to breach
+    in general and at this hour of day.
+    """
+    series = Window.partitionBy(*SERIES_KEY).orderBy("hour_number")
+    same_hour = Window.partitionBy(*SERIES_KEY, F.hour("ts_hour")).orderBy("hour_number")
+    breached, ratio = F.col("breached").cast("int"), F.col("breach_ratio")
+    history = {
+        "follows_directly": F.lag("hour_number").over(series) == F.col("hour_number") - 1,
+        "last_breached": F.lag(breached).over(series),
+        "last_ratio": F.lag(ratio).over(series),
+        "last_burn": F.lag(log_burn("success_rate_avg", "slo_target")).over(series),
+        "last_typical_burn": F.lag(log_burn("success_rate_p50", "slo_target")).over(series),
+        "last_load": F.lag(F.log1p("total_requests")).over(series),
+        "second_last_ratio": F.lag(ratio, 2).over(series),
+        "recent_odds": _log_odds(breached, series.rowsBetween(-6, -1)),
+        "day_odds": _log_odds(breached, series.rowsBetween(-HOURS_PER_DAY, -1)),
+        "overall_odds": _log_odds(breached, before(series)),
+        "same_hour_odds": _log_odds(breached, before(same_hour)),
+        "same_hour_ratio": F.avg(ratio).over(before(same_hour)),
+    }
+    plain = [F.col(name) for name in history if name != "follows_directly"]
+    after_breach = [F.col("last_breached") * F.col(name) for name in ("day_odds", "overall_odds")]
+    return (
+        hours.withColumn("breached", F.col("bad_windows") > 0)
+        .withColumns(history)
+        .where("follows_directly")
+        .select(*SERIES_KEY, "ts_hour", "breached", predictors([*plain, *after_breach, LATENCY.is_row()]))
+    )
+
+
 def _with_ticketed(hours: DataFrame, probes: DataFrame, incidents: DataFrame) -> DataFrame:
     """An hour is ticketed if the latest closing among the tickets opened by its end lies after its start."""
     last_instant = F.col("ts_hour") + (HOUR - MICROSECOND)

@@ -9,9 +9,14 @@ from hourwise.schemas import NAMED_SERVICE
 MIN_TRAINING_HOURS = 24
 
 
+def last_hour(features: DataFrame) -> Column:
+    """The newest hour of the table, as a scalar subquery."""
+    return features.agg(F.max("ts_hour")).scalar()
+
+
 def with_split(rows: DataFrame, features: DataFrame) -> DataFrame:
     """Adds ``is_test``: whether a row lies in the week through the newest hour of ``features``."""
-    return rows.withColumn("is_test", F.col("ts_hour") > features.agg(F.max("ts_hour") - WEEK).scalar())
+    return rows.withColumn("is_test", F.col("ts_hour") > last_hour(features) - WEEK)
 
 
 def in_training(value: Column | str) -> Column:

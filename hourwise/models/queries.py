@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hourwise.models import examples, profiles, root_cause, seasonal, series
-from hourwise.models.classifier import train_and_score
+from hourwise.models.classifier import train_and_apply, train_and_score
 from hourwise.sources.dataset import Dataset
-from hourwise.sources.folders import scratch_folder
+from hourwise.sources.folders import cut_lineage, scratch_folder
 
 
 def smoothed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +28,11 @@ def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasonal.traffic_forecast(Dataset(spark, data_dir).features())
 
 
+def traffic_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each active service's hourly requests in the week to come."""
+    return seasonal.traffic_outlook(Dataset(spark, data_dir).features())
+
+
 def expected_latency_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last week's latency beside what was to be expected at its load and time."""
     return seasonal.expected_latency(Dataset(spark, data_dir).features())
@@ -49,6 +54,13 @@ def next_hour_breach_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_and_score(labelled, "breached", f"{scratch_folder(spark, 'next-hour-breach')}/model")
 
 
+def next_hour_breach_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance of a breach in the hour to come, from a model trained on all hours so far."""
+    features = Dataset(spark, data_dir).features()
+    past, coming = cut_lineage(examples.next_hour_examples(features)), examples.coming_hour_examples(features)
+    return train_and_apply(past, coming, "breached", f"{scratch_folder(spark, 'next-hour-breach')}/model")
+
+
 def incident_hour_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each service-hour of the last week, a saved model's chance that it is a real incident."""
     data = Dataset(spark, data_dir)

@@ -8,13 +8,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hourwise.functions.objectives import LATENCY, SUCCESS_RATE
-from hourwise.functions.time import day_of, day_of_week, hour_of_day
-from hourwise.models.holdout import in_training, well_trained, with_split
+from hourwise.functions.time import HOUR, HOURS_PER_WEEK, day_of, day_of_week, hour_of_day
+from hourwise.models.holdout import in_training, last_hour, well_trained, with_split
 from hourwise.operators.versions import current_metric
 from hourwise.schemas import NAMED_SERVICE
 
 _SATURDAY = 6
 
+# The groups of the traffic forecast in the order they are fitted, each with its damping in rows.
+_CALENDAR_GROUPS = ((["is_weekend"], 1.0), (["hour"], 0.5), (["is_weekend", "hour"], 4.0), (["weekday"], 24.0))
+
 # The latest training rows from which a service's present latency level is taken.
 RECENT_HOURS = 24
 
@@ -52,22 +55,27 @@ def seasonal_effects(features: DataFrame, sweeps: int = 5) -> DataFrame:
 
 
 def traffic_forecast(features: DataFrame) -> DataFrame:
-    """Forecasts the held-out week's hourly requests from the calendar.
+    """The held-out week's hourly requests beside their forecast, to see how good the forecast is."""
+    forecast = _with_forecast(with_split(_traffic(features), features))
+    return forecast.select(*NAMED_SERVICE, "ts_hour", "total_requests", "forecast")
 
-    On a log scale, ever finer calendar groups each explain what the coarser ones left. A group's
-    mean is damped by a few imaginary rows of zero, so that one seen rarely or never falls back on
-    the coarser ones.
+
+def traffic_outlook(features: DataFrame) -> DataFrame:
+    """The same forecast from all hours, for the week after them and every service heard in their last week.
+
+    Hours without a row are not learned from, so a forecast assumes that the service reports then.
     """
-    weekday, hour = day_of_week("ts_hour"), hour_of_day("ts_hour")
-    usable = current_metric(features, SUCCESS_RATE).where(F.col("total_requests") >= 0)
-    rows = well_trained(with_split(usable, features)).withColumns(
-        {"value": F.log1p("total_requests"), "weekday": weekday, "is_weekend": weekday >= _SATURDAY, "hour": hour}
+    history = with_split(_traffic(features), features)
+    is_latest = F.row_number().over(_per().orderBy(F.desc("ts_hour"))) == 1
+    steps = F.sequence(F.lit(0), F.when(F.col("is_test") & F.col("is_latest"), HOURS_PER_WEEK).otherwise(0))
+    is_ahead = F.col("hours_ahead") > 0
+    hour = F.when(is_ahead, last_hour(features) + F.col("hours_ahead") * F.lit(HOUR)).otherwise(F.col("ts_hour"))
+    extended = (
+        history.withColumn("is_latest", is_latest)
+        .withColumn("hours_ahead", F.explode(steps))
+        .withColumns({"ts_hour": hour, "is_test": is_ahead})
     )
-    rows = rows.withColumn("fit", F.avg(in_training("value")).over(_per()))
-    for group, damping in ((["is_weekend"], 1.0), (["hour"], 0.5), (["is_weekend", "hour"], 4.0), (["weekday"], 24.0)):
-        rows = rows.withColumn("fit", F.col("fit") + _damped_mean(F.col("value") - F.col("fit"), group, damping))
-    forecast = F.greatest(F.expm1("fit"), F.lit(0.0))
-    return rows.where("is_test").select(*NAMED_SERVICE, "ts_hour", "total_requests", forecast.alias("forecast"))
+    return _with_forecast(extended).select(*NAMED_SERVICE, "ts_hour", "forecast")
 
 
 def expected_latency(features: DataFrame) -> DataFrame:
@@ -103,6 +111,27 @@ def expected_latency(features: DataFrame) -> DataFrame:
     )
 
 
+def _traffic(features: DataFrame) -> DataFrame:
+    return current_metric(features, SUCCESS_RATE).where(F.col("total_requests") >= 0)
+
+
+def _with_forecast(hours: DataFrame) -> DataFrame:
+    """The test rows with a ``forecast`` of their requests from the training rows and the calendar.
+
+    On a log scale, ever finer calendar groups each explain what the coarser ones left. A group's
+    mean is damped by a few imaginary rows of zero, so that one seen rarely or never falls back on
+    the coarser ones.
+    """
+    weekday, hour = day_of_week("ts_hour"), hour_of_day("ts_hour")
+    rows = well_trained(hours).withColumns(
+        {"value": F.log1p("total_requests"), "weekday": weekday, "is_weekend": weekday >= _SATURDAY, "hour": hour}
+    )
+    rows = rows.withColumn("fit", F.avg(in_training("value")).over(_per()))
+    for group, damping in _CALENDAR_GROUPS:
+        rows = rows.withColumn("fit", F.col("fit") + _damped_mean(F.col("value") - F.col("fit"), group, damping))
+    return rows.where("is_test").withColumn("forecast", F.greatest(F.expm1("fit"), F.lit(0.0)))
+
+
 def _per(*groups: Column | str) -> WindowSpec:
     return Window.partitionBy(*NAMED_SERVICE, *groups)
 

@@ -35,6 +35,8 @@ BACKFILL_END = datetime(2025, 3, 1, 11)
 
 DAILY = Layout(DAILY_FEATURES, ByMonth("day"), order=(*schemas.SERIES_KEY, "day"))
 
+_RUN_PARTICULARS = ("run_id", "started_at", "finished_at", "duration_seconds")
+
 
 def hourly_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first refresh: both metrics of every service and closed hour, committed at once."""
@@ -200,8 +202,10 @@ def ensure_hourly_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ensure_audit_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of a filled audit table after it is ensured again."""
-    return Dataset(spark, data_dir).copy_of_runs().ensure().read()
+    """The audit table that a first refresh creates, after it is ensured again, without ids and clock times."""
+    tables = Warehouse.in_scratch(Dataset(spark, data_dir).source_table())
+    refresh(tables, chunk_hours=None)
+    return tables.audit.ensure().read().drop(*_RUN_PARTICULARS)
 
 
 def append_hourly_features(
@@ -226,8 +230,7 @@ def append_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status, bounds and counters that a refresh of the stored features adds to the audit table."""
     tables = Warehouse.copied_from(Dataset(spark, data_dir))
     run = refresh(tables, chunk_hours=None)
-    added = tables.audit.read().where(F.col("run_id") == run.run_id)
-    return added.drop("run_id", "started_at", "finished_at", "duration_seconds")
+    return tables.audit.read().where(F.col("run_id") == run.run_id).drop(*_RUN_PARTICULARS)
 
 
 def _publish_metric(data: Dataset, metric: Metric, start: datetime, end: datetime) -> DataFrame:

@@ -5,7 +5,7 @@ are simply restarted.
 """
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Container, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -45,12 +45,19 @@ ARCHIVE = Layout(
 )
 
 
-def compact(features: Table, months: Iterable[str] | None = None, key: Iterable[str] = REPLACEMENT_KEY) -> None:
-    """Rewrites the given months, such as ``"202502"``, or all of them with only the current row per key."""
-    stored = features.ensure().partitions()
-    for month in stored if months is None else months:
-        features.replace_partitions(current_features(features.read_partitions([month]), list(key)))
+def compact(features: Table, months: Container[str] | None = None, key: Sequence[str] = REPLACEMENT_KEY) -> list[str]:
+    """Rewrites the given months, such as ``"202502"``, or all of them with only the current row per key.
+
+    A month that has not changed since it was compacted is skipped. Returns the months rewritten.
+    """
+    fact = f"one row per {', '.join(key)}"
+    wanted = (month for month in features.ensure().partitions() if months is None or month in months)
+    due = [month for month in wanted if not features.is_stamped(month, fact)]
+    for month in due:
+        features.replace_partitions(current_features(features.read_partitions([month]), key))
+        features.stamp(month, fact)
         log.info("compacted month %s", month)
+    return due
 
 
 def condense_days(features: DataFrame) -> DataFrame:

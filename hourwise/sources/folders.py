@@ -13,6 +13,12 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _OWN_MARK = "_hourwise"
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at ``location``."""
+    files, path = _resolve(spark, location)
+    return files.exists(path)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Creates ``folder`` and its parents unless they exist."""
     files, path = _resolve(spark, folder)
@@ -26,7 +32,7 @@ def claim_folder(spark: SparkSession, folder: str) -> bool:
     mark = f"{folder}/{_OWN_MARK}"
     if not files.exists(path) or not files.listStatusIterator(path).hasNext():
         make_folder(spark, mark)
-    return files.exists(_resolve(spark, mark)[1])
+    return exists(spark, mark)
 
 
 def partition_labels(spark: SparkSession, folder: str, column: str) -> list[str]:

@@ -8,6 +8,7 @@ a table that this library started, so a mistaken path cannot cost anyone their d
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from hourwise.functions.literals import no_rows
 from hourwise.functions.time import moment
-from hourwise.sources.folders import claim_folder, partition_labels
+from hourwise.sources.folders import claim_folder, exists, make_folder, partition_labels
 from hourwise.sources.layouts import PARQUET_OPTIONS, Layout
 
 # Keys are broadcast as 64-bit hashes, so this many take some tens of megabytes in a hash table.
@@ -36,8 +37,8 @@ class Table:
         A flat folder is refused where partitions are expected: once one was written beside its
         files, Spark would no longer read them.
         """
-        is_own = claim_folder(self.spark, self.path)
-        if not is_own and self.layout.partitioning and not self.partitions() and self.files():
+        claim_folder(self.spark, self.path)
+        if self.layout.partitioning and not self.partitions() and self.files():
             raise ValueError(f"{self.path} is not partitioned by {self.layout.partitioning.name}")
         return self
 
@@ -140,6 +141,14 @@ class Table:
         """Leaves a partition without rows, which ``replace_partitions`` cannot do."""
         self.write_partition(label, no_rows(self.spark, self.layout.schema))
 
+    def stamp(self, label: str, fact: str) -> None:
+        """Notes a fact about a partition's present files. It lapses as soon as they change."""
+        make_folder(self.spark, self._stamp_path(label, fact))
+
+    def is_stamped(self, label: str, fact: str) -> bool:
+        """Whether a fact was noted about exactly the files that the partition holds now."""
+        return exists(self.spark, self._stamp_path(label, fact))
+
     def sink(self, stream: DataFrame) -> DataStreamWriter:
         """An exactly-once streaming append. Its commit log hides other writers' files, so allow none."""
         rows, partition_columns = self._labelled(stream)
@@ -172,6 +181,10 @@ class Table:
     def _folder(self, label: str) -> str:
         return f"{self.path}/{self.layout.partitioning.name}={label}"
 
+    def _stamp_path(self, label: str, fact: str) -> str:
+        subject = "\n".join([fact, *sorted(self.read_partitions([label]).inputFiles())])
+        return f"{self._folder(label)}/_stamp-{sha256(subject.encode()).hexdigest()}"
+
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(
             *(f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self.layout.schema)

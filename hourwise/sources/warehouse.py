@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from hourwise.sources import layouts
-from hourwise.sources.dataset import Dataset, scratch_table
+from hourwise.sources.dataset import Dataset
+from hourwise.sources.folders import scratch_folder
 from hourwise.sources.source import Source, open_source
 from hourwise.sources.table import Table
 
@@ -29,9 +30,10 @@ class Warehouse:
 
     @classmethod
     def in_scratch(cls, source: Source) -> "Warehouse":
-        """A source beside new, empty feature and audit tables in the shared scratch space."""
-        features = scratch_table(source.spark, "features", layouts.FEATURES)
-        return cls(source, features, scratch_table(source.spark, "runs", layouts.AUDIT))
+        """A source beside feature and audit tables in the shared scratch space that do not exist yet."""
+        spark, folder = source.spark, scratch_folder(source.spark, "warehouse")
+        features = Table(spark, f"{folder}/features", layouts.FEATURES)
+        return cls(source, features, Table(spark, f"{folder}/runs", layouts.AUDIT))
 
     @classmethod
     def copied_from(cls, data: Dataset) -> "Warehouse":

@@ -19,6 +19,12 @@ def test_refresh_backfill_and_compact_leave_the_worked_example(table, tmp_path,
     assert "success: 4 hours" in printed and "committed 1 chunks" in printed and "up_to_date" in printed
 
 
+def test_a_dry_run_before_the_first_refresh_writes_nothing(table, tmp_path, capsys):
+    main(["pending", "--source", table(layouts.SOURCE, WORKED_WINDOWS).path, "--features", str(tmp_path / "features")])
+    assert "pending_rows 6" in " ".join(capsys.readouterr().out.replace("|", "").split())
+    assert not (tmp_path / "features").exists()
+
+
 def test_named_queries_are_listed_and_written(spark, sample_dir, tmp_path, capsys):
     main(["list"])
     assert "latest_safe_hour" in capsys.readouterr().out

@@ -153,6 +153,24 @@ def test_held_out_values_do_not_change_predictions(spark, model, measure, predic
     assert_same_rows(before, after)
 
 
+def test_the_outlook_equals_the_forecast_that_is_checked_a_week_later(spark):
+    rows = noisy_history(14) + both_metrics(at(499 - 168), updated_at=at(999))
+    known = [row for row in rows if row["ts_hour"] <= at(499 - 168)]
+    retired = [feature(at(hour), service="retired") for hour in range(30)]
+    outlook = dict(values(seasonal.traffic_outlook(frame(spark, FEATURES, known + retired)), "ts_hour", "forecast"))
+    checked = values(seasonal.traffic_forecast(frame(spark, FEATURES, rows)), "ts_hour", "forecast")
+    assert list(outlook) == [at(hour) for hour in range(500 - 168, 500)]
+    assert_same_rows([(hour, outlook[hour]) for hour, _ in checked], checked)
+
+
+def test_the_coming_hour_gets_the_predictors_it_will_have_as_an_example(spark):
+    rows = [feature(at(hour), bad_windows=hour % 3, breach_ratio=hour % 3 / 12) for hour in range(30)]
+    silent = feature(at(27), service="silent")
+    coming = examples.coming_hour_examples(frame(spark, FEATURES, [*rows[:-1], silent]))
+    in_hindsight = examples.next_hour_examples(frame(spark, FEATURES, rows))
+    assert values(coming, "ts_hour", "predictors") == values(in_hindsight, "ts_hour", "predictors")[-1:]
+
+
 def test_next_hour_predictors_see_only_earlier_hours(spark):
     rows = [feature(at(hour), bad_windows=hour % 2) for hour in (0, 1, 2, 4, 5, 6)]
     spoiled = {"bad_windows": 0, "breach_ratio": 0.7, "success_rate_avg": 3.0, "total_requests": 1, "slo_target": 50.0}

@@ -34,11 +34,19 @@ def test_compaction_keeps_whole_winning_rows_and_can_stop_between_months(table):
     assert features.read().count() == 5
     assert_same_rows(current_features(features.read()).collect(), current)
 
-    upkeep.compact(features)
+    assert upkeep.compact(features) == ["202402"]
     assert_same_rows(features.read().collect(), current)
     assert values(features.read(), "project_id", "avg_latency") == [(100, None)] * 3
 
 
+def test_only_months_that_changed_are_compacted_again(spark, table):
+    features = table(layouts.FEATURES, VERSIONS)
+    upkeep.compact(features)
+    features.append(frame(spark, FEATURES, VERSIONS[:1]))
+    assert [upkeep.compact(features), upkeep.compact(features)] == [["202401"], []]
+    assert features.read().count() == 3
+
+
 def test_upkeep_refuses_a_flat_feature_table(spark, table):
     flat = Table(spark, table(Layout(FEATURES), VERSIONS).path, layouts.FEATURES)
     with pytest.raises(ValueError, match="not partitioned"):
