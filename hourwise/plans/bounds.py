@@ -41,13 +41,14 @@ def next_version(features: Table, clock: Clock, after: datetime | None = None) -
 
     New rows then win even if the clock is behind or two runs fall in the same second.
     """
-    taken = filter(None, [newest(features.read(), "updated_at"), after])
+    stored = newest(features.read(), "updated_at") if features.ensure().partitions() else None
+    taken = filter(None, [stored, after])
     return max([read_clock(clock), *(time.replace(microsecond=0) + SECOND for time in taken)])
 
 
 def _newest_first(table: Table) -> Iterator[DataFrame]:
     labels = table.partitions()
-    if not labels:
+    if not labels and table.files():
         yield table.read()
     for label in reversed(labels):
         yield table.read_partitions([label])

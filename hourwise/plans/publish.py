@@ -88,7 +88,7 @@ def publish_range(
 ) -> None:
     """Appends some metrics for exactly the hours ``[start, end)``, holding nothing back."""
     chunks = split_range(start, end, None)
-    publish_chunks(source, features, chunks, next_version(features.ensure(), clock), metrics)
+    publish_chunks(source, features, chunks, next_version(features, clock), metrics)
 
 
 @contextmanager

@@ -2,8 +2,19 @@
 
 from pyspark.sql import SparkSession
 
-# The default manager starts several processes for every rename on a local disk.
-_LOCAL_CHECKPOINTS = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+LOCAL_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Jobs repeat the same few plans, and recording call sites doubles the cost of building them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Shuffled metrics compress so well that the default would leave most cores idle on small inputs.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The default checkpoint manager starts several processes for every rename on a local disk.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 def local_session(
@@ -13,14 +24,10 @@ def local_session(
     spark = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName("hourwise")
+        .config(map=LOCAL_SETTINGS)
         .config("spark.driver.memory", memory)
         .config("spark.driver.extraJavaOptions", java_options)
         .config("spark.sql.shuffle.partitions", shuffle_partitions)
-        .config("spark.sql.codegen.cache.maxEntries", 2000)
-        .config("spark.sql.streaming.checkpointFileManagerClass", _LOCAL_CHECKPOINTS)
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
