@@ -26,8 +26,9 @@ def json_number(member: Column, kind: str = "double") -> Column:
     return F.when(found.startswith("DECIMAL") | found.isin("BIGINT", "DOUBLE"), member.try_cast(kind))
 
 
-def json_integer(member: Column) -> Column:
-    """A number without fraction or exponent within 64 bits, bare or quoted as 64-bit senders do."""
-    found, text = F.schema_of_variant(member), member.cast("string")
-    is_quoted = (found == "STRING") & text.rlike(JSON_INTEGER)
-    return F.when(found == "BIGINT", member.try_cast("long")).when(is_quoted, text.try_cast("long"))
+def json_integer(text: Column) -> Column:
+    """A number without fraction or exponent within 64 bits, bare or quoted as 64-bit senders do.
+
+    Quotes make no difference, so this takes the member read as text, which is cheaper than a variant.
+    """
+    return F.when(text.rlike(JSON_INTEGER), text.try_cast("long"))

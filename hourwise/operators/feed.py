@@ -6,6 +6,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from hourwise.functions.json_values import is_present, json_integer, json_number, json_string
 from hourwise.functions.timestamps import FIRST_REAL_YEAR, epoch_time, iso_time, json_seconds
@@ -31,14 +32,18 @@ def parse_feed(lines: DataFrame) -> DataFrame:
     before filtering it, or Spark will parse each line again inside the filter.
     """
     values = {field.name: _READERS[field.dataType](_member(field.name)) for field in WINDOWS if field.name != "ts"}
-    typed = _with_time(_with_members(lines, WINDOWS.names)).withColumns(values)
     lacks_identity = reduce(or_, (F.col(name).isNull() for name in IDENTITY))
-    mistyped_measure = reduce(or_, (is_present(_member(name)) & F.col(name).isNull() for name in MEASURES.names))
+
+    # A higher-order function ends Spark's generated method. Without that break between the values
+    # and the time, the method grows too long for the JVM to compile.
+    mistyped = F.array(*(_is_sent(field) & F.col(field.name).isNull() for field in MEASURES))
+    measured = _with_members(lines, WINDOWS.fields).withColumns(values)
+    typed = _with_time(measured.withColumn("has_bad_measure", F.exists(mistyped, lambda is_bad: is_bad)))
     verdict = (
         F.when(F.col("members").isNull(), "malformed")
         .when(lacks_identity, "bad_identity")
         .when(F.col("ts").isNull(), "bad_ts")
-        .when(mistyped_measure, "bad_measure")
+        .when(F.col("has_bad_measure"), "bad_measure")
         .otherwise(ACCEPTED)
     )
     accepted = is_accepted()
@@ -64,7 +69,7 @@ def is_accepted() -> Column:
 
 def feed_times(lines: DataFrame) -> DataFrame:
     """Each line's ``ts`` in UTC and the ``form`` it came in, ``epoch`` or ``iso``; both null if unusable."""
-    timed = _with_time(_with_members(lines, ["ts"]))
+    timed = _with_time(_with_members(lines, [WINDOWS["ts"]]))
     form = F.when(F.col("ts_seconds").isNotNull(), "epoch").otherwise("iso")
     return timed.select("line_id", "ts", F.when(F.col("ts").isNotNull(), form).alias("form"))
 
@@ -73,8 +78,12 @@ def _member(name: str) -> Column:
     return F.col(f"members.{name}")
 
 
-def _with_members(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Adds ``members``, the named top-level members as variants, or null unless the line is one JSON object.
+def _is_sent(field: StructField) -> Column:
+    return _member(field.name).isNotNull() if field.dataType == LONG else is_present(_member(field.name))
+
+
+def _with_members(lines: DataFrame, wanted: Sequence[StructField]) -> DataFrame:
+    """Adds ``members``, the wanted top-level members still untyped, or null unless the line is one JSON object.
 
     Spark stops reading after the first value and would overlook anything behind it. So the payload
     is parsed inside a list, ahead of a seal made from its own checksum: only a line that is exactly
@@ -82,10 +91,10 @@ def _with_members(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """
     seal = F.xxhash64("payload").cast("string")
     sealed = F.concat(F.lit('{"parts":['), "payload", F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]}'))
-    fields = ", ".join(f"{name}: variant" for name in (*names, _SEAL))
-    document = F.from_json(sealed, f"parts array<struct<{fields}>>, unparsed string", _STRICT_JSON)
+    fields = ", ".join(f"{field.name}: {'string' if field.dataType == LONG else 'variant'}" for field in wanted)
+    document = F.from_json(sealed, f"parts array<struct<{fields}, {_SEAL}: string>>, unparsed string", _STRICT_JSON)
     parts = F.col("document.parts")
-    is_intact = F.col("document.unparsed").isNull() & (F.get(parts, 1)[_SEAL].cast("string") == seal)
+    is_intact = F.col("document.unparsed").isNull() & (F.get(parts, 1)[_SEAL] == seal)
     return lines.withColumn("document", document).withColumn("members", F.when(is_intact, F.get(parts, 0)))
 
 
