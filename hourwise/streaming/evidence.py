@@ -13,7 +13,7 @@ from hourwise.functions.time import HOUR, MINUTE, SLOT, period_number, seconds_b
 from hourwise.schemas import LONG, MAINTENANCE, SERVICE, TIME, schema
 from hourwise.sources.layouts import ByMonth, Layout
 from hourwise.sources.table import Table
-from hourwise.streaming.event_time import EVENT_TIME, with_event_time
+from hourwise.streaming.event_time import EVENT_TIME, NO_GRACE, with_event_time
 
 LOOK_BACK = HOUR
 LOOK_AHEAD = 15 * MINUTE
@@ -35,6 +35,8 @@ def ticket_evidence(
     sets how far out of order each stream may be; it must be positive, because rows of one time can
     straddle two deliveries. The hour is part of the join key, so a ticket meets few other windows.
     """
+    if grace <= NO_GRACE:
+        raise ValueError("grace must be positive")
     own_lane = _lane(F.lit(False), F.col("service_id"))
     shared_lane = _lane(F.lit(True), F.pmod(F.xxhash64("service_id"), F.lit(APPLICATION_LANES)))
     bad = (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from hourwise.functions.frames import so_far
 from hourwise.functions.time import MINUTE, moment, period_number, seconds_between
 from hourwise.plans.bounds import newest
 from hourwise.schemas import BOOLEAN, LONG, SERVICE, TIME, schema
@@ -31,7 +32,8 @@ def silent_services(
 ) -> DataStreamWriter:
     """Records a silence once it outlasts ``patience``, and completes that record when the service is back.
 
-    The windows must come in order of ``ingested_at``, whose newest value serves as the clock.
+    The newest ``ingested_at`` serves as the clock. A row delivered after a later one of its
+    service changes nothing.
     """
     return windows.select(*SERVICE, "ingested_at").writeStream.foreachBatch(
         lambda batch, batch_id: track_silences(batch, batch_id, state, silences, patience)
@@ -51,6 +53,7 @@ def track_silences(
         stretches.withColumn("is_recorded", F.lit(False))
         .unionByName(state.before(batch_id), allowMissingColumns=True)
         .withColumn("resumed_at", F.lead("first_seen_at").over(in_order))
+        .withColumn("last_seen_at", F.max("last_seen_at").over(so_far(in_order)))
     )
     with cached(sightings):
         clock = moment(newest(sightings, "last_seen_at"))

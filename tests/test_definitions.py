@@ -1,5 +1,7 @@
 """Every named query that SQL can state, against that SQL."""
 
+import re
+
 import pytest
 
 from hourwise.catalog import named_queries
@@ -22,8 +24,11 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_sample_tables(spark, sample_dir, name):
-    assert assert_matches_sql(QUERIES[name](spark, sample_dir), definition(name), sample_dir) > 0
+def test_sample_tables(spark, sample_dir, name, capsys):
+    result = QUERIES[name](spark, sample_dir)
+    assert assert_matches_sql(result, definition(name), sample_dir) > 0
+    result.explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", capsys.readouterr().out)
 
 
 @pytest.mark.exhaustive

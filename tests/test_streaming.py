@@ -103,7 +103,7 @@ def test_a_silence_is_recorded_before_the_service_returns_and_then_completed(sta
 
     deliver([window(at(), ingested_at=at(0)), window(at(), service_id=11, ingested_at=at(0, 30))])
     assert values(silences.read(), *columns) == []
-    deliver([window(at(), service_id=11, ingested_at=at(0, 30, 1))])
+    deliver([window(at(), service_id=11, ingested_at=at(0, 30, 1)), window(at(), ingested_at=at(-5))])
     assert values(silences.read(), *columns) == [(10, at(0), None, None)]
     deliver([window(at(), ingested_at=at(1))])
     assert values(silences.read(), *columns) == [(10, at(0), at(1), 3600)]
