@@ -12,6 +12,7 @@ from hourwise.functions.objectives import METRICS, Metric
 from hourwise.functions.time import HOUR, moment, naive_utc, periods_between, utc_now
 from hourwise.operators.rollup import hourly_rollup
 from hourwise.plans.bounds import Clock, next_version
+from hourwise.sources.layouts import MOST_FILES_PER_TASK
 from hourwise.sources.loads import staged_loads
 from hourwise.sources.source import Source
 from hourwise.sources.table import Table
@@ -114,7 +115,10 @@ def _chunk_rollups(
     number = periods_between(moment(first.start), "ts_hour", first.end - first.start) + first.number
     with ExitStack() as scratch:
         with _naming_range(first.start, last.end):
-            staged = scratch.enter_context(staged_loads(rollup_of(replace(first, end=last.end)), number))
+            rows = rollup_of(replace(first, end=last.end))
+            if len(chunks) > MOST_FILES_PER_TASK:
+                rows = rows.withColumn("chunk", number).hint("rebalance", "chunk").drop("chunk")
+            staged = scratch.enter_context(staged_loads(rows, number))
         yield lambda chunk: staged.get(chunk.number)
 
 

@@ -192,8 +192,9 @@ def daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def windows_from_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """A source table built from single requests."""
     data = Dataset(spark, data_dir)
-    windows = requests.windows_from_requests(data.requests(), data.targets())
-    return scratch_table(spark, "windows", layouts.SOURCE, windows).read()
+    source = scratch_table(spark, "windows", layouts.SOURCE)
+    source.append(source.gathered(requests.windows_from_requests(data.requests(), data.targets())))
+    return source.read()
 
 
 def ensure_hourly_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,9 @@ from hourwise.functions.time import MICROSECOND, day_of, month_key
 # Metrics compress so well that a row group of the default size is millions of rows, all read by one task.
 PARQUET_OPTIONS = {"parquet.block.row.count.limit": "250000"}
 
+# Beyond this many partitions in one write, another shuffle costs less than the small files would.
+MOST_FILES_PER_TASK = 8
+
 
 @dataclass(frozen=True)
 class ByTime(ABC):

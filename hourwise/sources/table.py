@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from hourwise.functions.literals import no_rows
 from hourwise.functions.time import moment
 from hourwise.sources.folders import claim_folder, exists, make_folder, partition_labels
-from hourwise.sources.layouts import PARQUET_OPTIONS, Layout
+from hourwise.sources.layouts import MOST_FILES_PER_TASK, PARQUET_OPTIONS, Layout
 
 # Keys are broadcast as 64-bit hashes, so this many take some tens of megabytes in a hash table.
 MOST_BROADCAST_KEYS = 1_000_000
@@ -87,6 +87,14 @@ class Table:
         """How many of ``rows`` belong to each partition, by label: at most one entry per calendar day."""
         return dict(rows.groupBy(self.layout.partitioning.column()).count().collect())
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Shuffles each partition's rows together, into as many tasks as their size calls for.
+
+        Straight after a shuffle by key, every task would write a small file to every partition.
+        """
+        partitioning = self.layout.partitioning
+        return rows.withColumn(partitioning.name, partitioning.column()).hint("rebalance", partitioning.name)
+
     def append(self, rows: DataFrame) -> None:
         """Adds ``rows`` in one commit."""
         self.ensure()._writer(rows).mode("append").parquet(self.path)
@@ -114,6 +122,8 @@ class Table:
             is_late = F.xxhash64(*key) == F.col("late_key")
             contested, kept = (contested.join(hashes, is_late, how) for how in ("left_semi", "left_anti"))
         resolved = resolve(contested.unionByName(self._typed(rows)))
+        if len(touched) > MOST_FILES_PER_TASK:
+            resolved = self.gathered(resolved)
         self.replace_partitions(self._typed(resolved).unionByName(kept))
 
     def replace_partitions(self, rows: DataFrame) -> None:

@@ -145,6 +145,13 @@ def test_a_flat_source_in_small_chunks_gives_the_same_features(spark, table, tmp
     assert_same_rows(measures(tables.features), WORKED_FEATURES)
 
 
+def test_a_long_backlog_of_a_flat_source_is_committed_in_order(spark, table, tmp_path):
+    flat = table(Layout(INGESTED_WINDOWS), [window(at(hour)) for hour in (0, 239, 240, 999)])
+    tables = Warehouse.at(spark, flat.path, str(tmp_path / "features"), str(tmp_path / "audit"))
+    assert refresh(tables, max_chunks=10) is None
+    assert values(tables.features.read(), "ts_hour") == [(at(0),), (at(0),), (at(239),), (at(239),)]
+
+
 def test_a_catalog_source_may_have_zoned_times_narrow_ids_and_no_arrival_times(spark, tmp_path):
     stored = {"ts": to_instant("ts"), "application_id": F.col("application_id").cast("int")}
     frame(spark, WINDOWS, WORKED_WINDOWS).withColumns(stored).createOrReplaceTempView("zoned_windows")

@@ -100,6 +100,14 @@ def test_the_latest_delivery_wins_in_any_order_of_loads(spark, table, monkeypatc
     assert untouched < files(latest)
 
 
+def test_a_load_over_many_days_writes_few_files(spark, table, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    arrivals = [window(at(24 * day), service_id=service) for day in range(10) for service in range(20)]
+    latest = table(deliveries.LATEST_WINDOWS)
+    deliveries.upsert_windows(frame(spark, INGESTED_WINDOWS, arrivals).repartition(3), latest)
+    assert (len(latest.files()), latest.read().count()) == (10, 200)
+
+
 def test_a_backfill_never_displaces_a_newer_hour_in_the_serving_table(spark, table):
     serving = table(status.STATUS)
     status.update_status(frame(spark, FEATURES, [feature(at(2))]), serving)
