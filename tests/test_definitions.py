@@ -1,6 +1,7 @@
 """Every named query that SQL can state, against that SQL."""
 
 import re
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -13,39 +14,55 @@ QUERIES = named_queries()
 DEFINED = [name for name in QUERIES if name in definition_files()]
 
 
+def run_selected(request, test, spark, data_dir) -> dict[str, Future]:
+    """Runs and compares the queries selected for ``test``, several at a time because each is too small for all cores.
+
+    A future gives the query's result and its number of rows, or raises what went wrong.
+    """
+
+    def run(name):
+        result = QUERIES[name](spark, data_dir)
+        rows = assert_matches_sql(result, definition(name), data_dir) if name in DEFINED else len(result.collect())
+        return result, rows
+
+    names = [item.callspec.params["name"] for item in request.session.items if item.function is test]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_sample_tables(request, spark, sample_dir):
+    return run_selected(request, test_sample_tables, spark, sample_dir)
+
+
 @pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+def on_awkward_tables(request, spark, tmp_path_factory):
+    data_dir = write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+    return run_selected(request, test_awkward_tables, spark, data_dir)
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
+def on_empty_tables(request, spark, tmp_path_factory):
+    return run_selected(request, test_empty_tables, spark, write_tables(tmp_path_factory.mktemp("empty"), {}))
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_sample_tables(spark, sample_dir, name, capsys):
-    result = QUERIES[name](spark, sample_dir)
-    assert assert_matches_sql(result, definition(name), sample_dir) > 0
+def test_sample_tables(on_sample_tables, name, capsys):
+    result, rows = on_sample_tables[name].result()
+    assert rows > 0
     result.explain()
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", capsys.readouterr().out)
 
 
 @pytest.mark.exhaustive
 @pytest.mark.parametrize("name", QUERIES)
-def test_awkward_tables(spark, awkward_dir, name):
-    result = QUERIES[name](spark, awkward_dir)
-    if name in DEFINED:
-        assert_matches_sql(result, definition(name), awkward_dir)
-    else:
-        assert result.collect()
+def test_awkward_tables(on_awkward_tables, name):
+    _, rows = on_awkward_tables[name].result()
+    assert name in DEFINED or rows > 0
 
 
 @pytest.mark.exhaustive
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in DEFINED:
-        assert_matches_sql(result, definition(name), empty_dir)
-    else:
-        assert not result.collect()
+def test_empty_tables(on_empty_tables, name):
+    _, rows = on_empty_tables[name].result()
+    assert name in DEFINED or rows == 0
