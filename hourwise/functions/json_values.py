@@ -1,4 +1,4 @@
-"""Strictly typed values from JSON members held as variants.
+"""Strictly typed values from JSON members, which are held as variants unless noted.
 
 Spark's own casts are lenient: they take ``"1.5"`` for a number and ``12.0`` for an integer. Each
 function here gives null unless the JSON text had the right type.

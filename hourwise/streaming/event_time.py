@@ -1,14 +1,19 @@
 """Event time for streams whose times are ``timestamp_ntz``."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from hourwise.functions.time import MICROSECOND, to_instant
+from hourwise.functions.time import MICROSECOND, from_instant, to_instant
 
 EVENT_TIME = "event_time"
 NO_GRACE = timedelta(0)
 
+# Spark's watermark starts at 1970 and drops anything earlier as late, such as rows from a clock that
+# was reset. Event time therefore runs exactly 2,000 years ahead: progress reports show 2025 as 4025.
+_HEAD_START = datetime(4000, 1, 1) - datetime(2000, 1, 1)
+
 
 def duration(length: timedelta) -> str:
     """A length of time as windows and watermarks spell it."""
@@ -17,4 +22,9 @@ def duration(length: timedelta) -> str:
 
 def with_event_time(stream: DataFrame, time: str, grace: timedelta, name: str = EVENT_TIME) -> DataFrame:
     """Adds ``time`` as an event-time column whose watermark trails the newest value by ``grace``."""
-    return stream.withColumn(name, to_instant(time)).withWatermark(name, duration(grace))
+    return stream.withColumn(name, to_instant(F.col(time) + _HEAD_START)).withWatermark(name, duration(grace))
+
+
+def from_event_time(event_time: str) -> Column:
+    """The UTC time behind an event time, such as the start of a window over it."""
+    return from_instant(event_time) - _HEAD_START

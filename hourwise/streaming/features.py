@@ -14,7 +14,7 @@ from hourwise.schemas import FEATURE_KEY, IDENTITY, INGESTED_WINDOWS, LONG, TIME
 from hourwise.sources.layouts import ByDay, Layout
 from hourwise.sources.table import Table
 from hourwise.streaming.batches import cached
-from hourwise.streaming.event_time import EVENT_TIME, NO_GRACE, duration, with_event_time
+from hourwise.streaming.event_time import EVENT_TIME, NO_GRACE, duration, from_event_time, with_event_time
 
 LIVE_FEATURES = Layout(schema(*UNVERSIONED_FEATURES, last_ingested_at=TIME), ByDay("ts_hour"), order=FEATURE_KEY)
 
@@ -34,7 +34,7 @@ def closed_hours(windows: DataFrame, features: Table, grace: timedelta = NO_GRAC
         with_event_time(windows, "ts", grace)
         .groupBy(*IDENTITY, F.window(EVENT_TIME, duration(HOUR)))
         .agg(*rollup.running_measures(), *quantiles)
-        .withColumn("ts_hour", from_instant("window.start"))
+        .withColumn("ts_hour", from_event_time("window.start"))
     )
     rows = rollup.with_calendar(rollup.metric_rows(groups, [*IDENTITY, "ts_hour"]))
     now = F.timestamp_seconds(F.unix_seconds(F.current_timestamp()))

@@ -8,13 +8,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from hourwise.functions.aggregates import exceeds, ratio_of_sums
 from hourwise.functions.objectives import LATENCY, SUCCESS_RATE, request_failed
-from hourwise.functions.time import HOUR, MINUTE, SLOT, from_instant, hour_of_day
+from hourwise.functions.time import HOUR, MINUTE, SLOT, hour_of_day
 from hourwise.operators.quantiles import aggregate_with_quantiles
 from hourwise.operators.versions import current_features
 from hourwise.schemas import DOUBLE, INT, LONG, SERVICE, SHORT, TIME, schema
 from hourwise.sources.layouts import ByMonth, Layout
 from hourwise.sources.table import Table
-from hourwise.streaming.event_time import EVENT_TIME, NO_GRACE, duration, with_event_time
+from hourwise.streaming.event_time import EVENT_TIME, NO_GRACE, duration, from_event_time, with_event_time
 
 BURN_SPAN = HOUR
 BURN_STEP = 15 * MINUTE
@@ -66,7 +66,7 @@ def sliding_burn_rate(windows: DataFrame, burn_rates: Table, grace: timedelta =
             F.sum("total_count").alias("requests"),
             ratio_of_sums(SUCCESS_RATE.missed(), SUCCESS_RATE.allowed()).alias("burn_rate"),
         )
-        .withColumns({"span_start": from_instant("window.start"), "span_end": from_instant("window.end")})
+        .withColumns({"span_start": from_event_time("window.start"), "span_end": from_event_time("window.end")})
     )
     return burn_rates.sink(spans)
 
@@ -124,4 +124,4 @@ def request_hours(requests: DataFrame, hours: Table, grace: timedelta = NO_GRACE
         F.min(rate).alias("success_rate_min"),
         F.max("requests").alias("peak_window_requests"),
     )
-    return hours.sink(closed.withColumn("ts_hour", from_instant("window.start")))
+    return hours.sink(closed.withColumn("ts_hour", from_event_time("window.start")))

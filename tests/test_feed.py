@@ -1,3 +1,5 @@
+import json
+import random
 from datetime import datetime
 
 from hourwise.functions.timestamps import text_time
@@ -101,6 +103,26 @@ def test_each_line_gets_the_first_verdict_that_fits(spark):
     }
 
 
+def test_a_line_is_malformed_exactly_when_a_strict_parser_finds_no_object(spark):
+    # The damaged lines are made up for the test: a good one cut off, and with single characters changed.
+    chance = random.Random(15)
+    intact = having('"p90_latency": -1.5e2, "total_count": "7", "debug": {"a": [1, "x\\n", null], "b": {}}')
+    damaged = {intact[:length] for length in range(len(intact))}
+    for _ in range(6000):
+        place, insert = chance.randrange(len(intact) + 1), chance.choice(["", *'{}[]",:\\ \n\x000.-+eu/'])
+        damaged.add(intact[:place] + insert + intact[place + chance.randrange(2) :])
+
+    def is_object(payload):
+        try:
+            return isinstance(json.loads(payload), dict)
+        except ValueError:
+            return False
+
+    parsed = values(parse_feed(lines_of(spark, damaged)), "payload", "verdict")
+    assert len(parsed) == len(damaged)
+    assert [payload for payload, verdict in parsed if is_object(payload) == (verdict == "malformed")] == []
+
+
 def test_loading_lines_again_adds_nothing(spark, table):
     windows, quarantine = table(ingest.FEED_WINDOWS), table(ingest.REJECTED_LINES)
     name = 'café "\U0001f600"\n'

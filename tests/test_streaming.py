@@ -1,3 +1,5 @@
+from datetime import datetime
+
 import pytest
 
 from hourwise import schemas
@@ -40,6 +42,13 @@ def test_an_hour_is_emitted_once_as_soon_as_the_next_begins(start, table):
     assert_same_rows(closed.read().drop("updated_at").collect(), WORKED_FEATURES)
 
 
+def test_rows_from_before_1970_are_not_taken_for_late(start, table):
+    closed = table(layouts.FEATURES)
+    deliver = start(lambda windows: features.closed_hours(windows, closed), schemas.WINDOWS)
+    deliver([window(datetime(1969, 12, 31, 16, 5)), window(at())])
+    assert values(closed.read(), "ts_hour") == [(datetime(1969, 12, 31, 16),)] * 2
+
+
 def test_grace_keeps_an_hour_open_for_stragglers(start, table):
     closed = table(layouts.FEATURES)
     deliver = start(lambda windows: features.closed_hours(windows, closed, 25 * MINUTE), schemas.WINDOWS)
