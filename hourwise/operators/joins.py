@@ -1,19 +1,30 @@
 """Sparing a large table the shuffle of a join whose other side turns out to be small."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 MOST_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_FIELD = 8
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Measures flat ``rows``, and marks them for broadcast if they are within ``MOST_BROADCAST_BYTES``.
+    """Measures ``rows``, and marks them for broadcast if they are within ``MOST_BROADCAST_BYTES``.
 
     Adaptive execution would find that out only after shuffling the other side. Larger rows come
     back as they are, for a shuffle join. They are read once more, so they should be materialized.
     """
-    fixed = F.lit(_BYTES_PER_FIELD * (len(rows.columns) + 1)).cast("long")
-    texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string")
-    size = rows.agg(F.sum(sum(texts, fixed))).first()[0] or 0
+    size = rows.agg(F.sum(_bytes(F.struct(*rows.columns), rows.schema))).first()[0] or 0
     return F.broadcast(rows) if size <= MOST_BROADCAST_BYTES else rows
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    """About what a value takes in one of Spark's rows."""
+    slot = F.lit(_BYTES_PER_FIELD).cast("long")
+    if isinstance(kind, StructType):
+        return sum((_bytes(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, ArrayType):
+        return F.coalesce(F.aggregate(value, 3 * slot, lambda size, item: size + _bytes(item, kind.elementType)), slot)
+    if isinstance(kind, (StringType, BinaryType)):
+        return F.coalesce(slot + F.octet_length(value), slot)
+    return slot
