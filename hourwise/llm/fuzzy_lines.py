@@ -1,47 +1,23 @@
-"""Removing lines that nearly repeat a line elsewhere in the corpus, with built-in functions only.
+"""Removing lines that nearly repeat a line elsewhere in the corpus.
 
-A line is the set of its character shingles. Their hashes lie on a ring, and each band of the
-MinHash signature is the next few hashes after one of several evenly spaced points. Two lines agree
-in a band about as often as with independent permutations, but every shingle is hashed only once
-(one-permutation hashing: Li, Owen and Zhang, 2012). A short line makes a band at every hash.
-
-Equal lines become one node first, so the most frequent line costs no more than a rare one.
-Candidates are verified on their shingles themselves and joined by union-find.
+Equal lines become one node first, so the most frequent line costs no more than a rare one. The
+MinHash bands of ``LineSets`` bring candidates together. Only those fetch their text, to be verified
+on their shingles themselves, and union-find joins the links into components.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from fractions import Fraction
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourwise.llm.frames import Stage, skewed_join, staged, temporary_stage, with_lookup
+from hourwise.llm.line_sets import LineSets, NumpyLineSets, given
 from hourwise.llm.linkage import bucket_components, shared_buckets
 from hourwise.operators.joins import broadcast_if_small
 
 _WHITE_SPACE = " \t\r\x0b\x0c"
-
-# In UTF-32 every character has this many bytes, so a shingle is cut out without a search.
-_WIDTH = 4
 _DIGEST = ("digest_high", "digest_low")
 
 
-@dataclass(frozen=True)
-class LineResemblance:
-    """Lines are linked if their sets of ``shingle_chars``-character shingles have a Jaccard index of ``threshold``.
-
-    Banding finds a pair of similarity s with a chance of about 1 - (1 - s^band_rows)^bands: by
-    default 99.8% on the threshold, and all but three in a million at 0.9.
-    """
-
-    shingle_chars: int = 8
-    threshold: float = 0.8
-    bands: int = 12
-    band_rows: int = 4
-
-
-def drop_fuzzy_lines(documents: DataFrame, resemblance: LineResemblance = LineResemblance()) -> DataFrame:
+def drop_fuzzy_lines(documents: DataFrame, sets: LineSets = NumpyLineSets()) -> DataFrame:
     """Rewrites each ``text`` so that one line of each component remains; adds ``n_lines`` and ``n_removed``.
 
     Lines lie between line feeds and are compared without the white space at their ends. A line
@@ -59,7 +35,7 @@ def drop_fuzzy_lines(documents: DataFrame, resemblance: LineResemblance = LineRe
         .withColumns({name: F.xxhash64(F.lit(name), "line") for name in _DIGEST})
     )
     with temporary_stage(documents.sparkSession) as stage:
-        removals = _later_lines(lines, resemblance, stage).groupBy(*document)
+        removals = _later_lines(lines, sets, stage).groupBy(*document)
         removals = staged(removals.agg(F.collect_set("number").alias("numbers")))
 
     def columns(removal: Column) -> dict[str, Column]:
@@ -73,41 +49,15 @@ def drop_fuzzy_lines(documents: DataFrame, resemblance: LineResemblance = LineRe
     return with_lookup(documents, removals, document, columns)
 
 
-def with_buckets(lines: DataFrame, resemblance: LineResemblance) -> DataFrame:
-    """Adds the ``buckets`` of each non-empty ``line``: one hash per distinct band."""
-    bands, rows = resemblance.bands, resemblance.band_rows
-    points = [2**32 * band // bands - 2**31 for band in range(bands)]
-    hashes = _shingles(F.col("line"), resemblance, F.hash)
-
-    def first_after(point: int) -> Column:
-        """Where a point's band starts. If another point follows at once, the band is that one's, or the first."""
-        successor = F.get("marked", F.array_position("marked", point).cast("int"))
-        return F.greatest(F.array_position("ring", successor).cast("int"), F.lit(1))
-
-    def buckets(closed_ring: Column) -> Column:
-        return F.transform("firsts", lambda first: F.xxhash64(F.slice(closed_ring, first, rows)))
-
-    everywhere = F.sequence(F.lit(1), F.greatest(F.size("ring"), F.lit(1)))
-    at_points = F.array_distinct(F.array(*map(first_after, points)))
-    return (
-        lines.withColumn("marked", F.sort_array(F.concat(hashes, F.lit(points))))
-        .withColumn("ring", F.array_except("marked", F.lit(points)))
-        .withColumn("firsts", F.when(F.size("ring") <= 2 * bands, everywhere).otherwise(at_points))
-        .withColumn("buckets", _given(F.concat("ring", F.slice("ring", 1, rows)), buckets))
-        # Naming the starts a second time keeps them in compiled code instead of being moved into the lambda.
-        .select(*lines.columns, F.when(F.size("firsts") > 0, F.col("buckets")).alias("buckets"))
-    )
-
-
-def _later_lines(lines: DataFrame, resemblance: LineResemblance, stage: Stage) -> DataFrame:
+def _later_lines(lines: DataFrame, sets: LineSets, stage: Stage) -> DataFrame:
     """The ``doc_id``, ``version`` and ``number`` of every line but the first of its component."""
     # The staging fixes the numbers of the occurrences once and for all.
-    numbered = stage(with_buckets(lines, resemblance).drop("line").withColumn("id", F.monotonically_increasing_id()))
+    numbered = stage(sets.with_buckets(lines).drop("line").withColumn("id", F.monotonically_increasing_id()))
     ends = numbered.groupBy(*_DIGEST).agg(F.min("id").alias("original"), F.max("id").alias("highest"))
     repeated = broadcast_if_small(stage(ends.where("original < highest").drop("highest")))
     occurrences = numbered.join(repeated, list(_DIGEST), "left").withColumn("node", F.coalesce("original", "id"))
 
-    forest = _forest(lines, occurrences.where("node = id"), resemblance, stage)
+    forest = _forest(lines, occurrences.where("node = id"), sets, stage)
     linked = broadcast_if_small(stage(forest.union(forest.selectExpr("parent AS node", "parent").distinct())))
     place = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "version", "number")
     grouped = stage(
@@ -119,40 +69,20 @@ def _later_lines(lines: DataFrame, resemblance: LineResemblance, stage: Stage) -
     return skewed_join(grouped, firsts, ["component"]).where("place > earliest").select("place.*")
 
 
-def _forest(lines: DataFrame, nodes: DataFrame, resemblance: LineResemblance, stage: Stage) -> DataFrame:
+def _forest(lines: DataFrame, nodes: DataFrame, sets: LineSets, stage: Stage) -> DataFrame:
     members = shared_buckets(nodes.select(F.explode("buckets").alias("bucket"), "node"), stage)
     in_buckets = broadcast_if_small(stage(members.select("node").distinct()))
     candidates = broadcast_if_small(stage(nodes.select("node", *_DIGEST).join(in_buckets, "node")))
     texts = stage(lines.join(candidates, list(_DIGEST)).select("node", "line").distinct())
-    threshold = Fraction(str(resemblance.threshold))
-
-    def resemble(sets: Column) -> Column:
-        common = F.size(F.array_intersect(sets[0], sets[1])).cast("long")
-        sizes = F.size(sets[0]).cast("long") + F.size(sets[1])
-        return common * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator
 
     def confirm(pairs: DataFrame) -> DataFrame:
         both = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
-        # Sets of strings are hashed, whereas sets of binary values would be searched element by element.
-        sides = (_shingles(F.col(side), resemblance, lambda cut: cut.cast("string")) for side in ("left", "right"))
-        return both.where(_given(F.array(*map(F.array_distinct, sides)), resemble))
+        return both.where(sets.are_linked(F.col("left"), F.col("right")))
 
     def elements(wanted: DataFrame) -> DataFrame:
-        hashes = F.array_distinct(_shingles(F.col("line"), resemblance, F.xxhash64))
-        return texts.join(wanted, "node").withColumn("elements", hashes)
-
-    return bucket_components(members, confirm, elements, resemblance.threshold, stage)
-
+        return sets.with_elements(texts.join(wanted, "node"))
 
-def _shingles(line: Column, resemblance: LineResemblance, form: Callable[[Column], Column]) -> Column:
-    """Every shingle of a line in some ``form``, repeats included; a line that is too short is its own."""
-    size = _WIDTH * resemblance.shingle_chars
-
-    def cut(encoded: Column) -> Column:
-        firsts = F.sequence(F.lit(1), F.greatest(F.length(encoded) - size + 1, F.lit(1)), F.lit(_WIDTH))
-        return F.transform(firsts, lambda first: form(F.substring(encoded, first, size)))
-
-    return _given(F.encode(line, "UTF-32"), cut)
+    return bucket_components(members, confirm, elements, sets.threshold, stage)
 
 
 def _without_lines(numbers: Column) -> Column:
@@ -160,9 +90,4 @@ def _without_lines(numbers: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
         return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
-    return _given(F.split("text", "\n"), keep)
-
-
-def _given(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once. Inside a lambda it would be computed for every element."""
-    return F.transform(F.array(value), use)[0]
+    return given(F.split("text", "\n"), keep)

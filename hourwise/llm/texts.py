@@ -49,12 +49,17 @@ def bounded_slices(texts: pa.Array, most_bytes: int = BATCH_BYTES) -> Iterator[s
         start = stop
 
 
-def per_text(compute: Callable[[list[bytes]], Mapping[str, Sequence]], fields: str, text: Column | str) -> Column:
+def per_text(
+    compute: Callable[[list[bytes]], Mapping[str, Sequence]],
+    fields: str,
+    text: Column | str,
+    batch_bytes: int = BATCH_BYTES,
+) -> Column:
     """A struct of ``fields``, which ``compute`` returns as columns for each batch of UTF-8 texts."""
     schema = arrow_schema(fields)
 
     def apply(texts: pa.Array) -> pa.Array:
-        parts = (compute(texts[rows].to_pylist()) for rows in bounded_slices(texts))
+        parts = (compute(texts[rows].to_pylist()) for rows in bounded_slices(texts, batch_bytes))
         return pa.concat_arrays([pa.record_batch(part, schema=schema).to_struct_array() for part in parts])
 
     # The mark keeps the optimizer from running the function again for each filter on its result.

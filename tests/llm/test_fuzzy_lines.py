@@ -4,12 +4,15 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from hourwise.llm.fuzzy_lines import LineResemblance, drop_fuzzy_lines, with_buckets
+from hourwise.llm.fuzzy_lines import drop_fuzzy_lines
+from hourwise.llm.line_sets import BuiltInLineSets, NumpyLineSets
 from hourwise.llm.queries import deduplicated_lines
 from tests.llm.corpus import ODD_TEXTS, components, documents, prose, python_nodes, stored, table, tally
 
 RESULT = ("doc_id", "text", "n_lines", "n_removed")
 
+either_way = pytest.mark.parametrize("sets", [NumpyLineSets(), BuiltInLineSets()], ids=["numpy", "built-in"])
+
 
 def trimmed(line):
     return line.strip(" \t\r\x0b\x0c")
@@ -34,7 +37,8 @@ def cleaned_plainly(rows):
     return Counter(cleaned[row] for row in rows)
 
 
-def test_lines_go_as_by_comparing_all_pairs_and_no_python_runs(spark, staged_plans):
+@either_way
+def test_lines_go_as_by_comparing_all_pairs(spark, staged_plans, sets):
     chance, lines = random.Random(4), []
     for family in range(15):
         drifting = prose(40, family)
@@ -47,9 +51,9 @@ def test_lines_go_as_by_comparing_all_pairs_and_no_python_runs(spark, staged_pla
     texts = [*ODD_TEXTS, *("\n".join(chance.choices(lines, k=6)) for _ in range(40)), "\n".join(lines), long, f"{long}!"]
     rows = [*enumerate(texts), (9, texts[9]), (None, f"{lines[0]}\nonly here")]
 
-    cleaned = drop_fuzzy_lines(documents(spark, rows))
+    cleaned = drop_fuzzy_lines(documents(spark, rows), sets)
     assert tally(cleaned, *RESULT) == cleaned_plainly(rows)
-    assert not any(map(python_nodes, [cleaned, *staged_plans]))
+    assert any(map(python_nodes, [cleaned, *staged_plans])) == isinstance(sets, NumpyLineSets)
 
 
 @pytest.mark.usefixtures("without_broadcasts")
@@ -58,12 +62,13 @@ def test_of_rows_that_share_only_an_id_one_keeps_the_line(spark):
     assert sorted(line for row in cleaned.collect() for line in row.text.split("\n")) == ["a", "b", "shared"]
 
 
-def test_banding_finds_nearly_all_pairs_right_on_the_threshold_at_any_length(spark):
+@either_way
+def test_banding_finds_nearly_all_pairs_right_on_the_threshold_at_any_length(spark, sets):
     pairs = []
     for union in (10, 20, 30, 50, 100, 400):
         texts = (prose(union, (union, seed)).replace(" ", "-")[: union + 7] for seed in range(300))
         pairs += [(union, text, line) for text in texts for line in (text[union // 10 :], text[: -union // 10])]
-    banded = with_buckets(table(spark, "size int, pair string, line string", pairs), LineResemblance())
+    banded = sets.with_buckets(table(spark, "size int, pair string, line string", pairs))
     sides = banded.groupBy("size", "pair").agg(F.collect_list("buckets").alias("sides"))
     recalls = sides.groupBy("size").agg(F.avg(F.arrays_overlap(sides.sides[0], sides.sides[1]).cast("int")))
     assert all(recall >= 0.98 for _, recall in recalls.collect()), recalls.collect()
