@@ -1,21 +1,21 @@
 """Components of similar sets from the buckets of a locality-sensitive hash, without listing all their pairs.
 
-Components need far fewer comparisons than pairs do. Each bucket first compares its members with one
-pivot, which settles a group of near copies of any size in linear time. A bucket stays open only
-while its other members lie in different components. It then gets more and more pivots, from outside
-its largest component, and compares them only across components. No bucket is capped: the result is
-that of comparing every two members of every bucket.
+Components need far fewer comparisons than pairs do. Each bucket first compares its members with its
+most central one, which settles a group of near copies of any size in linear time. A bucket stays
+open only while its other members lie in different components. It then gets more and more pivots,
+from outside its largest component, and compares them only across components. No bucket is capped:
+the result is that of comparing every two members of every bucket.
 
-Sets that merely share boilerplate would keep a large bucket open to the end. So the members of
-large open buckets count the elements that no other has, which rules most of them out exactly.
+Sets that are alike, but not enough, would keep a large bucket open to the end. Two exact bounds deal
+with them. A set with too many elements that no other has leaves its buckets. The rest get a parity
+bitmap (Sandes, Teodoro and Melo, 2020), which rules out most pairs before either set is fetched.
 
 Buckets are only aggregated and joined, never gathered, and only built-in functions are used.
 """
 
 from collections.abc import Callable
-from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourwise.llm.frames import Stage, skewed_join
@@ -23,17 +23,22 @@ from hourwise.llm.union_find import union_find
 from hourwise.operators.joins import broadcast_if_small
 
 # Each pass takes this many times the pivots of the one before.
-PIVOT_GROWTH = 32
+PIVOT_GROWTH = 1000
+
+# In an open bucket of up to this many members, comparing costs less than working out bounds.
+SMALL_BUCKET = 8
+
+_PARITY_WORDS = 16
+_BOUNDS = "struct<size: long, shareable: long, parity: array<long>>"
 
 # Keeps a bound from excluding a pair that sits exactly on it.
 _SLACK = 1e-9
 
 
 def shared_buckets(members: DataFrame, stage: Stage) -> DataFrame:
-    """Those rows ``(bucket, node)`` whose bucket has another node; the lowest in each ``is_pivot``."""
-    ends = members.groupBy("bucket").agg(F.min("node").alias("lowest"), F.max("node").alias("highest"))
-    shared = broadcast_if_small(stage(ends.where("lowest < highest").drop("highest")))
-    return stage(members.join(shared, "bucket").selectExpr("bucket", "node", "node = lowest AS is_pivot"))
+    """Those rows ``(bucket, node)`` whose bucket has others, with the number in it as ``crowd``."""
+    shared = members.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    return stage(members.join(broadcast_if_small(stage(shared)), "bucket"))
 
 
 def bucket_components(
@@ -45,41 +50,63 @@ def bucket_components(
 ) -> DataFrame:
     """The ``union_find`` of all links among the ``members`` of ``shared_buckets``.
 
-    ``confirm`` keeps the pairs ``(a, b)`` whose Jaccard similarity reaches ``threshold``.
-    ``elements`` adds to each ``node`` its set as ``elements``, an array of distinct hashes.
+    ``confirm`` keeps the pairs ``(a, b)`` whose Jaccard similarity reaches ``threshold``, with their
+    other columns. ``elements`` adds to each ``node`` its set as ``elements``, an array of distinct hashes.
     """
-    unknown = F.lit(None).cast("long")
-    members = members.withColumns({"component": F.col("node"), "size": unknown, "shareable": unknown})
-    forest = members.selectExpr("node", "node AS parent").limit(0)
-    for step in count(1):
-        links = stage(confirm(_pivot_pairs(members, threshold)).select("a", "b"))
-        if not links.isEmpty():
-            forest = union_find(links.union(forest), stage)
-        members = stage(_still_open(members.where(~F.col("is_pivot")), forest))
-        if step == 1 and not members.where(F.col("crowd") > PIVOT_GROWTH).isEmpty():
-            members = stage(_still_open(stage(_without_loners(members, elements, threshold, stage)), forest))
-        if members.isEmpty():
-            return forest
-        is_drawn = F.pmod(F.xxhash64("node"), "outsiders") < PIVOT_GROWTH**step
-        members = members.withColumn("is_pivot", (F.col("component") != F.col("largest")) & is_drawn)
+
+    def links(pairs: DataFrame) -> DataFrame:
+        return confirm(pairs).selectExpr("component_a AS a", "component_b AS b")
+
+    members = stage(_with_central_member(members).where("node != central"))
+    stars = members.selectExpr("central AS a", "node AS b", "central AS component_a", "node AS component_b")
+    forest = union_find(links(stars.distinct()), stage)
+    members = stage(_still_open(members.withColumn("bounds", F.lit(None).cast(_BOUNDS)), forest))
+    if not members.where(F.col("crowd") > SMALL_BUCKET).isEmpty():
+        members = stage(_still_open(stage(_with_bounds(members, elements, threshold)), forest))
+
+    quota = 1
+    while not members.isEmpty():
+        quota *= PIVOT_GROWTH
+        is_pivot = (F.col("component") != F.col("largest")) & (F.pmod(F.xxhash64("node"), "outsiders") < quota)
+        forest = union_find(links(_pivot_pairs(members.withColumn("is_pivot", is_pivot), threshold)).union(forest), stage)
+        members = members.where(~is_pivot & (F.col("outsiders") > quota))
+        if not members.isEmpty():
+            members = stage(_still_open(members, forest))
+    return forest
+
+
+def _with_central_member(members: DataFrame) -> DataFrame:
+    """Adds the bucket's member that meets the most others in all its buckets, as an original does its copies."""
+    meetings = members.groupBy("node").agg(F.sum("crowd").alias("met"), F.collect_list("bucket").alias("buckets"))
+    central = F.min(F.struct(-F.col("met"), "node"))["node"].alias("central")
+    centres = meetings.withColumn("bucket", F.explode("buckets")).groupBy("bucket").agg(central)
+    return skewed_join(members, centres, ["bucket"])
 
 
 def _pivot_pairs(members: DataFrame, threshold: float) -> DataFrame:
     pivot, other = F.col("pivot"), F.col("other")
-    facts = F.struct("node", "component", "size", "shareable", "is_pivot")
-    most_common = F.least(pivot["shareable"], other["shareable"])
-    can_link = most_common >= (pivot["size"] + other["size"] - most_common) * threshold - _SLACK
+    facts = F.struct("node", "component", "bounds", "is_pivot")
+    ends = F.sort_array(F.array(*(F.struct(f"{side}.node", f"{side}.component") for side in ("pivot", "other"))))
     return (
         members.where("is_pivot")
         .select("bucket", facts.alias("pivot"))
         .join(members.select("bucket", facts.alias("other")), "bucket")
         .where((pivot["component"] != other["component"]) & (~other["is_pivot"] | (pivot["node"] < other["node"])))
-        .where(F.coalesce(can_link, F.lit(True)))
-        .select(F.least("pivot.node", "other.node").alias("a"), F.greatest("pivot.node", "other.node").alias("b"))
+        .where(pivot["bounds"].isNull() | _can_link(pivot["bounds"], other["bounds"], threshold))
+        .select(*(ends[end][fact] for fact in ("node", "component") for end in (0, 1)))
+        .toDF("a", "b", "component_a", "component_b")
         .distinct()
     )
 
 
+def _can_link(one: Column, other: Column, threshold: float) -> Column:
+    """Every bit in which two parity bitmaps differ stands for an element that only one of the sets has."""
+    sizes = one["size"] + other["size"]
+    unlike = sum(F.bit_count(one["parity"][word].bitwiseXOR(other["parity"][word])) for word in range(_PARITY_WORDS))
+    most_common = F.least(one["shareable"], other["shareable"], (sizes - unlike) / 2)
+    return most_common * (1 + threshold) >= sizes * threshold - _SLACK
+
+
 def _still_open(members: DataFrame, forest: DataFrame) -> DataFrame:
     """The members of buckets that span components.
 
@@ -87,7 +114,7 @@ def _still_open(members: DataFrame, forest: DataFrame) -> DataFrame:
     component and the number of ``outsiders`` to that one.
     """
     placed = members.join(forest, "node", "left").select(
-        "bucket", "node", "size", "shareable", F.coalesce("parent", "node").alias("component")
+        "bucket", "node", "bounds", F.coalesce("parent", "node").alias("component")
     )
     buckets = (
         placed.groupBy("bucket", "component")
@@ -102,22 +129,26 @@ def _still_open(members: DataFrame, forest: DataFrame) -> DataFrame:
     return skewed_join(placed, buckets.where("outsiders > 0"), ["bucket"])
 
 
-def _without_loners(
-    members: DataFrame, elements: Callable[[DataFrame], DataFrame], threshold: float, stage: Stage
-) -> DataFrame:
-    """In large buckets, sets ``size`` and how much of it is ``shareable``, and drops those that can link with none."""
-    is_large = F.col("crowd") > PIVOT_GROWTH
-    sets = elements(stage(members.where(is_large).select("node").distinct()))
+def _with_bounds(members: DataFrame, elements: Callable[[DataFrame], DataFrame], threshold: float) -> DataFrame:
+    """Fills in the ``bounds`` of the members of large buckets, and drops those that can link with none."""
+    is_large = F.col("crowd") > SMALL_BUCKET
+    sets = elements(members.where(is_large).select("node").distinct())
+    holdings = sets.select("node", F.explode_outer("elements").alias("element"))
     own = (
-        sets.select("node", F.explode_outer("elements").alias("element"))
-        .groupBy("element")
+        holdings.groupBy("element")
         .agg(F.min("node").alias("node"), F.max("node").alias("highest"))
         .where("node = highest")
         .groupBy("node")
         .count()
     )
-    sizes = sets.select("node", F.size("elements").cast("long").alias("size"))
-    bounds = sizes.join(own, "node", "left").selectExpr("node", "size", "size - coalesce(count, 0) AS shareable")
-    hopeful = bounds.where(F.col("shareable") >= F.col("size") * threshold - _SLACK)
+    words = (F.expr(f"bit_xor(if(bit >> 6 = {word}, shiftleft(1L, bit), 0L))") for word in range(_PARITY_WORDS))
+    hopeful = (
+        holdings.withColumn("bit", F.pmod(F.hash("element"), F.lit(64 * _PARITY_WORDS)))
+        .groupBy("node")
+        .agg(F.count("*").alias("size"), F.array(*words).alias("parity"))
+        .join(own, "node", "left")
+        .selectExpr("node", "struct(size, size - coalesce(count, 0) AS shareable, parity) AS bounds")
+        .where(F.col("bounds.shareable") >= F.col("bounds.size") * threshold - _SLACK)
+    )
     bounded = members.where(is_large).select("bucket", "node").join(hopeful, "node")
     return bounded.unionByName(members.where(~is_large).select(*bounded.columns))

@@ -169,7 +169,7 @@ def _forest(documents: DataFrame, nodes: DataFrame, resemblance: Resemblance, st
     def confirm(pairs: DataFrame) -> DataFrame:
         for table, test in ((signatures, is_plausible), (texts, is_linked)):
             both = pairs.join(table.toDF("a", "left"), "a").join(table.toDF("b", "right"), "b")
-            pairs = both.where(test("left", "right")).select("a", "b")
+            pairs = both.where(test("left", "right")).drop("left", "right")
         return pairs
 
     def elements(wanted: DataFrame) -> DataFrame:

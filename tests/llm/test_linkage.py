@@ -38,7 +38,7 @@ def test_union_find_flattens_long_chains_and_stars_in_few_passes(spark, stage, s
 
 
 def test_pivots_find_what_comparing_all_members_of_each_bucket_finds(spark, stage, monkeypatch):
-    monkeypatch.setattr(linkage, "PIVOT_GROWTH", 6)
+    monkeypatch.setattr(linkage, "PIVOT_GROWTH", 4)
     chance = random.Random(5)
     sets = {node: chance.sample(range(13), 6) + [100 + node] * (node % 2) for node in range(70)}
     homes = {node: {chance.randrange(2), 2 + chance.randrange(25)} for node in sets}
@@ -60,3 +60,17 @@ def test_a_bucket_of_near_copies_and_boilerplate_takes_linearly_many_comparisons
     forest, compared = link_sets(spark, stage, sets, [(0, node) for node in sets], 0.8)
     assert forest == {**dict.fromkeys(range(2, 400), 1), 800: 799}
     assert compared < 2 * len(sets)
+
+
+def test_variants_of_a_late_original_take_linearly_many_comparisons_even_if_some_are_too_far(spark, stage):
+    chance = random.Random(9)
+
+    def variant(edits):
+        places = chance.sample(range(100), edits)
+        return [place + 100 * (place in places) for place in range(100)]
+
+    sets = {node: variant(11 if node % 4 else 16) for node in range(300)} | {300: variant(0)}
+    members = [(node % 3, node) for node in range(300)] + [(bucket, 300) for bucket in range(3)]
+    forest, compared = link_sets(spark, stage, sets, members, 0.8)
+    assert forest == {node: 1 for node in range(2, 301) if node % 4 or node == 300}
+    assert compared < 2 * len(sets)
