@@ -5,29 +5,37 @@ from pyspark.sql import functions as F
 
 from hourwise.functions.frames import before, periods_ago
 from hourwise.functions.objectives import LATENCY, METRICS, Metric, is_objective_row, log_burn
-from hourwise.functions.time import HOUR, HOURS_PER_DAY, MICROSECOND
+from hourwise.functions.time import HOUR, HOURS_PER_DAY, MICROSECOND, period_number
 from hourwise.models.classifier import predictors
 from hourwise.models.holdout import last_hour, with_split
 from hourwise.operators.timeline import join_as_of, timeline
-from hourwise.operators.versions import numbered_hours
+from hourwise.operators.versions import current_features, numbered_hours
 from hourwise.schemas import NAMED_SERVICE, SERIES_KEY, SERVICE, UNPLANNED_KINDS
 
 
 def next_hour_examples(features: DataFrame) -> DataFrame:
-    """Whether a series ``breached`` in an hour, with predictors from its earlier hours only."""
-    return with_split(_with_breach_history(numbered_hours(features.where(is_objective_row()))), features)
+    """Whether a series ``breached`` in an hour that directly follows another, with predictors from earlier hours."""
+    hours = _with_breach_history(numbered_hours(features.where(is_objective_row())))
+    return with_split(hours.where(F.col("hours_since_last") == 1).drop("hours_since_last"), features)
+
+
+def any_age_examples(features: DataFrame) -> DataFrame:
+    """The same for every hour but a series' first, with the age of the row before it among the predictors."""
+    return _with_age_predictors(_with_breach_history(numbered_hours(features.where(is_objective_row()))))
 
 
 def coming_hour_examples(features: DataFrame) -> DataFrame:
-    """The same predictors for the hour after the table's newest, for each series that has that newest hour."""
-    ahead = F.col("hours_ahead")
+    """Those predictors for the hour after the table's newest, for each series heard in the week through it."""
+    is_latest = F.row_number().over(Window.partitionBy(*SERIES_KEY).orderBy(F.desc("ts_hour"))) == 1
     extended = (
-        numbered_hours(features.where(is_objective_row()))
-        .withColumn("is_newest", F.col("ts_hour") == last_hour(features))
-        .withColumn("hours_ahead", F.explode(F.sequence(F.lit(0), F.col("is_newest").cast("int"))))
-        .withColumns({"hour_number": F.col("hour_number") + ahead, "ts_hour": F.col("ts_hour") + ahead * F.lit(HOUR)})
+        with_split(current_features(features.where(is_objective_row())), features)
+        .withColumn("is_latest", is_latest)
+        .withColumn("ahead", F.explode(F.sequence(F.lit(0), (F.col("is_test") & F.col("is_latest")).cast("int"))))
+        .withColumn("ts_hour", F.when(F.col("ahead") == 1, last_hour(features) + HOUR).otherwise(F.col("ts_hour")))
+        .withColumn("hour_number", period_number("ts_hour", HOUR))
     )
-    return _with_breach_history(extended).where(F.col("ts_hour") > last_hour(features)).drop("breached")
+    coming = _with_breach_history(extended).where(F.col("ts_hour") > last_hour(features))
+    return _with_age_predictors(coming).drop("breached")
 
 
 def incident_examples(features: DataFrame, incidents: DataFrame) -> DataFrame:
@@ -68,7 +76,7 @@ def incident_examples(features: DataFrame, incidents: DataFrame) -> DataFrame:
 
 
 def _with_breach_history(hours: DataFrame) -> DataFrame:
-    """The hours that directly follow another, with their label and predictors.
+    """The hours that follow another, with their label, the ``hours_since_last`` and predictors.
 
     These say how the hour before went, how the last few did, and how prone the series is to breach
     in general and at this hour of day.
@@ -77,7 +85,7 @@ def _with_breach_history(hours: DataFrame) -> DataFrame:
     same_hour = Window.partitionBy(*SERIES_KEY, F.hour("ts_hour")).orderBy("hour_number")
     breached, ratio = F.col("breached").cast("int"), F.col("breach_ratio")
     history = {
-        "follows_directly": F.lag("hour_number").over(series) == F.col("hour_number") - 1,
+        "hours_since_last": F.col("hour_number") - F.lag("hour_number").over(series),
         "last_breached": F.lag(breached).over(series),
         "last_ratio": F.lag(ratio).over(series),
         "last_burn": F.lag(log_burn("success_rate_avg", "slo_target")).over(series),
@@ -90,16 +98,25 @@ def _with_breach_history(hours: DataFrame) -> DataFrame:
         "same_hour_odds": _log_odds(breached, before(same_hour)),
         "same_hour_ratio": F.avg(ratio).over(before(same_hour)),
     }
-    plain = [F.col(name) for name in history if name != "follows_directly"]
+    plain = [F.col(name) for name in history if name != "hours_since_last"]
     after_breach = [F.col("last_breached") * F.col(name) for name in ("day_odds", "overall_odds")]
     return (
         hours.withColumn("breached", F.col("bad_windows") > 0)
         .withColumns(history)
-        .where("follows_directly")
-        .select(*SERIES_KEY, "ts_hour", "breached", predictors([*plain, *after_breach, LATENCY.is_row()]))
+        .where(F.col("hours_since_last").isNotNull())
+        .select(
+            *SERIES_KEY, "ts_hour", "breached", "hours_since_last", predictors([*plain, *after_breach, LATENCY.is_row()])
+        )
     )
 
 
+def _with_age_predictors(examples: DataFrame) -> DataFrame:
+    """Adds how stale the last row is, and each predictor times that, so that old news can count for less."""
+    staleness = 1 - 1 / F.col("hours_since_last")
+    faded = F.transform("predictors", lambda value: value * staleness)
+    return examples.withColumn("predictors", F.concat("predictors", faded, F.array(staleness)))
+
+
 def _with_ticketed(hours: DataFrame, probes: DataFrame, incidents: DataFrame) -> DataFrame:
     """An hour is ticketed if the latest closing among the tickets opened by its end lies after its start."""
     last_instant = F.col("ts_hour") + (HOUR - MICROSECOND)

@@ -24,7 +24,11 @@ def in_training(value: Column | str) -> Column:
     return F.when(~F.col("is_test"), F.col(value) if isinstance(value, str) else value)
 
 
+def with_training_hours(rows: DataFrame) -> DataFrame:
+    """Adds how many training rows each row's service has."""
+    return rows.withColumn("training_hours", F.count_if(~F.col("is_test")).over(Window.partitionBy(*NAMED_SERVICE)))
+
+
 def well_trained(rows: DataFrame) -> DataFrame:
     """The rows of services with at least ``MIN_TRAINING_HOURS``, counted in ``training_hours``."""
-    hours = F.count_if(~F.col("is_test")).over(Window.partitionBy(*NAMED_SERVICE))
-    return rows.withColumn("training_hours", hours).where(F.col("training_hours") >= MIN_TRAINING_HOURS)
+    return with_training_hours(rows).where(F.col("training_hours") >= MIN_TRAINING_HOURS)

@@ -55,9 +55,9 @@ def next_hour_breach_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_hour_breach_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance of a breach in the hour to come, from a model trained on all hours so far."""
+    """Each active series' chance of a breach in the hour to come, from a model trained on all hours so far."""
     features = Dataset(spark, data_dir).features()
-    past, coming = cut_lineage(examples.next_hour_examples(features)), examples.coming_hour_examples(features)
+    past, coming = cut_lineage(examples.any_age_examples(features)), examples.coming_hour_examples(features)
     return train_and_apply(past, coming, "breached", f"{scratch_folder(spark, 'next-hour-breach')}/model")
 
 
@@ -69,6 +69,6 @@ def incident_hour_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def root_cause_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five services most likely to have set off each application-wide incident."""
+    """The services that may have set off each application-wide incident, likeliest first."""
     data = Dataset(spark, data_dir)
     return root_cause.rank_suspects(data.windows(), data.incidents())

@@ -70,8 +70,8 @@ def onsets(windows: DataFrame) -> DataFrame:
     )
 
 
-def rank_suspects(windows: DataFrame, incidents: DataFrame, places: int = 5) -> DataFrame:
-    """The likeliest causes of each unplanned, application-wide ticket; none if no service degraded around it.
+def rank_suspects(windows: DataFrame, incidents: DataFrame) -> DataFrame:
+    """Every suspect of each unplanned, application-wide ticket in its ``place``; none if no service degraded.
 
     Suspects are ranked once per application and opening slot, however many tickets share it.
     """
@@ -91,7 +91,6 @@ def rank_suspects(windows: DataFrame, incidents: DataFrame, places: int = 5) ->
     return (
         first_per_key(scored, [*opening, "service_id"], F.desc("score"), F.asc("slot_number"))
         .withColumn("place", F.row_number().over(ranking))
-        .where(F.col("place") <= places)
         .join(tickets, opening)
         .withColumn("degraded_at", period_start("slot_number", SLOT))
         .select("incident_id", "application_id", "place", "service_id", *grounds)

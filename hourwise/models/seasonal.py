@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hourwise.functions.objectives import LATENCY, SUCCESS_RATE
 from hourwise.functions.time import HOUR, HOURS_PER_WEEK, day_of, day_of_week, hour_of_day
-from hourwise.models.holdout import in_training, last_hour, well_trained, with_split
+from hourwise.models.holdout import in_training, last_hour, well_trained, with_split, with_training_hours
 from hourwise.operators.versions import current_metric
 from hourwise.schemas import NAMED_SERVICE
 
@@ -56,7 +56,7 @@ def seasonal_effects(features: DataFrame, sweeps: int = 5) -> DataFrame:
 
 def traffic_forecast(features: DataFrame) -> DataFrame:
     """The held-out week's hourly requests beside their forecast, to see how good the forecast is."""
-    forecast = _with_forecast(with_split(_traffic(features), features))
+    forecast = _with_forecast(well_trained(with_split(_traffic(features), features)))
     return forecast.select(*NAMED_SERVICE, "ts_hour", "total_requests", "forecast")
 
 
@@ -64,6 +64,7 @@ def traffic_outlook(features: DataFrame) -> DataFrame:
     """The same forecast from all hours, for the week after them and every service heard in their last week.
 
     Hours without a row are not learned from, so a forecast assumes that the service reports then.
+    ``training_hours`` says how much a forecast rests on; a single hour is enough for one.
     """
     history = with_split(_traffic(features), features)
     is_latest = F.row_number().over(_per().orderBy(F.desc("ts_hour"))) == 1
@@ -75,7 +76,7 @@ def traffic_outlook(features: DataFrame) -> DataFrame:
         .withColumn("hours_ahead", F.explode(steps))
         .withColumns({"ts_hour": hour, "is_test": is_ahead})
     )
-    return _with_forecast(extended).select(*NAMED_SERVICE, "ts_hour", "forecast")
+    return _with_forecast(with_training_hours(extended)).select(*NAMED_SERVICE, "ts_hour", "forecast", "training_hours")
 
 
 def expected_latency(features: DataFrame) -> DataFrame:
@@ -123,7 +124,7 @@ def _with_forecast(hours: DataFrame) -> DataFrame:
     the coarser ones.
     """
     weekday, hour = day_of_week("ts_hour"), hour_of_day("ts_hour")
-    rows = well_trained(hours).withColumns(
+    rows = hours.withColumns(
         {"value": F.log1p("total_requests"), "weekday": weekday, "is_weekend": weekday >= _SATURDAY, "hour": hour}
     )
     rows = rows.withColumn("fit", F.avg(in_training("value")).over(_per()))

@@ -165,10 +165,34 @@ def test_the_outlook_equals_the_forecast_that_is_checked_a_week_later(spark):
 
 def test_the_coming_hour_gets_the_predictors_it_will_have_as_an_example(spark):
     rows = [feature(at(hour), bad_windows=hour % 3, breach_ratio=hour % 3 / 12) for hour in range(30)]
-    silent = feature(at(27), service="silent")
-    coming = examples.coming_hour_examples(frame(spark, FEATURES, [*rows[:-1], silent]))
-    in_hindsight = examples.next_hour_examples(frame(spark, FEATURES, rows))
-    assert values(coming, "ts_hour", "predictors") == values(in_hindsight, "ts_hour", "predictors")[-1:]
+    silent = [feature(at(hour), "latency", service="silent") for hour in (20, 25, 29)]
+    retired = feature(at(28 - 168), service="retired")
+    coming = examples.coming_hour_examples(frame(spark, FEATURES, [*rows[:-1], *silent[:-1], retired]))
+    in_hindsight = examples.any_age_examples(frame(spark, FEATURES, rows + silent))
+    columns = "ts_hour", "hours_since_last", "predictors"
+    assert values(coming, *columns) == values(in_hindsight, *columns)[-2:]
+    assert values(coming, "hours_since_last") == [(1,), (4,)]
+
+
+def test_the_outlooks_cover_everything_heard_in_the_last_week(spark, sample_dir):
+    series = "application_id", "service_id", "service", "metric"
+    active = connect(sample_dir).execute(f"SELECT DISTINCT {', '.join(series)} FROM stored_features WHERE {HELD_OUT}")
+    active = sorted(active.fetchall())
+    chances = queries.next_hour_breach_outlook(spark, sample_dir).where("probability BETWEEN 0 AND 1")
+    assert values(chances, *series) == active
+    forecasts = queries.traffic_outlook(spark, sample_dir).where("forecast >= 0").groupBy(*NAMED_SERVICE).count()
+    assert values(forecasts, *NAMED_SERVICE, "count") == [(*row[:3], 168) for row in active if row[3] == "success_rate"]
+
+
+def test_a_single_hour_is_enough_for_an_outlook(spark):
+    outlook = seasonal.traffic_outlook(frame(spark, FEATURES, [feature(at(0))]))
+    assert_same_rows(outlook.select("forecast", "training_hours").collect(), [(120, 1)] * 168)
+
+
+def test_every_suspect_of_an_incident_gets_a_place(spark):
+    windows = frame(spark, WINDOWS, [window(at(0, 5 * number), 0, service_id=number) for number in range(9)])
+    ranked = root_cause.rank_suspects(windows, frame(spark, INCIDENTS, [ticket(1, at(0, 30), service_id=None)]))
+    assert values(ranked, "place", "service_id") == [(number + 1, number) for number in range(9)]
 
 
 def test_next_hour_predictors_see_only_earlier_hours(spark):
