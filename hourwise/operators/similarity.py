@@ -5,31 +5,18 @@ leading part of each, their prefixes (Chaudhuri, Ganti and Kaushik, 2006). Candi
 index of the prefixes, are thinned out by their sizes and matches, and are then verified.
 
 An item that very many sets hold would pair them all with each other, so it never enters the index.
-The sets that need such an item in their prefix are *crowded*. They are compared with each other as
-matrix products over tiles of a fixed size, which give out only the pairs that qualify.
+The sets that need such an item in their prefix are *crowded*. They are compared with each other in
+``tiles``.
 """
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourwise.functions.aggregates import sorted_values
+from hourwise.operators.tiles import SLACK, tiled_pairs
 from hourwise.sources.folders import cut_lineage
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 MOST_INDEXED_HOLDERS = 64
-SETS_PER_BLOCK = 512
-_ITEMS_PER_PRODUCT = 8192
-
-# Keeps a bound from excluding a pair that sits exactly on it.
-_SLACK = 1e-9
-
-_PAIRS = "scope long, member_a long, member_b long, size_a long, size_b long, shared long"
 
 
 def overlapping_pairs(items: DataFrame, min_shared: int, min_overlap: float) -> DataFrame:
@@ -44,7 +31,7 @@ def overlapping_pairs(items: DataFrame, min_shared: int, min_overlap: float) ->
     pairs = _indexed_pairs(sets, min_shared, min_overlap)
     crowded = sets.where("is_crowded")
     if not crowded.isEmpty():
-        pairs = pairs.unionByName(_tiled_pairs(crowded, min_shared, min_overlap))
+        pairs = pairs.unionByName(tiled_pairs(crowded, min_shared, min_overlap))
     overlap = F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
     return pairs.withColumn("overlap", overlap).where((F.col("shared") >= min_shared) & (overlap >= min_overlap))
 
@@ -53,7 +40,7 @@ def _ordered_sets(items: DataFrame, min_shared: int, min_overlap: float) -> Data
     """Each set's ``items`` from rare to common, and how many of the leading ones are ``indexed``."""
     holders = items.groupBy("scope", "item").agg(F.count("*").alias("holders"))
     size = F.count("*")
-    prefix = size - F.greatest(F.lit(min_shared), F.ceil(size * min_overlap - _SLACK)) + 1
+    prefix = size - F.greatest(F.lit(min_shared), F.ceil(size * min_overlap - SLACK)) + 1
     uncommon = F.count_if(F.col("holders") <= MOST_INDEXED_HOLDERS)
     return (
         items.join(holders, ["scope", "item"])
@@ -77,7 +64,7 @@ def _indexed_pairs(sets: DataFrame, min_shared: int, min_overlap: float) -> Data
         return sets.select("scope", entry, *side(suffix, "member", "size", "indexed", "is_crowded"))
 
     size_a, size_b = F.col("size_a"), F.col("size_b")
-    needed = F.greatest(F.lit(min_shared), (size_a + size_b) * (min_overlap / (1 + min_overlap)) - _SLACK)
+    needed = F.greatest(F.lit(min_shared), (size_a + size_b) * (min_overlap / (1 + min_overlap)) - SLACK)
 
     # A shared item that the index misses lies beyond the indexed part that ends first.
     unseen = F.greatest(size_a - F.col("indexed_a"), size_b - F.col("indexed_b"))
@@ -96,58 +83,3 @@ def _indexed_pairs(sets: DataFrame, min_shared: int, min_overlap: float) -> Data
         .join(sets.select("scope", *side("b", "member", "items")), ["scope", "member_b"])
         .select("scope", "member_a", "member_b", "size_a", "size_b", shared.alias("shared"))
     )
-
-
-def _tiled_pairs(sets: DataFrame, min_shared: int, min_overlap: float) -> DataFrame:
-    blocks = sets.groupBy("scope").agg(F.ceil(F.count("*") / SETS_PER_BLOCK).alias("blocks"))
-    placed = sets.join(blocks, "scope").select(
-        "scope",
-        "member",
-        "items",
-        F.pmod(F.xxhash64("member"), "blocks").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
-    )
-    tiles = placed.withColumns({"row": F.least("block", "other"), "column": F.greatest("block", "other")})
-
-    # Tiles are small but slow to compare, so adaptive execution must not merge them by their size.
-    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        tiles.repartition(tasks, "scope", "row", "column")
-        .groupBy("scope", "row", "column")
-        .applyInPandas(lambda tile: _compare_tile(tile, min_shared, min_overlap), _PAIRS)
-    )
-
-
-def _compare_tile(tile: pd.DataFrame, min_shared: int, min_overlap: float) -> pd.DataFrame:
-    members = tile["member"].to_numpy()
-    sizes = tile["items"].map(len).to_numpy()
-    rows = np.flatnonzero(tile["block"] == tile["row"])
-    columns = np.flatnonzero(tile["block"] == tile["column"])
-
-    owners = np.repeat(np.arange(len(tile)), sizes)
-    codes, distinct = pd.factorize(np.concatenate(tile["items"].to_list()))
-    shared = np.zeros((len(rows), len(columns)))
-    for first in range(0, len(distinct), _ITEMS_PER_PRODUCT):
-        width = min(_ITEMS_PER_PRODUCT, len(distinct) - first)
-        inside = (codes >= first) & (codes < first + width)
-        holds = np.zeros((len(tile), width), dtype=np.float32)
-        holds[owners[inside], codes[inside] - first] = 1
-        shared += holds[rows] @ holds[columns].T
-
-    qualifies = (shared >= min_shared) & (shared / (sizes[rows, None] + sizes[columns] - shared) >= min_overlap)
-    if tile["row"].iat[0] == tile["column"].iat[0]:
-        qualifies = np.triu(qualifies, k=1)
-    row, column = np.nonzero(qualifies)
-    one, other = rows[row], columns[column]
-    in_order = members[one] < members[other]
-    a, b = np.where(in_order, one, other), np.where(in_order, other, one)
-    return pd.DataFrame(
-        {
-            "scope": tile["scope"].iat[0],
-            "member_a": members[a],
-            "member_b": members[b],
-            "size_a": sizes[a],
-            "size_b": sizes[b],
-            "shared": shared[row, column].astype(np.int64),
-        }
-    )

@@ -17,17 +17,29 @@ MIN_OVERLAP = 0.25
 def co_breach_pairs(
     windows: DataFrame, min_shared: int = MIN_SHARED_SLOTS, min_overlap: float = MIN_OVERLAP
 ) -> DataFrame:
-    """Every two services of an application whose bad slots overlap enough; exact for any size of application."""
-    pairs = overlapping_pairs(failing_slots(windows).toDF("scope", "member", "item"), min_shared, min_overlap)
-    return pairs.withColumnsRenamed(
-        {
-            "scope": "application_id",
-            "member_a": "service_a",
-            "member_b": "service_b",
-            "size_a": "bad_a",
-            "size_b": "bad_b",
-            "shared": "shared_slots",
-        }
+    """Every two services of an application whose bad slots overlap enough; exact for any size of application.
+
+    Services with the very same bad slots are compared as one, and only the result is spelled out.
+    """
+    services = cut_lineage(_failure_patterns(windows, min_shared))
+    patterns = cut_lineage(_distinct_patterns(services))
+    size = F.size("slots").cast("long")
+    alike = patterns.where(F.col("services") > 1).select("scope", "node", "node", size, size, size, F.lit(1.0))
+    members = services.withColumnRenamed("application_id", "scope").join(patterns, ["scope", "pattern"])
+    pairs = _pattern_pairs(patterns, min_shared, min_overlap).union(alike)
+    for end in "ab":
+        named = members.select("scope", "node", "service_id").toDF("scope", f"member_{end}", end)
+        pairs = pairs.join(named, ["scope", f"member_{end}"])
+
+    in_order = F.col("a") < F.col("b")
+    return pairs.where(in_order | (F.col("member_a") != F.col("member_b"))).select(
+        F.col("scope").alias("application_id"),
+        F.least("a", "b").alias("service_a"),
+        F.greatest("a", "b").alias("service_b"),
+        F.when(in_order, F.col("size_a")).otherwise(F.col("size_b")).alias("bad_a"),
+        F.when(in_order, F.col("size_b")).otherwise(F.col("size_a")).alias("bad_b"),
+        F.col("shared").alias("shared_slots"),
+        "overlap",
     )
 
 
@@ -41,13 +53,8 @@ def failure_domains(
     linked with each other. They enter the graph as one node, so those links are never listed.
     """
     services = cut_lineage(_failure_patterns(windows, min_shared))
-    patterns = cut_lineage(
-        services.groupBy(F.col("application_id").alias("scope"), "pattern").agg(
-            F.min("service_id").alias("node"), F.count("*").alias("services"), F.first("slots").alias("slots")
-        )
-    )
-    items = patterns.select("scope", F.col("node").alias("member"), F.explode("slots").alias("item"))
-    pairs = overlapping_pairs(items, min_shared, min_overlap)
+    patterns = cut_lineage(_distinct_patterns(services))
+    pairs = _pattern_pairs(patterns, min_shared, min_overlap)
     edges = cut_lineage(pairs.select("scope", F.col("member_a").alias("a"), F.col("member_b").alias("b")))
     placed = _domains(patterns.drop("slots"), edges).withColumnRenamed("scope", "application_id")
     return (
@@ -70,6 +77,18 @@ def _failure_patterns(windows: DataFrame, min_slots: int) -> DataFrame:
     )
 
 
+def _distinct_patterns(services: DataFrame) -> DataFrame:
+    """One ``node`` per application and pattern, named after the first of its ``services``."""
+    return services.groupBy(F.col("application_id").alias("scope"), "pattern").agg(
+        F.min("service_id").alias("node"), F.count("*").alias("services"), F.first("slots").alias("slots")
+    )
+
+
+def _pattern_pairs(patterns: DataFrame, min_shared: int, min_overlap: float) -> DataFrame:
+    items = patterns.select("scope", F.col("node").alias("member"), F.explode("slots").alias("item"))
+    return overlapping_pairs(items, min_shared, min_overlap)
+
+
 def _domains(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Adds ``domain_id``, ``domain_size`` and ``links`` to nodes that each stand for several ``services``."""
     node = ["scope", "node"]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hourwise.definitions import definition
 from hourwise.functions.time import moment
-from hourwise.operators import joins, similarity
+from hourwise.operators import joins, similarity, tiles
 from hourwise.operators.components import connected_components
 from hourwise.operators.targets import with_setting
 from hourwise.reports import queries
@@ -21,8 +21,8 @@ from tests.rows import at, frame, ticket, window
 @pytest.mark.parametrize("most_indexed_holders", [0, 14, 1000], ids=["tiles", "both", "index"])
 def test_overlapping_pairs_are_exact_by_every_route(spark, monkeypatch, most_indexed_holders):
     monkeypatch.setattr(similarity, "MOST_INDEXED_HOLDERS", most_indexed_holders)
-    monkeypatch.setattr(similarity, "SETS_PER_BLOCK", 16)
-    monkeypatch.setattr(similarity, "_ITEMS_PER_PRODUCT", 32)
+    monkeypatch.setattr(tiles, "SETS_PER_BLOCK", 16)
+    monkeypatch.setattr(tiles, "_WORDS_PER_PRODUCT", 2)
     chance = random.Random(3)
     sets = {
         (scope, member): {int(chance.expovariate(1 / spread)) for _ in range(chance.randrange(1, 50))}
@@ -40,6 +40,16 @@ def test_overlapping_pairs_are_exact_by_every_route(spark, monkeypatch, most_ind
     assert_same_rows(similarity.overlapping_pairs(items, 6, 0.25).collect(), expected)
 
 
+def test_tiles_of_sets_too_unlike_in_size_or_too_far_apart_are_skipped(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "SETS_PER_BLOCK", 10)
+    kinds = [range(10), range(40), range(161), range(5000, 5040)]
+    sets = [(1, member, list(kinds[member % 4])) for member in range(40)]
+    blocked = tiles.in_blocks(spark.createDataFrame(sets, "scope long, member long, items array<long>"))
+    kind_of = {row.block: row.member % 4 for row in blocked.collect()}
+    compared = {frozenset({kind_of[row], kind_of[column]}) for _, row, column in tiles.hopeful_tiles(blocked, 6, 0.25).collect()}
+    assert compared == set(map(frozenset, [{0}, {1}, {2}, {3}, {0, 1}]))
+
+
 def test_components_of_a_long_chain_a_star_and_the_same_ids_in_another_scope(spark):
     components = [(1, range(60)), (1, range(100, 140)), (2, range(2))]
     edges = [(1, node, node + 1) for node in range(59)] + [(1, 139, node) for node in range(100, 139)] + [(2, 0, 1)]
@@ -61,6 +71,7 @@ def test_services_that_fail_alike_keep_all_their_links(spark, tmp_path):
     domains = queries.failure_domains(spark, data_dir)
     assert_matches_sql(domains, definition("failure_domains"), data_dir)
     assert {row.domain_size for row in domains.collect()} == {1, 3, 7}
+    assert assert_matches_sql(queries.co_breach_pairs(spark, data_dir), definition("co_breach_pairs"), data_dir) == 20
 
 
 def test_each_window_gets_the_setting_in_force(spark):
