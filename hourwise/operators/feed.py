@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField
 
 from hourwise.functions.json_values import is_present, json_integer, json_number, json_string
 from hourwise.functions.timestamps import FIRST_REAL_YEAR, epoch_time, iso_time, json_seconds
-from hourwise.schemas import DOUBLE, IDENTITY, LONG, MEASURES, TEXT, WINDOWS
+from hourwise.schemas import DOUBLE, IDENTITY, LONG, MEASURES, TEXT, WINDOW_KEY, WINDOWS
 
 ACCEPTED = "accepted"
 
@@ -37,7 +37,7 @@ def parse_feed(lines: DataFrame) -> DataFrame:
     # A higher-order function ends Spark's generated method. Without that break between the values
     # and the time, the method grows too long for the JVM to compile.
     mistyped = F.array(*(_is_sent(field) & F.col(field.name).isNull() for field in MEASURES))
-    measured = _with_members(lines, WINDOWS.fields).withColumns(values)
+    measured = _with_window_members(lines).withColumns(values)
     typed = _with_time(measured.withColumn("has_bad_measure", F.exists(mistyped, lambda is_bad: is_bad)))
     verdict = (
         F.when(F.col("members").isNull(), "malformed")
@@ -83,19 +83,52 @@ def _is_sent(field: StructField) -> Column:
 
 
 def _with_members(lines: DataFrame, wanted: Sequence[StructField]) -> DataFrame:
-    """Adds ``members``, the wanted top-level members still untyped, or null unless the line is one JSON object.
+    """Adds ``members``, the wanted top-level members still untyped, or null unless the line is one JSON object."""
+    return lines.withColumn("document", _sealed_document(wanted)).withColumn("members", _unsealed(F.col("document")))
 
-    Spark stops reading after the first value and would overlook anything behind it. So the payload
-    is parsed inside a list, ahead of a seal made from its own checksum: only a line that is exactly
-    one object leaves the seal in second place.
+
+def _with_window_members(lines: DataFrame) -> DataFrame:
+    """The members of a window, also where one of them is JSON that no variant can hold.
+
+    An object that repeats a key is such a member, and fails the whole parse. Only then is the line
+    read again with ever fewer members, in the order of the verdicts, and those left out count as mistyped.
+    """
+
+    def with_only(names: Sequence[str]) -> Column:
+        def member(found: Column, field: StructField) -> Column:
+            mistyped = F.lit("{}") if field.dataType == LONG else F.parse_json(F.lit("{}"))
+            return (found[field.name] if field.name in names else mistyped).alias(field.name)
+
+        def filled_up(found: Column) -> Column:
+            members = (member(found, field) for field in WINDOWS)
+            return F.when(found.isNotNull(), F.struct(*members, found[_SEAL].alias(_SEAL)))
+
+        document = _sealed_document([WINDOWS[name] for name in names])
+        return F.transform(F.transform(F.array(document), _unsealed), filled_up)[0]
+
+    bare = with_only([])
+    second_try = F.when(bare.isNotNull(), F.coalesce(with_only(WINDOW_KEY), with_only(IDENTITY), bare))
+    return _with_members(lines, WINDOWS.fields).withColumn("members", F.coalesce("members", second_try))
+
+
+def _sealed_document(wanted: Sequence[StructField]) -> Column:
+    """Spark stops reading after the first value and would overlook anything behind it.
+
+    So the payload is parsed inside a list, ahead of a seal made from its own checksum: only a line
+    that is exactly one object leaves the seal in second place.
     """
-    seal = F.xxhash64("payload").cast("string")
-    sealed = F.concat(F.lit('{"parts":['), "payload", F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]}'))
-    fields = ", ".join(f"{field.name}: {'string' if field.dataType == LONG else 'variant'}" for field in wanted)
-    document = F.from_json(sealed, f"parts array<struct<{fields}, {_SEAL}: string>>, unparsed string", _STRICT_JSON)
-    parts = F.col("document.parts")
-    is_intact = F.col("document.unparsed").isNull() & (F.get(parts, 1)[_SEAL] == seal)
-    return lines.withColumn("document", document).withColumn("members", F.when(is_intact, F.get(parts, 0)))
+    sealed = F.concat(F.lit('{"parts":['), "payload", F.lit(f',{{"{_SEAL}":"'), _seal(), F.lit('"}]}'))
+    fields = "".join(f"{field.name}: {'string' if field.dataType == LONG else 'variant'}, " for field in wanted)
+    return F.from_json(sealed, f"parts array<struct<{fields}{_SEAL}: string>>, unparsed string", _STRICT_JSON)
+
+
+def _unsealed(document: Column) -> Column:
+    is_intact = document["unparsed"].isNull() & (F.get(document["parts"], 1)[_SEAL] == _seal())
+    return F.when(is_intact, F.get(document["parts"], 0))
+
+
+def _seal() -> Column:
+    return F.xxhash64("payload").cast("string")
 
 
 def _with_time(lines: DataFrame) -> DataFrame:

@@ -64,6 +64,7 @@ VERDICTS = {
         *(GOOD + rest for rest in (" x", ",", "]", "]}", GOOD, f",{GOOD}")),
         *(GOOD[:length] for length in (1, 5, 19, 37, -1)),
         GOOD.replace('"', "'"),
+        having('"success_rate": {"a": 1, "a": 2}') + " x",
         *map(having, ("", '"p90_latency": NaN', '"total_count": 01', '"note": "\\q"', '"note": "\t"', '"note": [1')),
     ],
     "bad_identity": [
@@ -71,10 +72,14 @@ VERDICTS = {
         f'{{"inner": {GOOD}}}',
         GOOD.replace("service_id", "Service_id"),
         GOOD.replace('""', "5"),
+        GOOD.replace('""', '[{"a": 1, "a": 2}]'),
         *(GOOD.replace("-7", bad) for bad in ("null", "7.0", "7e0", "true", '"07"', '"+7"', '" 7"', str(2**63))),
     ],
-    "bad_ts": [GOOD.replace("1706738400", '0, "total_count": "n/a"')],
-    "bad_measure": list(map(having, ('"total_count": 12.0', '"success_rate": "99.5"', '"p90_latency": [1]'))),
+    "bad_ts": [GOOD.replace("1706738400", bad) for bad in ('0, "total_count": "n/a"', '{"a": 1, "a": 2}')],
+    "bad_measure": [
+        *map(having, ('"total_count": 12.0', '"success_rate": "99.5"', '"p90_latency": [1]')),
+        having('"success_rate": {"a": 1, "a": 2}'),
+    ],
 }
 
 
