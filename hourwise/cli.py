@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
 from hourwise import schemas
 from hourwise.catalog import named_queries
@@ -14,17 +14,20 @@ from hourwise.functions.literals import no_rows
 from hourwise.functions.objectives import METRICS
 from hourwise.functions.time import MINUTE, utc_now
 from hourwise.plans import upkeep
+from hourwise.plans.archive import ARCHIVE, RETENTION_DAYS, archive_old_days
 from hourwise.plans.backfill import LEDGER, backfill
-from hourwise.plans.publish import CHUNK_HOURS, publish_range
+from hourwise.plans.export import UNFIT_FEATURES, export_lines
+from hourwise.plans.publish import CHUNK_HOURS, import_features, publish_range
 from hourwise.plans.refresh import refresh
 from hourwise.plans.repair import repair
 from hourwise.plans.schedule import catch_up
 from hourwise.reports.freshness import pending_range
 from hourwise.sources import layouts
 from hourwise.sources.folders import exists
+from hourwise.sources.layouts import Layout
 from hourwise.sources.source import Source, open_source
 from hourwise.sources.table import Table
-from hourwise.sources.warehouse import Warehouse
+from hourwise.sources.warehouse import Warehouse, open_table, register_tables
 from hourwise.streaming.delivery import drain, read_inbox
 from hourwise.streaming.features import closed_hours
 
@@ -38,6 +41,8 @@ _LOCATIONS = {
     "archive": "the daily archive table",
     "checkpoint": "the stream's checkpoint folder",
     "export": "Parquet files of feature rows from elsewhere",
+    "lines": "the folder for the JSON lines",
+    "quarantine": "the table of the rows that cannot be exported",
     "database": "an existing database in the session's catalog",
     "data": "the folder of the input tables",
 }
@@ -57,38 +62,44 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _refresh(spark: SparkSession, given: Arguments) -> None:
     """Roll up the hours that have closed since the last run."""
-    run = refresh(Warehouse.at(spark, given.source, given.features, given.audit), chunk_hours=given.chunk_hours)
-    print(f"{run.status}: {run.total_hours_processed} hours in run {run.run_id}")
+    _report(refresh(_warehouse(spark, given), chunk_hours=given.chunk_hours))
+
+
+def _upkeep(spark: SparkSession, given: Arguments) -> None:
+    """Refresh, repair, archive and compact, in that order."""
+    tables = _warehouse(spark, given)
+    archive = _beside(tables.features, given.archive, ARCHIVE)
+    _report(upkeep.run_upkeep(tables, archive, given.retention_days, chunk_hours=given.chunk_hours))
 
 
 def _pending(spark: SparkSession, given: Arguments) -> None:
     """Show what a refresh would do, without writing."""
     stored = _features(spark, given).read() if exists(spark, given.features) else no_rows(spark, schemas.FEATURES)
-    pending_range(_source(spark, given).read(), stored).show(vertical=True)
+    pending_range(open_source(spark, given.source).read(), stored).show(vertical=True)
 
 
 def _rollup(spark: SparkSession, given: Arguments) -> None:
     """Append one or both metrics for a range of hours."""
     metrics = [metric for metric in METRICS if given.metric in (None, metric.name)]
-    publish_range(_source(spark, given), _features(spark, given), given.start, given.end, metrics)
+    publish_range(*_source_and_features(spark, given), given.start, given.end, metrics)
 
 
 def _backfill(spark: SparkSession, given: Arguments) -> None:
     """Recompute a long range of hours in restartable chunks."""
     ledger = Table(spark, given.ledger, LEDGER)
-    done = backfill(_source(spark, given), _features(spark, given), ledger, given.start, given.end, given.chunk_hours)
+    done = backfill(*_source_and_features(spark, given), ledger, given.start, given.end, given.chunk_hours)
     print(f"committed {len(done)} chunks")
 
 
 def _repair(spark: SparkSession, given: Arguments) -> None:
     """Recompute the service-hours behind the cursor that are missing or got late rows."""
-    stale = repair(_source(spark, given), _features(spark, given), lookback_hours=given.lookback_hours)
+    stale = repair(*_source_and_features(spark, given), lookback_hours=given.lookback_hours)
     print(f"repaired {stale.count()} service-hours")
 
 
 def _catch_up(spark: SparkSession, given: Arguments) -> None:
     """Publish every hour as the hourly schedule would have seen it."""
-    catch_up(Warehouse.at(spark, given.source, given.features, given.audit), given.until or utc_now())
+    catch_up(_warehouse(spark, given), given.until or utc_now())
 
 
 def _compact(spark: SparkSession, given: Arguments) -> None:
@@ -99,24 +110,33 @@ def _compact(spark: SparkSession, given: Arguments) -> None:
 
 def _archive(spark: SparkSession, given: Arguments) -> None:
     """Move old days out of the feature table into the daily archive."""
-    upkeep.archive_old_days(_features(spark, given), Table(spark, given.archive, upkeep.ARCHIVE), given.retention_days)
+    features = _features(spark, given)
+    archive_old_days(features, _beside(features, given.archive, ARCHIVE), given.retention_days)
+
+
+def _export(spark: SparkSession, given: Arguments) -> None:
+    """Write the current features as JSON lines for a serving database."""
+    features = _features(spark, given)
+    export_lines(features.read(), given.lines, _beside(features, given.quarantine, UNFIT_FEATURES))
 
 
 def _import(spark: SparkSession, given: Arguments) -> None:
     """Append exported feature rows, versions and all, so that refreshes go on where they end."""
-    _features(spark, given).append(schemas.require_schema(spark.read.parquet(given.export), schemas.FEATURES))
+    rows = spark.read.parquet(given.export)
+    id_type = schemas.UNSIGNED_LONG if given.unsigned_ids else schemas.service_id_type(rows.schema)
+    import_features(rows, open_table(spark, given.features, layouts.FEATURES, id_type))
 
 
 def _register(spark: SparkSession, given: Arguments) -> None:
-    """Show the feature and audit tables to SQL users, or add their new partitions to the catalog."""
-    _features(spark, given).register(f"{given.database}.hourly_features")
-    Table(spark, given.audit, layouts.AUDIT).register(f"{given.database}.rollup_runs")
+    """Name the feature and audit tables for SQL users, with a view that has each feature row once."""
+    register_tables(_features(spark, given), Table(spark, given.audit, layouts.AUDIT), given.database)
 
 
 def _stream(spark: SparkSession, given: Arguments) -> None:
     """Append the hours closed by the files that have arrived since the last run."""
-    windows = read_inbox(spark, given.source, schemas.WINDOWS)
-    drain(closed_hours(windows, _features(spark, given), given.grace_minutes * MINUTE), given.checkpoint)
+    features = open_table(spark, given.features, layouts.FEATURES, schemas.UNSIGNED_LONG if given.unsigned_ids else None)
+    windows = read_inbox(spark, given.source, schemas.with_service_ids(schemas.WINDOWS, features.service_id_type()))
+    drain(closed_hours(windows, features, given.grace_minutes * MINUTE), given.checkpoint)
 
 
 def _query(spark: SparkSession, given: Arguments) -> None:
@@ -128,12 +148,28 @@ def _query(spark: SparkSession, given: Arguments) -> None:
         result.show()
 
 
-def _source(spark: SparkSession, given: Arguments) -> Source:
-    return open_source(spark, given.source)
+def _warehouse(spark: SparkSession, given: Arguments) -> Warehouse:
+    tables = Warehouse.at(spark, given.source, given.features, given.audit)
+    if given.database:
+        register_tables(tables.features, tables.audit, given.database)
+    return tables
+
+
+def _source_and_features(spark: SparkSession, given: Arguments) -> tuple[Source, Table]:
+    source = open_source(spark, given.source)
+    return source, open_table(spark, given.features, layouts.FEATURES, source.service_id_type())
 
 
 def _features(spark: SparkSession, given: Arguments) -> Table:
-    return Table(spark, given.features, layouts.FEATURES)
+    return open_table(spark, given.features, layouts.FEATURES)
+
+
+def _beside(features: Table, path: str, layout: Layout) -> Table:
+    return open_table(features.spark, path, layout, features.service_id_type())
+
+
+def _report(run: Row) -> None:
+    print(f"{run.status}: {run.total_hours_processed} hours in run {run.run_id}")
 
 
 def _summary(function: Callable) -> str:
@@ -154,10 +190,13 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument("--end", required=True, type=datetime.fromisoformat, help="the hour after the last")
         return options
 
-    for chunked in (
-        command("refresh", _refresh, "source", "features", "audit"),
-        command("backfill", _backfill, "source", "features", "ledger", has_range=True),
-    ):
+    refreshing = command("refresh", _refresh, "source", "features", "audit")
+    cycle = command("upkeep", _upkeep, "source", "features", "audit", "archive")
+    catching_up = command("catch-up", _catch_up, "source", "features", "audit")
+    catching_up.add_argument("--until", type=datetime.fromisoformat, help="now if left out")
+    for audited in (refreshing, cycle, catching_up):
+        audited.add_argument("--database", help=f"name the tables in {_LOCATIONS['database']}")
+    for chunked in (refreshing, cycle, command("backfill", _backfill, "source", "features", "ledger", has_range=True)):
         chunked.add_argument("--chunk-hours", type=int, default=CHUNK_HOURS, help="hours per commit")
     command("pending", _pending, "source", "features")
     command("rollup", _rollup, "source", "features", has_range=True).add_argument(
@@ -166,19 +205,16 @@ def _parser() -> argparse.ArgumentParser:
     command("repair", _repair, "source", "features").add_argument(
         "--lookback-hours", type=int, help="how far behind the cursor to look; everywhere if left out"
     )
-    command("catch-up", _catch_up, "source", "features", "audit").add_argument(
-        "--until", type=datetime.fromisoformat, help="now if left out"
-    )
     compact = command("compact", _compact, "features")
     compact.add_argument("--months", nargs="+", metavar="YYYYMM", help="all if left out")
     compact.add_argument("--keep-projects", action="store_true", help="do not let projects replace each other")
-    command("archive", _archive, "features", "archive").add_argument(
-        "--retention-days", type=int, default=upkeep.RETENTION_DAYS, help="days to keep before the newest"
-    )
-    command("stream", _stream, "source", "features", "checkpoint").add_argument(
-        "--grace-minutes", type=int, default=0, help="event time to wait for stragglers"
-    )
-    command("import", _import, "export", "features")
+    for archiving in (cycle, command("archive", _archive, "features", "archive")):
+        archiving.add_argument("--retention-days", type=int, default=RETENTION_DAYS, help="days kept before the newest")
+    streaming = command("stream", _stream, "source", "features", "checkpoint")
+    streaming.add_argument("--grace-minutes", type=int, default=0, help="event time to wait for stragglers")
+    for starting in (streaming, command("import", _import, "export", "features")):
+        starting.add_argument("--unsigned-ids", action="store_true", help="start a table of unsigned 64-bit service ids")
+    command("export", _export, "features", "lines", "quarantine")
     command("register", _register, "features", "audit", "database")
     query = command("query", _query, "data")
     query.add_argument("name", choices=list(named_queries()), metavar="NAME")

@@ -6,12 +6,13 @@ stalled source never releases its last hour, and one future-dated row closes the
 """
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourwise.functions.objectives import METRICS
-from hourwise.functions.time import HOUR, floor_to, periods_between
+from hourwise.functions.time import HOUR, floor_to, moment, periods_between
 from hourwise.schemas import LONG, TEXT, TIME, schema
 
 # What a refresh finds. The audit table records a pending backlog, once worked off, as a success.
@@ -60,12 +61,12 @@ def cursor(features: DataFrame) -> DataFrame:
     return complete_hours(features).agg(F.max("ts_hour").alias("cursor_hour"))
 
 
-def with_backlog(bounds: DataFrame) -> DataFrame:
+def with_backlog(bounds: DataFrame, not_before: datetime | None = None) -> DataFrame:
     """Decides what a refresh would do, for rows with the columns of ``source_span`` and ``cursor``.
 
     Adds ``status``, the inclusive ``start_hour`` and ``end_hour``, and ``pending_hours``.
     """
-    start = F.greatest(F.col("cursor_hour") + HOUR, "earliest_source_hour")
+    start = F.greatest(F.col("cursor_hour") + HOUR, "earliest_source_hour", moment(not_before))
     end = F.col("latest_safe_hour")
     is_due = start <= end
     return bounds.withColumns(

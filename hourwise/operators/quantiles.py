@@ -6,6 +6,7 @@ decides which way a group goes; it never affects a result.
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,8 +24,14 @@ _SAMPLE_HITS = 25
 MOST_NAMED_GROUPS = 1_000
 
 
-def find_large_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A predicate on ``keys`` that holds for the groups to spread, or None if there are none."""
+class LargeGroups(NamedTuple):
+    """A ``predicate`` on the keys that holds for the groups to spread, or None if there are none."""
+
+    predicate: Column | None = None
+
+
+def find_large_groups(rows: DataFrame, keys: Sequence[str]) -> LargeGroups:
+    """Scans the key columns once. What it finds also serves for any selection of ``rows``."""
     fingerprint = F.xxhash64(*keys)
     found = (
         rows.select(*keys)
@@ -34,9 +41,9 @@ def find_large_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         .where(F.col("count") >= min(_SAMPLE_HITS, LARGE_GROUP_ROWS))
         .take(MOST_NAMED_GROUPS + 1)
     )
-    if not found:
-        return None
-    return F.lit(True) if len(found) > MOST_NAMED_GROUPS else fingerprint.isin([row.fingerprint for row in found])
+    if len(found) > MOST_NAMED_GROUPS:
+        return LargeGroups(F.lit(True))
+    return LargeGroups(fingerprint.isin([row.fingerprint for row in found]) if found else None)
 
 
 def aggregate_with_quantiles(
@@ -45,15 +52,15 @@ def aggregate_with_quantiles(
     aggregates: Sequence[Column],
     quantiles: Mapping[str, str],
     levels: Sequence[float],
-    sized_like: DataFrame | None = None,
+    large: LargeGroups | None = None,
 ) -> DataFrame:
     """``rows.groupBy(keys).agg(aggregates)`` plus exact, linearly interpolated quantiles.
 
     Each entry of ``quantiles`` maps an output name to an input column. The output is an array
     with one element per level, null for a group without values. Keys must not be null.
-    ``sized_like`` may name rows that are cheaper to scan and have groups at least as large.
+    The ``large`` groups are looked for in ``rows`` unless they are known.
     """
-    is_large = find_large_groups(rows if sized_like is None else sized_like, keys)
+    is_large = (large or find_large_groups(rows, keys)).predicate
     ordinary = (
         (rows if is_large is None else rows.where(~is_large))
         .groupBy(*keys)
@@ -62,11 +69,11 @@ def aggregate_with_quantiles(
     )
     if is_large is None:
         return ordinary
-    large = rows.where(is_large)
+    in_large = rows.where(is_large)
     return ordinary.unionByName(
-        large.groupBy(*keys)
+        in_large.groupBy(*keys)
         .agg(*aggregates)
-        .join(_spread_quantiles(large, keys, quantiles, levels), list(keys), "left")
+        .join(_spread_quantiles(in_large, keys, quantiles, levels), list(keys), "left")
         .withColumns({name: F.col("spread")[name] for name in quantiles})
         .drop("spread")
     )

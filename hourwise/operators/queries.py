@@ -75,12 +75,12 @@ def project_metric_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_window_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows seen per hour, repeats included."""
-    return project_metric_rows(spark, data_dir).select(*FEATURE_KEY, "total_windows")
+    return _totals(spark, data_dir).select(*FEATURE_KEY, "total_windows")
 
 
 def hourly_rate_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unweighted mean of each metric's rate."""
-    return project_metric_rows(spark, data_dir).select(*FEATURE_KEY, "success_rate_avg")
+    return _totals(spark, data_dir).select(*FEATURE_KEY, "success_rate_avg")
 
 
 def hourly_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,32 +90,32 @@ def hourly_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_bad_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows below their own target."""
-    return project_metric_rows(spark, data_dir).select(*FEATURE_KEY, "bad_windows")
+    return _totals(spark, data_dir).select(*FEATURE_KEY, "bad_windows")
 
 
 def hourly_breach_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bad share of the windows seen."""
-    return project_metric_rows(spark, data_dir).select(*FEATURE_KEY, "breach_ratio")
+    return _totals(spark, data_dir).select(*FEATURE_KEY, "breach_ratio")
 
 
 def hourly_slo_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strictest target reported in the hour."""
-    return project_metric_rows(spark, data_dir).select(*FEATURE_KEY, "slo_target")
+    return _totals(spark, data_dir).select(*FEATURE_KEY, "slo_target")
 
 
 def hourly_request_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """All requests and, in latency rows, the slow ones."""
-    return project_metric_rows(spark, data_dir).select(*FEATURE_KEY, "total_requests", "response_breach_count")
+    return _totals(spark, data_dir).select(*FEATURE_KEY, "total_requests", "response_breach_count")
 
 
 def hourly_avg_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean time per request."""
-    return project_metric_rows(spark, data_dir).where(LATENCY.is_row()).select(*FEATURE_KEY, "avg_latency")
+    return _totals(spark, data_dir).where(LATENCY.is_row()).select(*FEATURE_KEY, "avg_latency")
 
 
 def hourly_weighted_p90(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request-weighted mean of the windows' own p90s."""
-    return project_metric_rows(spark, data_dir).where(LATENCY.is_row()).select(*FEATURE_KEY, "p90_latency")
+    return _totals(spark, data_dir).where(LATENCY.is_row()).select(*FEATURE_KEY, "p90_latency")
 
 
 def local_time_features(spark: SparkSession, data_dir: str, zone: str = BUSINESS_ZONE) -> DataFrame:
@@ -159,3 +159,7 @@ def late_data_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The UTC time of each feed line, however it was spelled."""
     return feed.feed_times(Dataset(spark, data_dir).feed())
+
+
+def _totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rollup.hourly_totals(Dataset(spark, data_dir).windows())

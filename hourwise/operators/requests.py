@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hourwise.functions.objectives import request_failed
 from hourwise.functions.time import SLOT, floor_to
-from hourwise.operators.quantiles import aggregate_with_quantiles
+from hourwise.operators.quantiles import aggregate_with_quantiles, find_large_groups
 from hourwise.operators.targets import with_setting
 from hourwise.schemas import IDENTITY, WINDOW_KEY, WINDOWS
 
@@ -37,6 +37,6 @@ def windows_from_requests(requests: DataFrame, targets: DataFrame) -> DataFrame:
         measures,
         {"latencies": "response_time"},
         [0.9],
-        sized_like=slotted,
+        find_large_groups(slotted, WINDOW_KEY),
     )
     return windows.withColumn("p90_latency", F.col("latencies")[0]).select(*WINDOWS.names)

@@ -23,7 +23,7 @@ from hourwise.functions.time import (
     period_number,
     period_start,
 )
-from hourwise.operators.quantiles import aggregate_with_quantiles
+from hourwise.operators.quantiles import LargeGroups, aggregate_with_quantiles, find_large_groups
 from hourwise.schemas import DATE, IDENTITY, UNVERSIONED_FEATURES, schema
 
 RATE_QUANTILES = {
@@ -47,20 +47,32 @@ DAILY_FEATURES = schema(
 def hourly_rollup(
     windows: DataFrame,
     metrics: Sequence[Metric] = METRICS,
-    sized_like: DataFrame | None = None,
+    large: LargeGroups | None = None,
     **extra: Column,
 ) -> DataFrame:
     """The feature rows, without a version, of every UTC hour in ``windows``.
 
-    ``extra`` adds named aggregates. If ``windows`` is a costly selection of a table, pass that
-    table as ``sized_like`` so that the search for very large groups does not compute it twice.
+    ``extra`` adds named aggregates. If ``windows`` is a costly selection of a table, or one of many,
+    pass the table's ``large_hours``, so that it is not computed twice to search for them.
     """
-    rows = _rollup_periods(windows, HOUR, metrics, sized_like, extra)
+    rows = _rollup_periods(windows, HOUR, metrics, large, extra)
     return with_calendar(rows.withColumn("ts_hour", period_start("period", HOUR))).select(
         *UNVERSIONED_FEATURES.names, *extra
     )
 
 
+def hourly_totals(windows: DataFrame) -> DataFrame:
+    """The hourly feature rows without their quantiles, which takes constant memory per group."""
+    no_quantiles = (F.lit(None).cast("array<double>").alias(name) for name in quantile_columns())
+    groups = windows.groupBy(*IDENTITY, floor_to("ts", HOUR).alias("ts_hour")).agg(*running_measures(), *no_quantiles)
+    return with_calendar(metric_rows(groups, [*IDENTITY, "ts_hour"])).drop(*RATE_QUANTILES)
+
+
+def large_hours(windows: DataFrame) -> LargeGroups:
+    """The service-hours with too many windows for one task to sort."""
+    return find_large_groups(windows.withColumn("period", period_number("ts", HOUR)), [*IDENTITY, "period"])
+
+
 def daily_rollup(windows: DataFrame) -> DataFrame:
     """The same measures per UTC day. They need the windows, because hourly quantiles do not combine."""
     rows = _rollup_periods(windows, DAY, METRICS, None, {}).withColumn("day", day_of(period_start("period", DAY)))
@@ -143,18 +155,12 @@ def _rollup_periods(
     windows: DataFrame,
     length: timedelta,
     metrics: Sequence[Metric],
-    sized_like: DataFrame | None,
+    large: LargeGroups | None,
     extra: dict[str, Column],
 ) -> DataFrame:
     keys = [*IDENTITY, "period"]
-    period = period_number("ts", length)
-    groups = _aggregate(
-        windows.withColumn("period", period),
-        keys,
-        metrics,
-        [aggregate.alias(name) for name, aggregate in extra.items()],
-        None if sized_like is None else sized_like.withColumn("period", period),
-    )
+    named = [aggregate.alias(name) for name, aggregate in extra.items()]
+    groups = _aggregate(windows.withColumn("period", period_number("ts", length)), keys, metrics, named, large)
     return metric_rows(groups, [*keys, *extra], metrics)
 
 
@@ -163,8 +169,8 @@ def _aggregate(
     keys: Sequence[str],
     metrics: Sequence[Metric],
     extra: Sequence[Column] = (),
-    sized_like: DataFrame | None = None,
+    large: LargeGroups | None = None,
 ) -> DataFrame:
     aggregates = [*running_measures(metrics), *extra]
     levels = list(RATE_QUANTILES.values())
-    return aggregate_with_quantiles(windows, keys, aggregates, quantile_columns(metrics), levels, sized_like)
+    return aggregate_with_quantiles(windows, keys, aggregates, quantile_columns(metrics), levels, large)

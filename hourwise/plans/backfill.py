@@ -39,9 +39,9 @@ def backfill(
     noted chunk; use a new ledger to do a range again. Returns the chunks that this call committed.
     """
     start, end = whole_hour(start), whole_hour(end)
-    features.ensure()
+    features.require_writable()
     ledger.ensure()
-    safe_hour = source_span(source.ends()).first().latest_safe_hour
+    safe_hour = source_span(source.ends(since=datetime.max)).first().latest_safe_hour
     if safe_hour is None:
         return []
 
@@ -49,13 +49,12 @@ def backfill(
     done_until = bounds.newest(noted, "end") or start
     chunks = split_range(start, min(end, safe_hour + HOUR), chunk_hours)
     due = list(dropwhile(lambda chunk: chunk.end <= done_until, chunks))[:max_chunks]
-    version = bounds.next_version(features, clock)
 
-    def note(chunk: Chunk) -> None:
+    def note(chunk: Chunk, version: datetime) -> None:
         entry = {"range_start": start, "range_end": end, "version": version, **asdict(chunk)}
         ledger.append(literal_row(ledger.spark, LEDGER.schema, entry))
 
-    publish_chunks(source, features, due, version, on_commit=note)
+    publish_chunks(source, features, due, clock, on_commit=note)
     return due
 
 

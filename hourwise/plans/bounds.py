@@ -3,27 +3,36 @@
 from collections.abc import Callable, Iterator
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hourwise.functions.time import SECOND, moment, naive_utc
 from hourwise.operators import progress
+from hourwise.plans import commits
 from hourwise.sources.source import Source
 from hourwise.sources.table import Table
 
 Clock = Callable[[], datetime]
 
 
-def cursor_hour(features: Table) -> datetime | None:
-    """The latest complete hour. Months are searched from the newest, which nearly always holds it."""
-    hours = (progress.cursor(rows).first().cursor_hour for rows in _newest_first(features))
-    return next(filter(None, hours), None)
+def cursor_hour(features: Table, counted: Column | None = None) -> datetime | None:
+    """The latest hour that the ``counted`` rows make complete.
+
+    Months are searched from the newest, which nearly always holds it.
+    """
+    months = (rows if counted is None else rows.where(counted) for rows in _newest_first(features))
+    return next(filter(None, (progress.cursor(rows).first().cursor_hour for rows in months)), None)
 
 
 def backlog(source: Source, features: Table) -> Row:
-    """The row of ``progress.with_backlog`` for two tables as they are now."""
-    span = progress.source_span(source.ends())
-    return progress.with_backlog(span.withColumn("cursor_hour", moment(cursor_hour(features)))).first()
+    """The row of ``progress.with_backlog`` for two tables as they are now.
+
+    The rows of a torn commit do not move the cursor, and archived days are never pending. Where the
+    source begins before the cursor, ``earliest_source_hour`` is just some hour before it.
+    """
+    cursor = cursor_hour(features, ~commits.is_torn(features))
+    span = progress.source_span(source.ends(since=cursor)).withColumn("cursor_hour", moment(cursor))
+    return progress.with_backlog(span, not_before=commits.retained_from(features)).first()
 
 
 def newest(rows: DataFrame, time: str) -> datetime | None:
@@ -36,19 +45,30 @@ def read_clock(clock: Clock) -> datetime:
     return naive_utc(clock()).replace(microsecond=0)
 
 
-def next_version(features: Table, clock: Clock, after: datetime | None = None) -> datetime:
-    """The clock's time, moved just past every stored version and ``after`` if it is not later already.
+def highest_version(features: Table, start: datetime, end: datetime) -> datetime | None:
+    """The highest version in the table. All of it is searched only if no job has noted one.
+
+    The hours ``[start, end)`` are searched in any case, as someone else may have written to them.
+    """
+    noted = commits.noted_version(features.ensure())
+    if not features.partitions():
+        return noted
+    stored = newest(features.between(start, end) if noted else features.read(), "updated_at")
+    return max(filter(None, [noted, stored]), default=None)
+
+
+def next_version(features: Table, clock: Clock, start: datetime, end: datetime, after: datetime | None = None) -> datetime:
+    """A version for the hours ``[start, end)``: the clock's time, or just past the highest version and ``after``.
 
     New rows then win even if the clock is behind or two runs fall in the same second.
     """
-    stored = newest(features.read(), "updated_at") if features.ensure().partitions() else None
-    taken = filter(None, [stored, after])
+    taken = filter(None, [highest_version(features, start, end), after])
     return max([read_clock(clock), *(time.replace(microsecond=0) + SECOND for time in taken)])
 
 
 def _newest_first(table: Table) -> Iterator[DataFrame]:
     labels = table.partitions()
-    if not labels and table.files():
+    if not labels and table.stored_schema():
         yield table.read()
     for label in reversed(labels):
         yield table.read_partitions([label])

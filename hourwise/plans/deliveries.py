@@ -7,7 +7,7 @@ from hourwise.schemas import INGESTED_WINDOWS, TIME, WINDOW_KEY, schema
 from hourwise.sources.layouts import ByDay, Layout
 from hourwise.sources.table import Table
 
-LATEST_WINDOWS = Layout(schema(*INGESTED_WINDOWS, first_ingested_at=TIME), ByDay("ts"), order=WINDOW_KEY)
+LATEST_WINDOWS = Layout(schema(*INGESTED_WINDOWS, first_ingested_at=TIME), ByDay("ts"), order=WINDOW_KEY, by_hour=True)
 
 # The greatest delivery in this order wins, a null being smallest. Since it covers every column,
 # the winner does not depend on the order of the loads.
@@ -25,7 +25,7 @@ PRECEDENCE = (
 
 
 def upsert_windows(arrivals: DataFrame, latest: Table) -> None:
-    """Merges one load into the days it touches; applying a load twice changes nothing."""
+    """Merges one load into the hours it touches; applying a load twice changes nothing."""
     load = arrivals.withColumn("first_ingested_at", F.col("ingested_at"))
     latest.ensure().merge(load, WINDOW_KEY, _latest_deliveries)
 

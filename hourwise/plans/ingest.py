@@ -16,9 +16,11 @@ from hourwise.sources.table import Table
 from hourwise.sources.warehouse import Warehouse
 
 # A source table whose windows also name the line that they came from.
-FEED_WINDOWS = Layout(schema(*WINDOWS, line_id=LONG, received_at=TIME), ByDay("ts"), order=WINDOW_KEY)
+FEED_WINDOWS = Layout(schema(*WINDOWS, line_id=LONG, received_at=TIME), ByDay("ts"), order=WINDOW_KEY, by_hour=True)
 
-REJECTED_LINES = Layout(schema(*FEED, verdict=TEXT), ByDay("received_at", "received_day"), order=("line_id",))
+REJECTED_LINES = Layout(
+    schema(*FEED, verdict=TEXT), ByDay("received_at", "received_day"), order=("line_id",), by_hour=True
+)
 
 
 def ingest_feed(lines: DataFrame, windows: Table, quarantine: Table) -> None:

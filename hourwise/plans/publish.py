@@ -3,15 +3,17 @@
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from hourwise.functions.objectives import METRICS, Metric
 from hourwise.functions.time import HOUR, moment, naive_utc, periods_between, utc_now
-from hourwise.operators.rollup import hourly_rollup
-from hourwise.plans.bounds import Clock, next_version
+from hourwise.operators.rollup import hourly_rollup, large_hours
+from hourwise.plans.bounds import Clock, newest, next_version
+from hourwise.plans.commits import Hours, committing, note_version, noted_version, torn_hours
+from hourwise.schemas import FEATURES, require_schema, service_id_type, with_service_ids
 from hourwise.sources.layouts import MOST_FILES_PER_TASK
 from hourwise.sources.loads import staged_loads
 from hourwise.sources.source import Source
@@ -32,7 +34,7 @@ class Chunk:
 
 
 class RangeFailed(RuntimeError):
-    """The hours ``[start, end)`` could not be published. Earlier chunks stay in the table."""
+    """The hours ``[start, end)`` could not be published. Earlier chunks stay, and a rerun goes on here."""
 
     def __init__(self, start: datetime, end: datetime):
         super().__init__(f"could not publish the hours from {start} up to {end}")
@@ -64,19 +66,44 @@ def publish_chunks(
     source: Source,
     features: Table,
     chunks: Sequence[Chunk],
-    version: datetime,
+    clock: Clock,
     metrics: Sequence[Metric] = METRICS,
-    on_commit: Callable[[Chunk], None] = lambda chunk: None,
+    on_commit: Callable[[Chunk, datetime], None] = lambda chunk, version: None,
 ) -> None:
-    """Appends the features of consecutive chunks from ``split_range``, oldest first, one commit each."""
+    """Appends the features of consecutive chunks from ``split_range``, oldest first, one commit each.
+
+    A torn commit is redone first. Chunks that this takes care of are not written a second time.
+    """
+    torn = torn_hours(features)
+    ranges = [*chunks[:1], *chunks[-1:], *filter(None, [torn])]
+    if not ranges:
+        return
+    version = next_version(features, clock, min(part.start for part in ranges), max(part.end for part in ranges))
+    source = source.listed()
+
+    def commit(rows: DataFrame, hours: Hours) -> None:
+        with committing(features, version, hours), _naming_range(hours.start, hours.end):
+            features.append(rows.withColumn("updated_at", moment(version)))
+        log.info("published the hours from %s up to %s", hours.start, hours.end)
+
+    def is_redone(chunk: Chunk) -> bool:
+        return bool(torn) and torn.start <= chunk.start and chunk.end <= torn.end and set(metrics) <= set(torn.metrics)
+
+    if torn:
+        commit(hourly_rollup(source.between(torn.start, torn.end), torn.metrics), torn)
+    if not chunks:
+        return
     with _chunk_rollups(source, chunks, metrics) as rollup_of:
         for chunk in chunks:
-            with _naming_range(chunk.start, chunk.end):
-                rows = rollup_of(chunk)
-                if rows is not None:
-                    features.append(rows.withColumn("updated_at", moment(version)))
-                    log.info("published the hours from %s up to %s", chunk.start, chunk.end)
-            on_commit(chunk)
+            rows = None if is_redone(chunk) else rollup_of(chunk)
+            if rows is not None:
+                commit(rows, Hours(chunk.start, chunk.end, metrics))
+            on_commit(chunk, version)
+
+
+def redo_torn_commit(source: Source, features: Table, clock: Clock) -> None:
+    """Publishes again the hours that a job began to commit but did not finish, if there are any."""
+    publish_chunks(source, features, [], clock)
 
 
 def publish_range(
@@ -88,8 +115,16 @@ def publish_range(
     clock: Clock = utc_now,
 ) -> None:
     """Appends some metrics for exactly the hours ``[start, end)``, holding nothing back."""
-    chunks = split_range(start, end, None)
-    publish_chunks(source, features, chunks, next_version(features, clock), metrics)
+    publish_chunks(source, features, split_range(start, end, None), clock, metrics)
+
+
+def import_features(rows: DataFrame, features: Table) -> None:
+    """Appends feature rows from elsewhere with their own versions, which later jobs will exceed."""
+    checked = require_schema(rows, with_service_ids(FEATURES, service_id_type(rows.schema)))
+    noted = noted_version(features)
+    if noted:
+        note_version(features, max(noted, newest(checked, "updated_at") or noted))
+    features.append(checked)
 
 
 @contextmanager
@@ -101,21 +136,23 @@ def _chunk_rollups(
     A day-partitioned source is read chunk by chunk. A flat one would be scanned whole for each, so
     it is rolled up once into scratch space and the chunks are served from there.
     """
+    first, last = chunks[0], chunks[-1]
+    windows = source.between(first.start, last.end)
+    large = large_hours(windows)
 
     def rollup_of(chunk: Chunk) -> DataFrame | None:
         if source.has_partitions_for(chunk.start, chunk.end) is False:
             return None
-        return hourly_rollup(source.between(chunk.start, chunk.end), metrics)
+        return hourly_rollup(source.between(chunk.start, chunk.end), metrics, large)
 
-    if len(chunks) < 2 or source.has_partitions_for(chunks[0].start, chunks[-1].end) is not None:
+    if len(chunks) < 2 or source.has_partitions_for(first.start, last.end) is not None:
         yield rollup_of
         return
 
-    first, last = chunks[0], chunks[-1]
     number = periods_between(moment(first.start), "ts_hour", first.end - first.start) + first.number
     with ExitStack() as scratch:
         with _naming_range(first.start, last.end):
-            rows = rollup_of(replace(first, end=last.end))
+            rows = hourly_rollup(windows, metrics, large)
             if len(chunks) > MOST_FILES_PER_TASK:
                 rows = rows.withColumn("chunk", number).hint("rebalance", "chunk").drop("chunk")
             staged = scratch.enter_context(staged_loads(rows, number))

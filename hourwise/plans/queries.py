@@ -4,12 +4,15 @@ Each runs its job against new tables in the shared scratch space, copied from th
 job changes an existing table, and returns what it reads back. The inputs are never written.
 """
 
+import uuid
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourwise import schemas
+from hourwise.functions.aggregates import sum_or_zero
 from hourwise.functions.objectives import LATENCY, SUCCESS_RATE, Metric
 from hourwise.functions.time import DAY, WEEK, floor_to, month_key, period_number
 from hourwise.operators import requests
@@ -18,7 +21,8 @@ from hourwise.operators.progress import closed_windows
 from hourwise.operators.queries import RANGE_END, RANGE_START
 from hourwise.operators.rollup import DAILY_FEATURES, daily_rollup
 from hourwise.operators.versions import current_features, is_newer_than
-from hourwise.plans import deliveries, identity, ingest, status, upkeep, validation
+from hourwise.plans import deliveries, export, identity, ingest, status, upkeep, validation
+from hourwise.plans.archive import ARCHIVE, ARCHIVE_KEY, DAY_MEASURES, archive_old_days, daily_history
 from hourwise.plans.backfill import LEDGER, backfill, with_chunk
 from hourwise.plans.publish import CHUNK_HOURS, publish_range
 from hourwise.plans.refresh import refresh
@@ -27,9 +31,10 @@ from hourwise.plans.schedule import catch_up
 from hourwise.reports.recovery import in_half_written_hours, recovery_summary
 from hourwise.sources import layouts
 from hourwise.sources.dataset import Dataset, scratch_table
+from hourwise.sources.folders import cut_lineage, scratch_folder
 from hourwise.sources.layouts import ByMonth, Layout
 from hourwise.sources.loads import staged_loads
-from hourwise.sources.warehouse import Warehouse
+from hourwise.sources.warehouse import ALL_VERSIONS, CURRENT_ROWS, Warehouse, register_tables
 
 BACKFILL_END = datetime(2025, 3, 1, 11)
 
@@ -116,9 +121,45 @@ def compact_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_old_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily archive after the old days have been moved out of the hourly table."""
-    archive = scratch_table(spark, "archive", upkeep.ARCHIVE)
-    upkeep.archive_old_days(Dataset(spark, data_dir).copy_of_features(), archive)
-    return archive.read()
+    archive = scratch_table(spark, "archive", ARCHIVE)
+    archive_old_days(Dataset(spark, data_dir).copy_of_features(), archive)
+    return archive.read().select(*ARCHIVE_KEY, *DAY_MEASURES.names)
+
+
+def feature_table_upkeep(spark: SparkSession, data_dir: str, retention_days: int = 6) -> DataFrame:
+    """Each series' daily history across archive and hourly table, after two whole cycles of upkeep."""
+    tables, archive = Warehouse.copied_from(Dataset(spark, data_dir)), scratch_table(spark, "archive", ARCHIVE)
+    for _ in range(2):
+        upkeep.run_upkeep(tables, archive, retention_days)
+    return daily_history(tables.features, archive)
+
+
+def named_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly totals as SQL users see them by name: at first, after a refresh and after a backfill."""
+    tables, database = Warehouse.copied_from(Dataset(spark, data_dir)), f"hourwise_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION {{folder}}", folder=scratch_folder(spark, "database"))
+    try:
+        register_tables(tables.features, tables.audit, database)
+        stages = [_totals_by_name(spark, database, 1)]
+        refresh(tables)
+        stages.append(_totals_by_name(spark, database, 2))
+        backfill(tables.source, tables.features, scratch_table(spark, "ledger", LEDGER), RANGE_START, BACKFILL_END)
+        stages.append(_totals_by_name(spark, database, 3))
+    finally:
+        spark.sql(f"DROP DATABASE {database} CASCADE")
+    return reduce(DataFrame.unionByName, stages)
+
+
+def export_feature_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feature row's JSON line for a serving database, or why it was set aside."""
+    folder, quarantine = scratch_folder(spark, "export"), scratch_table(spark, "quarantine", export.UNFIT_FEATURES)
+    export.export_lines(hourly_features(spark, data_dir), folder, quarantine)
+    return (
+        export.read_lines(spark, folder)
+        .withColumn("verdict", F.lit(export.EXPORTED))
+        .unionByName(quarantine.read(), allowMissingColumns=True)
+        .select(*schemas.FEATURE_KEY, "verdict", "fault_column", "line")
+    )
 
 
 def repair_stale_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,3 +279,12 @@ def _publish_metric(data: Dataset, metric: Metric, start: datetime, end: datetim
     features = scratch_table(data.spark, "features", layouts.FEATURES)
     publish_range(data.source_table(), features, start, end, [metric])
     return features.read()
+
+
+def _totals_by_name(spark: SparkSession, database: str, stage: int) -> DataFrame:
+    """The totals as they are now, fixed against later writes."""
+    keys = [F.lit(stage).alias("stage"), F.col("ts_month").cast("int").alias("ts_month"), "application_id", "metric"]
+    totals = (sum_or_zero(name).alias(name) for name in ("total_windows", "bad_windows", "total_requests"))
+    current, versions = (spark.table(f"{database}.{name}").groupBy(*keys) for name in (CURRENT_ROWS, ALL_VERSIONS))
+    hours = versions.agg(F.count_distinct("ts_hour").alias("hours"), F.max("ts_hour").alias("last_hour"))
+    return cut_lineage(current.agg(F.count("*").alias("current_rows"), *totals).join(hours, hours.columns[: len(keys)]))

@@ -12,7 +12,7 @@ from hourwise.functions.time import HOUR, moment, utc_now
 from hourwise.operators.progress import BACKLOG, PENDING
 from hourwise.plans import bounds
 from hourwise.plans.audit import audit_rows
-from hourwise.plans.publish import CHUNK_HOURS, publish_chunks, split_range
+from hourwise.plans.publish import CHUNK_HOURS, publish_chunks, redo_torn_commit, split_range
 from hourwise.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -28,8 +28,9 @@ def refresh(
 
     The cursor comes from the feature table alone, so a run that failed or was stopped needs no
     cleaning up: the next one starts after the last complete hour and supersedes whatever lies
-    beyond it. ``chunk_hours=None`` commits the whole backlog at once. With ``max_chunks`` a longer
-    backlog is left unfinished; like a failed run, that leaves no audit row, and it returns None.
+    beyond it, and redoes a commit that was torn. ``chunk_hours=None`` commits the whole backlog at
+    once. A run stops right after ``max_chunks`` commits, if it gets that far; like a failed run,
+    that leaves no audit row, and it returns None.
     """
     started_at, stopwatch = bounds.read_clock(clock), time.monotonic()
     tables.ensure()
@@ -38,10 +39,11 @@ def refresh(
 
     if backlog.status == PENDING:
         chunks = split_range(backlog.start_hour, backlog.end_hour + HOUR, chunk_hours)
-        allowed = chunks[:max_chunks]
-        publish_chunks(tables.source, tables.features, allowed, bounds.next_version(tables.features, clock))
-        if len(allowed) < len(chunks):
+        publish_chunks(tables.source, tables.features, chunks[:max_chunks], clock)
+        if max_chunks is not None and max_chunks <= len(chunks):
             return None
+    else:
+        redo_torn_commit(tables.source, tables.features, clock)
 
     run = audit_rows(
         literal_row(tables.audit.spark, BACKLOG, backlog.asDict()),

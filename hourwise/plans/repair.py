@@ -1,5 +1,8 @@
 """Repairing service-hours behind the cursor, where no refresh looks again."""
 
+import logging
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,16 +10,22 @@ from hourwise.functions.literals import no_rows
 from hourwise.functions.objectives import METRICS
 from hourwise.functions.time import HOUR, ORIGIN, floor_to, moment, utc_now
 from hourwise.operators.joins import broadcast_if_small
-from hourwise.operators.rollup import hourly_rollup
-from hourwise.plans import bounds
+from hourwise.operators.rollup import hourly_rollup, large_hours
+from hourwise.plans import bounds, commits
+from hourwise.plans.publish import redo_torn_commit
 from hourwise.schemas import FEATURES, NAMED_SERVICE, TEXT, schema
 from hourwise.sources.folders import cut_lineage
 from hourwise.sources.source import Source
 from hourwise.sources.table import Table
 
+log = logging.getLogger(__name__)
+
 SERVICE_HOUR = [*NAMED_SERVICE, "ts_hour"]
 STALE_HOURS = schema(*(FEATURES[name] for name in SERVICE_HOUR), reason=TEXT)
 
+# The versions of the repairs that have begun to write since the last one finished.
+_UNFINISHED_NOTE = "unfinished_repairs"
+
 
 def stale_hours(windows: DataFrame, features: DataFrame) -> DataFrame:
     """The service-hours of ``windows`` whose features need redoing, all projects together.
@@ -45,21 +54,33 @@ def repair(
     """Supersedes both metrics of every stale service-hour up to the cursor, and returns those hours.
 
     ``lookback_hours`` limits the search to that many hours through the cursor, for frequent runs.
-    The new version is later than every arrival, so repairing again finds nothing.
+    Archived days are left alone. The new version is later than every arrival, so repairing again
+    finds nothing, unless the repair was cut short: then its rows do not count. A source without
+    arrival times shows no late rows, which is logged as a warning.
     """
-    cursor = bounds.cursor_hour(features.ensure())
+    redo_torn_commit(source, features.require_writable(), clock)
+    cursor = bounds.cursor_hour(features)
     if cursor is None:
         return no_rows(features.spark, STALE_HOURS)
     end = cursor + HOUR
-    start = ORIGIN if lookback_hours is None else end - lookback_hours * HOUR
+    start = max(commits.retained_from(features), ORIGIN if lookback_hours is None else end - lookback_hours * HOUR)
+    windows = source.between(start, end)
+    last_arrival = bounds.newest(source.read() if start == ORIGIN else windows, "ingested_at")
+    if last_arrival is None and not windows.isEmpty():
+        log.warning("the source has no ingested_at, so only missing hours are repaired, not those with late rows")
 
     # The stale hours are fixed first: once the repair is written, they could not be found again.
-    windows = source.between(start, end)
-    stale = cut_lineage(stale_hours(windows, features.between(start, end)))
-    arrivals = source.read() if lookback_hours is None else windows
-    version = bounds.next_version(features, clock, after=bounds.newest(arrivals, "ingested_at"))
+    unfinished = features.notes.read(_UNFINISHED_NOTE) or []
+    is_torn = F.col("updated_at").isin([moment(datetime.fromisoformat(version)) for version in unfinished])
+    stale = cut_lineage(stale_hours(windows, features.between(start, end).where(~is_torn)))
+    if stale.isEmpty():
+        return stale
 
     wanted = broadcast_if_small(stale.select(*SERVICE_HOUR))
     affected = windows.withColumn("ts_hour", floor_to("ts", HOUR)).join(wanted, SERVICE_HOUR, "left_semi")
-    features.append(hourly_rollup(affected, sized_like=windows).withColumn("updated_at", moment(version)))
+    version = bounds.next_version(features, clock, start, end, after=last_arrival)
+    commits.note_version(features, version)
+    features.notes.write(_UNFINISHED_NOTE, [*unfinished, version.isoformat()])
+    features.append(hourly_rollup(affected, large=large_hours(windows)).withColumn("updated_at", moment(version)))
+    features.notes.write(_UNFINISHED_NOTE, [])
     return stale

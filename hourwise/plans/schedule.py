@@ -7,14 +7,16 @@ source is rolled up once rather than once per refresh.
 
 from datetime import datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourwise.functions.time import HOUR, floor_to, moment
 from hourwise.operators.joins import broadcast_if_small
-from hourwise.operators.rollup import hourly_rollup
+from hourwise.operators.rollup import hourly_rollup, large_hours
 from hourwise.operators.schedule import DUE_MINUTE, publication_times, scheduled_backlogs
-from hourwise.plans import bounds
+from hourwise.plans import bounds, commits
 from hourwise.plans.audit import audit_rows
+from hourwise.schemas import FEATURE_KEY, SchemaMismatch
 from hourwise.sources.folders import cut_lineage
 from hourwise.sources.warehouse import Warehouse
 
@@ -22,27 +24,50 @@ from hourwise.sources.warehouse import Warehouse
 def catch_up(tables: Warehouse, until: datetime, minute: int = DUE_MINUTE) -> None:
     """Publishes and audits every refresh due from the first arrival through ``until``.
 
-    The schedule ends with the refresh that sees the last arrival. A later call goes on from the
-    cursor and the last audit row, and leaves the same tables as a single call would. The audit rows
-    assume that no other job has published to these tables.
+    A later call goes on from the cursor and the last audit row, and reads only the source's days
+    from there. The schedule ends with the refresh that sees the last arrival in the days read.
+    The audit rows assume that no other job has published to these tables. A source without arrival
+    times raises ``SchemaMismatch``.
     """
     tables.ensure()
-    cursor = bounds.cursor_hour(tables.features)
     last_audited = bounds.newest(tables.audit.read(), "started_at")
+    audited_cursor = last_audited and bounds.cursor_hour(tables.features, F.col("updated_at") <= moment(last_audited))
+    if audited_cursor is None:
+        source = tables.source.read()
+    else:
+        source = tables.source.between(audited_cursor.replace(hour=0), datetime.max)
 
-    source = tables.source.read()
     hours = cut_lineage(publication_times(source, minute))
-    unpublished = source if cursor is None else tables.source.between(cursor + HOUR, datetime.max)
-    due = hours.where(F.col("published_at") <= moment(until)).select("ts_hour", "published_at")
-    seen = (
-        unpublished.withColumn("ts_hour", floor_to("ts", HOUR))
-        .join(broadcast_if_small(due), "ts_hour")
-        .where(F.col("ingested_at") <= F.col("published_at"))
-    )
-    tables.features.append(hourly_rollup(seen, sized_like=unpublished, updated_at=F.max("published_at")))
+    if not hours.where(F.col("first_seen").isNull()).isEmpty():
+        raise SchemaMismatch("the schedule follows ingested_at, which the source lacks")
+    _publish(tables, hours.where(F.col("published_at") <= moment(until)).select("ts_hour", "published_at"))
 
     due_at = F.col("due_at")
     refreshes = scheduled_backlogs(hours, minute).where(
         (due_at <= moment(until)) & F.coalesce(due_at > moment(last_audited), F.lit(True))
     )
     tables.audit.append(audit_rows(refreshes, F.expr("uuid()"), due_at, due_at, F.lit(0.0)))
+
+
+def _publish(tables: Warehouse, hours: DataFrame) -> None:
+    """Appends those of the ``hours`` that are not published yet, each as of its ``published_at``."""
+    features, torn = tables.features, commits.torn_hours(tables.features)
+    cursor = torn.start - HOUR if torn else bounds.cursor_hour(features)
+    due = hours.where(F.coalesce(F.col("ts_hour") > moment(cursor), F.lit(True)))
+    start, last, latest_version = due.agg(F.min("ts_hour"), F.max("ts_hour"), F.max("published_at")).first()
+    if start is None:
+        return
+
+    windows = tables.source.between(start, last + HOUR)
+    seen = (
+        windows.withColumn("ts_hour", floor_to("ts", HOUR))
+        .join(broadcast_if_small(due), "ts_hour")
+        .where(F.col("ingested_at") <= F.col("published_at"))
+    )
+    rows = hourly_rollup(seen, large=large_hours(windows), updated_at=F.max("published_at"))
+    version = max(latest_version, bounds.highest_version(features, start, last + HOUR) or latest_version)
+    with commits.committing(features, version, commits.Hours(start, last + HOUR)):
+        if torn:
+            features.append_new(rows, [*FEATURE_KEY, "updated_at"])
+        else:
+            features.append(rows)

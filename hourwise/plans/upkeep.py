@@ -1,118 +1,55 @@
-"""Keeping the feature table small: compaction of versions and retention of old days.
-
-Both jobs commit one month at a time and give the same result when run again, so after a stop they
-are simply restarted.
-"""
+"""Keeping the feature table current, right and small."""
 
 import logging
 from collections.abc import Container, Sequence
-from datetime import datetime
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Row
 
-from hourwise.functions.aggregates import ratio_of_sums, sums, weighted_mean
-from hourwise.functions.time import DAY, ORIGIN, day_of, moment
-from hourwise.operators.versions import current_features, first_per_key
-from hourwise.plans.bounds import newest
-from hourwise.schemas import DATE, DOUBLE, FEATURES, INT, LONG, REPLACEMENT_KEY, SERIES_KEY, schema
-from hourwise.sources.folders import cut_lineage
-from hourwise.sources.layouts import ByMonth, Layout
+from hourwise.functions.time import utc_now
+from hourwise.operators.versions import current_features
+from hourwise.plans.archive import RETENTION_DAYS, archive_old_days
+from hourwise.plans.bounds import Clock
+from hourwise.plans.publish import CHUNK_HOURS
+from hourwise.plans.refresh import refresh
+from hourwise.plans.repair import repair
+from hourwise.schemas import REPLACEMENT_KEY
 from hourwise.sources.table import Table
+from hourwise.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-RETENTION_DAYS = 14
 
-ARCHIVE_KEY = (*SERIES_KEY, "day")
-ARCHIVE = Layout(
-    schema(
-        *(FEATURES[name] for name in SERIES_KEY),
-        day=DATE,
-        hours=INT,
-        total_windows=LONG,
-        bad_windows=LONG,
-        breach_ratio=DOUBLE,
-        slo_target=DOUBLE,
-        success_rate_avg=DOUBLE,
-        total_requests=LONG,
-        response_breach_count=LONG,
-        avg_latency=DOUBLE,
-        p90_latency=DOUBLE,
-    ),
-    ByMonth("day"),
-    order=ARCHIVE_KEY,
-)
+def run_upkeep(
+    tables: Warehouse,
+    archive: Table,
+    retention_days: int = RETENTION_DAYS,
+    clock: Clock = utc_now,
+    chunk_hours: int | None = CHUNK_HOURS,
+) -> Row:
+    """Refreshes, repairs, archives and compacts; returns the refresh's audit row.
+
+    Each step mends what a stop in its own middle has left, so a cycle is made whole by the next.
+    """
+    run = refresh(tables, clock, chunk_hours)
+    repair(tables.source, tables.features, clock)
+    archive_old_days(tables.features, archive, retention_days)
+    compact(tables.features)
+    return run
 
 
 def compact(features: Table, months: Container[str] | None = None, key: Sequence[str] = REPLACEMENT_KEY) -> list[str]:
     """Rewrites the given months, such as ``"202502"``, or all of them with only the current row per key.
 
-    A month that has not changed since it was compacted is skipped. Returns the months rewritten.
+    Each new file holds one range of the keys, so a reader of one application skips most of them.
+    Months are committed one by one, and one that has not changed since it was compacted is skipped.
+    Returns the months rewritten.
     """
     fact = f"one row per {', '.join(key)}"
-    wanted = (month for month in features.ensure().partitions() if months is None or month in months)
+    wanted = (month for month in features.require_writable().partitions() if months is None or month in months)
     due = [month for month in wanted if not features.is_stamped(month, fact)]
     for month in due:
-        features.replace_partitions(current_features(features.read_partitions([month]), key))
+        current = current_features(features.read_partitions([month]), key)
+        features.replace_partitions(current.repartitionByRange(*features.layout.order))
         features.stamp(month, fact)
         log.info("compacted month %s", month)
     return due
-
-
-def condense_days(features: DataFrame) -> DataFrame:
-    """One archive row per series and day, from the current hourly rows. Quantiles do not carry over."""
-    return (
-        current_features(features)
-        .groupBy(*SERIES_KEY, day_of("ts_hour").alias("day"))
-        .agg(
-            F.count("*").cast("int").alias("hours"),
-            *sums("total_windows", "bad_windows", "total_requests", "response_breach_count"),
-            ratio_of_sums("bad_windows", "total_windows").alias("breach_ratio"),
-            F.max("slo_target").alias("slo_target"),
-            weighted_mean("success_rate_avg", "total_windows").alias("success_rate_avg"),
-            weighted_mean("avg_latency", "total_requests").alias("avg_latency"),
-            weighted_mean("p90_latency", "total_requests").alias("p90_latency"),
-        )
-    )
-
-
-def archive_old_days(features: Table, archive: Table, retention_days: int = RETENTION_DAYS) -> None:
-    """Moves the days more than ``retention_days`` before the table's newest day into the daily archive.
-
-    The archive is committed before any hourly row goes.
-    """
-    archive.ensure()
-    last_hour = newest(features.ensure().read(), "ts_hour")
-    if last_hour is not None:
-        cutoff = datetime.combine(last_hour.date(), datetime.min.time()) - retention_days * DAY
-        write_archive(features, archive, cutoff)
-        drop_hours_before(features, cutoff)
-
-
-def write_archive(features: Table, archive: Table, cutoff: datetime) -> None:
-    """Upserts the days before ``cutoff``.
-
-    A day may be archived already when a backfill brings some of its hours back. Its row is then
-    replaced only by one that covers at least as many hours.
-    """
-    days = cut_lineage(condense_days(features.between(ORIGIN, cutoff)))
-    stored = archive.read_partitions(archive.partitions_of(days))
-    candidates = stored.withColumn("is_new", F.lit(False)).unionByName(days.withColumn("is_new", F.lit(True)))
-    archive.replace_partitions(first_per_key(candidates, ARCHIVE_KEY, F.desc("hours"), F.desc("is_new")))
-
-
-def drop_hours_before(features: Table, cutoff: datetime) -> None:
-    """Rewrites the months that hold hours before ``cutoff`` without them, all versions included."""
-    is_old = F.col("ts_hour") < moment(cutoff)
-    last_month = features.layout.partitioning.label(cutoff)
-    for month in (label for label in features.partitions() if label <= last_month):
-        rows = features.read_partitions([month])
-        if rows.where(is_old).isEmpty():
-            continue
-        kept = rows.where(~is_old)
-        if kept.isEmpty():
-            features.clear_partition(month)
-        else:
-            features.replace_partitions(kept)
-        log.info("dropped the hours before %s from month %s", cutoff, month)

@@ -54,7 +54,7 @@ def attainable_targets(windows: DataFrame, tolerated_percent: int = 5) -> DataFr
     def strictest(weight: str) -> Column:
         return value_at_rank("rate", weight, F.expr(f"{weight}_total * {tolerated_percent} div 100"))
 
-    spread = find_large_groups(windows, SERVICE) is not None
+    spread = find_large_groups(windows, SERVICE).predicate is not None
     attainable = (
         rank_values(rated, _SERIES, "rate", ["windows", "requests"], spread)
         .groupBy(*_SERIES)

@@ -8,7 +8,7 @@ from hourwise.functions.aggregates import ratio_of_sums, sums
 from hourwise.functions.objectives import request_failed
 from hourwise.functions.time import DAY, HOUR, WEEK, day_of, floor_to, period_start
 from hourwise.operators.leaders import leaders
-from hourwise.operators.quantiles import aggregate_with_quantiles
+from hourwise.operators.quantiles import aggregate_with_quantiles, find_large_groups
 from hourwise.operators.requests import distinct_requests
 from hourwise.operators.slots import SLOTS_PER_HOUR, slot_number
 from hourwise.schemas import DATE, LONG, SERVICE, TIME, schema
@@ -46,8 +46,8 @@ def true_hourly_latency(requests: DataFrame) -> DataFrame:
     once = distinct_requests(timed, *hour, "slot_number", "response_time")
 
     def percentiles(keys: list[str], levels: list[float]) -> DataFrame:
-        count = [F.count("*").alias("requests")]
-        return aggregate_with_quantiles(once, keys, count, {"found": "response_time"}, levels, sized_like=timed)
+        count, large = [F.count("*").alias("requests")], find_large_groups(timed, keys)
+        return aggregate_with_quantiles(once, keys, count, {"found": "response_time"}, levels, large)
 
     stand_in = (
         percentiles([*hour, "slot_number"], [EXACT_QUANTILES["p90"]])

@@ -17,6 +17,9 @@ TEXT = T.StringType()
 DATE = T.DateType()
 TIME = T.TimestampNTZType()
 
+# How Spark reads an unsigned 64-bit integer, such as a hashed service id.
+UNSIGNED_LONG = T.DecimalType(20, 0)
+
 # A service whatever it is called, a service under one name, and all that a window says about its sender.
 SERVICE = ("application_id", "service_id")
 NAMED_SERVICE = ("application_id", "service_id", "service")
@@ -130,6 +133,17 @@ class SchemaMismatch(ValueError):
     """A table lacks a declared column or holds it with another type."""
 
 
+def service_id_type(stored: T.StructType) -> T.DataType:
+    """The type that holds a table's service ids unchanged: ``LONG`` or ``UNSIGNED_LONG``."""
+    is_wide = any(field.name == "service_id" and isinstance(field.dataType, T.DecimalType) for field in stored)
+    return UNSIGNED_LONG if is_wide else LONG
+
+
+def with_service_ids(declared: T.StructType, kind: T.DataType) -> T.StructType:
+    """The same columns with another type for ``service_id``."""
+    return schema(*(T.StructField(field.name, kind) if field.name == "service_id" else field for field in declared))
+
+
 def require_schema(rows: DataFrame, declared: T.StructType) -> DataFrame:
     """The declared columns of ``rows``; raises ``SchemaMismatch`` naming each one that does not fit."""
     found = dict(rows.dtypes)

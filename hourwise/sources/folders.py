@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,13 +35,41 @@ def claim_folder(spark: SparkSession, folder: str) -> bool:
     return exists(spark, mark)
 
 
-def partition_labels(spark: SparkSession, folder: str, column: str) -> list[str]:
-    """The sorted values of the ``column=value`` folders directly inside ``folder``, which must exist."""
+def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted names directly inside ``folder``, which must exist, that match a glob ``pattern``."""
     files, path = _resolve(spark, folder)
     if not files.exists(path):
         raise FileNotFoundError(folder)
-    found = files.globStatus(_resolve(spark, f"{folder}/{column}=*")[1])
-    return sorted(entry.getPath().getName().removeprefix(f"{column}=") for entry in found)
+    return sorted(entry.getPath().getName() for entry in files.globStatus(_resolve(spark, f"{folder}/{pattern}")[1]))
+
+
+def partition_labels(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """The sorted values of the ``column=value`` folders directly inside ``folder``, which must exist."""
+    return [name.removeprefix(f"{column}=") for name in names_in(spark, folder, f"{column}=*")]
+
+
+def has_content(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` is a file, or a folder with anything in it that readers do not pass over."""
+    files, path = _resolve(spark, location)
+    entries = files.listStatusIterator(path)
+    while entries.hasNext():
+        if not entries.next().getPath().getName().startswith(("_", ".")):
+            return True
+    return False
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file."""
+    files, path = _resolve(spark, location)
+    with closing(files.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Makes ``text`` the content of a small file."""
+    files, path = _resolve(spark, location)
+    with closing(files.create(path, True)) as stream:
+        stream.write(text.encode())
 
 
 def move_folder(spark: SparkSession, folder: str, destination: str) -> None:

@@ -1,13 +1,14 @@
 """How tables are laid out on disk, and the layouts of the three that a refresh works on."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from bisect import bisect_left, bisect_right
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from hourwise import schemas
 from hourwise.functions.time import MICROSECOND, day_of, month_key
@@ -18,6 +19,8 @@ PARQUET_OPTIONS = {"parquet.block.row.count.limit": "250000"}
 # Beyond this many partitions in one write, another shuffle costs less than the small files would.
 MOST_FILES_PER_TASK = 8
 
+HOUR_FOLDER = "hour_of_day"
+
 
 @dataclass(frozen=True)
 class ByTime(ABC):
@@ -34,10 +37,9 @@ class ByTime(ABC):
     def label(self, time: datetime) -> str:
         """The label of one time."""
 
-    def overlapping(self, labels: Iterable[str], start: datetime, end: datetime) -> list[str]:
-        """Those of the partitions that can hold times in ``[start, end)``."""
-        first, last = self.label(start), self.label(end - MICROSECOND)
-        return [label for label in labels if first <= label <= last]
+    def overlapping(self, labels: Sequence[str], start: datetime, end: datetime) -> Sequence[str]:
+        """Those of the sorted partitions that can hold times in ``[start, end)``."""
+        return labels[bisect_left(labels, self.label(start)) : bisect_right(labels, self.label(end - MICROSECOND))]
 
 
 @dataclass(frozen=True)
@@ -82,15 +84,30 @@ class Whole:
 class Layout:
     """How a table is stored.
 
-    ``order`` sorts each file so that readers can skip row groups. ``subfolders`` names columns
-    that split each partition further, into parts that can be replaced one by one.
+    ``order`` sorts each file so that readers can skip row groups. ``by_hour`` gives each hour of a
+    day a folder of its own, for tables in which late rows must not cost a whole day. ``subfolders``
+    names columns that split the folders further, into ones that can be replaced one by one.
     """
 
     schema: StructType
     partitioning: ByTime | Whole | None = None
     order: Sequence[str] = ()
+    by_hour: bool = False
     subfolders: Sequence[str] = ()
 
+    def derived_folders(self) -> dict[str, Column]:
+        """The levels of folders that are computed from a row, outermost first."""
+        folders = {self.partitioning.name: self.partitioning.column()} if self.partitioning else {}
+        return folders | {HOUR_FOLDER: F.hour(self.partitioning.time)} if self.by_hour else folders
+
+    def part_label(self) -> Column:
+        """Each row's partition, such as ``2025-02-24``, or with hours such as ``2025-02-24/hour_of_day=7``."""
+        return F.concat_ws(f"/{HOUR_FOLDER}=", *self.derived_folders().values())
+
+    def with_service_ids(self, kind: DataType) -> "Layout":
+        """The same layout with another type for ``service_id``."""
+        return replace(self, schema=schemas.with_service_ids(self.schema, kind))
+
 
 # The source may also be a flat folder or a single file; day partitions only make ranges cheaper to read.
 SOURCE = Layout(schemas.WINDOWS, ByDay("ts"), order=schemas.WINDOW_KEY)

@@ -3,13 +3,13 @@
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Protocol
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from hourwise.functions.time import from_instant, moment, to_instant
-from hourwise.schemas import INGESTED_WINDOWS, WINDOWS, SchemaMismatch
+from hourwise.schemas import INGESTED_WINDOWS, WINDOWS, SchemaMismatch, service_id_type, with_service_ids
 from hourwise.sources.layouts import INGESTED_SOURCE
 from hourwise.sources.table import Table
 
@@ -27,8 +27,14 @@ class Source(Protocol):
     def between(self, start: datetime, end: datetime) -> DataFrame:
         """The windows with ``ts`` in ``[start, end)``."""
 
-    def ends(self) -> DataFrame:
-        """Rows that are cheap to find and include the oldest and the newest ``ts``."""
+    def ends(self, since: datetime | None = None) -> DataFrame:
+        """Rows that are cheap to find and include the newest ``ts``, and the oldest or one before ``since``."""
+
+    def listed(self) -> "Source":
+        """The source as it is now, for reading many ranges."""
+
+    def service_id_type(self) -> DataType:
+        """The type of ``service_id`` in the rows."""
 
     def has_partitions_for(self, start: datetime, end: datetime) -> bool | None:
         """Whether a partition overlaps ``[start, end)``; None if ranges may cost as much as reading all."""
@@ -56,7 +62,15 @@ class CatalogSource:
             first, limit = to_instant(first), to_instant(limit)
         return _conformed(stored.where((F.col("ts") >= first) & (F.col("ts") < limit)))
 
-    def ends(self) -> DataFrame:
+    def listed(self) -> "CatalogSource":
+        """The source itself: listing is the connector's business."""
+        return self
+
+    def service_id_type(self) -> DataType:
+        """The type of ``service_id`` in the rows."""
+        return service_id_type(self.spark.table(self.name).schema)
+
+    def ends(self, since: datetime | None = None) -> DataFrame:
         """The oldest and the newest ``ts``, from an aggregate that the connector may be able to push down."""
         span = self.spark.table(self.name).agg(F.min("ts").alias("oldest"), F.max("ts").alias("newest"))
         times = span.select(F.explode(F.array("oldest", "newest")).alias("ts"))
@@ -70,15 +84,15 @@ def open_source(spark: SparkSession, location: str) -> Source:
     """The source at a Parquet path, or in the catalog if ``location`` is ``table:NAME``.
 
     Under a declared schema a column that the files lack would read as nulls, so that is an error here.
+    Unsigned 64-bit service ids are passed on as they are.
     """
     if location.startswith(CATALOG_PREFIX):
         return CatalogSource(spark, location.removeprefix(CATALOG_PREFIX))
-    source = Table(spark, location, INGESTED_SOURCE)
-    sample = source.ends().inputFiles()[:1]
-    missing = sorted(set(WINDOWS.names).difference(spark.read.parquet(unquote(sample[0])).columns)) if sample else []
+    stored = Table(spark, location, INGESTED_SOURCE).stored_schema() or WINDOWS
+    missing = sorted(set(WINDOWS.names).difference(stored.names))
     if missing:
         raise SchemaMismatch(f"{location} lacks the columns {', '.join(missing)}")
-    return source
+    return Table(spark, location, INGESTED_SOURCE.with_service_ids(service_id_type(stored)))
 
 
 def _is_zoned(stored: DataFrame, name: str) -> bool:
@@ -91,4 +105,5 @@ def _conformed(stored: DataFrame) -> DataFrame:
             return F.lit(None)
         return from_instant(name) if _is_zoned(stored, name) else F.col(name)
 
-    return stored.select(*(value(field.name).cast(field.dataType).alias(field.name) for field in INGESTED_WINDOWS))
+    declared = with_service_ids(INGESTED_WINDOWS, service_id_type(stored.schema))
+    return stored.select(*(value(field.name).cast(field.dataType).alias(field.name) for field in declared))

@@ -6,44 +6,81 @@ a table that this library started, so a mistaken path cannot cost anyone their d
 """
 
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from hashlib import sha256
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import DataType, StructType
 
 from hourwise.functions.literals import no_rows
 from hourwise.functions.time import moment
-from hourwise.sources.folders import claim_folder, exists, make_folder, partition_labels
-from hourwise.sources.layouts import MOST_FILES_PER_TASK, PARQUET_OPTIONS, Layout
+from hourwise.schemas import service_id_type
+from hourwise.sources.folders import claim_folder, exists, has_content, make_folder, names_in, partition_labels
+from hourwise.sources.layouts import HOUR_FOLDER, MOST_FILES_PER_TASK, PARQUET_OPTIONS, Layout
+from hourwise.sources.notes import Notes
 
 # Keys are broadcast as 64-bit hashes, so this many take some tens of megabytes in a hash table.
 MOST_BROADCAST_KEYS = 1_000_000
 
+# The second is the commit log of Spark's file sink, which hides all files that it does not list.
+_STREAM_MARKS = ("_stream", "_spark_metadata")
+_NAME_NOTE = "name"
+
+
+class MixedWriters(RuntimeError):
+    """A stream was to write to a table of batch jobs, or a batch job to the table of a stream."""
+
 
 @dataclass(frozen=True)
 class Table:
-    """The table at ``path``. Rows go in and come out with exactly the layout's columns, bound by name."""
+    """The table at ``path``. Rows go in and come out with exactly the layout's columns, bound by name.
+
+    A *part* is the least that can be replaced: a partition, or one of its hours if the layout has those.
+    """
 
     spark: SparkSession
     path: str
     layout: Layout
+    known_partitions: Sequence[str] | None = None
+    is_streamed: bool = False
+
+    @property
+    def notes(self) -> Notes:
+        """What jobs have noted about the table."""
+        return Notes(self.spark, self.path)
 
     def ensure(self) -> "Table":
-        """Creates the table empty if it is missing, and leaves it alone otherwise.
+        """Creates the table empty if it is missing, and finishes a replacement that was cut short.
 
         A flat folder is refused where partitions are expected: once one was written beside its
         files, Spark would no longer read them.
         """
-        claim_folder(self.spark, self.path)
-        if self.layout.partitioning and not self.partitions() and self.files():
+        if claim_folder(self.spark, self.path):
+            self._finish_replacements()
+        if self.layout.partitioning and not self.partitions() and self.stored_schema():
             raise ValueError(f"{self.path} is not partitioned by {self.layout.partitioning.name}")
         return self
 
-    def partitions(self) -> list[str]:
+    def for_stream(self) -> "Table":
+        """The table as a stream writes it. It must hold no rows of batch jobs, and refuses those from now on."""
+        if not self._belongs_to_stream():
+            if self.ensure().stored_schema():
+                raise MixedWriters(f"{self.path} was written by a batch job; give the stream a folder of its own")
+            make_folder(self.spark, f"{self.path}/{_STREAM_MARKS[0]}")
+        return replace(self, is_streamed=True)
+
+    def listed(self) -> "Table":
+        """The table with its partitions as they are now, for reading many ranges without listing them again."""
+        return replace(self, known_partitions=self.partitions())
+
+    def partitions(self) -> Sequence[str]:
         """The labels of the stored partitions, oldest first; none for an empty or flat folder."""
+        if self.known_partitions is not None:
+            return self.known_partitions
         partitioning = self.layout.partitioning
         return partition_labels(self.spark, self.path, partitioning.name) if partitioning else []
 
@@ -51,13 +88,28 @@ class Table:
         """The data files that exist now."""
         return set(self.read().inputFiles())
 
+    def stored_schema(self) -> StructType | None:
+        """The columns that one of the newest files really has; None without files."""
+        for folder in [*map(self._folder, reversed(self.partitions()))] or [self.path]:
+            try:
+                if has_content(self.spark, folder):
+                    return self.spark.read.parquet(folder).schema
+            except AnalysisException as error:
+                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                    raise
+        return None
+
+    def service_id_type(self) -> DataType:
+        """The type in which service ids go in and come out."""
+        return service_id_type(self.layout.schema)
+
     def read(self) -> DataFrame:
         """All rows, from the files that exist now."""
         return self._scan(self.path)
 
     def read_partitions(self, labels: Iterable[str]) -> DataFrame:
-        """The rows of some partitions, without listing the files of the others."""
-        stored = sorted(set(labels).intersection(self.partitions()))
+        """The rows of some partitions or parts, without listing the files of the others."""
+        stored = self._stored_among(labels)
         if not stored:
             return no_rows(self.spark, self.layout.schema)
         return self._scan(*map(self._folder, stored), basePath=self.path)
@@ -69,55 +121,62 @@ class Table:
         time = F.col(partitioning.time)
         return rows.where((time >= moment(start)) & (time < moment(end)))
 
-    def ends(self) -> DataFrame:
-        """The rows of the first and the last partition that have any; all rows of a flat folder."""
+    def ends(self, since: datetime | None = None) -> DataFrame:
+        """The rows of the first and the last partition that have any; all rows of a flat folder.
+
+        With ``since``, any partition that starts before it serves as the first, and the latest is taken.
+        """
         stored = self.partitions()
+        earlier = [label for label in stored if since and label < self.layout.partitioning.label(since)]
 
         def first_filled(labels: Iterable[str]) -> list[str]:
             return next(([label] for label in labels if not self.read_partitions([label]).isEmpty()), [])
 
-        return self.read_partitions(first_filled(stored) + first_filled(reversed(stored))) if stored else self.read()
+        if not stored:
+            return self.read()
+        return self.read_partitions(first_filled([*reversed(earlier), *stored]) + first_filled(reversed(stored)))
 
     def has_partitions_for(self, start: datetime, end: datetime) -> bool | None:
         """Whether a partition overlaps ``[start, end)``; None for a flat folder."""
         stored = self.partitions()
         return bool(self.layout.partitioning.overlapping(stored, start, end)) if stored else None
 
-    def partitions_of(self, rows: DataFrame) -> dict[str, int]:
-        """How many of ``rows`` belong to each partition, by label: at most one entry per calendar day."""
-        return dict(rows.groupBy(self.layout.partitioning.column()).count().collect())
+    def parts_of(self, rows: DataFrame) -> dict[str, int]:
+        """How many of ``rows`` belong to each part, by label: at most one entry per calendar hour."""
+        return dict(rows.groupBy(self.layout.part_label()).count().collect())
 
     def gathered(self, rows: DataFrame) -> DataFrame:
-        """Shuffles each partition's rows together, into as many tasks as their size calls for.
+        """Shuffles each part's rows together, into as many tasks as their size calls for.
 
-        Straight after a shuffle by key, every task would write a small file to every partition.
+        Straight after a shuffle by key, every task would write a small file to every part.
         """
-        partitioning = self.layout.partitioning
-        return rows.withColumn(partitioning.name, partitioning.column()).hint("rebalance", partitioning.name)
+        folders = self.layout.derived_folders()
+        return rows.withColumns(folders).hint("rebalance", *folders)
 
     def append(self, rows: DataFrame) -> None:
         """Adds ``rows`` in one commit."""
-        self.ensure()._writer(rows).mode("append").parquet(self.path)
+        self.require_writable()._writer(rows).mode("append").parquet(self.path)
+        self._update_catalog()
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Adds the rows whose ``key`` is not stored in their partition yet, so a repeated load adds nothing."""
-        if self.partitions():
-            rows = rows.join(self.read_partitions(self.partitions_of(rows)), list(key), "left_anti")
-        self.append(rows)
+        """Adds the rows whose ``key`` is not stored in their part yet, so a repeated load adds nothing."""
+        touched = self.parts_of(rows)
+        new = rows.join(self.read_partitions(touched), list(key), "left_anti")
+        self.append(self.gathered(new) if len(touched) > MOST_FILES_PER_TASK else new)
 
     def merge(self, rows: DataFrame, key: Sequence[str], resolve: Callable[[DataFrame], DataFrame]) -> None:
-        """Upserts ``rows`` into the partitions they touch; ``resolve`` reduces rows to one per ``key``.
+        """Upserts ``rows`` into the parts they touch; ``resolve`` reduces rows to one per ``key``.
 
-        A few late rows can touch a large partition. When they are few enough, their keys are
-        broadcast, and the stored rows that they do not contest are copied without a shuffle.
+        A few late rows can touch a large part. When they are few enough, their keys are broadcast,
+        and the stored rows that they do not contest are copied without a shuffle.
         """
-        touched = self.partitions_of(rows)
+        touched = self.parts_of(rows)
         if not touched:
             return
-        contested, kept = self.read_partitions(touched), no_rows(self.spark, self.layout.schema)
-        revisited = sorted(set(touched).intersection(self.partitions()))
+        revisited = self._stored_among(touched)
+        contested, kept = self.read_partitions(revisited), no_rows(self.spark, self.layout.schema)
         if 0 < sum(touched[label] for label in revisited) <= MOST_BROADCAST_KEYS:
-            late = rows.where(self.layout.partitioning.column().isin(revisited))
+            late = rows.where(self.layout.part_label().isin(revisited))
             hashes = F.broadcast(late.select(F.xxhash64(*key).alias("late_key")))
             is_late = F.xxhash64(*key) == F.col("late_key")
             contested, kept = (contested.join(hashes, is_late, how) for how in ("left_semi", "left_anti"))
@@ -127,18 +186,20 @@ class Table:
         self.replace_partitions(self._typed(resolved).unionByName(kept))
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Replaces the partitions that ``rows`` fall in, once all of them are written.
+        """Replaces the parts that ``rows`` fall in, once all of them are written.
 
         Until then the old files stay in place, so ``rows`` may be derived from them and lost tasks
         can run again.
         """
         self._require_own()
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        self._update_catalog()
 
     def write_partition(self, label: str, rows: DataFrame) -> None:
         """Makes ``rows``, which may be none but must not come from it, the content of one partition."""
         self._require_own()
         self._sorted(self._typed(rows)).write.mode("overwrite").parquet(self._folder(label))
+        self._update_catalog()
 
     def replace(self, rows: DataFrame) -> None:
         """Replaces the content of a ``Whole`` table, which stays readable until the new rows are computed."""
@@ -160,30 +221,70 @@ class Table:
         return exists(self.spark, self._stamp_path(label, fact))
 
     def sink(self, stream: DataFrame) -> DataStreamWriter:
-        """An exactly-once streaming append. Its commit log hides other writers' files, so allow none."""
-        rows, partition_columns = self._labelled(stream)
+        """An exactly-once streaming append."""
+        rows, partition_columns = self.for_stream()._labelled(stream)
         writer = rows.writeStream.format("parquet").outputMode("append").option("path", self.path)
         return writer.partitionBy(*partition_columns) if partition_columns else writer
 
     def register(self, name: str) -> None:
-        """Makes the folder known to SQL users as an external table; call it again to add new partitions."""
-        catalog, partitioning = self.spark.catalog, self.layout.partitioning
-        labelled, partition_columns = self.ensure()._labelled(self.read())
-        split = f"PARTITIONED BY ({', '.join(partition_columns)})" if partitioning else ""
+        """Makes the folder known to SQL users as an external table, which every later write keeps up to date."""
+        labelled, partition_columns = self.ensure()._labelled(no_rows(self.spark, self.layout.schema))
+        split = f"PARTITIONED BY ({', '.join(partition_columns)})" if partition_columns else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER({{name}}) ({labelled.schema.toDDL()})"
             f" USING parquet {split} LOCATION {{path}}",
             name=name,
             path=self.path,
         )
-        if partitioning:
-            catalog.recoverPartitions(name)
-        catalog.refreshTable(name)
+        self.notes.write(_NAME_NOTE, name)
+        self._update_catalog()
+
+    def require_writable(self) -> "Table":
+        """Like ``ensure``, but raises ``MixedWriters`` for a batch job on the table of a stream."""
+        self._require_same_writer()
+        return self.ensure()
+
+    def _require_same_writer(self) -> None:
+        if not self.is_streamed and self._belongs_to_stream():
+            raise MixedWriters(f"{self.path} belongs to a stream; batch jobs may only read it")
 
     def _require_own(self) -> None:
+        self._require_same_writer()
         if not claim_folder(self.spark, self.path):
             raise PermissionError(f"{self.path} was not started by hourwise; append its rows to a new table first")
 
+    def _belongs_to_stream(self) -> bool:
+        return any(exists(self.spark, f"{self.path}/{mark}") for mark in _STREAM_MARKS)
+
+    def _finish_replacements(self) -> None:
+        """Spark swaps parts in one by one from a staging folder. What a killed job left there is swapped in now."""
+        for name in names_in(self.spark, self.path, ".spark-staging-*"):
+            staging = f"{self.path}/{name}"
+            if exists(self.spark, f"{staging}/_SUCCESS") and not exists(self.spark, f"{staging}/_finished"):
+                self.replace_partitions(self._scan(staging))
+                make_folder(self.spark, f"{staging}/_finished")
+
+    def _update_catalog(self) -> None:
+        """Shows new files and partitions under the table's name, if it has one in this session's catalog."""
+        catalog, name = self.spark.catalog, self.notes.read(_NAME_NOTE)
+        if name is None or not catalog.tableExists(name):
+            return
+        if self.layout.partitioning:
+            known = {row.partition for row in self.spark.sql("SHOW PARTITIONS IDENTIFIER({name})", name=name).collect()}
+            if any(f"{self.layout.partitioning.name}={label}" not in known for label in self.partitions()):
+                catalog.recoverPartitions(name)
+        catalog.refreshTable(name)
+
+    def _stored_among(self, labels: Iterable[str]) -> list[str]:
+        wanted = set(labels)
+        partitions = {label.partition("/")[0] for label in wanted}.intersection(self.partitions())
+        hours = {
+            f"{label}/{name}"
+            for label in partitions - wanted
+            for name in names_in(self.spark, self._folder(label), f"{HOUR_FOLDER}=*")
+        }
+        return sorted(wanted & (partitions | hours))
+
     def _scan(self, *paths: str, **options: str) -> DataFrame:
         reader = self.spark.read.schema(self.layout.schema).options(**options)
         return reader.parquet(*paths).selectExpr(*self.layout.schema.names)
@@ -201,11 +302,8 @@ class Table:
         )
 
     def _labelled(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
-        partitioning = self.layout.partitioning
-        if partitioning is None:
-            return self._typed(rows), []
-        labelled = self._typed(rows).withColumn(partitioning.name, partitioning.column())
-        return labelled, [partitioning.name, *self.layout.subfolders]
+        folders = self.layout.derived_folders()
+        return self._typed(rows).withColumns(folders), [*folders, *self.layout.subfolders]
 
     def _sorted(self, rows: DataFrame, *leading: str) -> DataFrame:
         return rows.sortWithinPartitions(*leading, *self.layout.order) if self.layout.order else rows

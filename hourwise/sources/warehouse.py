@@ -3,13 +3,19 @@
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import DataType
 
+from hourwise.schemas import FEATURES, REPLACEMENT_KEY, UNSIGNED_LONG, SchemaMismatch, service_id_type
 from hourwise.sources import layouts
 from hourwise.sources.dataset import Dataset
-from hourwise.sources.folders import scratch_folder
+from hourwise.sources.folders import exists, scratch_folder
+from hourwise.sources.layouts import Layout
 from hourwise.sources.source import Source, open_source
 from hourwise.sources.table import Table
 
+# The names under which SQL users find the tables in their database.
+ALL_VERSIONS, CURRENT_ROWS, RUNS = "hourly_features", "current_features", "rollup_runs"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -22,17 +28,15 @@ class Warehouse:
     @classmethod
     def at(cls, spark: SparkSession, source: str, features: str, audit: str) -> "Warehouse":
         """The tables at these locations, of which the last two need not exist yet."""
-        return cls(
-            open_source(spark, source),
-            Table(spark, features, layouts.FEATURES),
-            Table(spark, audit, layouts.AUDIT),
-        )
+        windows = open_source(spark, source)
+        feature_table = open_table(spark, features, layouts.FEATURES, windows.service_id_type())
+        return cls(windows, feature_table, Table(spark, audit, layouts.AUDIT))
 
     @classmethod
     def in_scratch(cls, source: Source) -> "Warehouse":
         """A source beside feature and audit tables in the shared scratch space that do not exist yet."""
         spark, folder = source.spark, scratch_folder(source.spark, "warehouse")
-        features = Table(spark, f"{folder}/features", layouts.FEATURES)
+        features = open_table(spark, f"{folder}/features", layouts.FEATURES, source.service_id_type())
         return cls(source, features, Table(spark, f"{folder}/runs", layouts.AUDIT))
 
     @classmethod
@@ -41,6 +45,44 @@ class Warehouse:
         return cls(data.source_table(), data.copy_of_features(), data.copy_of_runs())
 
     def ensure(self) -> None:
-        """Creates the feature and audit tables if they are missing."""
-        self.features.ensure()
-        self.audit.ensure()
+        """Creates the feature and audit tables if they are missing, and checks that batch jobs may write them."""
+        self.features.require_writable()
+        self.audit.require_writable()
+
+
+def open_table(spark: SparkSession, path: str, layout: Layout, incoming_ids: DataType | None = None) -> Table:
+    """The table at ``path``, with service ids of the type that it holds, or else of the type that is to come.
+
+    Signed ids fit into a table of unsigned ones, but not the other way round.
+    """
+    stored = Table(spark, path, layout).stored_schema() if exists(spark, path) else None
+    id_type = service_id_type(stored) if stored else incoming_ids or service_id_type(layout.schema)
+    if incoming_ids == UNSIGNED_LONG != id_type:
+        raise SchemaMismatch(f"{path} has signed service ids; import it into a new table with --unsigned-ids first")
+    return Table(spark, path, layout.with_service_ids(id_type))
+
+
+def register_tables(features: Table, audit: Table, database: str) -> None:
+    """Names both tables in an existing ``database``, with a view that has each feature row once.
+
+    What exists already is kept. From then on, every job shows what it writes under these names.
+    """
+    features.register(f"{database}.{ALL_VERSIONS}")
+    audit.register(f"{database}.{RUNS}")
+
+    # The month adds nothing to the key, but lets a filter on it pass through the window to the files.
+    month = features.layout.partitioning.name
+    features.spark.sql(
+        f"""
+        CREATE VIEW IF NOT EXISTS IDENTIFIER({{view}}) AS
+        SELECT {", ".join(FEATURES.names)}, {month} FROM (
+            SELECT *, row_number() OVER (
+                PARTITION BY {", ".join(REPLACEMENT_KEY)}, {month} ORDER BY updated_at DESC, project_id DESC
+            ) AS place
+            FROM IDENTIFIER({{versions}})
+        )
+        WHERE place = 1
+        """,
+        view=f"{database}.{CURRENT_ROWS}",
+        versions=f"{database}.{ALL_VERSIONS}",
+    )

@@ -1,12 +1,11 @@
 """Getting rows to a streaming job: from files as they arrive, or from a stored history."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from hourwise.sources.folders import make_folder, move_folder, temporary_folder
@@ -32,7 +31,23 @@ def read_inbox(spark: SparkSession, folder: str, schema: StructType) -> DataFram
 
 def drain(job: DataStreamWriter, checkpoint: str) -> None:
     """Starts a job from its checkpoint, lets it process all that has arrived, and stops it."""
-    _start(job, checkpoint).awaitTermination()
+    job.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+
+
+def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A session for a new stream, which will keep its state in ``state_partitions`` for good.
+
+    By default those are the shuffle partitions, if they have been set. Spark's own default of 200
+    would commit that many files in every batch, so without a setting there is one per core.
+    ``spark`` itself is never changed.
+    """
+    if state_partitions is None and spark.conf.get(_PARTITIONS_SETTING, None) is not None:
+        return spark
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    session.conf.set(_PARTITIONS_SETTING, state_partitions or spark.sparkContext.defaultParallelism)
+    return session
 
 
 def replay(job: Callable[..., DataStreamWriter], *histories: History, deliveries: int = DELIVERIES) -> None:
@@ -45,11 +60,8 @@ def replay(job: Callable[..., DataStreamWriter], *histories: History, deliveries
     with temporary_folder(spark, "replay") as folder:
         feeds = [_Feed(history, f"{folder}/{position}", deliveries) for position, history in enumerate(histories)]
         writer = job(*(feed.stream for feed in feeds))
-        tasks = max(spark.sparkContext.defaultParallelism, *(feed.files // deliveries for feed in feeds))
         while any([feed.deliver_next() for feed in feeds]):
-            with _at_most_partitions(spark, tasks):
-                running = _start(writer, f"{folder}/checkpoint")
-            running.awaitTermination()
+            drain(writer, f"{folder}/checkpoint")
 
 
 class _Feed:
@@ -60,7 +72,6 @@ class _Feed:
         self._waiting = write_loads(history.rows, _delivery_number(history, deliveries), f"{folder}/waiting")
         make_folder(self._spark, self._inbox)
         self.stream = read_inbox(self._spark, self._inbox, schema)
-        self.files = len(self._spark.read.schema(schema).parquet(f"{folder}/waiting").inputFiles())
 
     def deliver_next(self) -> bool:
         """Whether there was another delivery."""
@@ -75,18 +86,3 @@ def _delivery_number(history: History, deliveries: int) -> Column:
     shares = [part / deliveries for part in range(1, deliveries + 1)]
     cuts = history.rows.agg(F.percentile_approx(history.order, shares, 100)).scalar()
     return sum((F.col(history.order) > cuts[position]).cast("int") for position in range(deliveries))
-
-
-def _start(job: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-    return job.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-
-
-@contextmanager
-def _at_most_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
-    """A stream keeps the partitions it starts with and commits each in every batch, however little it holds."""
-    configured = spark.conf.get(_PARTITIONS_SETTING)
-    spark.conf.set(_PARTITIONS_SETTING, min(int(configured), partitions))
-    try:
-        yield
-    finally:
-        spark.conf.set(_PARTITIONS_SETTING, configured)

@@ -6,39 +6,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from hourwise.functions.time import HOUR, floor_to, from_instant, period_number, period_start
-from hourwise.operators import rollup
+from hourwise.functions.time import HOUR, floor_to, moment, period_number, period_start, utc_now
 from hourwise.operators.joins import broadcast_if_small
+from hourwise.operators.rollup import hourly_rollup, large_hours
 from hourwise.operators.versions import first_per_key
-from hourwise.schemas import FEATURE_KEY, IDENTITY, INGESTED_WINDOWS, LONG, TIME, UNVERSIONED_FEATURES, schema
+from hourwise.plans.bounds import read_clock
+from hourwise.schemas import FEATURE_KEY, IDENTITY, INGESTED_WINDOWS, LONG, MEASURES, TIME, UNVERSIONED_FEATURES, schema
 from hourwise.sources.layouts import ByDay, Layout
 from hourwise.sources.table import Table
 from hourwise.streaming.batches import cached
 from hourwise.streaming.event_time import EVENT_TIME, NO_GRACE, duration, from_event_time, with_event_time
 
-LIVE_FEATURES = Layout(schema(*UNVERSIONED_FEATURES, last_ingested_at=TIME), ByDay("ts_hour"), order=FEATURE_KEY)
+LIVE_FEATURES = Layout(
+    schema(*UNVERSIONED_FEATURES, last_ingested_at=TIME), ByDay("ts_hour"), order=FEATURE_KEY, by_hour=True
+)
 
-# Every window that the live job has seen. Within a day, each micro-batch has a folder of its own.
-WINDOW_LOG = Layout(schema(*INGESTED_WINDOWS, batch_id=LONG), ByDay("ts"), subfolders=("batch_id",))
+# Every window that the live job has seen. Within an hour, each micro-batch has a folder of its own.
+WINDOW_LOG = Layout(schema(*INGESTED_WINDOWS, batch_id=LONG), ByDay("ts"), by_hour=True, subfolders=("batch_id",))
+
+# A window that came more often than this is restored by several tasks.
+COPIES_PER_TASK = 100_000
+
+_BATCH_NOTE = "last_batch"
 
 
 def closed_hours(windows: DataFrame, features: Table, grace: timedelta = NO_GRACE) -> DataStreamWriter:
     """Appends each hour once, when a window from ``grace`` after its end is seen; later rows for it are ignored.
 
-    The state of a service-hour is its running measures and a count per distinct rate, so repeated
-    rows take no room.
+    The state is a count per distinct window of the open hours. Every state row has the same small
+    size, and a busy service-hour spreads over all partitions. Closed hours go through the batch rollup.
     """
-    levels = list(rollup.RATE_QUANTILES.values())
-    quantiles = [F.percentile(rate, levels).alias(name) for name, rate in rollup.quantile_columns().items()]
-    groups = (
+    own = features.for_stream()
+    counted = (
         with_event_time(windows, "ts", grace)
-        .groupBy(*IDENTITY, F.window(EVENT_TIME, duration(HOUR)))
-        .agg(*rollup.running_measures(), *quantiles)
-        .withColumn("ts_hour", from_event_time("window.start"))
+        .groupBy(*IDENTITY, *MEASURES.names, F.window(EVENT_TIME, duration(HOUR)))
+        .agg(F.count("*").alias("copies"))
+        .select(*IDENTITY, *MEASURES.names, "copies", from_event_time("window.start").alias("ts"))
     )
-    rows = rollup.with_calendar(rollup.metric_rows(groups, [*IDENTITY, "ts_hour"]))
-    now = F.timestamp_seconds(F.unix_seconds(F.current_timestamp()))
-    return features.sink(rows.withColumn("updated_at", from_instant(now)))
+    return counted.writeStream.foreachBatch(lambda batch, batch_id: publish_closed_hours(batch, batch_id, own))
+
+
+def publish_closed_hours(counted: DataFrame, batch_id: int, features: Table) -> None:
+    """Appends the features of windows that each came ``copies`` times. A repeated batch adds only what is missing."""
+    with cached(counted) as closed:
+        most_copies = closed.agg(F.max("copies")).first()[0]
+        if most_copies is None:
+            return
+        if most_copies > COPIES_PER_TASK:
+            left = F.explode(F.sequence("copies", F.lit(1), F.lit(-COPIES_PER_TASK)))
+            closed = closed.withColumn("copies", left).withColumn("copies", F.least("copies", F.lit(COPIES_PER_TASK)))
+            closed = closed.repartition(int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        windows = closed.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        rows = hourly_rollup(windows).withColumn("updated_at", moment(read_clock(utc_now)))
+
+        last_begun = features.notes.read(_BATCH_NOTE)
+        if last_begun is not None and batch_id <= last_begun:
+            features.append_new(rows, FEATURE_KEY)
+        else:
+            features.notes.write(_BATCH_NOTE, batch_id)
+            features.append(rows)
 
 
 def live_features(windows: DataFrame, log: Table, live: Table) -> DataStreamWriter:
@@ -50,18 +76,17 @@ def update_live_features(batch: DataFrame, batch_id: int, log: Table, live: Tabl
     """Logs a batch and recomputes from the log just the service-hours that it touches.
 
     No row is too late, so a streaming aggregate could never drop its state. The log keeps that
-    history on disk, where only the days touched are read. A batch that comes twice overwrites its
+    history on disk, where only the hours touched are read. A batch that comes twice overwrites its
     own folders and so counts once.
     """
-    log.ensure().replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)))
-    days = log.read_partitions(log.partitions_of(batch))
-    logged = days.where(F.col("batch_id") == batch_id)
-    hours = logged.select(*IDENTITY, period_number("ts", HOUR).alias("hour_number")).distinct()
+    log.ensure().replace_partitions(log.gathered(batch.withColumn("batch_id", F.lit(batch_id))))
+    history = log.read_partitions(log.parts_of(batch))
+    hours = batch.select(*IDENTITY, period_number("ts", HOUR).alias("hour_number")).distinct()
     with cached(hours.select(*IDENTITY, period_start("hour_number", HOUR).alias("ts_hour"))) as touched:
-        affected = days.withColumn("ts_hour", floor_to("ts", HOUR)).join(
+        affected = history.withColumn("ts_hour", floor_to("ts", HOUR)).join(
             broadcast_if_small(touched), touched.columns, "left_semi"
         )
-        with cached(rollup.hourly_rollup(affected, sized_like=days, last_ingested_at=F.max("ingested_at"))) as rows:
+        with cached(hourly_rollup(affected, large=large_hours(history), last_ingested_at=F.max("ingested_at"))) as rows:
             live.ensure().merge(rows, FEATURE_KEY, _fullest_rows)
 
 

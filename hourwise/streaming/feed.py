@@ -16,7 +16,7 @@ def first_deliveries(lines: DataFrame, windows: Table, quarantine: Table) -> Dat
     """Passes on each window's first accepted line and sets rejected lines aside.
 
     A repeat must be recognised however late it comes. The stored table already remembers every
-    window, so a batch is checked against the days it touches and the stream keeps no state.
+    window, so a batch is checked against the hours it touches and the stream keeps no state.
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:

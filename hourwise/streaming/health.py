@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from hourwise.functions.aggregates import exceeds, ratio_of_sums
 from hourwise.functions.objectives import LATENCY, SUCCESS_RATE, request_failed
 from hourwise.functions.time import HOUR, MINUTE, SLOT, hour_of_day
-from hourwise.operators.quantiles import aggregate_with_quantiles
+from hourwise.operators.quantiles import aggregate_with_quantiles, find_large_groups
 from hourwise.operators.versions import current_features
 from hourwise.schemas import DOUBLE, INT, LONG, SERVICE, SHORT, TIME, schema
 from hourwise.sources.layouts import ByMonth, Layout
@@ -77,7 +77,7 @@ def latency_baselines(features: DataFrame, min_values: int = 5) -> DataFrame:
     versions = features.where(LATENCY.is_row()).withColumn("hour", hour_of_day("ts_hour"))
     values = [F.count("p90_latency").alias("values")]
     medians = aggregate_with_quantiles(
-        current_features(versions), keys, values, {"median": "p90_latency"}, [0.5], sized_like=versions
+        current_features(versions), keys, values, {"median": "p90_latency"}, [0.5], find_large_groups(versions, keys)
     )
     return (
         medians.where(F.col("values") >= min_values)

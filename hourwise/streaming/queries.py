@@ -12,21 +12,23 @@ from hourwise.sources import layouts
 from hourwise.sources.dataset import Dataset, scratch_table
 from hourwise.streaming import alerts, evidence, features, feed, health, silence
 from hourwise.streaming.batches import CarriedState
-from hourwise.streaming.delivery import History, replay
+from hourwise.streaming.delivery import History, replay, stream_session
 
 _SUCCESS = ("success_rate", "success_target")
 _RESPONSE = ("response_success_rate", "response_target_percent")
 
 
-def stream_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_rollup(spark: SparkSession, data_dir: str, state_partitions: int | None = None) -> DataFrame:
     """The features of every hour, emitted once when it closes."""
+    spark = stream_session(spark, state_partitions)
     closed = scratch_table(spark, "features", layouts.FEATURES)
     replay(lambda windows: features.closed_hours(windows, closed), History(Dataset(spark, data_dir).windows(), "ts"))
     return closed.read()
 
 
-def stream_live_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_live_features(spark: SparkSession, data_dir: str, state_partitions: int | None = None) -> DataFrame:
     """The live feature table after all windows, the late ones too, have come in order of arrival."""
+    spark = stream_session(spark, state_partitions)
     log = scratch_table(spark, "window-log", features.WINDOW_LOG)
     live = scratch_table(spark, "live-features", features.LIVE_FEATURES)
     arrivals = History(Dataset(spark, data_dir).windows(), "ingested_at")
@@ -34,8 +36,9 @@ def stream_live_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.read()
 
 
-def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_ingest(spark: SparkSession, data_dir: str, state_partitions: int | None = None) -> DataFrame:
     """The first accepted delivery of every window in the raw feed."""
+    spark = stream_session(spark, state_partitions)
     windows = scratch_table(spark, "windows", FEED_WINDOWS)
     quarantine = scratch_table(spark, "quarantine", REJECTED_LINES)
     received = History(Dataset(spark, data_dir).feed(), "line_id")
@@ -43,16 +46,18 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.read()
 
 
-def stream_sliding_burn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_burn_rate(spark: SparkSession, data_dir: str, state_partitions: int | None = None) -> DataFrame:
     """Each application's budget burn over the past hour, at every quarter hour."""
+    spark = stream_session(spark, state_partitions)
     burn_rates = scratch_table(spark, "burn-rates", health.BURN_RATES)
     rates = Dataset(spark, data_dir).windows().select("application_id", "ts", "total_count", *_SUCCESS)
     replay(lambda windows: health.sliding_burn_rate(windows, burn_rates), History(rates, "ts"))
     return burn_rates.read()
 
 
-def stream_alert_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_alert_transitions(spark: SparkSession, data_dir: str, state_partitions: int | None = None) -> DataFrame:
     """Every raising and clearing of a service's alert."""
+    spark = stream_session(spark, state_partitions)
     state = CarriedState(scratch_table(spark, "alert-state", alerts.ALERT_STATE))
     alert_log = scratch_table(spark, "alert-log", alerts.ALERT_LOG)
     rates = Dataset(spark, data_dir).windows().select(*SERVICE, "ts", *_SUCCESS)
@@ -60,8 +65,9 @@ def stream_alert_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_log.read()
 
 
-def stream_silent_services(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silent_services(spark: SparkSession, data_dir: str, state_partitions: int | None = None) -> DataFrame:
     """Every time that a service went unheard for over half an hour."""
+    spark = stream_session(spark, state_partitions)
     state = CarriedState(scratch_table(spark, "last-seen", silence.LAST_SEEN))
     silences = scratch_table(spark, "silences", silence.SILENCES)
     arrivals = Dataset(spark, data_dir).windows().select(*SERVICE, "ingested_at")
@@ -69,8 +75,9 @@ def stream_silent_services(spark: SparkSession, data_dir: str) -> DataFrame:
     return silences.read()
 
 
-def stream_baseline_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_baseline_deviations(spark: SparkSession, data_dir: str, state_partitions: int | None = None) -> DataFrame:
     """The windows over twice as slow as their service usually is at that hour."""
+    spark = stream_session(spark, state_partitions)
     data = Dataset(spark, data_dir)
     baselines = scratch_table(spark, "baselines", health.LATENCY_BASELINES, health.latency_baselines(data.features()))
     deviations = scratch_table(spark, "deviations", health.DEVIATIONS)
@@ -79,16 +86,18 @@ def stream_baseline_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
     return deviations.read()
 
 
-def stream_requests_to_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_requests_to_hourly(spark: SparkSession, data_dir: str, state_partitions: int | None = None) -> DataFrame:
     """Hourly success measures straight from the stream of single requests."""
+    spark = stream_session(spark, state_partitions)
     hours = scratch_table(spark, "request-hours", health.REQUEST_HOURS)
     outcomes = Dataset(spark, data_dir).requests().select("request_id", *SERVICE, "ts", "status_code")
     replay(lambda requests: health.request_hours(requests, hours), History(outcomes, "ts"))
     return hours.read()
 
 
-def stream_ticket_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ticket_evidence(spark: SparkSession, data_dir: str, state_partitions: int | None = None) -> DataFrame:
     """The bad windows around each ticket's opening, and by how long they led it."""
+    spark = stream_session(spark, state_partitions)
     data = Dataset(spark, data_dir)
     matches = scratch_table(spark, "evidence", evidence.EVIDENCE)
     replay(

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 from hourwise.sources.dataset import TABLES
 
-# Set by the clock or by chance, so a definition may leave them out.
-UNSTATED_COLUMNS = {"updated_at", "run_id", "started_at", "finished_at", "duration_seconds"}
+# Set by the clock or by chance, or spelled freely, so a definition may leave them out.
+UNSTATED_COLUMNS = {"updated_at", "run_id", "started_at", "finished_at", "duration_seconds", "line"}
 
 SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 

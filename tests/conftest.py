@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from hourwise.session import local_session
+from hourwise.sources import layouts
 from hourwise.sources.layouts import Layout
 from hourwise.sources.table import Table
+from hourwise.sources.warehouse import Warehouse
 from tests.rows import frame
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -55,3 +57,14 @@ def table(spark: SparkSession, tmp_path: Path) -> Callable[..., Table]:
         return made
 
     return make
+
+
+@pytest.fixture
+def warehouse(table: Callable[..., Table]) -> Callable[..., Warehouse]:
+    """Makes the tables of a refresh from some windows and, if given, stored features."""
+
+    def make(windows: Iterable[dict] | None, features: Iterable[dict] | None = None) -> Warehouse:
+        source = table(layouts.INGESTED_SOURCE, windows)
+        return Warehouse(source, table(layouts.FEATURES, features), table(layouts.AUDIT))
+
+    return make

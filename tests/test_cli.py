@@ -1,7 +1,15 @@
+import json
+from pathlib import Path
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+
 from hourwise.cli import main
+from hourwise.schemas import FEATURES, SchemaMismatch
 from hourwise.sources import layouts
 from tests.comparison import assert_same_rows
-from tests.rows import WORKED_FEATURES, WORKED_WINDOWS, at
+from tests.rows import WORKED_FEATURES, WORKED_WINDOWS, at, both_metrics, feature, values, window
 
 
 def test_refresh_backfill_and_compact_leave_the_worked_example(table, tmp_path, capsys):
@@ -30,3 +38,46 @@ def test_named_queries_are_listed_and_written(spark, sample_dir, tmp_path, capsy
     assert "latest_safe_hour" in capsys.readouterr().out
     main(["query", "latest_safe_hour", "--data", sample_dir, "--output", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).count() == 1
+
+
+def test_sql_readers_see_each_row_once_and_new_months_without_a_further_step(spark, table, tmp_path):
+    features = ["--features", table(layouts.FEATURES).path]
+    january, both_months = (table(layouts.SOURCE, windows).path for windows in (WORKED_WINDOWS[:5], WORKED_WINDOWS))
+    spark.sql("CREATE DATABASE fleet LOCATION {folder}", folder=str(tmp_path / "database"))
+    try:
+        main(["refresh", "--source", january, *features, "--audit", str(tmp_path / "audit"), "--database", "fleet"])
+        assert [spark.table(f"fleet.{name}").count() for name in ("current_features", "rollup_runs")] == [2, 1]
+        hours = ["--start", str(at(0)), "--end", str(at(9))]
+        main(["backfill", "--source", both_months, *features, "--ledger", str(tmp_path / "ledger"), *hours])
+        assert_same_rows(spark.table("fleet.current_features").drop("updated_at", "ts_month").collect(), WORKED_FEATURES)
+        assert spark.table("fleet.hourly_features").count() == 8
+        main(["compact", *features])
+        assert spark.table("fleet.hourly_features").count() == 6
+    finally:
+        spark.sql("DROP DATABASE fleet CASCADE")
+
+
+def test_unsigned_service_ids_survive_upkeep_once_the_table_is_wide_enough(spark, table, tmp_path):
+    ids, source = [2**64 - 1, 2**64 - 2, 2**63, 1], str(tmp_path / "source.parquet")
+    windows = pa.Table.from_pylist([window(at(hour)) for hour in (0, 50, 50, 51)])
+    pq.write_table(windows.set_column(1, "service_id", pa.array(ids, pa.uint64())), source)
+    signed, wide, archive = table(layouts.FEATURES, both_metrics(at(-1))).path, tmp_path / "wide", tmp_path / "archive"
+    cycle = ["upkeep", "--source", source, "--audit", str(tmp_path / "audit"), "--archive", str(archive)]
+    with pytest.raises(SchemaMismatch, match="signed"):
+        main([*cycle, "--features", signed])
+
+    main(["import", "--export", signed, "--features", str(wide), "--unsigned-ids"])
+    main([*cycle, "--features", str(wide), "--retention-days", "1"])
+    for path, expected in ((wide, {2**64 - 2, 2**63}), (archive, {10, 2**64 - 1})):
+        assert {int(own) for (own,) in values(spark.read.parquet(str(path)), "service_id")} == expected
+
+
+def test_exporting_again_leaves_one_faithful_line_per_key(table, tmp_path):
+    name = 'a "b"\r\n\té\u2028'
+    features = table(layouts.FEATURES, [feature(at(0), service=name, updated_at=at(hour)) for hour in (2, 3)])
+    places = ["--lines", str(tmp_path / "export"), "--quarantine", str(tmp_path / "quarantine")]
+    for _ in range(2):
+        main(["export", "--features", features.path, *places])
+    (line,) = b"".join(map(Path.read_bytes, tmp_path.glob("export/lines/ts_month=202401/*.txt"))).splitlines()
+    times = {"ts_hour": "2024-01-31 22:00:00", "updated_at": "2024-02-01 01:00:00"}
+    assert json.loads(line) == dict.fromkeys(FEATURES.names) | feature(at(0), service=name) | times

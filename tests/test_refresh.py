@@ -24,15 +24,6 @@ from tests.rows import WORKED_FEATURES, WORKED_WINDOWS, at, both_metrics, featur
 OUTCOME = RUNS.names[3:-1]
 
 
-@pytest.fixture
-def warehouse(table):
-    def make(windows, features=None):
-        source = table(layouts.INGESTED_SOURCE, windows)
-        return Warehouse(source, table(layouts.FEATURES, features), table(layouts.AUDIT))
-
-    return make
-
-
 def outcome(run):
     return tuple(run[name] for name in OUTCOME)
 

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from hourwise.operators import quantiles
+from hourwise.operators import quantiles, queries
 from hourwise.operators.progress import closed_windows
 from hourwise.operators.rollup import hourly_rollup, local_hourly_rollup
 from hourwise.operators.versions import current_features
@@ -63,12 +63,12 @@ def test_quantiles_interpolate_linearly(spark, hours):
 def test_spreading_large_groups_changes_nothing(spark, configure, monkeypatch, job, most_named_groups):
     hot = [window(at(), number / 7 % 100, response_success_rate=None) for number in range(1500)]
     windows = frame(spark, WINDOWS, awkward_tables(seed=2)["metrics_5m"] + hot).repartition(3)
-    assert quantiles.find_large_groups(windows, ["service"]) is None
+    assert quantiles.find_large_groups(windows, ["service"]).predicate is None
     expected = job(windows).collect()
 
     monkeypatch.setattr(quantiles, "LARGE_GROUP_ROWS", 30)
     monkeypatch.setattr(quantiles, "MOST_NAMED_GROUPS", most_named_groups)
-    assert quantiles.find_large_groups(windows, ["service"]) is not None
+    assert quantiles.find_large_groups(windows, ["service"]).predicate is not None
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     assert_same_rows(job(windows).collect(), expected)
 
@@ -79,3 +79,13 @@ def test_both_metrics_take_one_scan_one_shuffle_and_no_python(spark, sample_dir,
     assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Python")) == (1, 1, 0)
     assert "GreaterThanOrEqual(ts," in plan
     assert "ingested_at" not in plan
+
+
+@pytest.mark.parametrize(("query", "searches"), [(queries.hourly_window_count, False), (queries.hourly_rate_quantiles, True)])
+def test_only_quantiles_start_a_job_while_their_plan_is_built(spark, sample_dir, capsys, query, searches):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", query.__name__)
+    query(spark, sample_dir).explain()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert bool(context.statusTracker().getJobIdsForGroup(query.__name__)) == searches
+    assert ("collect_list" in capsys.readouterr().out) == searches

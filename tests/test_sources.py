@@ -56,7 +56,6 @@ def test_a_registered_table_shows_partitions_written_before_and_after(spark, tab
     try:
         source.register("registered_windows")
         source.append(frame(spark, WINDOWS, [window(at(5))]))
-        source.register("registered_windows")
         assert values(spark.table("registered_windows"), "ts_day") == [("2024-01-31",), ("2024-02-01",)]
     finally:
         spark.sql("DROP TABLE IF EXISTS registered_windows")

@@ -9,7 +9,7 @@ from hourwise.sources import layouts
 from hourwise.sources.layouts import Layout
 from hourwise.streaming import alerts, evidence, features, feed, health, silence
 from hourwise.streaming.batches import CarriedState
-from hourwise.streaming.delivery import drain, read_inbox
+from hourwise.streaming.delivery import drain, read_inbox, stream_session
 from tests.comparison import assert_same_rows
 from tests.rows import CHECKOUT, WORKED_FEATURES, WORKED_WINDOWS, at, frame, line, request, ticket, values, window
 
@@ -57,6 +57,33 @@ def test_grace_keeps_an_hour_open_for_stragglers(start, table):
     assert values(closed.read(), "total_windows", "success_rate_p50") == [(2, 95), (2, 100)]
 
 
+def test_a_busy_hour_is_many_small_state_rows_over_all_partitions(spark, start, table, tmp_path):
+    closed = table(layouts.FEATURES)
+    deliver = start(lambda windows: features.closed_hours(windows, closed), schemas.WINDOWS)
+    deliver([window(at(0), rate) for rate in range(101)] * 2)
+    state = spark.read.format("statestore").load(str(tmp_path / "checkpoint"))
+    assert (state.count(), state.select("partition_id").distinct().count()) == (101, 4)
+    deliver([window(at(1))])
+    assert values(closed.read(), "total_windows", "success_rate_p25")[0] == (202, 25)
+
+
+def test_a_batch_that_comes_again_completes_its_hours_and_many_copies_all_count(spark, table, monkeypatch):
+    monkeypatch.setattr(features, "COPIES_PER_TASK", 3)
+    closed = table(layouts.FEATURES).for_stream()
+    counted = [window(at(0), 90, copies=7), window(at(0), 100, copies=3), window(at(1), copies=1)]
+    for rows in (counted[:2], counted):
+        features.publish_closed_hours(frame(spark, schemas.schema(*schemas.WINDOWS, copies=schemas.LONG), rows), 0, closed)
+    found = closed.read().where("metric = 'success_rate'")
+    assert values(found, "ts_hour", "total_windows", "success_rate_avg") == [(at(0), 10, 93), (at(1), 1, 100)]
+
+
+def test_state_partitions_are_set_in_a_session_of_the_streams_own(spark):
+    own = stream_session(spark, state_partitions=2)
+    assert stream_session(spark) is spark
+    assert [session.conf.get("spark.sql.shuffle.partitions") for session in (spark, own)] == ["4", "2"]
+    assert own.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
+
+
 def test_live_features_take_late_rows_and_count_a_repeated_batch_once(spark, table):
     log, live = table(features.WINDOW_LOG), table(features.LIVE_FEATURES)
     batches = [[window(at(0), 90), window(at(1)), window(at(50))], [window(at(0), 100, ingested_at=at(70))]]

@@ -1,9 +1,11 @@
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from hourwise.operators.versions import current_features
 from hourwise.plans import deliveries, identity, status, upkeep, validation
+from hourwise.plans.archive import ARCHIVE, archive_old_days, drop_hours_before, write_archive
 from hourwise.schemas import FEATURES, INGESTED_WINDOWS, SchemaMismatch
 from hourwise.sources import layouts
 from hourwise.sources import table as table_module
@@ -23,7 +25,7 @@ VERSIONS = [
 
 
 def files(table: Table, partition: str = "*") -> set[Path]:
-    return set(Path(table.path).glob(f"{partition}/*.parquet"))
+    return set(Path(table.path).glob(f"{partition}/**/*.parquet"))
 
 
 def test_compaction_keeps_whole_winning_rows_and_can_stop_between_months(table):
@@ -47,6 +49,14 @@ def test_only_months_that_changed_are_compacted_again(spark, table):
     assert features.read().count() == 3
 
 
+def test_compacted_files_hold_separate_ranges_of_applications(table, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    features = table(layouts.FEATURES, [feature(at(0), application_id=number) for number in range(40)])
+    upkeep.compact(features)
+    ranges = sorted(pq.read_table(path)["application_id"].to_pylist() for path in files(features))
+    assert len(ranges) > 1 and sum(ranges, []) == list(range(40))
+
+
 def test_upkeep_refuses_a_flat_feature_table(spark, table):
     flat = Table(spark, table(Layout(FEATURES), VERSIONS).path, layouts.FEATURES)
     with pytest.raises(ValueError, match="not partitioned"):
@@ -60,23 +70,23 @@ def test_nothing_is_replaced_in_a_table_that_someone_else_started(spark, table):
     with pytest.raises(PermissionError):
         upkeep.compact(foreign)
     with pytest.raises(PermissionError):
-        upkeep.drop_hours_before(foreign, at(2))
+        drop_hours_before(foreign, at(2))
     assert foreign.files() == before
 
 
 def test_archiving_survives_a_stop_between_its_two_writes_and_a_partial_backfill(spark, table):
     old, kept = [at(0), at(1), at(25)], [at(26), at(26 + 14 * 24)]
-    features, archive = table(layouts.FEATURES, map(feature, old + kept)), table(upkeep.ARCHIVE, [])
+    features, archive = table(layouts.FEATURES, map(feature, old + kept)), table(ARCHIVE, [])
     archived = [(at(0).date(), 2, 24), (at(25).date(), 1, 12)]
 
-    upkeep.write_archive(features, archive, cutoff=at(26))
-    upkeep.archive_old_days(features, archive)
+    write_archive(features, archive, cutoff=at(26))
+    archive_old_days(features, archive)
     assert values(archive.read(), "day", "hours", "total_windows") == archived
     assert values(features.read(), "ts_hour") == [(hour,) for hour in kept]
 
     february = files(features, "ts_month=202402")
     features.append(frame(spark, FEATURES, [feature(at(1), updated_at=at(999))]))
-    upkeep.archive_old_days(features, archive)
+    archive_old_days(features, archive)
     assert values(archive.read(), "day", "hours", "total_windows") == archived
     assert files(features, "ts_month=202402") == february
 
@@ -100,6 +110,15 @@ def test_the_latest_delivery_wins_in_any_order_of_loads(spark, table, monkeypatc
     assert untouched < files(latest)
 
 
+def test_one_late_row_rewrites_only_its_hour(spark, table):
+    latest = table(deliveries.LATEST_WINDOWS)
+    deliveries.upsert_windows(frame(spark, INGESTED_WINDOWS, [window(at(hour)) for hour in (-1, 0, 1)]), latest)
+    before = files(latest)
+    deliveries.upsert_windows(frame(spark, INGESTED_WINDOWS, [window(at(0, 5), ingested_at=at(70))]), latest)
+    assert {path.parent.name for path in before ^ files(latest)} == {"hour_of_day=22"}
+    assert latest.read().count() == 4
+
+
 def test_a_load_over_many_days_writes_few_files(spark, table, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     arrivals = [window(at(24 * day), service_id=service) for day in range(10) for service in range(20)]
