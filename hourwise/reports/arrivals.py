@@ -4,8 +4,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourwise.functions.aggregates import sum_or_zero
+from hourwise.functions.frames import before
 from hourwise.functions.objectives import misses_any_objective
-from hourwise.functions.time import DAY, HOUR, MINUTE, SLOT, day_of, floor_to, period_start, seconds_between
+from hourwise.functions.time import (
+    DAY,
+    HOUR,
+    MINUTE,
+    SLOT,
+    day_of,
+    floor_to,
+    period_number,
+    period_start,
+    seconds_between,
+)
 from hourwise.operators.joins import broadcast_if_small
 from hourwise.operators.quantiles import aggregate_with_quantiles
 from hourwise.operators.schedule import DUE_MINUTE, next_due, publication_times
@@ -86,14 +97,25 @@ def fast_clocks(windows: DataFrame, minute: int = DUE_MINUTE) -> DataFrame:
     ``refreshes_misled`` counts the refreshes that saw such a window before its hour had begun, and
     so closed the hour that was really in flight, for every service.
     """
-    seen_at = next_due(F.col("ingested_at"), minute)
-    return (
+    spans = (
         windows.where(F.col("ts") > F.col("ingested_at"))
-        .groupBy(*SERVICE)
+        .groupBy(*SERVICE, period_number(next_due(F.col("ingested_at"), minute), HOUR).alias("first_refresh"))
         .agg(
             F.count("*").alias("future_rows"),
             F.max(seconds_between("ingested_at", "ts")).alias("most_seconds_ahead"),
             F.max("ingested_at").alias("last_sent_at"),
-            F.count_distinct(F.when(floor_to("ts", HOUR) > seen_at, seen_at)).alias("refreshes_misled"),
+            F.max(period_number("ts", HOUR)).alias("end_refresh"),
+        )
+    )
+    # Refreshes are numbered by their hour. Each span of misled ones adds what no earlier span has counted.
+    counted_until = F.max("end_refresh").over(before(Window.partitionBy(*SERVICE).orderBy("first_refresh")))
+    added = F.greatest(F.col("end_refresh") - F.greatest("first_refresh", counted_until), F.lit(0))
+    return (
+        spans.withColumn("added", added)
+        .groupBy(*SERVICE)
+        .agg(
+            F.sum("future_rows").alias("future_rows"),
+            *(F.max(name).alias(name) for name in ("most_seconds_ahead", "last_sent_at")),
+            F.sum("added").alias("refreshes_misled"),
         )
     )

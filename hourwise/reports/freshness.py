@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourwise.functions.aggregates import sum_or_zero, sums
-from hourwise.functions.objectives import LATENCY, SUCCESS_RATE
+from hourwise.functions.objectives import METRICS
 from hourwise.functions.time import DAY, HOUR, HOURS_PER_DAY, day_of, period_number, period_start
 from hourwise.operators import progress
 from hourwise.operators.timeline import calendar
 from hourwise.schemas import NAMED_SERVICE, REPLACEMENT_KEY, SERVICE
+from hourwise.sources.folders import cut_lineage
 
 
 def pending_range(windows: DataFrame, features: DataFrame) -> DataFrame:
@@ -30,19 +31,26 @@ def pending_range(windows: DataFrame, features: DataFrame) -> DataFrame:
 
 def hour_completeness(features: DataFrame) -> DataFrame:
     """Every calendar hour of the feature table: whether it is complete, the cursor, or a hole behind it."""
-    services = (
-        features.groupBy("ts_hour", *NAMED_SERVICE)
-        .agg((F.bool_or(SUCCESS_RATE.is_row()) & F.bool_or(LATENCY.is_row())).alias("is_whole"))
+    has = {f"has_{metric.name}": metric.is_row() for metric in METRICS}
+    is_service = F.col("metric").isNull()
+    hours = cut_lineage(
+        features.withColumns(has)
+        .groupingSets([("ts_hour", *NAMED_SERVICE), ("ts_hour", "metric")], "ts_hour", *NAMED_SERVICE, "metric")
+        .agg(F.least(*map(F.bool_or, has)).alias("is_whole"))
         .groupBy("ts_hour")
-        .agg(F.count("*").alias("services"), F.count_if(~F.col("is_whole")).alias("partial_services"))
+        .agg(
+            F.count("metric").cast("int").alias("metrics"),
+            F.count_if(is_service).alias("services"),
+            F.count_if(is_service & ~F.col("is_whole")).alias("partial_services"),
+        )
+        .withColumn("complete", F.col("metrics") == len(METRICS))
     )
     hour, cursor = F.col("ts_hour"), F.col("cursor_hour")
     return (
-        calendar(features, "ts_hour", HOUR, "ts_hour")
-        .join(progress.metrics_per_hour(features), "ts_hour", "left")
-        .join(services, "ts_hour", "left")
+        calendar(hours, "ts_hour", HOUR, "ts_hour")
+        .join(hours, "ts_hour", "left")
         .fillna({"metrics": 0, "complete": False, "services": 0, "partial_services": 0})
-        .withColumn("cursor_hour", progress.cursor(features).scalar())
+        .withColumn("cursor_hour", hours.where("complete").agg(F.max("ts_hour")).scalar())
         .select(
             "ts_hour",
             "metrics",

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from hourwise.functions.aggregates import sums
 from hourwise.functions.objectives import Metric, misses_any_objective
 from hourwise.functions.time import HOUR, MICROSECOND, ORIGIN, SLOT, moment, month_key, period_number
+from hourwise.operators.intervals import with_covered
 from hourwise.operators.per_metric import aggregate_per_metric
 from hourwise.operators.ranges import SINGLE_ROWS, block_start, with_covering_blocks, with_enclosing_blocks
-from hourwise.operators.timeline import join_as_of, timeline
 from hourwise.schemas import MAINTENANCE, SERVICE
 from hourwise.sources.folders import cut_lineage
 
@@ -35,20 +35,11 @@ def covered_times(incidents: DataFrame) -> DataFrame:
 
 
 def compliance_outside_maintenance(windows: DataFrame, incidents: DataFrame) -> DataFrame:
-    """Monthly breach ratios per service and metric, leaving out the windows under planned maintenance.
-
-    A window is excused if the latest end among the tickets begun by then lies after it, which is
-    one as-of lookup for the service's tickets and one for the application's.
-    """
-    tickets = covered_times(incidents.where(F.col("kind") == MAINTENANCE)).withColumnsRenamed(
-        {"covers_from": "since", "covers_until": "value"}
+    """Monthly breach ratios per service and metric, leaving out the windows under planned maintenance."""
+    planned = covered_times(incidents.where(F.col("kind") == MAINTENANCE)).withColumnsRenamed(
+        {"covers_from": "since", "covers_until": "until"}
     )
-    for_service = F.col("service_id").isNotNull()
-    looked_up = windows
-    for name, keys, applies in (("own", SERVICE, for_service), ("shared", ["application_id"], ~for_service)):
-        segments = timeline(tickets.where(applies), windows, keys, "ts").where(F.col("value") > F.col("since"))
-        looked_up = join_as_of(looked_up, segments, keys, "ts", f"{name}_maintenance_end")
-    excused = F.coalesce(F.greatest("own_maintenance_end", "shared_maintenance_end") > F.col("ts"), F.lit(False))
+    looked_up, excused = with_covered(windows, "ts", planned, "is_excused"), F.col("is_excused")
 
     def tallies(metric: Metric) -> dict[str, Column]:
         counted_bad = F.count_if(metric.is_bad() & ~excused)

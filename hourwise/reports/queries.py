@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hourwise.operators.progress import closed_windows
 from hourwise.reports import (
     arrivals,
+    attribution,
+    backtest,
     baselines,
     breaches,
     budgets,
@@ -120,6 +122,12 @@ def burn_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return budgets.burn_alerts(Dataset(spark, data_dir).windows())
 
 
+def alert_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many burn-rate alerts were real, how many outages they caught, and how early."""
+    data = Dataset(spark, data_dir)
+    return backtest.backtest_alerts(data.windows(), data.incidents())
+
+
 def monthly_slo_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each service met its objectives in each month."""
     return compliance.monthly_compliance(Dataset(spark, data_dir).features())
@@ -188,6 +196,11 @@ def latency_trend_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.latency_trend(Dataset(spark, data_dir).features())
 
 
+def latency_change_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which services made an application slower from day to day, and which only took more of its traffic."""
+    return attribution.latency_attribution(Dataset(spark, data_dir).features())
+
+
 def feature_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the last week's rates, traffic and latency have moved from the earlier ones."""
     return baselines.distribution_drift(Dataset(spark, data_dir).features())

@@ -5,6 +5,6 @@ WITH ahead AS (
 )
 SELECT application_id, service_id, count(*) AS future_rows,
        max(date_diff('second', ingested_at, ts)) AS most_seconds_ahead, max(ingested_at) AS last_sent_at,
-       count(DISTINCT seen_at) FILTER (date_trunc('hour', ts) > seen_at) AS refreshes_misled
+       len(list_distinct(flatten(list(range(seen_at, date_trunc('hour', ts), INTERVAL 1 HOUR))))) AS refreshes_misled
 FROM ahead
 GROUP BY application_id, service_id
