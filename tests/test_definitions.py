@@ -13,6 +13,24 @@ from tests.comparison import assert_matches_sql
 QUERIES = named_queries()
 DEFINED = [name for name in QUERIES if name in definition_files()]
 
+# The rollup's steps and the jobs that write the feature table always meet the edge cases; the others on request.
+CORE = {name for name, query in QUERIES.items() if query.__module__ == "hourwise.operators.queries"} | {
+    "hourly_features",
+    "incremental_rollup",
+    "chunked_backfill",
+    "resume_partial_hour",
+    "rollup_success_rate",
+    "rollup_latency",
+    "ensure_hourly_table",
+    "ensure_audit_table",
+    "append_hourly_features",
+    "append_run_audit",
+    "feature_table_upkeep",
+    "pending_range",
+    "stream_hourly_rollup",
+}
+EDGE_CASES = [pytest.param(name, marks=() if name in CORE else pytest.mark.exhaustive) for name in QUERIES]
+
 
 def run_selected(request, test, spark, data_dir) -> dict[str, Future]:
     """Runs and compares the queries selected for ``test``, several at a time because each is too small for all cores.
@@ -54,15 +72,13 @@ def test_sample_tables(on_sample_tables, name, capsys):
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", capsys.readouterr().out)
 
 
-@pytest.mark.exhaustive
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", EDGE_CASES)
 def test_awkward_tables(on_awkward_tables, name):
     _, rows = on_awkward_tables[name].result()
     assert name in DEFINED or rows > 0
 
 
-@pytest.mark.exhaustive
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", EDGE_CASES)
 def test_empty_tables(on_empty_tables, name):
     _, rows = on_empty_tables[name].result()
     assert name in DEFINED or rows == 0
