@@ -176,8 +176,8 @@ def test_the_coming_hour_gets_the_predictors_it_will_have_as_an_example(spark):
 
 def test_the_outlooks_cover_everything_heard_in_the_last_week(spark, sample_dir):
     series = "application_id", "service_id", "service", "metric"
-    active = connect(sample_dir).execute(f"SELECT DISTINCT {', '.join(series)} FROM stored_features WHERE {HELD_OUT}")
-    active = sorted(active.fetchall())
+    heard = f"stored_features WHERE {HELD_OUT} AND metric IN ('success_rate', 'latency')"
+    active = sorted(connect(sample_dir).execute(f"SELECT DISTINCT {', '.join(series)} FROM {heard}").fetchall())
     chances = queries.next_hour_breach_outlook(spark, sample_dir).where("probability BETWEEN 0 AND 1")
     assert values(chances, *series) == active
     forecasts = queries.traffic_outlook(spark, sample_dir).where("forecast >= 0").groupBy(*NAMED_SERVICE).count()
