@@ -40,9 +40,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return keeping_columns(docs, lambda rows: mix(rows, mix_levels(), word_tokens(), MIX_SIZE), "lang", "source")
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, token_folder: str | None = None) -> DataFrame:
     """Writes the token files, and returns each document's place and checksum in them."""
-    return export_tokens(docs)
+    return export_tokens(docs, token_folder)
 
 
 STAGES = [
@@ -54,11 +54,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Takes the folder's documents through all stages, each written as Parquet and read by the next."""
+def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
+    """Takes the folder's documents through all stages, each written as Parquet and read by the next.
+
+    The token files go to the new ``token_folder``, or else to the shared scratch space.
+    """
     docs = read_table(spark, sf_dir, "documents")
     *filters, (_, last) = STAGES
     with temporary_stage(spark) as stage:
         for _, function in filters:
             docs = stage(function(spark, docs, sf_dir))
-        return staged(last(spark, docs, sf_dir))
+        return staged(last(spark, docs, sf_dir, token_folder))
