@@ -37,8 +37,8 @@ class RepetitionLimits:
 
     min_words: int = 50
     repeat_words_percent: int = 50
-    line_coverage: float = 0.3
-    ngram_coverage: Mapping[int, float] = field(default_factory=lambda: {3: 0.45, 5: 0.4, 7: 0.35, 10: 0.3})
+    line_coverage: float = 0.2
+    ngram_coverage: Mapping[int, float] = field(default_factory=lambda: {3: 0.25, 5: 0.2, 7: 0.18, 10: 0.15})
 
 
 def judge_repetition(documents: DataFrame, limits: RepetitionLimits = RepetitionLimits()) -> DataFrame:

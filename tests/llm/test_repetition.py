@@ -53,11 +53,13 @@ def test_a_text_on_a_limit_passes_and_one_beyond_it_fails(spark):
     verdicts = {
         prose(49, 1): (True, False),
         prose(50, 1): (False, True),
-        " ".join(plain[:75] + plain[:25]): (False, True),
+        " ".join(plain[:75] + plain[:25]): (False, False),
         " ".join(plain[:74] + plain[:25]): (True, False),
-        "\n".join(plain[:70] + plain[:30][::-1]): (False, True),
-        "\n".join(plain[:69] + plain[:30][::-1]): (False, False),
-        " ".join(plain[:60] + [word * 9 for word in words(12, 2)] * 2): (False, False),
+        " ".join(plain[:85] + plain[:15]): (False, True),
+        " ".join(plain[:84] + plain[:15]): (False, False),
+        "\n".join(plain[:80] + plain[:20][::-1]): (False, True),
+        "\n".join(plain[:79] + plain[:20][::-1]): (False, False),
+        " ".join(plain[:60] + [word * 9 for word in words(4, 2)] * 2): (False, False),
         None: (True, False),
     }
     judged = judge_repetition(documents(spark, enumerate(verdicts)))
