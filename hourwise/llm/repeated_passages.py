@@ -3,7 +3,8 @@
 One suffix array over a corpus would be several times its size. Instead, suffixes are dealt to
 shards by their ``seeds``, and each shard runs a ``SuffixIndex`` of its own:
 
-1. Texts are packed into compressed bundles of a few megabytes, which are staged once.
+1. Texts are packed into compressed bundles of a few megabytes, which are staged once. A text with
+   the SHA-256 digest of an earlier one goes whole, and takes no further part.
 2. A census counts the documents of every seed. A suffix whose seed no other document has cannot
    match, and never leaves its bundle.
 3. The others go to their seed's shard, as runs. Those of a very frequent seed go one by one to the
@@ -12,11 +13,12 @@ shards by their ``seeds``, and each shard runs a ``SuffixIndex`` of its own:
 4. Each shard feeds its passages to the index in batches, by ascending ``doc_id``, and the matches
    go back to their bundles to be cut out.
 
-Hashes only decide where bytes go. Whether they match is decided on the bytes.
+Seeds only decide where bytes go. Whether they match is decided on the bytes.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +27,14 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourwise.llm.frames import staged
+from hourwise.llm.frames import skewed_join, staged
 from hourwise.llm.seeds import SHORTEST_LENGTH, Runs, seeded_runs
 from hourwise.llm.suffix_index import SuffixIndex
 from hourwise.llm.texts import GOLDEN, bounded_slices, offsets_of, spread, utf8, word_hashes
 
 MATCH_BYTES = 50
 
-_BUNDLES = "doc_ids array<long>, bounds array<long>, data binary, size long"
+_BUNDLES = "doc_ids array<long>, digests array<binary>, bounds array<long>, data binary, size long"
 _TALLIES = "shard long, bundle long, seeds array<int>, holders array<short>"
 _ANSWERS = "bundle long, seeds array<long>, is_frequent array<boolean>"
 _PASSAGES = "shard long, bundle long, doc_id long, start long, end long, passage binary"
@@ -70,8 +72,9 @@ def remove_repeated_passages(
         raise ValueError(f"a match must have at least {SHORTEST_LENGTH} bytes")
     texts = documents.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
     packed = texts.mapInArrow(lambda batches: _bundles(batches, sharding.bundle_bytes), _BUNDLES)
-    bundles = staged(packed.withColumn("bundle", F.monotonically_increasing_id()), _BUNDLE_FILES)
-    search = _Search(length, sharding, corpus_bytes=bundles.agg(F.sum("size")).first()[0] or 0)
+    stored = staged(packed.withColumn("bundle", F.monotonically_increasing_id()), _BUNDLE_FILES)
+    search = _Search(length, sharding, corpus_bytes=stored.agg(F.sum("size")).first()[0] or 0)
+    bundles = stored.drop("digests").join(_copies(stored).hint("merge"), "bundle", "left")
 
     # Spark counts a function's parameters to see whether it wants the key, and would count ``self`` too.
     def in_shards(rows: DataFrame, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
@@ -83,21 +86,34 @@ def remove_repeated_passages(
 
     answers = in_shards(bundles.mapInArrow(search.tally, _TALLIES), search.answer, _ANSWERS)
     matches = in_shards(in_bundles(answers, search.deal, _PASSAGES), search.match, _MATCHES)
-    return in_bundles(matches, _cut, _RESULT)
+    return in_bundles(matches, search.cut, _RESULT)
+
+
+def _copies(bundles: DataFrame) -> DataFrame:
+    """Per ``bundle``, the places of the texts that a smaller ``doc_id`` has too."""
+    listed = F.posexplode(F.arrays_zip(F.col("doc_ids").alias("doc_id"), F.col("digests").alias("digest")))
+    texts = bundles.select("bundle", listed.alias("place", "text")).select("bundle", "place", "text.*")
+    owned = skewed_join(texts, texts.groupBy("digest").agg(F.min("doc_id").alias("owner")), ["digest"])
+    return owned.where("owner < doc_id").groupBy("bundle").agg(F.collect_list("place").alias("copies"))
 
 
 class _Bundle:
-    """Texts in a row: their ``data``, the ``bounds`` between them and their ``doc_ids``."""
+    """Texts in a row: their ``data``, the ``bounds`` between them, their ``doc_ids`` and which are ``copies``."""
 
     def __init__(self, row: pa.Table | pa.RecordBatch):
         self.number = row["bundle"][0].as_py()
         self.doc_ids = row["doc_ids"][0].values
         self.bounds = row["bounds"][0].values.to_numpy()
         self.data = zstandard.decompress(row["data"][0].as_py())
+        self.copies = np.array(row["copies"][0].as_py() or [], np.int64)
+
+    def places(self, positions: np.ndarray) -> np.ndarray:
+        """Which text each position lies in."""
+        return np.searchsorted(self.bounds, positions, "right") - 1
 
     def holders(self, positions: np.ndarray) -> pa.Array:
         """The ``doc_id`` at each position."""
-        return self.doc_ids.take(np.searchsorted(self.bounds, positions, "right") - 1)
+        return self.doc_ids.take(self.places(positions))
 
 
 @dataclass(frozen=True)
@@ -161,13 +177,23 @@ class _Search:
             found.append((bundles[rows[opens]], positions[opens], positions[np.roll(opens, -1)] + self.length))
         return pa.table(_lists_by(*map(np.concatenate, zip(*found))), ["bundle", "starts", "ends"])
 
+    def cut(self, row: pa.Table, matches: pa.Table) -> pa.Table:
+        """The documents of a bundle without their matches. A copy is one match, if it is long enough."""
+        bundle = _Bundle(row)
+        copies = bundle.copies[np.diff(bundle.bounds)[bundle.copies] >= self.length]
+        starts = np.append(pc.list_flatten(matches["starts"]).to_numpy(), bundle.bounds[copies])
+        ends = np.append(pc.list_flatten(matches["ends"]).to_numpy(), bundle.bounds[copies + 1])
+        return _without_ranges(bundle, np.sort(starts), np.sort(ends))
+
     def _runs(self, bundle: _Bundle) -> Runs:
-        """The runs of the rows with an id. A seed is shortened to its census shard above 32 bits of its hash."""
+        """The runs of the originals with an id. A seed is shortened to its census shard above 32 bits of its hash."""
         none = Runs(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))
         starts, strings, seeds = map(np.concatenate, zip(none, *seeded_runs(bundle.data, bundle.bounds, self.length)))
         shards = self.corpus_bytes // self.sharding.census_bytes + 1
-        has_id = bundle.holders(starts).is_valid().to_numpy(False)
-        return Runs(starts[has_id], strings[has_id], (seeds[has_id] % np.uint64(shards << 32)).view(np.int64))
+        takes_part = bundle.doc_ids.is_valid().to_numpy(False)
+        takes_part[bundle.copies] = False
+        kept = takes_part[bundle.places(starts)]
+        return Runs(starts[kept], strings[kept], (seeds[kept] % np.uint64(shards << 32)).view(np.int64))
 
     def _passages(
         self, bundle: _Bundle, starts: np.ndarray, strings: np.ndarray, routes: np.ndarray | None = None
@@ -201,6 +227,7 @@ def _bundles(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[pa.
         yield pa.record_batch(
             {
                 "doc_ids": pa.array([part["doc_id"].to_pylist()], pa.list_(pa.int64())),
+                "digests": [[sha256(text).digest() for text in texts]],
                 "bounds": [bounds],
                 "data": [zstandard.compress(b"".join(texts))],
                 "size": bounds[-1:],
@@ -208,13 +235,9 @@ def _bundles(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[pa.
         )
 
 
-def _cut(row: pa.Table, matches: pa.Table) -> pa.Table:
-    """The documents of a bundle without their matches."""
-    bundle = _Bundle(row)
-    starts, ends = (np.sort(pc.list_flatten(matches[name]).to_numpy()) for name in ("starts", "ends"))
-
-    # With starts and ends sorted apart, a span opens where all earlier ranges have ended, or a text begins.
-    owners = np.searchsorted(bundle.bounds, starts, "right") - 1
+def _without_ranges(bundle: _Bundle, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
+    """With starts and ends sorted apart, a span opens where all earlier ranges have ended, or a text begins."""
+    owners = bundle.places(starts)
     opens = (starts > np.roll(ends, 1)) | (np.diff(owners, prepend=-1) != 0)
     starts, ends, owners = starts[opens], ends[np.roll(opens, -1)], owners[opens]
     first_spans = np.searchsorted(owners, np.arange(len(bundle.bounds)))
