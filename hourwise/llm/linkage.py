@@ -68,7 +68,8 @@ def bucket_components(
     while not members.isEmpty():
         quota *= PIVOT_GROWTH
         is_pivot = (F.col("component") != F.col("largest")) & (F.pmod(F.xxhash64("node"), "outsiders") < quota)
-        forest = union_find(links(_pivot_pairs(members.withColumn("is_pivot", is_pivot), threshold)).union(forest), stage)
+        pairs = _pivot_pairs(members.withColumn("is_pivot", is_pivot), threshold)
+        forest = union_find(links(pairs).union(forest), stage)
         members = members.where(~is_pivot & (F.col("outsiders") > quota))
         if not members.isEmpty():
             members = stage(_still_open(members, forest))

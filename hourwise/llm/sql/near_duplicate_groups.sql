@@ -4,7 +4,9 @@ WITH RECURSIVE texts AS (
     FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER in_order, lead(word, 2) OVER in_order) AS shingle
-    FROM (SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+    FROM (
+        SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
+    )
     WINDOW in_order AS (PARTITION BY doc_id ORDER BY place)
     QUALIFY place <= greatest(n_words - 2, 1)
 ), sized AS (

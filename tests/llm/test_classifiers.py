@@ -48,7 +48,8 @@ def test_languages_are_told_apart_on_whole_texts_and_letterless_ones_are_undeter
     expected = {prose(8, "new", parts).upper(): name for name, parts in TONGUES.items()}
     expected[prose(20_000, 1, TONGUES["aa"]) + " " + prose(200_000, 1, TONGUES["bb"])] = "bb"
     expected |= dict.fromkeys([None, "", "12 + 3 😀"], "und")
-    rows = identify_languages(documents(spark, [(None, text, "cc") for text in [*expected, *ODD_TEXTS]]), model).collect()
+    mislabelled = documents(spark, [(None, text, "cc") for text in [*expected, *ODD_TEXTS]])
+    rows = identify_languages(mislabelled, model).collect()
     assert {row.text: row.lang_pred for row in rows if row.text in expected} == expected
     assert all(0 <= row.score <= 1 and (row.score == 0 or row.lang_pred in TONGUES) for row in rows)
 
@@ -68,7 +69,8 @@ def test_quality_is_learned_from_subwords_and_judged_on_whole_texts(spark):
 
     examples = documents(spark, [(seed, text(seed, seed % 2)) for seed in range(60)] + [(60, None), (None, "x")])
     labels = [(seed, seed % 2) for seed in range(61)] + [(0, 0), (1, None), (2, 7), (None, 1), (999, 1)]
-    model = train_quality_model(examples, table(spark, "doc_id long, quality int", labels), TrainingSettings(min_steps=600))
+    settings = TrainingSettings(min_steps=600)
+    model = train_quality_model(examples, table(spark, "doc_id long, quality int", labels), settings)
 
     good, bad, mostly_bad = text("a", True), text("b", False), text("c", True, 5_000) + text("d", False, 150_000)
     rows = score_quality(documents(spark, enumerate([good, bad, mostly_bad, *ODD_TEXTS])), model).collect()
@@ -82,13 +84,15 @@ def spoiled_dir(spark, sample_dir, tmp_path_factory):
     """The sample tables with a wrong language and quality for every held-out document."""
     folder, is_hidden = tmp_path_factory.mktemp("spoiled"), is_held_out(F.col("doc_id"))
     for name, column, wrong in (("documents", "lang", F.lit("xx")), ("labels", "quality", 1 - F.col("quality"))):
-        spoiled = read_table(spark, sample_dir, name).withColumn(column, F.when(is_hidden, wrong).otherwise(F.col(column)))
+        value = F.when(is_hidden, wrong).otherwise(F.col(column))
+        spoiled = read_table(spark, sample_dir, name).withColumn(column, value)
         spoiled.write.parquet(str(folder / f"{name}.parquet"))
     return str(folder)
 
 
 def test_held_out_languages_are_predicted_without_having_been_seen(spark, sample_dir, spoiled_dir):
-    truth, rows = dict(stored(sample_dir, "documents", "doc_id", "lang")), language_predictions(spark, spoiled_dir).collect()
+    truth = dict(stored(sample_dir, "documents", "doc_id", "lang"))
+    rows = language_predictions(spark, spoiled_dir).collect()
     assert {row.doc_id: row.held_out for row in rows} == {doc_id: held_out(doc_id) for doc_id in truth}
     assert "xx" not in {row.lang_pred for row in rows}
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) >= 0.98

@@ -33,14 +33,16 @@ def test_one_automaton_or_several_equal_a_plain_search(spark, most_bytes):
     chance = random.Random(3)
 
     def text(count):
-        pieces = (chance.choice(["a", "A", "ab", "é", "É", "7"]) + chance.choice([" ", ", ", "_\n"]) for _ in range(count))
+        words, gaps = ["a", "A", "ab", "é", "É", "7"], [" ", ", ", "_\n"]
+        pieces = (chance.choice(words) + chance.choice(gaps) for _ in range(count))
         return "".join(pieces)
 
     items = [(number, text(chance.randint(3, 8))) for number in range(5, 14)]
     items += [items[0], (9, "One_TWO!"), (None, "x"), (20, None), (21, "?!")]
     texts = [*ODD_TEXTS, *(text(chance.randrange(90)) for _ in range(80))] * 2
     benchmark = table(spark, "item_id long, text string", items)
-    rows = find_contamination(documents(spark, [(1, text) for text in texts]), benchmark, ["text"], 4, most_bytes).collect()
+    corpus = documents(spark, [(1, text) for text in texts])
+    rows = find_contamination(corpus, benchmark, ["text"], 4, most_bytes).collect()
     assert len(rows) == len(texts) and 20 < sum(row.contaminated for row in rows) < len(rows)
     for row in rows:
         found = row.n_words, row.n_hit, row.item_ids, list(map(tuple, row.spans)), row.contaminated

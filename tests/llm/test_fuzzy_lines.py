@@ -48,7 +48,8 @@ def test_lines_go_as_by_comparing_all_pairs(spark, staged_plans, sets):
                 drifting = f"{drifting[:place]}😀{drifting[place + 1 :]}"
     lines += ["abcdefghijk", "abcdefghijkl", "abcdefghijklmn", "menu", " menu\r", "Menu", "", " "]
     long = prose(30_000, "long")
-    texts = [*ODD_TEXTS, *("\n".join(chance.choices(lines, k=6)) for _ in range(40)), "\n".join(lines), long, f"{long}!"]
+    mixed = ("\n".join(chance.choices(lines, k=6)) for _ in range(40))
+    texts = [*ODD_TEXTS, *mixed, "\n".join(lines), long, f"{long}!"]
     rows = [*enumerate(texts), (9, texts[9]), (None, f"{lines[0]}\nonly here")]
 
     cleaned = drop_fuzzy_lines(documents(spark, rows), sets)

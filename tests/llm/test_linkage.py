@@ -21,7 +21,8 @@ def link_sets(spark, stage, sets, members, threshold):
         pairs = stage(pairs)
         compared.append(pairs.count())
         both = pairs.join(elements.toDF("a", "one"), "a").join(elements.toDF("b", "other"), "b")
-        return both.where(F.size(F.array_intersect("one", "other")) >= threshold * F.size(F.array_union("one", "other")))
+        common, union = F.size(F.array_intersect("one", "other")), F.size(F.array_union("one", "other"))
+        return both.where(common >= threshold * union)
 
     buckets = shared_buckets(table(spark, "bucket long, node long", members), stage)
     forest = bucket_components(buckets, confirm, lambda nodes: nodes.join(elements, "node"), threshold, stage)
@@ -30,7 +31,8 @@ def link_sets(spark, stage, sets, members, threshold):
 
 def test_union_find_flattens_long_chains_and_stars_in_few_passes(spark, stage, staged_plans):
     shuffled = random.Random(0).sample(range(1000, 1200), 200)
-    links = [*zip(range(199), range(1, 200)), *zip(shuffled, shuffled[1:]), *((2500, leaf) for leaf in range(2000, 2100))]
+    star = [(2500, leaf) for leaf in range(2000, 2100)]
+    links = [*zip(range(199), range(1, 200)), *zip(shuffled, shuffled[1:]), *star]
     forest = union_find(table(spark, "a long, b long", [*links, *links[:5], (7000, 7000)]), stage)
     roots = {0: range(1, 200), 1000: range(1001, 1200), 2000: [*range(2001, 2100), 2500]}
     assert dict(forest.collect()) == {node: root for root, nodes in roots.items() for node in nodes}
@@ -44,7 +46,8 @@ def test_pivots_find_what_comparing_all_members_of_each_bucket_finds(spark, stag
     homes = {node: {chance.randrange(2), 2 + chance.randrange(25)} for node in sets}
 
     def is_link(one, other):
-        return homes[one] & homes[other] and len({*sets[one]} & {*sets[other]}) >= 0.625 * len({*sets[one], *sets[other]})
+        common, union = {*sets[one]} & {*sets[other]}, {*sets[one], *sets[other]}
+        return homes[one] & homes[other] and len(common) >= 0.625 * len(union)
 
     expected = forest_of(components(sets, is_link))
     assert len(set(expected.values())) > 3

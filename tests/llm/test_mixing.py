@@ -70,4 +70,5 @@ def test_the_sample_mix_meets_its_domain_weights(spark, sample_dir):
     tokens = Counter()
     for row in source_mix(spark, sample_dir).collect():
         tokens[domains.get(row.source, "web")] += len(row.text.split()) + 1
-    assert {domain: count / tokens.total() for domain, count in tokens.items()} == pytest.approx(DOMAIN_WEIGHTS, abs=0.02)
+    shares = {domain: count / tokens.total() for domain, count in tokens.items()}
+    assert shares == pytest.approx(DOMAIN_WEIGHTS, abs=0.02)

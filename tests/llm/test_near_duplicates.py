@@ -28,8 +28,12 @@ def test_groups_equal_those_from_comparing_all_pairs(spark):
     chance.shuffle(texts)
 
     sets = [shingles(text, 3) for text in texts]
-    groups = components(range(len(texts)), lambda a, b: sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]))
-    expected = Counter((doc_id, len(sets[doc_id]), min(group), doc_id == min(group)) for doc_id, group in groups.items())
+
+    def is_link(one, other):
+        return sets[one] and 100 * len(sets[one] & sets[other]) >= 85 * len(sets[one] | sets[other])
+
+    firsts = {doc_id: min(group) for doc_id, group in components(range(len(texts)), is_link).items()}
+    expected = Counter((doc_id, len(sets[doc_id]), first, doc_id == first) for doc_id, first in firsts.items())
     grouped = group_near_duplicates(documents(spark, enumerate(texts)), Resemblance(3, 0.85))
     assert tally(grouped, "doc_id", "n_shingles", "component_id", "kept") == expected
 
@@ -38,9 +42,9 @@ def test_null_ids_pass_links_on_and_exactly_one_row_of_a_group_stays(spark, with
     start, middle, end = (" ".join(words(120, 1)[first : first + 100]) for first in (0, 8, 16))
     alone, twice = prose(9, 2), prose(9, 3)
     rows = [(5, start), (None, middle), (3, end), (3, end), (None, alone), (7, twice), (7, twice), (8, ""), (9, None)]
-    assert tally(group_near_duplicates(documents(spark, rows)), "doc_id", "component_id", "kept") == Counter(
-        [(5, 3, False), (None, 3, False), (None, None, False), (8, 8, True), (9, 9, True), *[(3, 3, True), (7, 7, True)] * 2]
-    )
+    once = [(5, 3, False), (None, 3, False), (None, None, False), (8, 8, True), (9, 9, True)]
+    grouped = group_near_duplicates(documents(spark, rows))
+    assert tally(grouped, "doc_id", "component_id", "kept") == Counter(once + [(3, 3, True), (7, 7, True)] * 2)
     left = drop_near_duplicates(documents(spark, rows))
     assert left.columns == documents(spark, []).columns
     assert tally(left, "doc_id", "text", "kept") == Counter(

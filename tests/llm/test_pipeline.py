@@ -34,7 +34,8 @@ def test_each_stage_drops_its_own_kind_and_leaves_the_other_rows_unchanged(spark
     assert kept[3] < kept[2] and kept[3].total() > 0.75 * len(CLEAN)
 
     written = sorted(corpus_pipeline.run(spark, folder).collect(), key=lambda row: row.start)
-    assert [row.doc_id for row in written] == sorted((row[0] for row in kept[3]), key=lambda own: (own is not None, own))
+    doc_ids = sorted((row[0] for row in kept[3]), key=lambda own: (own is not None, own))
+    assert [row.doc_id for row in written] == doc_ids
     assert [row.start for row in written] == list(accumulate((row.n_tokens for row in written[:-1]), initial=0))
 
 

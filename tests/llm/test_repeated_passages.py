@@ -55,7 +55,8 @@ def test_levels_merge_like_a_binary_counter_and_stay_sorted():
     for level in index.levels:
         heads = [level.text[start : start + 12] for start in level.suffixes]
         assert heads == sorted(set(heads))
-    assert index.add([passages[3][5:18] + b"?", passages[10][:12]], np.array([10, 10])).tolist() == [True, True, False, False]
+    repeats = index.add([passages[3][5:18] + b"?", passages[10][:12]], np.array([10, 10]))
+    assert repeats.tolist() == [True, True, False, False]
 
 
 @pytest.mark.parametrize(("length", "sharding"), [(50, Sharding()), (50, TINY), (13, TINY)])
@@ -66,9 +67,11 @@ def test_removals_equal_a_plain_search_however_the_work_is_dealt(spark, length,
         first = chance.randrange(len(source))
         return source[first : first + chance.choice([30, 45, 50, 55, 200])]
 
-    mixed = ("".join(chance.choice([borrowed(), source[:80], prose(5, chance.random())]) for _ in range(5)) for _ in range(90))
+    parts = [chance.choice([borrowed(), source[:80], prose(5, chance.random())]) for _ in range(450)]
+    mixed = ("".join(parts[first : first + 5]) for first in range(0, len(parts), 5))
     digits = "".join(map(str, range(100, 140)))
-    texts = [*ODD_TEXTS, *mixed, digits[:25], digits[25:50], digits, digits[:49], digits[:50], digits[50:100], digits[:100]]
+    edges = [digits[:25], digits[25:50], digits, digits[:49], digits[:50], digits[50:100], digits[:100]]
+    texts = [*ODD_TEXTS, *mixed, *edges]
     texts += ["\0" * 60, "\0" * 70 + "x", "ab" * 900, "ba" * 40, prose(9000, "long") + source, source]
     rows = [*enumerate(texts, start=-3), (500, prose(30, 1)), (500, prose(30, 1)), (500, prose(31, 1)), (None, source)]
     rows += [(None, prose(30, 2)), (501, prose(30, 2))]
