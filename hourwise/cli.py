@@ -134,7 +134,8 @@ def _register(spark: SparkSession, given: Arguments) -> None:
 
 def _stream(spark: SparkSession, given: Arguments) -> None:
     """Append the hours closed by the files that have arrived since the last run."""
-    features = open_table(spark, given.features, layouts.FEATURES, schemas.UNSIGNED_LONG if given.unsigned_ids else None)
+    id_type = schemas.UNSIGNED_LONG if given.unsigned_ids else None
+    features = open_table(spark, given.features, layouts.FEATURES, id_type)
     windows = read_inbox(spark, given.source, schemas.with_service_ids(schemas.WINDOWS, features.service_id_type()))
     drain(closed_hours(windows, features, given.grace_minutes * MINUTE), given.checkpoint)
 
@@ -213,7 +214,7 @@ def _parser() -> argparse.ArgumentParser:
     streaming = command("stream", _stream, "source", "features", "checkpoint")
     streaming.add_argument("--grace-minutes", type=int, default=0, help="event time to wait for stragglers")
     for starting in (streaming, command("import", _import, "export", "features")):
-        starting.add_argument("--unsigned-ids", action="store_true", help="start a table of unsigned 64-bit service ids")
+        starting.add_argument("--unsigned-ids", action="store_true", help="start a table of unsigned service ids")
     command("export", _export, "features", "lines", "quarantine")
     command("register", _register, "features", "audit", "database")
     query = command("query", _query, "data")

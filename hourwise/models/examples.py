@@ -100,13 +100,12 @@ def _with_breach_history(hours: DataFrame) -> DataFrame:
     }
     plain = [F.col(name) for name in history if name != "hours_since_last"]
     after_breach = [F.col("last_breached") * F.col(name) for name in ("day_odds", "overall_odds")]
+    inputs = predictors([*plain, *after_breach, LATENCY.is_row()])
     return (
         hours.withColumn("breached", F.col("bad_windows") > 0)
         .withColumns(history)
         .where(F.col("hours_since_last").isNotNull())
-        .select(
-            *SERIES_KEY, "ts_hour", "breached", "hours_since_last", predictors([*plain, *after_breach, LATENCY.is_row()])
-        )
+        .select(*SERIES_KEY, "ts_hour", "breached", "hours_since_last", inputs)
     )
 
 

@@ -33,11 +33,12 @@ def with_covered(rows: DataFrame, time: str, intervals: DataFrame, name: str) ->
     def covers(interval: Column) -> Column:
         return (interval["since"] <= F.col(time)) & (F.col(time) < interval["until"])
 
+    is_covered = F.exists("own", covers) | F.exists("shared", covers)
     return (
         rows.withColumn("covered_day", day)
         .join(broadcast_if_small(own), [*SERVICE, "covered_day"], "left")
         .join(broadcast_if_small(shared), ["application_id", "covered_day"], "left")
-        .select(*rows.columns, F.coalesce(F.exists("own", covers) | F.exists("shared", covers), F.lit(False)).alias(name))
+        .select(*rows.columns, F.coalesce(is_covered, F.lit(False)).alias(name))
     )
 
 

@@ -57,7 +57,9 @@ def highest_version(features: Table, start: datetime, end: datetime) -> datetime
     return max(filter(None, [noted, stored]), default=None)
 
 
-def next_version(features: Table, clock: Clock, start: datetime, end: datetime, after: datetime | None = None) -> datetime:
+def next_version(
+    features: Table, clock: Clock, start: datetime, end: datetime, after: datetime | None = None
+) -> datetime:
     """A version for the hours ``[start, end)``: the clock's time, or just past the highest version and ``after``.
 
     New rows then win even if the clock is behind or two runs fall in the same second.

@@ -7,7 +7,8 @@ WITH versions AS (
 ), current_rows AS (
     SELECT * FROM versions
     QUALIFY row_number() OVER (
-        PARTITION BY stage, application_id, service_id, service, metric, ts_hour ORDER BY updated_at DESC, project_id DESC
+        PARTITION BY stage, application_id, service_id, service, metric, ts_hour
+        ORDER BY updated_at DESC, project_id DESC
     ) = 1
 )
 SELECT stage, (year(ts_hour) * 100 + month(ts_hour))::INT AS ts_month, application_id, metric, count(*) AS current_rows,

@@ -1,7 +1,8 @@
 WITH policies(policy) AS (
     VALUES ('page'), ('all')
 ), alerts AS (
-    SELECT application_id, service_id, policy, policy IN ('all', severity) AS is_used, slot + INTERVAL 5 MINUTE AS raised_at
+    SELECT application_id, service_id, policy, policy IN ('all', severity) AS is_used,
+           slot + INTERVAL 5 MINUTE AS raised_at
     FROM ${burn_rate_alerts}, policies
 ), outages AS (
     SELECT * FROM incidents, policies
