@@ -49,7 +49,8 @@ def test_sql_readers_see_each_row_once_and_new_months_without_a_further_step(spa
         assert [spark.table(f"fleet.{name}").count() for name in ("current_features", "rollup_runs")] == [2, 1]
         hours = ["--start", str(at(0)), "--end", str(at(9))]
         main(["backfill", "--source", both_months, *features, "--ledger", str(tmp_path / "ledger"), *hours])
-        assert_same_rows(spark.table("fleet.current_features").drop("updated_at", "ts_month").collect(), WORKED_FEATURES)
+        current = spark.table("fleet.current_features").drop("updated_at", "ts_month")
+        assert_same_rows(current.collect(), WORKED_FEATURES)
         assert spark.table("fleet.hourly_features").count() == 8
         main(["compact", *features])
         assert spark.table("fleet.hourly_features").count() == 6

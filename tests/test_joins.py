@@ -46,7 +46,8 @@ def test_tiles_of_sets_too_unlike_in_size_or_too_far_apart_are_skipped(spark, mo
     sets = [(1, member, list(kinds[member % 4])) for member in range(40)]
     blocked = tiles.in_blocks(spark.createDataFrame(sets, "scope long, member long, items array<long>"))
     kind_of = {row.block: row.member % 4 for row in blocked.collect()}
-    compared = {frozenset({kind_of[row], kind_of[column]}) for _, row, column in tiles.hopeful_tiles(blocked, 6, 0.25).collect()}
+    hopeful = tiles.hopeful_tiles(blocked, 6, 0.25).collect()
+    compared = {frozenset({kind_of[row], kind_of[column]}) for _, row, column in hopeful}
     assert compared == set(map(frozenset, [{0}, {1}, {2}, {3}, {0, 1}]))
 
 

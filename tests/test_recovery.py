@@ -164,7 +164,8 @@ def test_neither_refresh_nor_repair_brings_an_archived_day_back(warehouse, table
     assert repair(tables.source, tables.features).isEmpty()
     assert_same_rows(archive.read().collect(), archived)
     assert condense_days(tables.features.read()).count() == 2
-    assert values(daily_history(tables.features, archive).where("metric = 'latency'"), "day", "tier", "total_windows") == [
+    history = daily_history(tables.features, archive).where("metric = 'latency'")
+    assert values(history, "day", "tier", "total_windows") == [
         (at(0).date(), "archive", 12),
         (at(50).date(), "hourly", 1),
     ]

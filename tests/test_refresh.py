@@ -14,7 +14,6 @@ from hourwise.plans.refresh import refresh
 from hourwise.plans.repair import repair
 from hourwise.plans.schedule import catch_up
 from hourwise.schemas import INGESTED_WINDOWS, REPLACEMENT_KEY, RUNS, WINDOWS, SchemaMismatch
-from hourwise.sources import layouts
 from hourwise.sources.layouts import Layout
 from hourwise.sources.table import Table
 from hourwise.sources.warehouse import Warehouse

@@ -81,7 +81,9 @@ def test_both_metrics_take_one_scan_one_shuffle_and_no_python(spark, sample_dir,
     assert "ingested_at" not in plan
 
 
-@pytest.mark.parametrize(("query", "searches"), [(queries.hourly_window_count, False), (queries.hourly_rate_quantiles, True)])
+@pytest.mark.parametrize(
+    ("query", "searches"), [(queries.hourly_window_count, False), (queries.hourly_rate_quantiles, True)]
+)
 def test_only_quantiles_start_a_job_while_their_plan_is_built(spark, sample_dir, capsys, query, searches):
     context = spark.sparkContext
     context.setLocalProperty("spark.jobGroup.id", query.__name__)

@@ -72,7 +72,8 @@ def test_a_batch_that_comes_again_completes_its_hours_and_many_copies_all_count(
     closed = table(layouts.FEATURES).for_stream()
     counted = [window(at(0), 90, copies=7), window(at(0), 100, copies=3), window(at(1), copies=1)]
     for rows in (counted[:2], counted):
-        features.publish_closed_hours(frame(spark, schemas.schema(*schemas.WINDOWS, copies=schemas.LONG), rows), 0, closed)
+        batch = frame(spark, schemas.schema(*schemas.WINDOWS, copies=schemas.LONG), rows)
+        features.publish_closed_hours(batch, 0, closed)
     found = closed.read().where("metric = 'success_rate'")
     assert values(found, "ts_hour", "total_windows", "success_rate_avg") == [(at(0), 10, 93), (at(1), 1, 100)]
 

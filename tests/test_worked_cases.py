@@ -28,7 +28,8 @@ def expect(spark, tmp_path):
 
 def run(run_id, started_at, finished_at, status="success", **others):
     counters = {"total_hours_processed": 1, "batch_mode": 0, "batch_count": 0, "duration_seconds": 2.0}
-    return {"run_id": run_id, "started_at": started_at, "finished_at": finished_at, "status": status, **counters, **others}
+    times = {"started_at": started_at, "finished_at": finished_at}
+    return {"run_id": run_id, "status": status, **times, **counters, **others}
 
 
 def test_three_metrics_leave_a_hole_and_split_ones_make_the_cursor(expect):
@@ -51,7 +52,7 @@ def test_a_row_is_behind_the_cursor_through_the_last_second_of_its_hour(expect):
         "source_row_disposition",
         "disposition source_rows hours requests",
         [("behind_cursor", 1, 1, 10), ("pending", 3, 2, 20), ("in_flight", 1, 1, 10)],
-        metrics_5m=[window(at(1) - SECOND), window(at(1)), window(at(1)), window(at(2), total_count=None), window(at(3))],
+        metrics_5m=[*map(window, (at(1) - SECOND, at(1), at(1), at(3))), window(at(2), total_count=None)],
         stored_features=both_metrics(at(0)),
     )
 
@@ -63,7 +64,9 @@ def test_a_feature_written_two_hours_after_its_start_is_late_and_idle_days_are_l
         "day runs successes catch_ups hours_processed longest_seconds hours_without_run features features_on_time",
         [(JAN_31, 2, 1, 0, 1, 9, 23, 2, 1), (FEB_1, 0, 0, 0, 0, None, 24, 0, 0), (FEB_2, 1, 1, 1, 1, 2, 23, 0, 0)],
         rollup_runs=[*runs, run("c", at(26), at(26), batch_mode=1)],
-        stored_features=[feature(at(hour), updated_at=time) for hour, time in ((0, at(2) - SECOND), (0, at(9)), (1, at(3)))],
+        stored_features=[
+            feature(at(hour), updated_at=time) for hour, time in ((0, at(2) - SECOND), (0, at(9)), (1, at(3)))
+        ],
     )
 
 
@@ -108,8 +111,12 @@ def test_a_write_belongs_to_the_latest_successful_run_around_it(expect):
         "feature_run_lineage",
         "updated_at run_id feature_rows longest_delay_seconds",
         [(at(3), "b", 2, 7200), (at(3) + SECOND, None, 1, 7201)],
-        stored_features=[*(feature(at(hour), updated_at=at(3)) for hour in (0, 0, 1)), feature(at(), updated_at=at(3, 0, 1))],
-        rollup_runs=[run("a", at(1), at(3)), run("c", at(2), at(3)), run("b", at(2), at(3)), run("d", at(3), at(4), "noop")],
+        stored_features=[
+            *(feature(at(hour), updated_at=at(3)) for hour in (0, 0, 1)), feature(at(), updated_at=at(3, 0, 1))
+        ],
+        rollup_runs=[
+            run("a", at(1), at(3)), run("c", at(2), at(3)), run("b", at(2), at(3)), run("d", at(3), at(4), "noop")
+        ],
     )
 
 
@@ -119,7 +126,9 @@ def test_a_version_written_at_the_very_moment_counts(expect):
         "features_as_of",
         "project_id total_windows revised_later",
         [(0, 2, True), (1, 4, False)],
-        stored_features=[feature(at(), project_id=own, updated_at=time, total_windows=mark) for own, time, mark in writes],
+        stored_features=[
+            feature(at(), project_id=own, updated_at=time, total_windows=mark) for own, time, mark in writes
+        ],
     )
 
 
@@ -292,7 +301,9 @@ def test_exactly_twice_the_baseline_is_no_deviation_and_four_values_are_no_basel
         "stream_baseline_deviations",
         "service_id baseline ratio",
         [(10, 20, 2.05)] * 2,
-        stored_features=[feature(at(-24 * day), "latency", service_id=own, p90_latency=10.0 * day) for own, day in history],
+        stored_features=[
+            feature(at(-24 * day), "latency", service_id=own, p90_latency=10.0 * day) for own, day in history
+        ],
         metrics_5m=[
             *(window(at(0, 59), p90_latency=latency) for latency in (40.0, 41.0, 41.0)),
             window(at(1)),
