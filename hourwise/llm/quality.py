@@ -17,7 +17,6 @@ from hourwise.llm.frames import temporary_stage, with_fields
 from hourwise.llm.texts import even_segments, ngram_hashes, per_text, utf8, word_hashes
 from hourwise.llm.training import balanced_sample
 
-WORD_NGRAMS = (1, 2)
 CHARACTER_NGRAMS = (3, 4, 5)
 
 _TABLE_BITS = 18
@@ -110,9 +109,11 @@ def _descend(examples: Sequence[tuple[int, bytes]], settings: TrainingSettings)
 def _features(text: bytes) -> Iterator[np.ndarray]:
     """The table rows of all n-grams of a text, a segment at a time. The padding gives even an empty text some."""
     for segment in even_segments(b"\n\n" + text + b"\n\n", _SEGMENT_BYTES, CHARACTER_NGRAMS[-1] - 1):
-        words = ngram_hashes(word_hashes(segment.split()), WORD_NGRAMS)
+        words, pairs = ngram_hashes(word_hashes(segment.split()), (1, 2))
+        # All pairs of a word with itself share one vector, or stuttering would have to be learned word by word.
+        pairs[words[1:] == words[:-1]] = 0
         characters = ngram_hashes(np.frombuffer(segment, np.uint8), CHARACTER_NGRAMS)
-        yield (np.concatenate([*words, *characters]) >> np.uint64(64 - _TABLE_BITS)).astype(np.int32)
+        yield (np.concatenate([words, pairs, *characters]) >> np.uint64(64 - _TABLE_BITS)).astype(np.int32)
 
 
 def _feature_shares(text: bytes) -> tuple[np.ndarray, np.ndarray]:

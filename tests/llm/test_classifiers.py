@@ -102,4 +102,4 @@ def test_held_out_quality_is_predicted_without_having_been_seen(spark, sample_di
     truth, rows = dict(stored(sample_dir, "labels", "doc_id", "quality")), quality_scores(spark, spoiled_dir).collect()
     assert sorted(rows) == sorted(quality_scores(spark, sample_dir).collect())
     assert all(row.predicted == (row.score >= 0.7) and row.held_out == held_out(row.doc_id) for row in rows)
-    assert np.mean([row.predicted == truth[row.doc_id] for row in rows if row.held_out and row.doc_id in truth]) >= 0.95
+    assert np.mean([row.predicted == truth[row.doc_id] for row in rows if row.held_out and row.doc_id in truth]) >= 0.98
