@@ -16,6 +16,7 @@ shards by their ``seeds``, and each shard runs a ``SuffixIndex`` of its own:
 Seeds only decide where bytes go. Whether they match is decided on the bytes.
 """
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from hashlib import sha256
@@ -34,7 +35,7 @@ from hourwise.llm.texts import GOLDEN, bounded_slices, offsets_of, spread, utf8,
 
 MATCH_BYTES = 50
 
-_BUNDLES = "doc_ids array<long>, digests array<binary>, bounds array<long>, data binary, size long"
+_BUNDLES = "doc_ids array<long>, rows array<long>, digests array<binary>, bounds array<long>, data binary, size long"
 _TALLIES = "shard long, bundle long, seeds array<int>, holders array<short>"
 _ANSWERS = "bundle long, seeds array<long>, is_frequent array<boolean>"
 _PASSAGES = "shard long, bundle long, doc_id long, start long, end long, passage binary"
@@ -98,11 +99,15 @@ def _copies(bundles: DataFrame) -> DataFrame:
 
 
 class _Bundle:
-    """Texts in a row: their ``data``, the ``bounds`` between them, their ``doc_ids`` and which are ``copies``."""
+    """Texts in a row: their ``data``, the ``bounds`` between them, their ``doc_ids`` and which are ``copies``.
+
+    A text stands for all the ``rows`` of the bundle that have it under the same id.
+    """
 
     def __init__(self, row: pa.Table | pa.RecordBatch):
         self.number = row["bundle"][0].as_py()
         self.doc_ids = row["doc_ids"][0].values
+        self.rows = row["rows"][0].values.to_numpy()
         self.bounds = row["bounds"][0].values.to_numpy()
         self.data = zstandard.decompress(row["data"][0].as_py())
         self.copies = np.array(row["copies"][0].as_py() or [], np.int64)
@@ -183,7 +188,8 @@ class _Search:
         copies = bundle.copies[np.diff(bundle.bounds)[bundle.copies] >= self.length]
         starts = np.append(pc.list_flatten(matches["starts"]).to_numpy(), bundle.bounds[copies])
         ends = np.append(pc.list_flatten(matches["ends"]).to_numpy(), bundle.bounds[copies + 1])
-        return _without_ranges(bundle, np.sort(starts), np.sort(ends))
+        texts = _without_ranges(bundle, np.sort(starts), np.sort(ends))
+        return texts.take(np.repeat(np.arange(len(texts)), bundle.rows))
 
     def _runs(self, bundle: _Bundle) -> Runs:
         """The runs of the originals with an id. A seed is shortened to its census shard above 32 bits of its hash."""
@@ -222,11 +228,13 @@ class _Search:
 
 def _bundles(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[pa.RecordBatch]:
     for part in (batch[rows] for batch in batches for rows in bounded_slices(batch["text"], most_bytes)):
-        texts = part["text"].to_pylist()
+        counted = Counter(zip(part["doc_id"].to_pylist(), part["text"].to_pylist()))
+        doc_ids, texts = zip(*counted)
         bounds = offsets_of([len(text) for text in texts])
         yield pa.record_batch(
             {
-                "doc_ids": pa.array([part["doc_id"].to_pylist()], pa.list_(pa.int64())),
+                "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
+                "rows": [list(counted.values())],
                 "digests": [[sha256(text).digest() for text in texts]],
                 "bounds": [bounds],
                 "data": [zstandard.compress(b"".join(texts))],

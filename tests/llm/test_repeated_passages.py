@@ -74,7 +74,7 @@ def test_removals_equal_a_plain_search_however_the_work_is_dealt(spark, length,
     texts = [*ODD_TEXTS, *mixed, *edges]
     texts += ["\0" * 60, "\0" * 70 + "x", "ab" * 900, "ba" * 40, prose(9000, "long") + source, source]
     rows = [*enumerate(texts, start=-3), (500, prose(30, 1)), (500, prose(30, 1)), (500, prose(31, 1)), (None, source)]
-    rows += [(None, prose(30, 2)), (501, prose(30, 2))]
+    rows += [(None, prose(30, 2)), (501, prose(30, 2)), *[(502, source[:70] + prose(9, 3))] * 20]
 
     found = remove_repeated_passages(documents(spark, rows), length, sharding).collect()
     as_tuples = ((row.doc_id, row.n_bytes, tuple(map(tuple, row.spans)), bytes(row.kept)) for row in found)
