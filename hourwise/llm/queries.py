@@ -38,8 +38,8 @@ END_ID = 2
 GOOD_FROM_SCORE = 0.7
 
 # The recipe of the mix. Sources that no domain names are web text, and the sources of a language weigh alike.
-DOMAIN_SOURCES = {"reference": ("src1", "src2", "src3", "src4"), "discussion": ("src5", "src6", "src7", "src8")}
-DOMAIN_WEIGHTS = {"web": 0.5, "reference": 0.3, "discussion": 0.2}
+DOMAIN_SOURCES = {"books": ("src1", "src2", "src3", "src4"), "discussion": ("src5", "src6", "src7", "src8")}
+DOMAIN_WEIGHTS = {"web": 0.5, "books": 0.3, "discussion": 0.2}
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.15, "fr": 0.15, "es": 0.15}
 OTHER_LANGUAGE_WEIGHT = 0.05
 
