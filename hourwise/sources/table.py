@@ -26,8 +26,9 @@ from hourwise.sources.notes import Notes
 # Keys are broadcast as 64-bit hashes, so this many take some tens of megabytes in a hash table.
 MOST_BROADCAST_KEYS = 1_000_000
 
-# The second is the commit log of Spark's file sink, which hides all files that it does not list.
-_STREAM_MARKS = ("_stream", "_spark_metadata")
+# The commit log of Spark's file sink hides all files that it does not list.
+_SINK_LOG = "_spark_metadata"
+_STREAM_MARK = "_stream"
 _NAME_NOTE = "name"
 
 
@@ -67,10 +68,10 @@ class Table:
 
     def for_stream(self) -> "Table":
         """The table as a stream writes it. It must hold no rows of batch jobs, and refuses those from now on."""
-        if not self._belongs_to_stream():
+        if not (self._holds(_STREAM_MARK) or self._holds(_SINK_LOG)):
             if self.ensure().stored_schema():
                 raise MixedWriters(f"{self.path} was written by a batch job; give the stream a folder of its own")
-            make_folder(self.spark, f"{self.path}/{_STREAM_MARKS[0]}")
+            make_folder(self.spark, f"{self.path}/{_STREAM_MARK}")
         return replace(self, is_streamed=True)
 
     def listed(self) -> "Table":
@@ -245,7 +246,7 @@ class Table:
         return self.ensure()
 
     def _require_same_writer(self) -> None:
-        if not self.is_streamed and self._belongs_to_stream():
+        if self._holds(_SINK_LOG) or (not self.is_streamed and self._holds(_STREAM_MARK)):
             raise MixedWriters(f"{self.path} belongs to a stream; batch jobs may only read it")
 
     def _require_own(self) -> None:
@@ -253,14 +254,14 @@ class Table:
         if not claim_folder(self.spark, self.path):
             raise PermissionError(f"{self.path} was not started by hourwise; append its rows to a new table first")
 
-    def _belongs_to_stream(self) -> bool:
-        return any(exists(self.spark, f"{self.path}/{mark}") for mark in _STREAM_MARKS)
+    def _holds(self, name: str) -> bool:
+        return exists(self.spark, f"{self.path}/{name}")
 
     def _finish_replacements(self) -> None:
         """Spark swaps parts in one by one from a staging folder. What a killed job left there is swapped in now."""
         for name in names_in(self.spark, self.path, ".spark-staging-*"):
             staging = f"{self.path}/{name}"
-            if exists(self.spark, f"{staging}/_SUCCESS") and not exists(self.spark, f"{staging}/_finished"):
+            if self._holds(f"{name}/_SUCCESS") and not self._holds(f"{name}/_finished"):
                 self.replace_partitions(self._scan(staging))
                 make_folder(self.spark, f"{staging}/_finished")
 
