@@ -50,15 +50,21 @@ def stream_session(spark: SparkSession, state_partitions: int | None = None) ->
     return session
 
 
-def replay(job: Callable[..., DataStreamWriter], *histories: History, deliveries: int = DELIVERIES) -> None:
+def replay(
+    job: Callable[..., DataStreamWriter],
+    *histories: History,
+    deliveries: int = DELIVERIES,
+    state_partitions: int | None = None,
+) -> None:
     """Runs a job over stored rows as if they were arriving, to see what it would have made of them.
 
     ``job`` gets one stream per history. Each history is cut into deliveries of about equal size,
     and the job is started anew from its checkpoint for each, as it would be on a schedule.
+    ``state_partitions`` is as for ``stream_session``.
     """
-    spark = histories[0].rows.sparkSession
+    spark = stream_session(histories[0].rows.sparkSession, state_partitions)
     with temporary_folder(spark, "replay") as folder:
-        feeds = [_Feed(history, f"{folder}/{position}", deliveries) for position, history in enumerate(histories)]
+        feeds = [_Feed(spark, history, f"{folder}/{place}", deliveries) for place, history in enumerate(histories)]
         writer = job(*(feed.stream for feed in feeds))
         while any([feed.deliver_next() for feed in feeds]):
             drain(writer, f"{folder}/checkpoint")
@@ -67,8 +73,8 @@ def replay(job: Callable[..., DataStreamWriter], *histories: History, deliveries
 class _Feed:
     """A history written out once as deliveries, which are then moved into an inbox one by one."""
 
-    def __init__(self, history: History, folder: str, deliveries: int):
-        self._spark, self._inbox, schema = history.rows.sparkSession, f"{folder}/inbox", history.rows.schema
+    def __init__(self, spark: SparkSession, history: History, folder: str, deliveries: int):
+        self._spark, self._inbox, schema = spark, f"{folder}/inbox", history.rows.schema
         self._waiting = write_loads(history.rows, _delivery_number(history, deliveries), f"{folder}/waiting")
         make_folder(self._spark, self._inbox)
         self.stream = read_inbox(self._spark, self._inbox, schema)
