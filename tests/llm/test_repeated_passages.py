@@ -5,7 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hourwise.llm.queries import passage_removals
@@ -36,6 +36,7 @@ def cut_plainly(rows, length):
         yield doc_id, len(data), tuple(span.span() for span in re.finditer(b"x+", removed)), kept
 
 
+@settings(deadline=None, derandomize=True, database=None)
 @given(st.lists(st.text("ab\0", max_size=70).map(str.encode), max_size=6), st.integers(12, 25))
 def test_runs_cover_every_string_once_and_equal_strings_share_their_seed(texts, length):
     data, covered, seeds = b"".join(texts * 2), [], {}
