@@ -115,7 +115,7 @@ def _archive(spark: SparkSession, given: Arguments) -> None:
 
 
 def _export(spark: SparkSession, given: Arguments) -> None:
-    """Write the current features as JSON lines for a serving database."""
+    """Add the features not yet exported as JSON lines for a serving database."""
     features = _features(spark, given)
     export_lines(features.read(), given.lines, _beside(features, given.quarantine, UNFIT_FEATURES))
 

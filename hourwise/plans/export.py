@@ -1,18 +1,23 @@
 """Handing features to a serving database as JSON lines, without the rows that its column types cannot hold."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hourwise.operators.rollup import LATENCY_ONLY
 from hourwise.operators.versions import current_features
 from hourwise.schemas import FEATURE_KEY, FEATURES, TEXT, schema
-from hourwise.sources import layouts
-from hourwise.sources.folders import claim_folder, cut_lineage
-from hourwise.sources.layouts import Layout, Whole
+from hourwise.sources.folders import cut_lineage, make_folder
+from hourwise.sources.layouts import ByMonth, Layout
 from hourwise.sources.table import Table
 
+log = logging.getLogger(__name__)
+
 EXPORTED = "exported"
-UNFIT_FEATURES = Layout(schema(*FEATURES, verdict=TEXT, fault_column=TEXT), Whole())
+BY_MONTH = ByMonth("ts_hour")
+UNFIT_FEATURES = Layout(schema(*FEATURES, verdict=TEXT, fault_column=TEXT), BY_MONTH)
 
 # The bits of the serving table's unsigned integers, in column order.
 UNSIGNED_BITS = {
@@ -27,29 +32,36 @@ _JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss
 
 
 def export_lines(features: DataFrame, folder: str, quarantine: Table) -> None:
-    """Writes each project's current rows to ``folder/lines``, by month, and the unfit ones whole to ``quarantine``.
+    """Adds each project's current rows to the lines in ``folder``, by month, and unfit ones whole to ``quarantine``.
 
-    Nothing is clipped or filled. An export takes the place of the last one, in a folder that only
-    exports have written.
+    Nothing is clipped or filled. A key is exported only once, so a rerun adds just the new hours.
+    Rows that were rewritten since their export are logged as a warning; they need a new export.
     """
-    if not claim_folder(features.sparkSession, folder):
-        raise PermissionError(f"{folder} was not started by hourwise; export to a new folder")
-    judged = cut_lineage(current_features(features, FEATURE_KEY).withColumn("fault", _first_fault()))
-    month = layouts.FEATURES.partitioning
-    lines = judged.where(F.col("fault").isNull()).select(
-        F.to_json(F.struct(*FEATURES.names), _JSON).alias("value"), month.column().alias(month.name)
+    spark, key = features.sparkSession, list(FEATURE_KEY)
+    make_folder(spark, folder)
+    written = read_lines(spark, folder, features.schema)
+    handled = written.unionByName(quarantine.ensure().read(), allowMissingColumns=True)
+    due = cut_lineage(
+        current_features(features, FEATURE_KEY)
+        .join(handled.select(*key, F.col("updated_at").alias("exported_version")), key, "left")
+        .where("exported_version IS NULL OR exported_version < updated_at")
+        .withColumn("fault", _first_fault())
     )
-    replacing = lines.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    replacing.partitionBy(month.name).text(f"{folder}/lines")
-    quarantine.replace(judged.where(F.col("fault").isNotNull()).select(*FEATURES.names, "fault.*"))
+    outdated = due.where("exported_version IS NOT NULL").count()
+    if outdated:
+        log.warning("%d rows were rewritten after their export; export to new folders to hand them on", outdated)
 
+    new = due.where("exported_version IS NULL")
+    line = F.to_json(F.struct(*FEATURES.names), _JSON)
+    lines = new.where("fault IS NULL").select(line.alias("value"), BY_MONTH.column().alias(BY_MONTH.name))
+    lines.write.mode("append").partitionBy(BY_MONTH.name).text(folder)
+    quarantine.append(new.where("fault IS NOT NULL").select(*FEATURES.names, "fault.*"))
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every exported ``line``, with the feature columns parsed from it."""
-    lines = spark.read.text(f"{folder}/lines")
-    return lines.select(F.col("value").alias("line"), F.from_json("value", FEATURES, _JSON).alias("row")).select(
-        "row.*", "line"
-    )
+
+def read_lines(spark: SparkSession, folder: str, columns: StructType = FEATURES) -> DataFrame:
+    """Every exported ``line``, with the feature ``columns`` parsed from it."""
+    parsed = spark.read.text(folder).withColumn("row", F.from_json("value", columns, _JSON))
+    return parsed.select("row.*", F.col("value").alias("line"))
 
 
 def _first_fault() -> Column:

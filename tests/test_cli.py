@@ -9,7 +9,7 @@ from hourwise.cli import main
 from hourwise.schemas import FEATURES, SchemaMismatch
 from hourwise.sources import layouts
 from tests.comparison import assert_same_rows
-from tests.rows import WORKED_FEATURES, WORKED_WINDOWS, at, both_metrics, feature, values, window
+from tests.rows import WORKED_FEATURES, WORKED_WINDOWS, at, both_metrics, feature, frame, values, window
 
 
 def test_refresh_backfill_and_compact_leave_the_worked_example(table, tmp_path, capsys):
@@ -73,12 +73,14 @@ def test_unsigned_service_ids_survive_upkeep_once_the_table_is_wide_enough(spark
         assert {int(own) for (own,) in values(spark.read.parquet(str(path)), "service_id")} == expected
 
 
-def test_exporting_again_leaves_one_faithful_line_per_key(table, tmp_path):
+def test_exporting_again_leaves_one_faithful_line_per_key(spark, table, tmp_path, caplog):
     name = 'a "b"\r\n\té\u2028'
     features = table(layouts.FEATURES, [feature(at(0), service=name, updated_at=at(hour)) for hour in (2, 3)])
     places = ["--lines", str(tmp_path / "export"), "--quarantine", str(tmp_path / "quarantine")]
-    for _ in range(2):
-        main(["export", "--features", features.path, *places])
-    (line,) = b"".join(map(Path.read_bytes, tmp_path.glob("export/lines/ts_month=202401/*.txt"))).splitlines()
+    main(["export", "--features", features.path, *places])
+    features.append(frame(spark, FEATURES, [feature(at(0), service=name, updated_at=at(4)), feature(at(2))]))
+    main(["export", "--features", features.path, *places])
+    assert "1 rows were rewritten" in caplog.text and spark.read.text(str(tmp_path / "export")).count() == 2
+    (line,) = b"".join(map(Path.read_bytes, tmp_path.glob("export/ts_month=202401/*.txt"))).splitlines()
     times = {"ts_hour": "2024-01-31 22:00:00", "updated_at": "2024-02-01 01:00:00"}
     assert json.loads(line) == dict.fromkeys(FEATURES.names) | feature(at(0), service=name) | times
