@@ -28,8 +28,8 @@ PIVOT_GROWTH = 1000
 # In an open bucket of up to this many members, comparing costs less than working out bounds.
 SMALL_BUCKET = 8
 
-_PARITY_WORDS = 16
-_BOUNDS = "struct<size: long, shareable: long, parity: array<long>>"
+_PARITY = [f"parity_{word}" for word in range(16)]
+_BOUNDS = ["size", "shareable", *_PARITY]
 
 # Keeps a bound from excluding a pair that sits exactly on it.
 _SLACK = 1e-9
@@ -60,7 +60,7 @@ def bucket_components(
     members = stage(_with_central_member(members).where("node != central"))
     stars = members.selectExpr("central AS a", "node AS b", "central AS component_a", "node AS component_b")
     forest = union_find(links(stars.distinct()), stage)
-    members = stage(_still_open(members.withColumn("bounds", F.lit(None).cast(_BOUNDS)), forest))
+    members = stage(_still_open(members.withColumns(dict.fromkeys(_BOUNDS, F.lit(None).cast("long"))), forest))
     if not members.where(F.col("crowd") > SMALL_BUCKET).isEmpty():
         members = stage(_still_open(stage(_with_bounds(members, elements, threshold)), forest))
 
@@ -85,26 +85,32 @@ def _with_central_member(members: DataFrame) -> DataFrame:
 
 
 def _pivot_pairs(members: DataFrame, threshold: float) -> DataFrame:
-    pivot, other = F.col("pivot"), F.col("other")
-    facts = F.struct("node", "component", "bounds", "is_pivot")
-    ends = F.sort_array(F.array(*(F.struct(f"{side}.node", f"{side}.component") for side in ("pivot", "other"))))
+    def side(rows: DataFrame, prefix: str) -> DataFrame:
+        facts = "node", "component", "is_pivot", *_BOUNDS
+        return rows.select("bucket", *(F.col(fact).alias(f"{prefix}{fact}") for fact in facts))
+
+    is_turned = F.col("pivot_node") > F.col("node")
+    ends = (
+        F.when(is_turned, F.col(f"{near}{fact}")).otherwise(F.col(f"{far}{fact}"))
+        for fact in ("node", "component")
+        for near, far in (("", "pivot_"), ("pivot_", ""))
+    )
     return (
-        members.where("is_pivot")
-        .select("bucket", facts.alias("pivot"))
-        .join(members.select("bucket", facts.alias("other")), "bucket")
-        .where((pivot["component"] != other["component"]) & (~other["is_pivot"] | (pivot["node"] < other["node"])))
-        .where(pivot["bounds"].isNull() | _can_link(pivot["bounds"], other["bounds"], threshold))
-        .select(*(ends[end][fact] for fact in ("node", "component") for end in (0, 1)))
+        side(members.where("is_pivot"), "pivot_")
+        .join(side(members, ""), "bucket")
+        .where("pivot_component != component AND (NOT is_pivot OR pivot_node < node)")
+        .where(F.col("size").isNull() | _can_link(threshold))
+        .select(*ends)
         .toDF("a", "b", "component_a", "component_b")
         .distinct()
     )
 
 
-def _can_link(one: Column, other: Column, threshold: float) -> Column:
+def _can_link(threshold: float) -> Column:
     """Every bit in which two parity bitmaps differ stands for an element that only one of the sets has."""
-    sizes = one["size"] + other["size"]
-    unlike = sum(F.bit_count(one["parity"][word].bitwiseXOR(other["parity"][word])) for word in range(_PARITY_WORDS))
-    most_common = F.least(one["shareable"], other["shareable"], (sizes - unlike) / 2)
+    sizes = F.col("pivot_size") + F.col("size")
+    unlike = sum(F.bit_count(F.col(f"pivot_{word}").bitwiseXOR(F.col(word))).cast("double") for word in _PARITY)
+    most_common = F.least("pivot_shareable", "shareable", (sizes - unlike) / 2)
     return most_common * (1 + threshold) >= sizes * threshold - _SLACK
 
 
@@ -115,7 +121,7 @@ def _still_open(members: DataFrame, forest: DataFrame) -> DataFrame:
     component and the number of ``outsiders`` to that one.
     """
     placed = members.join(forest, "node", "left").select(
-        "bucket", "node", "bounds", F.coalesce("parent", "node").alias("component")
+        "bucket", "node", *_BOUNDS, F.coalesce("parent", "node").alias("component")
     )
     buckets = (
         placed.groupBy("bucket", "component")
@@ -142,14 +148,14 @@ def _with_bounds(members: DataFrame, elements: Callable[[DataFrame], DataFrame],
         .groupBy("node")
         .count()
     )
-    words = (F.expr(f"bit_xor(if(bit >> 6 = {word}, shiftleft(1L, bit), 0L))") for word in range(_PARITY_WORDS))
+    words = (f"bit_xor(if(bit >> 6 = {place}, shiftleft(1L, bit), 0L)) AS {word}" for place, word in enumerate(_PARITY))
     hopeful = (
-        holdings.withColumn("bit", F.pmod(F.hash("element"), F.lit(64 * _PARITY_WORDS)))
+        holdings.withColumn("bit", F.pmod(F.hash("element"), F.lit(64 * len(_PARITY))))
         .groupBy("node")
-        .agg(F.count("*").alias("size"), F.array(*words).alias("parity"))
+        .agg(F.count("*").alias("size"), *map(F.expr, words))
         .join(own, "node", "left")
-        .selectExpr("node", "struct(size, size - coalesce(count, 0) AS shareable, parity) AS bounds")
-        .where(F.col("bounds.shareable") >= F.col("bounds.size") * threshold - _SLACK)
+        .selectExpr("node", "size", "size - coalesce(count, 0) AS shareable", *_PARITY)
+        .where(F.col("shareable") >= F.col("size") * threshold - _SLACK)
     )
     bounded = members.where(is_large).select("bucket", "node").join(hopeful, "node")
     return bounded.unionByName(members.where(~is_large).select(*bounded.columns))
