@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from hourwise.functions.frames import before
 from hourwise.llm.planes import BYTE_PLANES, pack_planes, unpack_planes
 from hourwise.llm.texts import arrow_schema, bounded_slices, offsets_of, once_per_worker, utf8
-from hourwise.llm.tokenizing import Encoder
+from hourwise.llm.tokenizing import encoder_for
 from hourwise.operators.joins import broadcast_if_small
 
 BLOCK_IDS = 2**16
@@ -53,7 +53,7 @@ def write_token_files(
     ``folder`` must not hold token files yet. Executors do not need the ``tokenizer_file``.
     """
     spark, schema = documents.sparkSession, arrow_schema(BLOCKS)
-    encoder = once_per_worker(spark, Encoder, Path(tokenizer_file).read_text(encoding="utf-8"))
+    encoder = once_per_worker(spark, encoder_for, Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cutter = None
@@ -66,7 +66,7 @@ def write_token_files(
             yield pa.RecordBatch.from_pylist(list(cutter.blocks(at_least=1)), schema)
 
     order = F.col("doc_id"), F.xxhash64("text")
-    texts = documents.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
+    texts = documents.select(F.col("doc_id").cast("long"), utf8(F.make_valid_utf8("text")).alias("text"))
     shards = texts.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("shard", F.spark_partition_id())
     shards.mapInArrow(write_shard, BLOCKS).write.options(**_BLOCK_FILES).parquet(f"{folder}/blocks")
     _chunk_index(_blocks(spark, folder)).write.parquet(f"{folder}/index")

@@ -1,89 +1,131 @@
 """Encoding texts with a ``tokenizers`` vocabulary, asking it about each distinct word only once.
 
 The byte-level pre-tokenizer never lets a token reach from a visible character into a following
-space. Cutting a text at those places therefore changes no id, and most of the pieces have been seen
-before. Vocabularies of any other kind get their texts whole.
+space, nor from a letter into following punctuation. Cutting a text at those places therefore changes
+no id, and most of the pieces have been seen before. Vocabularies of any other kind get their texts whole.
 """
 
 import json
 import os
 from collections.abc import Sequence
 from itertools import chain
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from hourwise.llm.texts import bounded_slices, offsets_of, spread
+from hourwise.llm.texts import bounded_slices, offsets_of
 
-MOST_REMEMBERED_PIECES = 800_000
+MOST_REMEMBERED_PIECES = 1_000_000
 
 # All white space of Unicode, which ends at U+3000, and the two characters that once counted as such.
 _WHITE_SPACE = [chr(code).encode() for code in range(0x3001) if chr(code).isspace() or code in (0x180E, 0x200B)]
+_BYTES_PER_CALL = 2**14
 
 
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded."""
 
-    def __init__(self, vocabulary: str, most_pieces: int = MOST_REMEMBERED_PIECES):
+    def __init__(self, tokenizer: Tokenizer):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._splits_at_spaces = _splits_at_spaces(json.loads(vocabulary))
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._tokenizer = tokenizer
+
+    def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all UTF-8 ``texts`` in a row, and how many belong to each."""
+        found = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
+        return np.fromiter(chain.from_iterable(own.ids for own in found), np.uint32), np.fromiter(map(len, found), int)
+
+
+class PieceEncoder(Encoder):
+    """The same ids for a plain byte-level vocabulary, remembering up to ``most_pieces`` pieces."""
+
+    def __init__(self, tokenizer: Tokenizer, most_pieces: int):
+        super().__init__(tokenizer)
         self._most_pieces = most_pieces
         self._pieces = pa.array([], pa.large_binary())
-        self._ids, self._sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        self._ids = pa.array([], pa.list_(pa.uint32()))
+
+        # A byte-level token is spelled with one character per byte, and an added token as it is.
+        spelled, added = tokenizer.get_vocab(), tokenizer.get_added_tokens_decoder()
+        self._token_bytes = np.zeros(max(spelled.values()) + 1, np.int64)
+        self._token_bytes[list(spelled.values())] = list(map(len, spelled))
+        self._token_bytes[list(added)] = [len(token.content.encode()) for token in added.values()]
+        marks = set(punctuation).difference(*(token.content for token in added.values()))
+        self._is_mark = bytes(chr(byte) in marks for byte in range(256))
+        self._is_letter = bytes(chr(byte) in ascii_letters for byte in range(256))
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all UTF-8 ``texts`` in a row, and how many belong to each."""
         data, text_bounds = b"".join(texts), offsets_of([len(text) for text in texts])
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[text_bounds] = True
-        if self._splits_at_spaces:
-            is_cut[_spaces_after_visible(data)] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = self._cuts(data, text_bounds)
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-
         codes = self._codes(pieces)
-        sizes = self._sizes[codes]
-        ids = self._ids[spread(offsets_of(self._sizes)[codes], sizes)]
+        ids = self._ids.take(codes)
         self._forget_if_full()
-        return ids, np.diff(offsets_of(sizes)[np.searchsorted(cuts, text_bounds)])
+        return ids.values.to_numpy(), np.diff(ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)])
+
+    def _cuts(self, data: bytes, text_bounds: np.ndarray) -> np.ndarray:
+        is_letter, is_mark = (np.frombuffer(data.translate(kind), bool) for kind in (self._is_letter, self._is_mark))
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = is_letter[:-1] & is_mark[1:]
+        is_cut[text_bounds] = is_cut[_spaces_after_visible(data)] = True
+        return np.flatnonzero(is_cut)
 
     def _codes(self, pieces: pa.Array) -> np.ndarray:
         """Where each piece is remembered, once the new ones have been encoded."""
-        known = len(self._pieces)
-        coded = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        self._pieces, new = coded.dictionary, coded.dictionary[known:]
-        ids, sizes = [self._ids], [self._sizes]
-        for rows in bounded_slices(new):
-            strings = [piece.decode(errors="replace") for piece in new[rows].to_numpy(zero_copy_only=False)]
-            encoded = [found.ids for found in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
-            sizes.append(np.fromiter(map(len, encoded), np.int64))
-        self._ids, self._sizes = np.concatenate(ids), np.concatenate(sizes)
-        return coded.indices.to_numpy()[known:]
+        coded = pieces.dictionary_encode()
+
+        # The memory is looked up in the batch, not the other way round, so that the hash table stays small.
+        in_batch = pc.index_in(self._pieces, coded.dictionary)
+        places = np.full(len(coded.dictionary), -1)
+        places[in_batch.drop_null().to_numpy()] = np.flatnonzero(in_batch.is_valid())
+        unknown = np.flatnonzero(places < 0)
+        places[unknown] = len(self._pieces) + np.arange(len(unknown))
+
+        new = coded.dictionary.take(unknown)
+        learned = (self._encode_apart(new[rows]) for rows in bounded_slices(new, _BYTES_PER_CALL))
+        self._ids = pa.concat_arrays([self._ids, *learned])
+        self._pieces = pa.concat_arrays([self._pieces, new])
+        return places[coded.indices.to_numpy()]
+
+    def _encode_apart(self, pieces: pa.Array) -> pa.Array:
+        """One call for many pieces. The tokens' lengths show where each piece ends."""
+        words = pieces.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        (found,) = self._tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(found.ids, np.uint32)
+        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(pc.binary_length(pieces).to_numpy()))
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
 
     def _forget_if_full(self) -> None:
         """Keeps the pieces that came first, as those tend to be the frequent ones. Long pieces count for more."""
-        load = offsets_of(1 + self._sizes // 16)
+        load = np.arange(len(self._ids) + 1, dtype=np.int32) + self._ids.offsets.to_numpy() // 16
         if load[-1] > self._most_pieces:
-            kept = int(np.searchsorted(load, self._most_pieces * 3 // 4, "right")) - 1
-            self._pieces, self._sizes = self._pieces[:kept], self._sizes[:kept]
-            self._ids = self._ids[: self._sizes.sum()]
+            kept = int(np.searchsorted(load, self._most_pieces * 7 // 8, "right")) - 1
+            self._pieces, self._ids = self._pieces[:kept], self._ids[:kept]
+
+
+def encoder_for(vocabulary: str, most_pieces: int = MOST_REMEMBERED_PIECES) -> Encoder:
+    """The fastest exact encoder for the text of a tokenizer file."""
+    tokenizer = Tokenizer.from_str(vocabulary)
+    return PieceEncoder(tokenizer, most_pieces) if _is_plain_byte_level(json.loads(vocabulary)) else Encoder(tokenizer)
 
 
-def _splits_at_spaces(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
+def _is_plain_byte_level(definition: dict) -> bool:
+    splitter, model, added = definition["pre_tokenizer"] or {}, definition["model"], definition["added_tokens"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and definition["normalizer"] is None
-        and not definition["model"].get("dropout")
-        and not any(" " in token["content"] or token["rstrip"] for token in definition["added_tokens"])
+        and "merges" in model
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+        and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+        and not any(" " in token["content"] or token["rstrip"] or token["single_word"] for token in added)
     )
 
 

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from hourwise.llm.planes import BIT_PLANES, BYTE_PLANES, pack_planes, unpack_planes
 from hourwise.llm.queries import END_ID, TOKENIZER_FILE, token_file_checksums
 from hourwise.llm.token_files import read_documents, read_index, read_range, write_token_files
-from hourwise.llm.tokenizing import Encoder
+from hourwise.llm.tokenizing import encoder_for
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored
 
 VOCABULARY = Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
@@ -43,9 +43,9 @@ def test_planes_are_smaller_than_the_ids_compressed_whole_and_notice_damage():
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_remembering_pieces_changes_no_id(name):
     path, chance = VOCABULARY.with_name(name), random.Random(6)
-    pieces = [" ", " ", " ", "\n", "\t", "a", "The", "é", "à", "'s", "'", "12", ".", "😀", "<|endoftext|>"]
+    pieces = [" ", " ", " ", "\n", "\t", "a", "The", "é", "à", "'s", "'", "12", ".", "ll", "|", "😀", "<|endoftext|>"]
     pieces += map(chr, (0x1C, 0x85, 0xA0, 0x1680, 0x180E, 0x2003, 0x200B, 0x2028, 0x3000))
-    encoder, plain = Encoder(path.read_text(encoding="utf-8"), most_pieces=300), Tokenizer.from_file(str(path))
+    encoder, plain = encoder_for(path.read_text(encoding="utf-8"), most_pieces=300), Tokenizer.from_file(str(path))
     for count in (1, 400, 400, 400):
         texts = ["", *("".join(chance.choices(pieces, k=chance.randrange(25))) for _ in range(count - 1))]
         ids, sizes = encoder.encode([text.encode() for text in texts])
