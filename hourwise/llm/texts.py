@@ -1,5 +1,7 @@
 """Handing texts to NumPy code in batches of bounded size, and the hashing that such code shares."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from string import ascii_lowercase, ascii_uppercase
 from typing import TypeVar
@@ -59,6 +61,7 @@ def per_text(
     schema = arrow_schema(fields)
 
     def apply(texts: pa.Array) -> pa.Array:
+        release_memory()
         parts = (compute(texts[rows].to_pylist()) for rows in bounded_slices(texts, batch_bytes))
         return pa.concat_arrays([pa.record_batch(part, schema=schema).to_struct_array() for part in parts])
 
@@ -79,6 +82,13 @@ def once_per_worker(spark: SparkSession, build: Callable[[Source], Built], sourc
     return built
 
 
+def release_memory() -> None:
+    """Hands freed memory back to the system. A Python worker lives on between tasks, and would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def offsets_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where each of consecutive parts starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from hourwise.functions.frames import before
 from hourwise.llm.planes import BYTE_PLANES, pack_planes, unpack_planes
-from hourwise.llm.texts import arrow_schema, bounded_slices, offsets_of, once_per_worker, utf8
+from hourwise.llm.texts import arrow_schema, bounded_slices, offsets_of, once_per_worker, release_memory, utf8
 from hourwise.llm.tokenizing import encoder_for
 from hourwise.operators.joins import broadcast_if_small
 
@@ -58,6 +58,7 @@ def write_token_files(
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cutter = None
         for part in (batch[rows] for batch in batches for rows in bounded_slices(batch["text"], _ENCODED_BYTES)):
+            release_memory()
             cutter = cutter or _BlockCutter(part["shard"][0].as_py(), block_ids, plane_bits)
             ids, sizes = encoder().encode(part["text"].to_pylist())
             cutter.add(part["doc_id"].to_pylist(), np.insert(ids, np.cumsum(sizes), end_id), sizes + 1)
