@@ -20,8 +20,8 @@ from hourwise.llm.frames import Stage, staged, temporary_stage, with_lookup
 from hourwise.llm.texts import per_text
 from hourwise.operators.joins import broadcast_if_small
 
-# The cut is looked for among this many leading bits of the order first, then within one such range.
-_RANGE_BITS = 14
+# The cut is narrowed down to ranges with so many leading bits of the order in common, and then to one document.
+_RANGE_BITS = (8, 16)
 
 
 @dataclass(frozen=True)
@@ -110,11 +110,12 @@ def _cuts(counted: DataFrame, budgets: DataFrame, seed: int, stage: Stage) -> Da
     """Per leaf its ``budget``, its ``full_epochs`` and the ``last_draw`` that it takes of the next, if any."""
     plans = budgets.selectExpr("node", "budget", "int(budget div supply) AS full_epochs", "budget % supply AS rest")
     draw = _draw(F.col("identity"), F.col("full_epochs"), seed)
-    drawn = counted.join(broadcast_if_small(plans.where("rest > 0")), "node").select(
-        "node", "rest", "tokens", draw.alias("draw"), F.shiftright(draw, 64 - _RANGE_BITS).alias("range")
-    )
-    last_ranges = broadcast_if_small(stage(_where_rest_ends(drawn, "range")))
-    last_draws = _where_rest_ends(drawn.drop("rest").join(last_ranges, ["node", "range"]), "draw")
+    drawn = counted.join(broadcast_if_small(plans.where("rest > 0")), "node").withColumn("draw", draw)
+    for bits in _RANGE_BITS:
+        ranged = drawn.withColumn("range", F.shiftright("draw", 64 - bits))
+        last_ranges = broadcast_if_small(stage(_where_rest_ends(ranged, "range")))
+        drawn = ranged.drop("rest").join(last_ranges, ["node", "range"])
+    last_draws = _where_rest_ends(drawn, "draw")
     return plans.drop("rest").join(last_draws.select("node", F.col("draw").alias("last_draw")), "node", "left")
 
 

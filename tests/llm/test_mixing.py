@@ -25,7 +25,7 @@ def test_shortages_go_to_siblings_before_ancestors(spark, total, expected):
     assert [row.budget for row in sorted(budgets.collect())] == expected
 
 
-@pytest.mark.parametrize(("seed", "range_bits"), [(0, 14), (7, 1)])
+@pytest.mark.parametrize(("seed", "range_bits"), [(0, (8, 16)), (7, (1, 3))])
 def test_each_leaf_takes_the_prefix_of_its_seeded_epochs(spark, monkeypatch, seed, range_bits):
     monkeypatch.setattr(mixing, "_RANGE_BITS", range_bits)
     rows = [(number, prose(number % 17, number), "en", "hot" if number % 5 else "small") for number in range(300)]
