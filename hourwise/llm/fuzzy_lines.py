@@ -5,6 +5,9 @@ MinHash bands of ``LineSets`` bring candidates together. Only those fetch their
 on their shingles themselves, and union-find joins the links into components.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +33,7 @@ def drop_fuzzy_lines(documents: DataFrame, sets: LineSets = NumpyLineSets()) ->
     lines = (
         documents.select(*(value.alias(name) for name, value in document.items()), "text")
         .select(*document, F.posexplode_outer(F.split("text", "\n")).alias("number", "line"))
-        .withColumn("line", F.btrim("line", F.lit(_WHITE_SPACE)))
+        .withColumn("line", _trimmed(F.col("line")))
         .where(F.col("line") != "")
         .withColumns({name: F.xxhash64(F.lit(name), "line") for name in _DIGEST})
     )
@@ -85,6 +88,12 @@ def _forest(lines: DataFrame, nodes: DataFrame, sets: LineSets, stage: Stage) ->
     return bucket_components(members, confirm, elements, sets.threshold, stage)
 
 
+def _trimmed(line: Column) -> Column:
+    """Spark's trimming walks through all of a line, so its ends are looked at first."""
+    is_padded = reduce(or_, (line.startswith(space) | line.endswith(space) for space in _WHITE_SPACE))
+    return F.when(is_padded, F.btrim(line, F.lit(_WHITE_SPACE))).otherwise(line)
+
+
 def _without_lines(numbers: Column) -> Column:
     def keep(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)

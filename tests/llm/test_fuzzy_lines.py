@@ -47,6 +47,7 @@ def test_lines_go_as_by_comparing_all_pairs(spark, staged_plans, sets):
             for place in chance.sample(range(len(drifting)), chance.choice([1, 1, 2, 9])):
                 drifting = f"{drifting[:place]}😀{drifting[place + 1 :]}"
     lines += ["abcdefghijk", "abcdefghijkl", "abcdefghijklmn", "menu", " menu\r", "Menu", "", " "]
+    lines += [padded for space in " \t\r\x0b\x0c" for padded in (f"{space}menu", f"menu{space}", space)]
     long = prose(30_000, "long")
     mixed = ("\n".join(chance.choices(lines, k=6)) for _ in range(40))
     texts = [*ODD_TEXTS, *mixed, "\n".join(lines), long, f"{long}!"]
