@@ -66,7 +66,7 @@ def traffic_outlook(features: DataFrame) -> DataFrame:
     Hours without a row are not learned from, so a forecast assumes that the service reports then.
     ``training_hours`` says how much a forecast rests on; a single hour is enough for one.
     """
-    history = with_split(_traffic(features), features)
+    history = with_split(_traffic(features, added_rows=HOURS_PER_WEEK), features)
     is_latest = F.row_number().over(_per().orderBy(F.desc("ts_hour"))) == 1
     steps = F.sequence(F.lit(0), F.when(F.col("is_test") & F.col("is_latest"), HOURS_PER_WEEK).otherwise(0))
     is_ahead = F.col("hours_ahead") > 0
@@ -112,8 +112,8 @@ def expected_latency(features: DataFrame) -> DataFrame:
     )
 
 
-def _traffic(features: DataFrame) -> DataFrame:
-    return current_metric(features, SUCCESS_RATE).where(F.col("total_requests") >= 0)
+def _traffic(features: DataFrame, added_rows: int = 0) -> DataFrame:
+    return current_metric(features, SUCCESS_RATE, added_rows).where(F.col("total_requests") >= 0)
 
 
 def _with_forecast(hours: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column) -> DataFr
     return rows.withColumn("place_in_key", place).where(F.col("place_in_key") == 1).drop("place_in_key")
 
 
-def current_features(features: DataFrame, key: Sequence[str] = REPLACEMENT_KEY) -> DataFrame:
+def current_features(features: DataFrame, key: Sequence[str] = REPLACEMENT_KEY, added_rows: int = 0) -> DataFrame:
     """The row in force per key: the latest version, and of its projects the highest.
 
     The default key has no project, so a service that reports under two loses one of them. Pass
@@ -30,10 +30,11 @@ def current_features(features: DataFrame, key: Sequence[str] = REPLACEMENT_KEY)
 
     The rows are counted at once, and come back partitioned by service into as many tasks as their
     number calls for. Windows and aggregates within a service then need no further shuffle.
+    ``added_rows`` leaves room for as many as the caller will add to each service.
     """
     order = F.desc("updated_at"), F.desc("project_id")
     services = features.groupBy(*NAMED_SERVICE).count()
-    total, largest = (size or 0 for size in services.agg(F.sum("count"), F.max("count")).first())
+    total, largest = (size or 0 for size in services.agg(F.sum(F.col("count") + added_rows), F.max("count")).first())
     if shares_of(largest) > 1:
         # A service has more versions or copies than one task should get, so most are dropped before they meet.
         dealt = features.withColumn("share", F.monotonically_increasing_id() % shares_of(largest))
@@ -41,9 +42,9 @@ def current_features(features: DataFrame, key: Sequence[str] = REPLACEMENT_KEY)
     return first_per_key(spread_by(features, total, *NAMED_SERVICE), key, *order)
 
 
-def current_metric(features: DataFrame, metric: Metric) -> DataFrame:
+def current_metric(features: DataFrame, metric: Metric, added_rows: int = 0) -> DataFrame:
     """The current rows of one metric."""
-    return current_features(features.where(metric.is_row()))
+    return current_features(features.where(metric.is_row()), added_rows=added_rows)
 
 
 def numbered_hours(features: DataFrame) -> DataFrame:

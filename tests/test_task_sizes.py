@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourwise.functions import partitions
-from hourwise.models import examples
+from hourwise.models import examples, seasonal
 from hourwise.operators.versions import current_features
 from hourwise.schemas import FEATURES
 from tests.comparison import assert_same_rows
@@ -56,3 +56,10 @@ def test_very_many_versions_and_copies_of_one_row_are_thinned_out_before_they_me
     assert capsys.readouterr().out.count("Exchange") == 2
     assert values(current, "ts_hour", "updated_at", "project_id") == [(at(0), at(8), 2), (at(1), at(3), 1)]
     assert current.columns == FEATURES.names
+
+
+def test_the_traffic_outlook_sizes_its_tasks_by_the_hours_to_come_too(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 2000)
+    sizes = task_sizes(seasonal.traffic_outlook(frame(spark, FEATURES, fleet(200, 2))))
+    assert sum(sizes) == 200 * 168
+    assert max(sizes) <= 2 * 2000
