@@ -124,7 +124,7 @@ def import_features(rows: DataFrame, features: Table) -> None:
     noted = noted_version(features)
     if noted:
         note_version(features, max(noted, newest(checked, "updated_at") or noted))
-    features.append(checked)
+    features.load(checked)
 
 
 @contextmanager

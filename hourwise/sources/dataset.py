@@ -66,7 +66,9 @@ class Dataset:
 
     def copy_of_features(self) -> Table:
         """A writable, month-partitioned copy of the stored features."""
-        return scratch_table(self.spark, "features", layouts.FEATURES, self.features())
+        copy = scratch_table(self.spark, "features", layouts.FEATURES)
+        copy.load(self.features())
+        return copy
 
     def copy_of_runs(self) -> Table:
         """A writable copy of the audit table."""

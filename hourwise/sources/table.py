@@ -17,6 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DataType, StructType
 
 from hourwise.functions.literals import no_rows
+from hourwise.functions.partitions import shares_of, tasks_for
 from hourwise.functions.time import moment
 from hourwise.schemas import service_id_type
 from hourwise.sources.folders import claim_folder, exists, has_content, make_folder, names_in, partition_labels
@@ -159,6 +160,20 @@ class Table:
         self.require_writable()._writer(rows).mode("append").parquet(self.path)
         self._update_catalog()
 
+    def load(self, rows: DataFrame) -> None:
+        """Like ``append``, for any number of ``rows`` that come straight from files; they are read up to three times.
+
+        A task would sort all that it reads, so many rows are first shuffled into ranges of the
+        table's order. Ranges also split equal rows.
+        """
+        row_count = rows.count()
+        if shares_of(row_count) > 1:
+            labelled, partition_columns = self._labelled(rows)
+            rows = labelled.withColumn("row_id", F.monotonically_increasing_id()).repartitionByRange(
+                tasks_for(self.spark, row_count), *partition_columns, *self.layout.order, "row_id"
+            )
+        self.append(rows)
+
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Adds the rows whose ``key`` is not stored in their part yet, so a repeated load adds nothing."""
         touched = self.parts_of(rows)

@@ -7,6 +7,8 @@ from hourwise.functions import partitions
 from hourwise.models import examples, seasonal
 from hourwise.operators.versions import current_features
 from hourwise.schemas import FEATURES
+from hourwise.sources.dataset import Dataset
+from tests.awkward_fleet import write_tables
 from tests.comparison import assert_same_rows
 from tests.rows import at, feature, frame, values
 
@@ -63,3 +65,14 @@ def test_the_traffic_outlook_sizes_its_tasks_by_the_hours_to_come_too(spark, mon
     sizes = task_sizes(seasonal.traffic_outlook(frame(spark, FEATURES, fleet(200, 2))))
     assert sum(sizes) == 200 * 168
     assert max(sizes) <= 2 * 2000
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_a_feature_table_is_copied_in_small_tasks_even_if_a_third_of_it_is_one_row(spark, tmp_path):
+    rows = fleet(200, 5) + [feature(at(24 * 40))] * 500
+    data = Dataset(spark, write_tables(tmp_path, {"stored_features": rows}))
+    copy = data.copy_of_features()
+    assert max(size for _, size in copy.read().groupBy(F.input_file_name()).count().collect()) <= 2 * ROWS_PER_TASK
+    assert max(task_sizes(current_features(copy.read()))) <= 2 * ROWS_PER_TASK
+    assert copy.partitions() == ["202401", "202402", "202403"]
+    assert_same_rows(copy.read().collect(), data.features().collect())
