@@ -76,3 +76,7 @@ def test_a_feature_table_is_copied_in_small_tasks_even_if_a_third_of_it_is_one_r
     assert max(task_sizes(current_features(copy.read()))) <= 2 * ROWS_PER_TASK
     assert copy.partitions() == ["202401", "202402", "202403"]
     assert_same_rows(copy.read().collect(), data.features().collect())
+
+
+def test_median_polish_runs_in_small_tasks(spark, monkeypatch):
+    assert_same_rows_from_small_tasks(monkeypatch, seasonal.seasonal_effects, frame(spark, FEATURES, fleet(300, 5)))
