@@ -80,3 +80,10 @@ def test_a_feature_table_is_copied_in_small_tasks_even_if_a_third_of_it_is_one_r
 
 def test_median_polish_runs_in_small_tasks(spark, monkeypatch):
     assert_same_rows_from_small_tasks(monkeypatch, seasonal.seasonal_effects, frame(spark, FEATURES, fleet(300, 5)))
+
+
+def test_the_breach_model_builds_its_examples_in_small_tasks(spark, monkeypatch):
+    def job(features):
+        return with_flat_predictors(examples.next_hour_examples(features))
+
+    assert_same_rows_from_small_tasks(monkeypatch, job, frame(spark, FEATURES, fleet(300, 5)))
