@@ -12,15 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourwise.llm.frames import Stage, skewed_join, staged, temporary_stage, with_lookup
-from hourwise.llm.line_sets import LineSets, NumpyLineSets, given
+from hourwise.llm.line_sets import DIGEST, BuiltInLineSets, LineSets, given, with_digest
 from hourwise.llm.linkage import bucket_components, shared_buckets
 from hourwise.operators.joins import broadcast_if_small
 
 _WHITE_SPACE = " \t\r\x0b\x0c"
-_DIGEST = ("digest_high", "digest_low")
 
 
-def drop_fuzzy_lines(documents: DataFrame, sets: LineSets = NumpyLineSets()) -> DataFrame:
+def drop_fuzzy_lines(documents: DataFrame, sets: LineSets = BuiltInLineSets()) -> DataFrame:
     """Rewrites each ``text`` so that one line of each component remains; adds ``n_lines`` and ``n_removed``.
 
     Lines lie between line feeds and are compared without the white space at their ends. A line
@@ -35,7 +34,6 @@ def drop_fuzzy_lines(documents: DataFrame, sets: LineSets = NumpyLineSets()) ->
         .select(*document, F.posexplode_outer(F.split("text", "\n")).alias("number", "line"))
         .withColumn("line", _trimmed(F.col("line")))
         .where(F.col("line") != "")
-        .withColumns({name: F.xxhash64(F.lit(name), "line") for name in _DIGEST})
     )
     with temporary_stage(documents.sparkSession) as stage:
         removals = _later_lines(lines, sets, stage).groupBy(*document)
@@ -54,30 +52,33 @@ def drop_fuzzy_lines(documents: DataFrame, sets: LineSets = NumpyLineSets()) ->
 
 def _later_lines(lines: DataFrame, sets: LineSets, stage: Stage) -> DataFrame:
     """The ``doc_id``, ``version`` and ``number`` of every line but the first of its component."""
-    # The staging fixes the numbers of the occurrences once and for all.
-    numbered = stage(sets.with_buckets(lines).drop("line").withColumn("id", F.monotonically_increasing_id()))
-    ends = numbered.groupBy(*_DIGEST).agg(F.min("id").alias("original"), F.max("id").alias("highest"))
-    repeated = broadcast_if_small(stage(ends.where("original < highest").drop("highest")))
-    occurrences = numbered.join(repeated, list(_DIGEST), "left").withColumn("node", F.coalesce("original", "id"))
-
-    forest = _forest(lines, occurrences.where("node = id"), sets, stage)
-    linked = broadcast_if_small(stage(forest.union(forest.selectExpr("parent AS node", "parent").distinct())))
-    place = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "version", "number")
-    grouped = stage(
-        occurrences.join(linked, "node", "left")
-        .select(F.coalesce("parent", "original").alias("component"), place.alias("place"))
-        .where(F.col("component").isNotNull())
-    )
+    # The staging fixes the numbers of the nodes once and for all.
+    nodes = stage(sets.with_buckets(lines.select("line")).withColumn("node", F.monotonically_increasing_id()))
+    members = shared_buckets(nodes.select(F.explode("buckets").alias("bucket"), "node"), stage)
+    occurrences = stage(_contested(lines, nodes, members, stage))
+    texts = stage(occurrences.where(F.col("line").isNotNull()).select("node", "line").distinct())
+
+    forest = broadcast_if_small(_forest(members, texts, sets, stage))
+    grouped = occurrences.join(forest, "node", "left").select(F.coalesce("parent", "node").alias("component"), "place")
+    grouped = stage(grouped)
     firsts = grouped.groupBy("component").agg(F.min("place").alias("earliest"))
     return skewed_join(grouped, firsts, ["component"]).where("place > earliest").select("place.*")
 
 
-def _forest(lines: DataFrame, nodes: DataFrame, sets: LineSets, stage: Stage) -> DataFrame:
-    members = shared_buckets(nodes.select(F.explode("buckets").alias("bucket"), "node"), stage)
-    in_buckets = broadcast_if_small(stage(members.select("node").distinct()))
-    candidates = broadcast_if_small(stage(nodes.select("node", *_DIGEST).join(in_buckets, "node")))
-    texts = stage(lines.join(candidates, list(_DIGEST)).select("node", "line").distinct())
+def _contested(lines: DataFrame, nodes: DataFrame, members: DataFrame, stage: Stage) -> DataFrame:
+    """The ``node`` and ``place`` of the lines that have a copy or share a bucket; the latter keep their ``line``."""
+    in_buckets = broadcast_if_small(stage(members.select("node", F.lit(True).alias("is_candidate")).distinct()))
+    wanted = nodes.join(in_buckets, "node", "left").where("is_candidate OR copies > 1")
+    wanted = broadcast_if_small(stage(wanted.select("node", "is_candidate", *DIGEST)))
+    place = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "version", "number")
+    return (
+        with_digest(lines)
+        .join(wanted, list(DIGEST))
+        .select("node", place.alias("place"), F.when(F.col("is_candidate"), F.col("line")).alias("line"))
+    )
+
 
+def _forest(members: DataFrame, texts: DataFrame, sets: LineSets, stage: Stage) -> DataFrame:
     def confirm(pairs: DataFrame) -> DataFrame:
         both = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
         return both.where(sets.are_linked(F.col("left"), F.col("right")))

@@ -5,8 +5,8 @@ several evenly spaced points. Two lines agree in a band about as often as with i
 permutations, but every shingle is hashed only once (one-permutation hashing: Li, Owen and Zhang,
 2012). A short line makes a band at every hash. A line shorter than a shingle is its own shingle.
 
-This is the only work that is done per character, and there are two ways to do it. ``NumpyLineSets``
-is several times faster. ``BuiltInLineSets`` needs no Python on the executors.
+This is the only work that is done per character, and there are two ways to do it. ``BuiltInLineSets``,
+the default, needs no Python on the executors. ``NumpyLineSets`` works in Python workers.
 """
 
 from abc import ABC, abstractmethod
@@ -14,6 +14,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import lru_cache
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 from hourwise.llm.frames import with_fields
 from hourwise.llm.texts import GOLDEN, ngram_hashes, offsets_of, per_text, spread
 
+DIGEST = ("digest_high", "digest_low")
+
 # In UTF-32 every character has this many bytes, so a shingle is cut out without a search.
 _WIDTH = 4
 
@@ -46,7 +49,10 @@ class LineSets(ABC):
 
     @abstractmethod
     def with_buckets(self, lines: DataFrame) -> DataFrame:
-        """Adds the ``buckets`` of each non-empty ``line``: one hash per distinct band."""
+        """Each distinct row with its ``copies`` and the ``buckets`` of its ``line``: one hash per distinct band.
+
+        The line must not be empty, and is replaced by its ``DIGEST``.
+        """
 
     @abstractmethod
     def with_elements(self, lines: DataFrame) -> DataFrame:
@@ -66,7 +72,8 @@ class NumpyLineSets(LineSets):
     """Works on many lines at once, in one sorted array of their rings."""
 
     def with_buckets(self, lines: DataFrame) -> DataFrame:
-        return with_fields(lines, per_text(self._buckets, "buckets array<long>", "line", _BATCH_BYTES))
+        banded = with_fields(with_digest(lines), per_text(self._buckets, "buckets array<long>", "line", _BATCH_BYTES))
+        return banded.groupBy(*_row_key(lines)).agg(F.count("*").alias("copies"), F.first("buckets").alias("buckets"))
 
     def with_elements(self, lines: DataFrame) -> DataFrame:
         return with_fields(lines, per_text(self._elements, "elements array<long>", "line", _BATCH_BYTES))
@@ -117,28 +124,39 @@ class NumpyLineSets(LineSets):
 
 
 class BuiltInLineSets(LineSets):
-    """Works line by line, in Spark's array functions."""
+    """Works in Spark's built-in functions alone.
+
+    Spark compiles aggregates but interprets lambdas, so a ring is aggregated from one row per shingle.
+    The hashes fall into bins, and the ring holds the lowest and highest of each: all that the bands need.
+    """
 
     def with_buckets(self, lines: DataFrame) -> DataFrame:
-        points = [2**32 * band // self.bands - 2**31 for band in range(self.bands)]
+        key, bins_per_band = _row_key(lines), ceil(self.band_rows / 2)
+        bins = self.bands * bins_per_band
+        extremes = (F.expr(f"{end}(hash) FILTER (WHERE bin = {at})") for at in range(bins) for end in ("min", "max"))
 
-        def first_after(point: int) -> Column:
-            """Where a point's band starts. If another point follows at once, the band is that one's, or the first."""
-            successor = F.get("marked", F.array_position("marked", point).cast("int"))
-            return F.greatest(F.array_position("ring", successor).cast("int"), F.lit(1))
+        def first_from(point: int) -> Column:
+            """Where a point's band starts. If its bins are empty, the first band stands in for it."""
+            lowest = F.coalesce(*(F.col("extremes")[2 * at] for at in range(point, point + bins_per_band)))
+            return F.coalesce(F.array_position("ring", lowest).cast("int"), F.lit(1))
 
-        def buckets(closed_ring: Column) -> Column:
-            return F.transform("firsts", lambda first: F.xxhash64(F.slice(closed_ring, first, self.band_rows)))
+        def band(first: Column) -> Column:
+            return F.xxhash64(F.slice("closed_ring", first, self.band_rows))
 
-        everywhere = F.sequence(F.lit(1), F.greatest(F.size("ring"), F.lit(1)))
-        at_points = F.array_distinct(F.array(*map(first_after, points)))
+        everywhere = F.transform(F.sequence(F.lit(1), F.size("ring")), band)
+        at_points = F.array_distinct(F.array(*(band(first_from(point)) for point in range(0, bins, bins_per_band))))
+        buckets = F.when(F.size("ring") <= 2 * self.bands, everywhere).otherwise(at_points)
         return (
-            lines.withColumn("marked", F.sort_array(F.concat(self._shingles(F.col("line"), F.hash), F.lit(points))))
-            .withColumn("ring", F.array_except("marked", F.lit(points)))
-            .withColumn("firsts", F.when(F.size("ring") <= 2 * self.bands, everywhere).otherwise(at_points))
-            .withColumn("buckets", given(F.concat("ring", F.slice("ring", 1, self.band_rows)), buckets))
-            # Naming the starts a second time keeps them in compiled code instead of being moved into the lambda.
-            .select(*lines.columns, F.when(F.size("firsts") > 0, F.col("buckets")).alias("buckets"))
+            with_digest(lines)
+            .withColumn("encoded", F.encode("line", "UTF-32"))
+            .withColumn("first", F.explode_outer(self._firsts(F.col("encoded"))))
+            .withColumn("hash", F.hash(self._shingle(F.col("encoded"), F.col("first"))))
+            .withColumn("bin", F.pmod("hash", F.lit(bins)))
+            .groupBy(*key)
+            .agg(F.count_if(F.col("first") == 1).alias("copies"), F.array(*extremes).alias("extremes"))
+            .withColumn("ring", F.array_except("extremes", F.array(F.lit(None).cast("int"))))
+            .withColumn("closed_ring", F.concat("ring", F.slice("ring", 1, self.band_rows)))
+            .select(*key, "copies", buckets.alias("buckets"))
         )
 
     def with_elements(self, lines: DataFrame) -> DataFrame:
@@ -155,20 +173,35 @@ class BuiltInLineSets(LineSets):
 
     def _shingles(self, line: Column, form: Callable[[Column], Column]) -> Column:
         """Every shingle of a line in some ``form``, repeats included."""
-        size = _WIDTH * self.shingle_chars
 
         def cut(encoded: Column) -> Column:
-            firsts = F.sequence(F.lit(1), F.greatest(F.length(encoded) - size + 1, F.lit(1)), F.lit(_WIDTH))
-            return F.transform(firsts, lambda first: form(F.substring(encoded, first, size)))
+            return F.transform(self._firsts(encoded), lambda first: form(self._shingle(encoded, first)))
 
         return given(F.encode(line, "UTF-32"), cut)
 
+    def _firsts(self, encoded: Column) -> Column:
+        """The byte at which each shingle of a line in UTF-32 starts."""
+        last = F.length(encoded) - _WIDTH * self.shingle_chars + 1
+        return F.sequence(F.lit(1), F.greatest(last, F.lit(1)), F.lit(_WIDTH))
+
+    def _shingle(self, encoded: Column, first: Column) -> Column:
+        return F.substring(encoded, first, _WIDTH * self.shingle_chars)
+
+
+def with_digest(lines: DataFrame) -> DataFrame:
+    """Adds the ``DIGEST`` by which equal lines are recognised."""
+    return lines.withColumns({name: F.xxhash64(F.lit(name), "line") for name in DIGEST})
+
 
 def given(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once. Inside a lambda it would be computed for every element."""
     return F.transform(F.array(value), use)[0]
 
 
+def _row_key(lines: DataFrame) -> list[str]:
+    return [*(name for name in lines.columns if name != "line"), *DIGEST]
+
+
 def _sorted_set(values: np.ndarray) -> np.ndarray:
     values.sort()
     return values[np.append(True, values[1:] != values[:-1])]

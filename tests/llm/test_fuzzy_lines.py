@@ -58,6 +58,14 @@ def test_lines_go_as_by_comparing_all_pairs(spark, staged_plans, sets):
     assert any(map(python_nodes, [cleaned, *staged_plans])) == isinstance(sets, NumpyLineSets)
 
 
+def test_by_default_no_step_runs_python_on_the_executors(spark, staged_plans):
+    line = prose(40, "near")
+    rows = [(1, f"{line}\nmenu"), (2, f"menu\n{line}!\nonly here")]
+    cleaned = drop_fuzzy_lines(documents(spark, rows))
+    assert tally(cleaned, *RESULT) == Counter([(1, rows[0][1], 2, 0), (2, "only here", 3, 2)])
+    assert not any(map(python_nodes, [cleaned, *staged_plans]))
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 def test_of_rows_that_share_only_an_id_one_keeps_the_line(spark):
     cleaned = drop_fuzzy_lines(documents(spark, [(1, "shared\na"), (1, "shared\nb")]))
