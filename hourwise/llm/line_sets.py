@@ -164,12 +164,19 @@ class BuiltInLineSets(LineSets):
 
     def are_linked(self, left: Column, right: Column) -> Column:
         def compare(sets: Column) -> Column:
-            common = F.size(F.array_intersect(sets[0], sets[1])).cast("long")
-            return self._reaches_threshold(common, F.size(sets[0]).cast("long") + F.size(sets[1]))
-
-        # Sets of strings are hashed, whereas sets of binary values would be searched element by element.
-        sides = (self._shingles(side, lambda cut: cut.cast("string")) for side in (left, right))
-        return given(F.array(*map(F.array_distinct, sides)), compare)
+            size = F.size(sets[0]).cast("long")
+            return self._reaches_threshold(size - F.size(F.array_except(sets[0], sets[1])), size + F.size(sets[1]))
+
+        # Looks ahead from each character for a shingle, or from the first for all of a shorter line.
+        shingle = F.lit(rf"(?s)(?=(.{{{self.shingle_chars}}}|\A.+)).")
+        sets = (F.array_distinct(F.regexp_extract_all(side, shingle)) for side in (left, right))
+        return F.when(self.may_be_linked(left, right), given(F.array(*sets), compare)).otherwise(False)
+
+    def may_be_linked(self, left: Column, right: Column) -> Column:
+        """A cheap test that every linked pair passes: equal checksums and repeated shingles only flatter a pair."""
+        union = F.size(F.array_union(self._shingles(left, F.crc32), self._shingles(right, F.crc32)))
+        sizes = sum(F.size(self._firsts(F.encode(side, "UTF-32"))).cast("long") for side in (left, right))
+        return self._reaches_threshold(sizes - union, sizes)
 
     def _shingles(self, line: Column, form: Callable[[Column], Column]) -> Column:
         """Every shingle of a line in some ``form``, repeats included."""

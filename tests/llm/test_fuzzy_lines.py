@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,6 +85,24 @@ def test_banding_finds_nearly_all_pairs_right_on_the_threshold_at_any_length(spa
     assert all(recall >= 0.98 for _, recall in recalls.collect()), recalls.collect()
 
 
+@either_way
+def test_pairs_are_judged_by_their_sets_even_if_short_repetitive_or_full_of_separators(spark, sets):
+    # These lines are made up for the test.
+    lines = ["a", "abcdefg", "abcdefgh", "abcdefghijk", "abcdefghijkl", "ab" * 5, "ab" * 200, "ab" * 200 + "c"]
+    lines += [f"a{mark}bcdefghijk{mark}"[:end] for mark in "\r\x00\x85\u2028é😀" for end in (3, 8, 10, 11, 12, 13)]
+    shingles = {line: {line[first : first + 8] for first in range(max(len(line) - 8, 0) + 1)} for line in lines}
+    pairs = list(product(lines, lines))
+    expected = [(a, b) for a, b in pairs if 5 * len(shingles[a] & shingles[b]) >= 4 * len(shingles[a] | shingles[b])]
+    linked = table(spark, "a string, b string", pairs).where(sets.are_linked(F.col("a"), F.col("b")))
+    assert tally(linked, "a", "b") == Counter(expected)
+
+
+def test_checksums_alone_rule_out_a_pair_just_below_the_threshold_but_not_one_on_it(spark):
+    pairs = table(spark, "a string, b string", [("abcdefghijk", "abcdefghij"), ("abcdefghijk", "abcdefghijkl")])
+    hopeful = pairs.where(BuiltInLineSets().may_be_linked(F.col("a"), F.col("b")))
+    assert [row.b for row in hopeful.collect()] == ["abcdefghijkl"]
+
+
 def test_no_documents_give_no_rows(spark):
     assert drop_fuzzy_lines(documents(spark, [])).collect() == []
 
