@@ -20,10 +20,10 @@ def staged(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFra
 
 
 @contextmanager
-def temporary_stage(spark: SparkSession) -> Iterator[Stage]:
+def temporary_stage(spark: SparkSession, options: Mapping[str, str] | None = None) -> Iterator[Stage]:
     """A ``Stage`` whose tables are removed when the block ends."""
     with temporary_folder(spark, "corpus") as folder:
-        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}", options)
 
 
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:

@@ -18,6 +18,9 @@ from hourwise.operators.joins import broadcast_if_small
 
 _WHITE_SPACE = " \t\r\x0b\x0c"
 
+# Hashes and distinct lines do not repeat, so Parquet would build its dictionaries only to drop them.
+_PLAIN = {"parquet.enable.dictionary": "false"}
+
 
 def drop_fuzzy_lines(documents: DataFrame, sets: LineSets = BuiltInLineSets()) -> DataFrame:
     """Rewrites each ``text`` so that one line of each component remains; adds ``n_lines`` and ``n_removed``.
@@ -35,7 +38,7 @@ def drop_fuzzy_lines(documents: DataFrame, sets: LineSets = BuiltInLineSets()) -
         .withColumn("line", _trimmed(F.col("line")))
         .where(F.col("line") != "")
     )
-    with temporary_stage(documents.sparkSession) as stage:
+    with temporary_stage(documents.sparkSession, _PLAIN) as stage:
         removals = _later_lines(lines, sets, stage).groupBy(*document)
         removals = staged(removals.agg(F.collect_set("number").alias("numbers")))
 
@@ -84,7 +87,7 @@ def _forest(members: DataFrame, texts: DataFrame, sets: LineSets, stage: Stage)
         return both.where(sets.are_linked(F.col("left"), F.col("right")))
 
     def elements(wanted: DataFrame) -> DataFrame:
-        return sets.with_elements(texts.join(wanted, "node"))
+        return stage(sets.with_elements(texts.join(wanted, "node")).drop("line"))
 
     return bucket_components(members, confirm, elements, sets.threshold, stage)
 

@@ -26,8 +26,10 @@ from hourwise.llm.texts import GOLDEN, ngram_hashes, offsets_of, per_text, sprea
 
 DIGEST = ("digest_high", "digest_low")
 
-# In UTF-32 every character has this many bytes, so a shingle is cut out without a search.
-_WIDTH = 4
+# In these encodings every character has the same number of bytes, so a shingle is cut out without a search.
+_WIDE, _NARROW = "UTF-32", "ISO-8859-1"
+_WIDTHS = {_WIDE: 4, _NARROW: 1}
+_EIGHT_NARROW = r"\A[\x00-\xFF]{8}[\x00-\xFF]*\z"
 
 # Leaves room above a hash for the number of a line within a batch.
 _HASH_BITS = 48
@@ -143,17 +145,31 @@ class BuiltInLineSets(LineSets):
         def band(first: Column) -> Column:
             return F.xxhash64(F.slice("closed_ring", first, self.band_rows))
 
-        everywhere = F.transform(F.sequence(F.lit(1), F.size("ring")), band)
-        at_points = F.array_distinct(F.array(*(band(first_from(point)) for point in range(0, bins, bins_per_band))))
-        buckets = F.when(F.size("ring") <= 2 * self.bands, everywhere).otherwise(at_points)
+        def band_in_place(point: int) -> Column:
+            """With two hashes in every bin, the start of a band need not be searched."""
+            return F.xxhash64(*(F.get("ring", 2 * point + row) for row in range(self.band_rows)))
+
+        points = range(0, bins, bins_per_band)
+        buckets = (
+            F.when(F.size("ring") <= 2 * self.bands, F.transform(F.sequence(F.lit(1), F.size("ring")), band))
+            .when(F.size("ring") == 2 * bins, F.array(*map(band_in_place, points)))
+            .otherwise(F.array_distinct(F.array(*(band(first_from(point)) for point in points))))
+        )
+
+        # The same as ``pmod``, without a test of the sign for every shingle and of null for every aggregate.
+        bin_of_hash = F.coalesce((F.col("hash") + bins * 2**31) % bins, F.lit(0))
+
+        # Equal lines are merged before they are cut up. The second grouping has the same key and needs no shuffle.
         return (
             with_digest(lines)
-            .withColumn("encoded", F.encode("line", "UTF-32"))
+            .groupBy(*key)
+            .agg(F.count("*").alias("copies"), F.first("line").alias("line"))
+            .withColumn("encoded", F.encode("line", _WIDE))
             .withColumn("first", F.explode_outer(self._firsts(F.col("encoded"))))
             .withColumn("hash", F.hash(self._shingle(F.col("encoded"), F.col("first"))))
-            .withColumn("bin", F.pmod("hash", F.lit(bins)))
+            .withColumn("bin", bin_of_hash)
             .groupBy(*key)
-            .agg(F.count_if(F.col("first") == 1).alias("copies"), F.array(*extremes).alias("extremes"))
+            .agg(F.expr("max(copies) FILTER (WHERE first = 1)").alias("copies"), F.array(*extremes).alias("extremes"))
             .withColumn("ring", F.array_except("extremes", F.array(F.lit(None).cast("int"))))
             .withColumn("closed_ring", F.concat("ring", F.slice("ring", 1, self.band_rows)))
             .select(*key, "copies", buckets.alias("buckets"))
@@ -170,29 +186,45 @@ class BuiltInLineSets(LineSets):
         # Looks ahead from each character for a shingle, or from the first for all of a shorter line.
         shingle = F.lit(rf"(?s)(?=(.{{{self.shingle_chars}}}|\A.+)).")
         sets = (F.array_distinct(F.regexp_extract_all(side, shingle)) for side in (left, right))
-        return F.when(self.may_be_linked(left, right), given(F.array(*sets), compare)).otherwise(False)
+        by_checksums = self._checksums_reach_threshold(left, right, F.array_distinct)
+        exactly = F.when(self.have_exact_checksums(left, right), by_checksums).otherwise(given(F.array(*sets), compare))
+        return F.when(self.may_be_linked(left, right), exactly).otherwise(False)
 
     def may_be_linked(self, left: Column, right: Column) -> Column:
         """A cheap test that every linked pair passes: equal checksums and repeated shingles only flatter a pair."""
-        union = F.size(F.array_union(self._shingles(left, F.crc32), self._shingles(right, F.crc32)))
-        sizes = sum(F.size(self._firsts(F.encode(side, "UTF-32"))).cast("long") for side in (left, right))
-        return self._reaches_threshold(sizes - union, sizes)
-
-    def _shingles(self, line: Column, form: Callable[[Column], Column]) -> Column:
+        return self._checksums_reach_threshold(left, right, lambda checksums: checksums)
+
+    def have_exact_checksums(self, left: Column, right: Column) -> Column:
+        """Whether every shingle is eight bytes in Latin-1, which ``xxhash64`` maps to numbers one to one."""
+        return F.lit(self.shingle_chars == 8) & left.rlike(_EIGHT_NARROW) & right.rlike(_EIGHT_NARROW)
+
+    def _checksums_reach_threshold(self, left: Column, right: Column, counted: Callable[[Column], Column]) -> Column:
+        """Takes the ``counted`` checksums of a line for its size. Spark computes what is repeated here only once."""
+        is_exact, share = self.have_exact_checksums(left, right), Fraction(str(self.threshold))
+        checksums = [
+            F.when(is_exact, self._shingles(side, F.xxhash64, _NARROW)).otherwise(self._shingles(side, F.crc32))
+            for side in (left, right)
+        ]
+        union = F.size(F.array_union(*checksums)).cast("long")
+        sizes = sum(F.size(counted(side)).cast("long") for side in checksums)
+        return (sizes - union) * share.denominator >= union * share.numerator
+
+    def _shingles(self, line: Column, form: Callable[[Column], Column], charset: str = _WIDE) -> Column:
         """Every shingle of a line in some ``form``, repeats included."""
 
         def cut(encoded: Column) -> Column:
-            return F.transform(self._firsts(encoded), lambda first: form(self._shingle(encoded, first)))
+            firsts = self._firsts(encoded, charset)
+            return F.transform(firsts, lambda first: form(self._shingle(encoded, first, charset)))
 
-        return given(F.encode(line, "UTF-32"), cut)
+        return given(F.encode(line, charset), cut)
 
-    def _firsts(self, encoded: Column) -> Column:
-        """The byte at which each shingle of a line in UTF-32 starts."""
-        last = F.length(encoded) - _WIDTH * self.shingle_chars + 1
-        return F.sequence(F.lit(1), F.greatest(last, F.lit(1)), F.lit(_WIDTH))
+    def _firsts(self, encoded: Column, charset: str = _WIDE) -> Column:
+        """The byte at which each shingle of an encoded line starts."""
+        last = F.length(encoded) - _WIDTHS[charset] * self.shingle_chars + 1
+        return F.sequence(F.lit(1), F.greatest(last, F.lit(1)), F.lit(_WIDTHS[charset]))
 
-    def _shingle(self, encoded: Column, first: Column) -> Column:
-        return F.substring(encoded, first, _WIDTH * self.shingle_chars)
+    def _shingle(self, encoded: Column, first: Column, charset: str = _WIDE) -> Column:
+        return F.substring(encoded, first, _WIDTHS[charset] * self.shingle_chars)
 
 
 def with_digest(lines: DataFrame) -> DataFrame:

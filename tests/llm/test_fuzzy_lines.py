@@ -103,6 +103,46 @@ def test_checksums_alone_rule_out_a_pair_just_below_the_threshold_but_not_one_on
     assert [row.b for row in hopeful.collect()] == ["abcdefghijkl"]
 
 
+def test_a_line_is_cut_into_shingles_once_however_many_copies_it_has(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    line = prose(40, "copied")
+    banded = BuiltInLineSets().with_buckets(table(spark, "line string", [(line,)] * 50))
+    assert [row.copies for row in banded.collect()] == [50]
+
+    step = banded._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "Generate":
+        assert step.nodeName() != "Exchange"
+        step = step.children().head()
+    assert step.metrics().apply("numOutputRows").value() == len(line) - 7
+
+
+def test_bands_are_the_same_whether_or_not_every_bin_is_full(spark):
+    lines = table(spark, "text string", [(prose(80, size)[:size],) for size in range(40, 400, 10)])
+    hashes = F.expr("transform(sequence(1, length(text) - 7), i -> hash(encode(substring(text, i, 8), 'UTF-32')))")
+    bands, sizes = [], set()
+    for text, own in lines.select("text", hashes).collect():
+        bins = [[value for value in own if value % 24 == at] for at in range(24)]
+        ring = [value for held in bins if held for value in sorted({min(held), max(held)})]
+        firsts = {next((at for at, value in enumerate(ring) if value % 24 // 2 == band), 0) for band in range(12)}
+        bands += [(text, (ring * 2)[at : at + 4]) for at in (firsts if len(ring) > 24 else range(len(ring)))]
+        sizes.add(len(ring))
+    assert 48 in sizes and len(sizes) > 5
+
+    expected = table(spark, "text string, band array<int>", bands).withColumn("bucket", F.xxhash64("band"))
+    banded = BuiltInLineSets().with_buckets(lines.withColumn("line", F.col("text")))
+    found = banded.withColumn("bucket", F.explode("buckets"))
+    assert tally(found, "text", "bucket") == tally(expected, "text", "bucket")
+
+
+def test_checksums_settle_a_pair_only_if_all_its_shingles_are_eight_bytes(spark):
+    # These lines are made up for the test.
+    narrow, others = ["abcdefgh", "\x00bcdefg\x85éÿ"], ["abcdefg", "éééé", "abcdefgh\u0100", "😀abcdefgh"]
+    pairs = table(spark, "a string, b string", product(narrow + others, repeat=2))
+    settled = pairs.where(BuiltInLineSets().have_exact_checksums(F.col("a"), F.col("b")))
+    assert tally(settled, "a", "b") == Counter(product(narrow, narrow))
+    assert pairs.where(BuiltInLineSets(shingle_chars=9).have_exact_checksums(F.col("a"), F.col("b"))).isEmpty()
+
+
 def test_no_documents_give_no_rows(spark):
     assert drop_fuzzy_lines(documents(spark, [])).collect() == []
 
