@@ -11,9 +11,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourwise.llm.frames import Stage, skewed_join, staged, temporary_stage, with_lookup
+from hourwise.llm.frames import Stage, staged, temporary_stage, with_lookup
 from hourwise.llm.line_sets import DIGEST, BuiltInLineSets, LineSets, given, with_digest
-from hourwise.llm.linkage import bucket_components, shared_buckets
+from hourwise.llm.linkage import bucket_components
+from hourwise.llm.sparse_buckets import distinct_shared_buckets
 from hourwise.operators.joins import broadcast_if_small
 
 _WHITE_SPACE = " \t\r\x0b\x0c"
@@ -21,6 +22,9 @@ _WHITE_SPACE = " \t\r\x0b\x0c"
 # Hashes and distinct lines do not repeat, so Parquet would build its dictionaries only to drop them.
 _PLAIN = {"parquet.enable.dictionary": "false"}
 
+# Lines are short enough for bitmaps to tell them apart, so in a smaller bucket pairing costs less than sifting.
+_SIFT_ABOVE = 128
+
 
 def drop_fuzzy_lines(documents: DataFrame, sets: LineSets = BuiltInLineSets()) -> DataFrame:
     """Rewrites each ``text`` so that one line of each component remains; adds ``n_lines`` and ``n_removed``.
@@ -39,33 +43,32 @@ def drop_fuzzy_lines(documents: DataFrame, sets: LineSets = BuiltInLineSets()) -
         .where(F.col("line") != "")
     )
     with temporary_stage(documents.sparkSession, _PLAIN) as stage:
-        removals = _later_lines(lines, sets, stage).groupBy(*document)
-        removals = staged(removals.agg(F.collect_set("number").alias("numbers")))
-
-    def columns(removal: Column) -> dict[str, Column]:
-        line_feeds = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
-        return {
-            "text": F.when(removal.isNull(), F.col("text")).otherwise(_without_lines(removal["numbers"])),
-            "n_lines": F.coalesce(line_feeds + 1, F.lit(0)).cast("long"),
-            "n_removed": F.coalesce(F.array_size(removal["numbers"]), F.lit(0)).cast("long"),
-        }
+        removals = staged(_later_lines(lines, sets, stage))
 
-    return with_lookup(documents, removals, document, columns)
+    rewritten = with_lookup(documents, removals, document, lambda removal: {"text": _rewritten(removal["numbers"])})
+    counts = {name: F.coalesce(F.col("text")[name], F.lit(0)).cast("long") for name in ("n_lines", "n_removed")}
+    return rewritten.withColumns({"text": F.col("text")["text"], **counts})
 
 
 def _later_lines(lines: DataFrame, sets: LineSets, stage: Stage) -> DataFrame:
-    """The ``doc_id``, ``version`` and ``number`` of every line but the first of its component."""
+    """By ``doc_id`` and ``version``, the ``numbers`` of the lines that are not the first of their component."""
     # The staging fixes the numbers of the nodes once and for all.
     nodes = stage(sets.with_buckets(lines.select("line")).withColumn("node", F.monotonically_increasing_id()))
-    members = shared_buckets(nodes.select(F.explode("buckets").alias("bucket"), "node"), stage)
+    members = nodes.select(F.explode("buckets").alias("bucket"), "node")
+    members = distinct_shared_buckets(members, nodes.count() * sets.bands, stage)
     occurrences = stage(_contested(lines, nodes, members, stage))
     texts = stage(occurrences.where(F.col("line").isNotNull()).select("node", "line").distinct())
 
     forest = broadcast_if_small(_forest(members, texts, sets, stage))
     grouped = occurrences.join(forest, "node", "left").select(F.coalesce("parent", "node").alias("component"), "place")
-    grouped = stage(grouped)
-    firsts = grouped.groupBy("component").agg(F.min("place").alias("earliest"))
-    return skewed_join(grouped, firsts, ["component"]).where("place > earliest").select("place.*")
+    firsts = grouped.groupBy("component").agg(F.min("place").alias("place"))
+    return (
+        occurrences.select("place.*")
+        .unionByName(firsts.select("place.*").withColumnRenamed("number", "staying"), allowMissingColumns=True)
+        .groupBy("doc_id", "version")
+        .agg(F.array_except(F.collect_set("number"), F.collect_list("staying")).alias("numbers"))
+        .where(F.size("numbers") > 0)
+    )
 
 
 def _contested(lines: DataFrame, nodes: DataFrame, members: DataFrame, stage: Stage) -> DataFrame:
@@ -89,7 +92,7 @@ def _forest(members: DataFrame, texts: DataFrame, sets: LineSets, stage: Stage)
     def elements(wanted: DataFrame) -> DataFrame:
         return stage(sets.with_elements(texts.join(wanted, "node")).drop("line"))
 
-    return bucket_components(members, confirm, elements, sets.threshold, stage)
+    return bucket_components(members, confirm, elements, sets.threshold, stage, _SIFT_ABOVE)
 
 
 def _trimmed(line: Column) -> Column:
@@ -98,9 +101,15 @@ def _trimmed(line: Column) -> Column:
     return F.when(is_padded, F.btrim(line, F.lit(_WHITE_SPACE))).otherwise(line)
 
 
-def _without_lines(numbers: Column) -> Column:
+def _rewritten(numbers: Column) -> Column:
+    """The ``text`` without some lines, with ``n_lines`` and ``n_removed``. It is searched for line feeds only once."""
+
+    def result(text: Column, n_lines: Column) -> Column:
+        return F.struct(text.alias("text"), n_lines.alias("n_lines"), F.array_size(numbers).alias("n_removed"))
+
     def keep(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
-        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+        return result(F.array_join(F.transform(kept, lambda number: lines[number]), "\n"), F.size(lines))
 
-    return given(F.split("text", "\n"), keep)
+    line_feeds = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
+    return F.when(numbers.isNull(), result(F.col("text"), line_feeds + 1)).otherwise(given(F.split("text", "\n"), keep))

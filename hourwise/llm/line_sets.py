@@ -13,8 +13,9 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import lru_cache
+from functools import lru_cache, reduce
 from math import ceil
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -135,7 +136,10 @@ class BuiltInLineSets(LineSets):
     def with_buckets(self, lines: DataFrame) -> DataFrame:
         key, bins_per_band = _row_key(lines), ceil(self.band_rows / 2)
         bins = self.bands * bins_per_band
-        extremes = (F.expr(f"{end}(hash) FILTER (WHERE bin = {at})") for at in range(bins) for end in ("min", "max"))
+        extremes = [F.expr(f"{end}(hash) FILTER (WHERE bin = {at})") for at in range(bins) for end in ("min", "max")]
+        is_full = reduce(and_, (lowest < highest for lowest, highest in zip(extremes[::2], extremes[1::2])))
+        copies = F.expr("max(copies) FILTER (WHERE first = 1)")
+        without_gaps = F.array_except("extremes", F.array(F.lit(None).cast("int")))
 
         def first_from(point: int) -> Column:
             """Where a point's band starts. If its bins are empty, the first band stands in for it."""
@@ -169,8 +173,8 @@ class BuiltInLineSets(LineSets):
             .withColumn("hash", F.hash(self._shingle(F.col("encoded"), F.col("first"))))
             .withColumn("bin", bin_of_hash)
             .groupBy(*key)
-            .agg(F.expr("max(copies) FILTER (WHERE first = 1)").alias("copies"), F.array(*extremes).alias("extremes"))
-            .withColumn("ring", F.array_except("extremes", F.array(F.lit(None).cast("int"))))
+            .agg(copies.alias("copies"), F.array(*extremes).alias("extremes"), is_full.alias("is_full"))
+            .withColumn("ring", F.when(F.col("is_full"), F.col("extremes")).otherwise(without_gaps))
             .withColumn("closed_ring", F.concat("ring", F.slice("ring", 1, self.band_rows)))
             .select(*key, "copies", buckets.alias("buckets"))
         )

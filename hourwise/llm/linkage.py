@@ -47,11 +47,14 @@ def bucket_components(
     elements: Callable[[DataFrame], DataFrame],
     threshold: float,
     stage: Stage,
+    sift_above: int = SMALL_BUCKET,
 ) -> DataFrame:
     """The ``union_find`` of all links among the ``members`` of ``shared_buckets``.
 
     ``confirm`` keeps the pairs ``(a, b)`` whose Jaccard similarity reaches ``threshold``, with their
     other columns. ``elements`` adds to each ``node`` its set as ``elements``, an array of distinct hashes.
+    Elements that no other set has are looked for in buckets of more than ``sift_above`` members,
+    which bears on the cost alone.
     """
 
     def links(pairs: DataFrame) -> DataFrame:
@@ -62,7 +65,7 @@ def bucket_components(
     forest = union_find(links(stars.distinct()), stage)
     members = stage(_still_open(members.withColumns(dict.fromkeys(_BOUNDS, F.lit(None).cast("long"))), forest))
     if not members.where(F.col("crowd") > SMALL_BUCKET).isEmpty():
-        members = stage(_still_open(stage(_with_bounds(members, elements, threshold)), forest))
+        members = stage(_still_open(stage(_with_bounds(members, elements, threshold, sift_above)), forest))
 
     quota = 1
     while not members.isEmpty():
@@ -99,7 +102,7 @@ def _pivot_pairs(members: DataFrame, threshold: float) -> DataFrame:
         side(members.where("is_pivot"), "pivot_")
         .join(side(members, ""), "bucket")
         .where("pivot_component != component AND (NOT is_pivot OR pivot_node < node)")
-        .where(F.col("size").isNull() | _can_link(threshold))
+        .where(F.isnull("size") | F.isnull("pivot_size") | _can_link(threshold))
         .select(*ends)
         .toDF("a", "b", "component_a", "component_b")
         .distinct()
@@ -136,26 +139,37 @@ def _still_open(members: DataFrame, forest: DataFrame) -> DataFrame:
     return skewed_join(placed, buckets.where("outsiders > 0"), ["bucket"])
 
 
-def _with_bounds(members: DataFrame, elements: Callable[[DataFrame], DataFrame], threshold: float) -> DataFrame:
-    """Fills in the ``bounds`` of the members of large buckets, and drops those that can link with none."""
-    is_large = F.col("crowd") > SMALL_BUCKET
+def _with_bounds(
+    members: DataFrame, elements: Callable[[DataFrame], DataFrame], threshold: float, sift_above: int
+) -> DataFrame:
+    """Fills in the ``bounds`` of the members of large buckets, and drops those that can link with none.
+
+    Size and parity hold in every bucket of a set. What it can share is known only among the sifted sets.
+    """
+    is_large, is_sifted = F.col("crowd") > SMALL_BUCKET, F.col("crowd") > max(sift_above, SMALL_BUCKET)
     sets = elements(members.where(is_large).select("node").distinct())
-    holdings = sets.select("node", F.explode_outer("elements").alias("element"))
+    holdings = "node", F.explode_outer("elements").alias("element")
     own = (
-        holdings.groupBy("element")
+        sets.join(broadcast_if_small(members.where(is_sifted).select("node")), "node", "semi")
+        .select(*holdings)
+        .groupBy("element")
         .agg(F.min("node").alias("node"), F.max("node").alias("highest"))
         .where("node = highest")
         .groupBy("node")
         .count()
     )
     words = (f"bit_xor(if(bit >> 6 = {place}, shiftleft(1L, bit), 0L)) AS {word}" for place, word in enumerate(_PARITY))
-    hopeful = (
-        holdings.withColumn("bit", F.pmod(F.hash("element"), F.lit(64 * len(_PARITY))))
+    bounds = (
+        sets.select(*holdings)
+        .withColumn("bit", F.pmod(F.hash("element"), F.lit(64 * len(_PARITY))))
         .groupBy("node")
         .agg(F.count("*").alias("size"), *map(F.expr, words))
         .join(own, "node", "left")
-        .selectExpr("node", "size", "size - coalesce(count, 0) AS shareable", *_PARITY)
-        .where(F.col("shareable") >= F.col("size") * threshold - _SLACK)
     )
-    bounded = members.where(is_large).select("bucket", "node").join(hopeful, "node")
-    return bounded.unionByName(members.where(~is_large).select(*bounded.columns))
+    return (
+        members.select("bucket", "node", "crowd")
+        .join(bounds, "node", "left")
+        .withColumn("shareable", F.col("size") - F.coalesce(F.when(is_sifted, F.col("count")), F.lit(0)))
+        .where(F.isnull("size") | (F.col("shareable") >= F.col("size") * threshold - _SLACK))
+        .select("bucket", "node", *_BOUNDS)
+    )

@@ -5,6 +5,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
+from hourwise.llm import fuzzy_lines
 from hourwise.llm.fuzzy_lines import drop_fuzzy_lines
 from hourwise.llm.line_sets import BuiltInLineSets, NumpyLineSets
 from hourwise.llm.queries import deduplicated_lines
@@ -151,3 +152,27 @@ def test_the_sample_keeps_no_line_twice_and_loses_near_copies_too(spark, sample_
     before = {trimmed(line) for (text,) in stored(sample_dir, "documents", "text") for line in text.split("\n")}
     after = [trimmed(line) for row in deduplicated_lines(spark, sample_dir).collect() for line in row.text.splitlines()]
     assert len(set(after)) == len(after) and set(after) < before and len(after) > 0.9 * len(before)
+
+
+def test_variants_in_buckets_of_every_size_go_as_by_comparing_all_pairs(spark):
+    lines = [
+        f"{prose(40, crowd)} {prose(2 + variant % 12, (crowd, variant))}"
+        for crowd in (3, 30, 300)
+        for variant in range(crowd)
+    ]
+    rows = [(doc_id, "\n".join(lines[doc_id::40])) for doc_id in range(40)]
+    assert tally(drop_fuzzy_lines(documents(spark, rows)), *RESULT) == cleaned_plainly(rows)
+
+
+def test_two_lines_that_agree_in_many_bands_reach_the_linkage_in_one_bucket(spark, monkeypatch):
+    linkage, handed_over = fuzzy_lines.bucket_components, []
+
+    def record(members, *others):
+        handed_over.append(members.count())
+        return linkage(members, *others)
+
+    monkeypatch.setattr(fuzzy_lines, "bucket_components", record)
+    line = prose(40, "near")
+    cleaned = drop_fuzzy_lines(documents(spark, [(1, line), (2, f"{line}!")]))
+    assert tally(cleaned, *RESULT) == Counter([(1, line, 1, 0), (2, "", 1, 1)])
+    assert handed_over == [2]

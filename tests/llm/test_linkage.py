@@ -77,3 +77,13 @@ def test_variants_of_a_late_original_take_linearly_many_comparisons_even_if_some
     forest, compared = link_sets(spark, stage, sets, members, 0.8)
     assert forest == {node: 1 for node in range(2, 301) if node % 4 or node == 300}
     assert compared < 2 * len(sets)
+
+
+def test_bitmaps_made_for_a_large_bucket_spare_comparisons_in_small_ones_and_lose_no_link(spark, stage):
+    sets = {node: [(10 * node + step) % 120 for step in range(20)] for node in range(12)}
+    sets[5] += [500, 501, 502, 503]
+    sets[12] = sets[5] + [504, 505, 506]
+    members = [(0, node) for node in range(12)] + [(bucket, node) for bucket in (1, 2) for node in range(6)] + [(2, 12)]
+    forest, compared = link_sets(spark, stage, sets, members, 0.8)
+    assert forest == {12: 5}
+    assert compared == 12 + 5
